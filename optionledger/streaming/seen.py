@@ -1,0 +1,54 @@
+"""A stream's memory of rows, kept as a table instead of in the state store."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
+
+from optionledger.functions.times import utc_date
+from optionledger.sources.store import BATCH, TableStore
+
+_DAY = "day"
+
+
+class SeenRows:
+    """A table that takes each distinct row once, in the batch where it first arrives.
+
+    Rows are stored sorted by the day of `time_column`, so that a lookup reads only the Parquet
+    row groups of the days it asks for, however long the table has been growing.
+    """
+
+    def __init__(self, store: TableStore, table: str, schema: StructType, time_column: str):
+        self._store, self._table, self._time_column = store, table, time_column
+        self._columns = schema.fieldNames()
+        self._schema = StructType([*schema.fields, StructField(_DAY, DateType())])
+
+    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store and return those of the rows that no earlier batch had. Safe to repeat."""
+        rows = rows.select(self._columns)
+        new = rows.distinct().subtract(self.before(batch, *self.days_of(rows)))
+        dated = new.withColumn(_DAY, utc_date(self._time_column))
+        self._store.append(self._table, dated.sortWithinPartitions(_DAY), batch)
+        return self._read().where(F.col(BATCH) == batch).select(self._columns)
+
+    def days_of(self, rows: DataFrame) -> tuple[date | None, date | None]:
+        """The first and last day among such rows; None for both if there are no rows."""
+        day = utc_date(self._time_column)
+        return tuple(rows.agg(F.min(day), F.max(day)).first())
+
+    def before(
+        self, batch: int, first_day: date | None, last_day: date | None, margin_days: int = 0
+    ) -> DataFrame:
+        """The rows of earlier batches from a span of days, widened by a margin at both ends."""
+        first = F.date_sub(F.lit(first_day).cast("date"), margin_days)
+        last = F.date_add(F.lit(last_day).cast("date"), margin_days)
+        wanted = (F.col(BATCH) < batch) & F.col(_DAY).between(first, last)
+        return self._read().where(wanted).select(self._columns)
+
+    def all(self) -> DataFrame:
+        """Every row seen so far."""
+        return self._read().select(self._columns)
+
+    def _read(self) -> DataFrame:
+        return self._store.read_batches(self._table, self._schema)
