@@ -10,6 +10,6 @@ SELECT source, content,
                         WHEN 'VARCHAR' THEN 'empty' ELSE 'not_scalar' END]
                 FOR k IN required
                 IF json_type(doc, k) IN ('ARRAY', 'OBJECT')
-                   OR coalesce(json_extract_string(doc, k), '') ~ '\n*'
+                   OR coalesce(json_extract_string(doc, k), '') SIMILAR TO '\n*'
             ] END AS faults
 FROM {{raw_documents}}
