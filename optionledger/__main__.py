@@ -8,13 +8,22 @@ from pathlib import Path
 
 from optionledger.jobs import JOBS
 from optionledger.plans.ingest.load import load_folder
+from optionledger.plans.ingest.raw import load_json_files
 from optionledger.session import build_session
 from optionledger.sources.catalog import parse_sources
+from optionledger.sources.scratch import temporary_scratch
 from optionledger.sources.store import TableStore
 from optionledger.streaming.runner import Pace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("optionledger").setLevel(logging.INFO)
+    arguments.command(arguments)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="optionledger")
     commands = parser.add_subparsers(required=True)
 
@@ -27,6 +36,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     load.add_argument("--sources", type=Path, help="TOML file that describes further sources")
     load.set_defaults(command=_load)
 
+    load_json = commands.add_parser("load-json", help="load JSON lines files into a raw table")
+    load_json.add_argument("path")
+    load_json.add_argument("output_dir")
+    load_json.set_defaults(command=_load_json)
+
     run = commands.add_parser("run", help="run one job on a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
@@ -34,11 +48,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("--every", help='keep a stream running at an interval such as "1 minute"')
     run.add_argument("--files-per-batch", type=int, help="limit the size of a stream's batches")
     run.set_defaults(command=_run)
-
-    arguments = parser.parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("optionledger").setLevel(logging.INFO)
-    arguments.command(arguments)
+    return parser
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -48,7 +58,13 @@ def _list(_: argparse.Namespace) -> None:
 
 def _load(arguments: argparse.Namespace) -> None:
     further = parse_sources(arguments.sources.read_text("utf-8")) if arguments.sources else {}
-    load_folder(build_session(), arguments.landing_dir, arguments.output_dir, [*further.values()])
+    spark = build_session()
+    with temporary_scratch(spark):
+        load_folder(spark, arguments.landing_dir, arguments.output_dir, [*further.values()])
+
+
+def _load_json(arguments: argparse.Namespace) -> None:
+    load_json_files(build_session(), arguments.path, arguments.output_dir)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -59,10 +75,11 @@ def _run(arguments: argparse.Namespace) -> None:
         "pace": Pace(arguments.every, arguments.files_per_batch),
     }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    result = job(spark, arguments.data_dir, **taken)
-    if "output_dir" not in taken:
-        result = TableStore(spark, arguments.output_dir).replace(arguments.job, result)
-    result.show()
+    with temporary_scratch(spark):
+        result = job(spark, arguments.data_dir, **taken)
+        if "output_dir" not in taken:
+            result = TableStore(spark, arguments.output_dir).replace(arguments.job, result)
+        result.show()
 
 
 if __name__ == "__main__":

@@ -18,10 +18,11 @@ DELIMITERS = ",\t; :|"
 SURPLUS_KEY = "null"
 
 # In these patterns a comma stands for the file's delimiter.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\n]*+'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_UNQUOTED = r"(?>[^,\n]*)"
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_UNQUOTED}'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:[,]{_FIELD})*+"
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\n]*+'
+_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
 _CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:[,]{_CLOSED_FIELD})*+\n"
 
 

@@ -5,6 +5,9 @@ case-sensitive, a repeated key means its first value, and a scalar reads as the
 written with. Anything other than exactly one valid JSON object is a document without members.
 """
 
+import re
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MEMBERS = "map<string,string>"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_PLAIN_STRING = r'"(?>[^"\\\x00-\x1f]+)"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _UNQUOTED_VALUE = r'"\s*+:\s*+[^"n]'
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?!\s*:)'
@@ -35,6 +39,31 @@ def parse(text: Column) -> Column:
     return F.when(text.rlike(_UNQUOTED_VALUE), mixed).otherwise(only_strings)
 
 
+def is_plain(text: Column, keys: Sequence[str]) -> Column:
+    """Whether JSON text has just these keys in this order, with non-empty strings free of escapes.
+
+    Most records do, and matching them against a pattern is much cheaper than parsing them.
+    """
+    if not all(re.fullmatch(r"[\w ]+", key) for key in keys):
+        return F.lit(False)
+    members = ", ?".join(f'"{key}": ?{_PLAIN_STRING}' for key in keys)
+    return text.rlike(rf"\A\{{{members}\}}\z")
+
+
+def scalars(text: Column, keys: Sequence[str]) -> Column:
+    """An array with the `scalar` under each of the keys in JSON text."""
+
+    def from_pieces(pieces: Column) -> Column:
+        return F.array([pieces[4 * index + 3] for index in range(len(keys))])
+
+    def from_document(document: Column) -> Column:
+        return F.transform(F.lit(list(keys)), lambda key: scalar(document, key))
+
+    return F.when(is_plain(text, keys), _once(F.split(text, '"'), from_pieces)).otherwise(
+        _once(parse(text), from_document)
+    )
+
+
 def is_object(document: Column) -> Column:
     """Whether the text was one valid JSON object."""
     return document["members"].isNotNull()
@@ -72,5 +101,10 @@ def _unquoted(document: Column, key: Column) -> Column:
 def _members(text: Column) -> Column:
     # `from_json` ignores whatever follows the first value. Inside an array, that is an error.
     wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.array(F.from_json(wrapped, f"array<{_MEMBERS}>", _STRICT))
-    return F.transform(parsed, lambda values: F.when(F.size(values) == 2, values[0]))[0]
+    parsed = F.from_json(wrapped, f"array<{_MEMBERS}>", _STRICT)
+    return _once(parsed, lambda values: F.when(F.size(values) == 2, values[0]))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -5,34 +5,39 @@ give up decimal places to make room for a carry. The functions here keep all nin
 narrower type where the value fits one, and on whole billionths where it does not.
 """
 
+import operator
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from optionledger.functions.text import first_line_or_empty
+
 MONEY = "decimal(38,9)"
 _BILLIONTHS = "decimal(38,0)"
 
-_DIGITS = r"(?:\d++\.?\d*+|\.\d++)"
-_WHOLE_NUMBER = r"\A *[+-]?\d++ *\z"
-_DECIMAL_NUMBER = rf"\A *[+-]?{_DIGITS}(?:[eE][+-]?0*\d{{1,4}})? *\z"
+_DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
+_WHOLE_NUMBER = r"\d++"
+_DECIMAL_NUMBER = rf"{_DIGITS}(?:[eE][+-]?+0*\d{{1,4}})?"
 # Spellings of zero on which a cast stalls or overflows, such as 1e-999999999 and 0e50.
-_EXTREME_ZERO = rf"\A *[+-]?(?:{_DIGITS}[eE]-0*+\d{{5,}}|(?=[0.]++[eE]){_DIGITS}[eE]\+?\d++) *\z"
+_EXTREME_ZERO = rf"{_DIGITS}[eE]-0*+\d{{5,}}|(?=[0.]++[eE]){_DIGITS}[eE]\+?\d++"
 
 
 def parse_whole(text: Column) -> Column:
-    """Read signed ASCII digits as a bigint; null for any other text or beyond 64 bits."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+    """Read the first non-empty line as signed ASCII digits; null if not, or if beyond 64 bits."""
+    return F.when(_spells(text, _WHOLE_NUMBER), first_line_or_empty(text).try_cast("bigint"))
 
 
 def parse_amount(text: Column) -> Column:
-    """Read a plain or scientific decimal, with halves rounded away from zero at nine places.
+    """Read the first non-empty line as a plain or scientific decimal.
 
-    Null for any other text, and for more than 29 whole digits.
+    Halves round away from zero at nine places. Null for any other text, and for more than 29
+    whole digits.
     """
     return F.coalesce(
-        F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(MONEY)),
-        F.when(text.rlike(_EXTREME_ZERO), zero()),
+        F.when(_spells(text, _DECIMAL_NUMBER), first_line_or_empty(text).try_cast(MONEY)),
+        F.when(_spells(text, _EXTREME_ZERO), zero()),
     )
 
 
@@ -46,13 +51,14 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, zero())
 
 
+def plus(left: Column | str, right: Column | str) -> Column:
+    """The exact sum of two amounts."""
+    return _at_nine_places(operator.add, _column(left), _column(right))
+
+
 def minus(left: Column | str, right: Column | str) -> Column:
     """The exact difference of two amounts."""
-    left, right = _column(left), _column(right)
-    return F.coalesce(
-        left.try_cast("decimal(37,9)") - right.try_cast("decimal(37,9)"),
-        _from_billionths(_to_billionths(left) - _to_billionths(right)),
-    )
+    return _at_nine_places(operator.sub, _column(left), _column(right))
 
 
 def times(amount: Column | str, count: Column | str) -> Column:
@@ -66,13 +72,13 @@ def times(amount: Column | str, count: Column | str) -> Column:
 
 def percent_of(amount: Column | str, percent: int) -> Column:
     """From 0 to 100 percent of an amount, with halves rounded away from zero at nine places."""
-    amount, share = _column(amount), F.lit(Decimal(percent).scaleb(-2))
-    billionths = _to_billionths(amount)
-    rest = billionths % 100
-    hundreds = _shift_point(billionths - rest, 2).cast(_BILLIONTHS)
+    amount, share = _column(amount), Decimal(percent).scaleb(-2)
+    # In billionths, the amount is 100 * `hundreds` and a rest, and only the rest needs rounding.
+    hundreds = F.regexp_replace(_printed(amount), r"\.|..\z", "").cast(_BILLIONTHS)
+    rest_share = (amount % Decimal("1e-7") * (percent * 10**7)).cast("decimal(3,0)")
     return F.coalesce(
         (amount.try_cast("decimal(34,9)") * share).cast(MONEY),
-        _from_billionths(hundreds * percent + F.round(rest * share)),
+        _from_billionths(hundreds * percent + rest_share),
     )
 
 
@@ -91,18 +97,32 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
+def _spells(text: Column, number: str) -> Column:
+    """Whether the first non-empty line is such a number, with an optional sign and spaces."""
+    return text.rlike(rf"\A\n*+ *+[+-]?+(?:{number}) *+(?![^\n])")
+
+
+def _at_nine_places(
+    combine: Callable[[Column, Column], Column], left: Column, right: Column
+) -> Column:
+    return F.coalesce(
+        combine(left.try_cast("decimal(37,9)"), right.try_cast("decimal(37,9)")),
+        _from_billionths(combine(_to_billionths(left), _to_billionths(right))),
+    )
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _to_billionths(amount: Column) -> Column:
+def _printed(amount: Column) -> Column:
     # Unlike `cast`, `try_cast` prints all nine places in plain notation under any ANSI setting.
-    return F.replace(amount.try_cast("string"), F.lit(".")).cast(_BILLIONTHS)
+    return amount.try_cast("string")
 
 
-def _from_billionths(billionths: Column) -> Column:
-    return _shift_point(billionths, 9).cast(MONEY)
+def _to_billionths(amount: Column) -> Column:
+    return F.replace(_printed(amount), F.lit(".")).cast(_BILLIONTHS)
 
 
-def _shift_point(whole: Column, places: int) -> Column:
-    return F.concat(whole.cast("string"), F.lit(f"e-{places}"))
+def _from_billionths(billionths: Column) -> Column:
+    return F.concat(billionths.cast("string"), F.lit("e-9")).cast(MONEY)

@@ -17,14 +17,30 @@ WHITE_SPACE = (
 )
 
 
+def clean(text: Column) -> Column:
+    """The first non-empty line, trimmed; null if there is no such line."""
+    line = first_line_or_empty(text)
+    return F.when(_is_clean(text), text).when(_from_first_line(text) != "", trim(line))
+
+
+def clean_paragraph(text: Column) -> Column:
+    """All lines joined by spaces, and trimmed."""
+    return F.when(_is_clean(text), text).otherwise(trim(F.replace(text, F.lit("\n"), F.lit(" "))))
+
+
 def first_line(text: Column | str) -> Column:
     """The first non-empty line, or null if there is none. Only a line feed ends a line."""
-    return non_empty(F.substring_index(F.ltrim(text, F.lit("\n")), "\n", 1))
+    return F.when(_from_first_line(text) != "", first_line_or_empty(text))
+
+
+def first_line_or_empty(text: Column | str) -> Column:
+    """Like `first_line`, but empty if there is none."""
+    return F.substring_index(_from_first_line(text), "\n", 1)
 
 
 def has_line(text: Column | str) -> Column:
     """Whether the text holds anything besides line feeds. Never null."""
-    return F.coalesce(F.ltrim(text, F.lit("\n")) != "", F.lit(False))
+    return F.isnotnull(text) & (_from_first_line(text) != "")
 
 
 def trim(text: Column | str) -> Column:
@@ -32,11 +48,6 @@ def trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def join_lines(text: Column | str) -> Column:
-    """Put a space in place of each line feed."""
-    return F.replace(text, F.lit("\n"), F.lit(" "))
-
-
 def non_empty(text: Column | str) -> Column:
     """The text, or null in place of the empty string."""
     return F.nullif(text, F.lit(""))
@@ -50,3 +61,13 @@ def ascii_upper(text: Column | str) -> Column:
 def digest(text: Column | str) -> Column:
     """The 32 bytes of the text's SHA-256 digest, to compare long texts without moving them."""
     return F.unhex(F.sha2(text, 256))
+
+
+def _from_first_line(text: Column | str) -> Column:
+    return F.ltrim(text, F.lit("\n"))
+
+
+def _is_clean(text: Column) -> Column:
+    """A cheap test that most values pass: one line, with visible ASCII at both ends."""
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    return text.between("!", "~") & last_byte.between(b"!", b"~") & ~text.contains("\n")

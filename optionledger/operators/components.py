@@ -1,15 +1,19 @@
 """Connected components of a graph of any size and diameter."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from optionledger.operators.joins import lookup
 from optionledger.sources.scratch import materialize
 
+# A task holds this many Arrow batches of edges at a time, which by default is a million edges.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of a two-column table of string edges a `component`, named after a member.
@@ -34,37 +38,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node with the lowest draw that it reaches within any one partition."""
-
-    def within_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        batches = list(batches)
-        if not batches:
-            return
-        part = pd.concat(batches)
-        ends, nodes = pd.factorize(np.concatenate([part["left"], part["right"]]))
-        draws = np.empty(len(nodes), dtype=np.int64)
-        draws[ends] = np.concatenate([part["left_draw"], part["right_draw"]])
-        by_draw = np.argsort(draws)
-        nodes, draws = nodes[by_draw], draws[by_draw]
-        left, right = np.argsort(by_draw)[ends].reshape(2, -1)
-
-        leader = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
-            while (leader != leader[leader]).any():
-                leader = leader[leader]
-            left, right = leader[left], leader[right]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[leader], "draw": draws[leader]})
-
-    # pandas ends a str at its first NUL when it hashes one, but compares bytes in full.
-    drawn = edges.select(
-        *[F.col(end).cast("binary") for end in edges.columns],
-        *[F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in edges.columns],
-    )
+    """For each node, the node with the lowest draw that it reaches within any one chunk of edges."""
+
+    def within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            part = pa.Table.from_batches(chunk)
+            ends = pa.concat_arrays(part["left"].chunks + part["right"].chunks).dictionary_encode()
+            draws = np.empty(len(ends.dictionary), dtype=np.int64)
+            draws[ends.indices] = np.concatenate([part["left_draw"], part["right_draw"]])
+
+            # Number the nodes by their draw, then hook higher numbers onto lower ones until every
+            # edge has the same leader at both ends.
+            by_draw = np.argsort(draws)
+            left, right = np.argsort(by_draw)[ends.indices].reshape(2, -1)
+            leader = np.arange(len(draws))
+            while (left != right).any():
+                np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+                left, right = leader[left], leader[right]
+
+            nodes = ends.dictionary.take(by_draw)
+            yield pa.record_batch(
+                {"node": nodes, "leader": nodes.take(leader), "draw": draws[by_draw][leader]}
+            )
+
+    draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in edges.columns}
     return (
-        drawn.mapInPandas(within_partition, "node binary, leader binary, draw bigint")
-        .groupBy(F.col("node").cast("string").alias("node"))
-        .agg(F.min(F.struct("draw", "leader"))["leader"].cast("string").alias("leader"))
+        edges.withColumns(draws)
+        .mapInArrow(within_partition, "node string, leader string, draw bigint")
+        .groupBy("node")
+        .agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
     )
 
 

@@ -12,11 +12,17 @@ The first branch that applies sets the cost:
    listed. The cost stays unknown.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
-from optionledger.operators.joins import lookup
+from optionledger.operators.joins import lookup, may_broadcast
+from optionledger.sources.scratch import materialize
 
 # The cost of an unlisted option, as a percentage of its price.
 FALLBACK_PERCENT = 45
@@ -31,68 +37,138 @@ NO_RULE = "no_rule"
 PAIR = ("model_text", "options_code")
 COST_PAIR = ("model", "option_code")
 
+# What a cost row takes up in a join's hash table, besides the text of its keys.
+_BYTES_PER_ROW = 128
+
+
+@dataclass(frozen=True)
+class CostRule:
+    """The cost rule for one cost list. Make it with `CostRule.of`."""
+
+    listed: DataFrame  # the cost rows, keyed like the sales
+    codes: DataFrame  # every listed code with its mean, `code_cost`
+    unlisted_is_certain: Column  # whether a sale's code is surely unlisted if it is not in `codes`
+    is_small: bool  # whether the list was measured to be small enough to broadcast
+
+    @classmethod
+    def of(cls, costs: DataFrame) -> CostRule:
+        """Prepare the rule from structured cost rows. Reads their keys once, to measure them."""
+        key_bytes = F.octet_length(F.concat_ws("", *COST_PAIR))
+        rows, named_rows, size = costs.agg(
+            F.count("*"), F.count("option_code"), F.zeroifnull(F.sum(key_bytes + _BYTES_PER_ROW))
+        ).first()
+        listed = keyed_like_sales(costs)
+        codes = (
+            listed.distinct()
+            .groupBy("options_code")
+            .agg(numbers.mean("material_cost").alias("code_cost"), F.lit(True).alias("code_listed"))
+        )
+        return cls(
+            listed=listed,
+            codes=codes,
+            unlisted_is_certain=F.isnotnull("options_code") & (named_rows == rows) | (rows == 0),
+            is_small=may_broadcast(costs.sparkSession, size),
+        )
 
-def keyed_like_sales(costs: DataFrame) -> DataFrame:
-    """Give the model and code of cost rows the names that they have in the sales."""
-    return costs.withColumnsRenamed(dict(zip(COST_PAIR, PAIR)))
+    def materialized(self) -> CostRule:
+        """The same rule on stored copies of its tables, for applying it again and again."""
+        return replace(self, listed=materialize(self.listed), codes=materialize(self.codes))
 
+    def apply(self, sales: DataFrame) -> DataFrame:
+        """The profit rows: the sales with `production_costs` and `profit`.
 
-def is_paid() -> Column:
-    """Whether a sale has a positive price."""
-    return F.col("sales_price") > 0
+        With a small cost list no sale is shuffled, so the sales keep their partitions.
+        """
+        cost = _by_rule(
+            {
+                NOT_POSITIVE: numbers.zero(),
+                MATCHED: F.col("material_cost"),
+                CODE_AVERAGE: F.col("code_cost"),
+                PRICE_SHARE: _price_share(),
+            }
+        )
+        each_row = self.listed.select(*PAIR, "material_cost", F.lit(1).alias("matches"))
+        return (
+            self._join_to_sales(sales, each_row)
+            .withColumn("rule", self._rule(is_paid()))
+            .select(*sales.columns, cost.alias("production_costs"))
+            .withColumn("profit", numbers.minus("sales_price", "production_costs"))
+        )
 
+    def totals_per_pair(self, sales: DataFrame, *also_by: str) -> DataFrame:
+        """Sum the profit rows per model, code, `rule` and further columns, without forming them.
+
+        Both sides are aggregated before they meet, so neither a best-selling pair nor a pair that
+        is listed many times multiplies rows. Gives `sale_count` and the columns of `_with_totals`.
+        """
+        groups = sales.groupBy(*PAIR, *also_by, is_paid().alias("paid")).agg(
+            F.count("*").alias("sale_count"),
+            F.min("sales_price").alias("lowest_price"),
+            F.sum("sales_price").alias("prices"),
+            F.sum(_price_share()).alias("shares"),
+        )
+        ruled = self._join(groups, self._per_pair()).withColumn("rule", self._rule(F.col("paid")))
+        return _with_totals(
+            ruled, "prices", F.col("shares"), lambda cost: numbers.times(cost, "sale_count")
+        )
 
-def cost_sales(sales: DataFrame, costs: DataFrame, own_cost: Column | None = None) -> DataFrame:
-    """The profit rows: the sales with `production_costs` and `profit` by the cost rule.
+    def totals_per_sale(self, sales: DataFrame) -> DataFrame:
+        """Like `totals_per_pair` with each sale a group of its own, for sums per vehicle."""
+        ruled = self._join_to_sales(sales, self._per_pair()).withColumns(
+            {"rule": self._rule(is_paid()), "sale_count": F.lit(1)}
+        )
+        return _with_totals(ruled, "sales_price", _price_share(), lambda cost: cost)
 
-    A sale whose `own_cost` is not null counts as matched, once and at that cost.
-    """
-    listed = keyed_like_sales(costs).select(*PAIR, "material_cost", F.lit(1).alias("matches"))
-    if own_cost is None:
-        rows = lookup(sales, listed, PAIR)
-    else:
-        asking = sales.withColumn("asks", own_cost.isNull())
-        rows = lookup(asking, listed.withColumn("asks", F.lit(True)), [*PAIR, "asks"]).withColumns(
-            {
-                "material_cost": F.coalesce(own_cost, "material_cost"),
-                "matches": F.when(F.col("asks"), F.col("matches")).otherwise(1),
-            }
+    def at_price_share(self, sales: DataFrame) -> DataFrame:
+        """The sales that are costed at a share of their price."""
+        candidates = sales.where(self.unlisted_is_certain & is_paid())
+        return lookup(candidates, self.codes, ["options_code"], "anti")
+
+    def with_mean_costs(self, rows: DataFrame) -> DataFrame:
+        """Add the mean known cost of each row's pair, `pair_cost`, and of its code, `code_cost`."""
+        mean = numbers.mean("material_cost").alias("pair_cost")
+        by_pair = self.listed.distinct().groupBy(*PAIR).agg(mean)
+        return self._join_to_sales(rows, by_pair).drop("code_listed")
+
+    def _per_pair(self) -> DataFrame:
+        return self.listed.groupBy(*PAIR).agg(
+            F.count("*").alias("matches"),
+            F.count("material_cost").alias("costed_matches"),
+            F.sum("material_cost").alias("matched_costs"),
+            F.max("material_cost").alias("highest_cost"),
         )
-    cost = _by_rule(
-        {
-            NOT_POSITIVE: numbers.zero(),
-            MATCHED: F.col("material_cost"),
-            CODE_AVERAGE: F.col("code_cost"),
-            PRICE_SHARE: numbers.percent_of("sales_price", FALLBACK_PERCENT),
-        }
-    )
-    return (
-        _with_rule(rows, costs, is_paid())
-        .select(*sales.columns, cost.alias("production_costs"))
-        .withColumn("profit", numbers.minus("sales_price", "production_costs"))
-    )
 
+    def _join(self, rows: DataFrame, by_pair: DataFrame) -> DataFrame:
+        """Add the columns of `by_pair` and of `codes` to rows with a model and a code."""
+        for table, keys in ((by_pair, PAIR), (self.codes, ["options_code"])):
+            rows = lookup(rows, F.broadcast(table) if self.is_small else table, keys)
+        return rows
+
+    def _join_to_sales(self, sales: DataFrame, by_pair: DataFrame) -> DataFrame:
+        """Like `_join`, but a large list meets the sold pairs first, so the sales move only once."""
+        if self.is_small or sales.isStreaming:
+            return self._join(sales, by_pair)
+        sold = self._join(sales.select(*PAIR).distinct(), by_pair)
+        return lookup(sales, sold, PAIR, match_nulls=True)
+
+    def _rule(self, paid: Column) -> Column:
+        return (
+            F.when(~paid, NOT_POSITIVE)
+            .when(F.isnotnull("matches"), MATCHED)
+            .when(F.col("code_listed"), CODE_AVERAGE)
+            .when(self.unlisted_is_certain, PRICE_SHARE)
+            .otherwise(NO_RULE)
+        )
 
-def totals_per_pair(sales: DataFrame, costs: DataFrame, *also_by: str) -> DataFrame:
-    """Sum the profit rows per model, code, `rule` and further sale columns, without forming them.
 
-    Both sides are aggregated before they meet, so neither a best-selling pair nor a pair that is
-    listed many times multiplies rows. See `_with_totals` for the columns.
-    """
-    groups = sales.groupBy(*PAIR, *also_by, is_paid().alias("paid")).agg(
-        F.count("*").alias("sale_count"),
-        F.sum("sales_price").alias("prices"),
-        F.sum(numbers.percent_of("sales_price", FALLBACK_PERCENT)).alias("shares"),
-    )
-    return _with_totals(groups, costs, F.col("shares"))
+def keyed_like_sales(costs: DataFrame) -> DataFrame:
+    """Give the model and code of cost rows the names that they have in the sales."""
+    return costs.withColumnsRenamed(dict(zip(COST_PAIR, PAIR)))
 
 
-def totals_per_sale(sales: DataFrame, costs: DataFrame) -> DataFrame:
-    """Like `totals_per_pair` with each sale a group of its own, for sums per vehicle."""
-    groups = sales.withColumns(
-        {"paid": is_paid(), "sale_count": F.lit(1), "prices": F.col("sales_price")}
-    )
-    return _with_totals(groups, costs, numbers.percent_of("prices", FALLBACK_PERCENT))
+def is_paid() -> Column:
+    """Whether a sale has a positive price."""
+    return F.col("sales_price") > 0
 
 
 def sums(*columns: str) -> list[Column]:
@@ -105,80 +181,42 @@ def known_costs(costs: DataFrame) -> DataFrame:
     return keyed_like_sales(costs.dropna(subset=["option_code", "material_cost"]).distinct())
 
 
-def with_mean_costs(rows: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add the mean known cost of each row's pair, `pair_cost`, and of its code, `code_cost`."""
-    known = known_costs(costs)
-    per_pair = known.groupBy(*PAIR).agg(numbers.mean("material_cost").alias("pair_cost"))
-    per_code = known.groupBy("options_code").agg(numbers.mean("material_cost").alias("code_cost"))
-    return lookup(lookup(rows, per_pair, PAIR), per_code, ["options_code"])
-
-
-def _with_totals(groups: DataFrame, costs: DataFrame, shares: Column) -> DataFrame:
-    """Add `rule`, `row_count`, `uncosted_rows`, `revenue`, `costed_revenue`, `production_costs`
-    and `profit` to groups of sales. The last three are null if no row of the group has a cost.
+def _with_totals(
+    groups: DataFrame, prices: str, shares: Column, for_all_sales: Callable[[Column], Column]
+) -> DataFrame:
+    """Add `row_count`, `uncosted_rows`, `revenue`, `costed_revenue`, `production_costs` and
+    `profit` to groups of sales. The last three are null if no row of the group has a cost.
     """
-    listed = (
-        keyed_like_sales(costs)
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("matches"),
-            F.count("material_cost").alias("costed_matches"),
-            F.sum("material_cost").alias("matched_costs"),
-        )
-    )
     copies, sale_count = F.coalesce("matches", F.lit(1)), F.col("sale_count")
     costed_copies = _by_rule(
         {
             NOT_POSITIVE: copies,
             MATCHED: F.col("costed_matches"),
-            CODE_AVERAGE: F.col("code_cost").isNotNull().cast("bigint"),
+            CODE_AVERAGE: F.isnotnull("code_cost").cast("bigint"),
             PRICE_SHARE: F.lit(1),
             NO_RULE: F.lit(0),
         }
     )
-    cost = _by_rule(
-        {
-            NOT_POSITIVE: numbers.zero(),
-            MATCHED: numbers.times("matched_costs", sale_count),
-            CODE_AVERAGE: numbers.times("code_cost", sale_count),
-            PRICE_SHARE: shares,
-        }
-    )
+    listed_cost = _by_rule({MATCHED: F.col("matched_costs"), CODE_AVERAGE: F.col("code_cost")})
+    cost = _by_rule({NOT_POSITIVE: numbers.zero(), PRICE_SHARE: shares})
     costed = F.col("costed_copies")
     return (
-        _with_rule(lookup(groups, listed, PAIR), costs, F.col("paid"))
-        .withColumn("costed_copies", costed_copies)
+        groups.withColumns({"costed_copies": costed_copies, "listed_cost": listed_cost})
         .withColumns(
             {
                 "row_count": sale_count * copies,
                 "uncosted_rows": sale_count * (copies - costed),
-                "revenue": numbers.times("prices", copies),
-                "costed_revenue": F.when(costed > 0, numbers.times("prices", costed)),
-                "production_costs": cost,
+                "revenue": numbers.times(prices, copies),
+                "costed_revenue": F.when(costed > 0, numbers.times(prices, costed)),
+                "production_costs": cost.otherwise(for_all_sales(F.col("listed_cost"))),
             }
         )
         .withColumn("profit", numbers.minus("costed_revenue", "production_costs"))
     )
 
 
-def _with_rule(rows: DataFrame, costs: DataFrame, paid: Column) -> DataFrame:
-    """Add `code_cost` and `rule` to rows whose `matches` is null unless their pair is listed."""
-    codes = (
-        keyed_like_sales(costs.distinct())
-        .groupBy("options_code")
-        .agg(numbers.mean("material_cost").alias("code_cost"), F.lit(True).alias("code_listed"))
-    )
-    # Null for an empty cost list, in which even a null code is certainly not listed.
-    all_named = costs.agg(F.bool_and(F.col("option_code").isNotNull())).scalar()
-    unlisted = F.when(all_named, F.col("options_code").isNotNull()).otherwise(all_named.isNull())
-    rule = (
-        F.when(~paid, NOT_POSITIVE)
-        .when(F.col("matches").isNotNull(), MATCHED)
-        .when(F.col("code_listed"), CODE_AVERAGE)
-        .when(unlisted, PRICE_SHARE)
-        .otherwise(NO_RULE)
-    )
-    return lookup(rows, codes, ["options_code"]).withColumn("rule", rule)
+def _price_share() -> Column:
+    return numbers.percent_of("sales_price", FALLBACK_PERCENT)
 
 
 def _by_rule(values: dict[str, Column]) -> Column:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from optionledger.functions.times import hours_after
 from optionledger.operators import layers
 from optionledger.operators.costing import COST_PAIR
+from optionledger.operators.joins import lookup
 from optionledger.sources.catalog import COSTS, SALES
 from optionledger.sources.scratch import materialize
+from optionledger.sources.store import TableStore
 
 # Feed rows that agree in these columns are deliveries of the same record.
 RECORD = ("row_id", "extracted_at", "content")
@@ -55,6 +57,17 @@ def quarantined(routed: DataFrame) -> DataFrame:
     )
 
 
+def add_to_quarantine(store: TableStore, table: str, routed: DataFrame) -> None:
+    """Add the unusable rows to an error table, leaving out those that an earlier run put there."""
+    rows = quarantined(routed)
+    if store.exists(table):
+        known = store.read(table)
+        delivery = [*ENVELOPE, "content"]
+        new = lookup(rows, known.select(delivery).distinct(), delivery, "anti", match_nulls=True)
+        rows = known.union(new)
+    store.replace(table, rows)
+
+
 def reunited(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of a structured table and its error table together, each with its `route`."""
     return accepted.withColumn("route", F.lit(layers.VALID)).unionByName(

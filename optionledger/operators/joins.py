@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The most that a table may measure in memory for the jobs to ask Spark to broadcast it.
+BROADCAST_BYTES = 128 * 1024 * 1024
+
 _KEY = "_join_key"
 
 
@@ -30,6 +33,12 @@ def lookup(
     return rows.withColumn(_KEY, key).join(packed, _KEY, how).drop(_KEY)
 
 
+def may_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether a table of this size is small enough, in a session that allows broadcasts."""
+    disabled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return measured_bytes <= BROADCAST_BYTES and not disabled
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by the keys into the full number of partitions, however few bytes there are.
 

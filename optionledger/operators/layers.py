@@ -1,12 +1,12 @@
 """From raw documents to structured rows and error rows, as a source description lays down.
 
-`unpack` gives one uncleaned text column per field. The other functions start from such *texts*,
+`unpack` gives one uncleaned text column per field. Cleaning and routing start from such *texts*,
 so they serve raw documents and tables of plain text columns alike.
 """
 
 import operator
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +20,11 @@ VALID = "valid"
 MISSING_FIELD = "missing_field"
 UNREADABLE_NUMBER = "unreadable_number"
 
-_READERS: dict[Kind, Callable[[str], Column]] = {
-    Kind.TEXT: lambda column: text.trim(text.first_line(column)),
-    Kind.PARAGRAPH: lambda column: text.trim(text.join_lines(column)),
-    Kind.WHOLE: lambda column: numbers.parse_whole(text.first_line(column)),
-    Kind.AMOUNT: lambda column: numbers.parse_amount(text.first_line(column)),
+_READERS: dict[Kind, Callable[[Column], Column]] = {
+    Kind.TEXT: text.clean,
+    Kind.PARAGRAPH: text.clean_paragraph,
+    Kind.WHOLE: numbers.parse_whole,
+    Kind.AMOUNT: numbers.parse_amount,
 }
 
 
@@ -45,15 +45,15 @@ def with_document(raw: DataFrame, column: str = "content") -> DataFrame:
 
 
 def unpack(raw: DataFrame, source: Source) -> DataFrame:
-    """Add `DOCUMENT` and the uncleaned text of each field to rows with JSON `content`."""
-    return with_document(raw).withColumns(
-        {f.column: documents.scalar(F.col(DOCUMENT), F.lit(f.header)) for f in source.fields}
-    )
+    """Add the uncleaned text of each field to rows with JSON `content`."""
+    texts = {column: F.col("_texts")[index] for index, column in enumerate(source.columns)}
+    return with_computed(raw, {"_texts": _texts(source)}).withColumns(texts).drop("_texts")
 
 
+@cache
 def typed(field: Field) -> Column:
     """The field's cleaned value; null if it is absent or an unreadable number."""
-    return _READERS[field.kind](field.column)
+    return _READERS[field.kind](F.col(field.column))
 
 
 def is_unreadable(field: Field) -> Column:
@@ -61,6 +61,7 @@ def is_unreadable(field: Field) -> Column:
     return text.has_line(field.column) & typed(field).isNull()
 
 
+@cache
 def is_complete(source: Source) -> Column:
     """Whether every required field has a value. Blank text is a value."""
     return ~_any(~text.has_line(field.column) for field in source.fields if field.required)
@@ -83,18 +84,28 @@ def structured(texts: DataFrame, source: Source, check_all: bool = False) -> Dat
     An unreadable number fails any job that uses it. With `check_all` it fails the job even if
     a later step leaves out its row or column.
     """
-    complete = is_complete(source)
-    values = {f.column: _strictly_typed(f, source, complete) for f in source.fields}
-    kept = texts.where(complete).select(source.columns)
+    values = {field.column: _strictly_typed(field, source) for field in source.fields}
+    kept = texts.where(is_complete(source)).select(source.columns)
     return with_computed(kept, values) if check_all else kept.withColumns(values)
 
 
-def errors(texts: DataFrame, source: Source) -> DataFrame:
+def raw_to_structured(raw: DataFrame, source: Source) -> DataFrame:
+    """The structured table of a raw one."""
+    return structured(unpack(raw, source), source)
+
+
+def raw_to_errors(raw: DataFrame, source: Source) -> DataFrame:
     """The error table: the incomplete records, and copies of those with a broken paragraph."""
-    return as_errors(texts.withColumn("_reason", error_reason(source)).dropna(subset="_reason"))
+    return as_errors(faulty(raw, source), error_reason(source))
+
 
+def faulty(raw: DataFrame, source: Source) -> DataFrame:
+    """The raw rows that belong in the error table, unpacked. Plain ones are not even parsed."""
+    suspects = raw.where(~documents.is_plain(F.col("content"), source.headers))
+    return unpack(suspects, source).where(error_reason(source).isNotNull())
 
-def as_errors(rows: DataFrame, reason: Column | str = "_reason") -> DataFrame:
+
+def as_errors(rows: DataFrame, reason: Column) -> DataFrame:
     """Put rows with `content` into the layout of an error table."""
     return rows.select(
         F.concat("content", F.lit("|"), reason).alias("error_record_with_reason"),
@@ -106,7 +117,7 @@ def routed(texts: DataFrame, source: Source) -> DataFrame:
     """Give every record a `route` instead of failing. Only `VALID` ones keep their fields."""
     number_columns = [field.column for field in source.fields if field.is_number]
     read = with_computed(
-        texts.drop(DOCUMENT),
+        texts,
         {
             "_complete": is_complete(source),
             "_given": F.array(*[text.has_line(column) for column in number_columns]),
@@ -126,14 +137,19 @@ def routed(texts: DataFrame, source: Source) -> DataFrame:
     )
 
 
-def _strictly_typed(field: Field, source: Source, complete: Column) -> Column:
+@cache
+def _texts(source: Source) -> Column:
+    return documents.scalars(F.col("content"), source.headers)
+
+
+@cache
+def _strictly_typed(field: Field, source: Source) -> Column:
     if not field.is_number:
         return typed(field)
-    line = text.first_line(field.column)
-    message = F.concat(F.lit(f"Unreadable {field.header} in {source.name}: '"), line, F.lit("'"))
+    problem = F.lit(f"Unreadable {field.header} in {source.name}: ")
+    failure = F.raise_error(F.concat(problem, F.quote(field.column)))
     # Spark may evaluate this ahead of the filter, and a rejected record must not fail the job.
-    failure = F.when(complete & text.has_line(field.column), F.raise_error(message))
-    return F.coalesce(typed(field), failure)
+    return F.coalesce(typed(field), F.when(is_complete(source) & text.has_line(field.column), failure))
 
 
 def _any(conditions: Iterable[Column]) -> Column:

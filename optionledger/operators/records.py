@@ -16,16 +16,27 @@ def split_files(files: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     With `keep_empty`, a file without records gives one row whose `fields` is null.
     """
-    text, delimiter, lines = F.col("_text"), F.col("delimiter"), F.col("_records")
+    delimiter, lines = F.col("delimiter"), F.col("_records")
     explode = F.explode_outer if keep_empty else F.explode
     return (
-        files.withColumn("_text", delimited.normalize(F.col("body")))
-        .withColumn("delimiter", delimited.find_delimiter(text))
-        .withColumn("_records", delimited.split_records(text, delimiter))
+        _with_delimiter(files)
+        .withColumn("_records", delimited.split_records(F.col("body"), delimiter))
         .withColumn("header", delimited.split_fields(F.get(lines, 0), delimiter))
         .withColumn("_record", explode(F.slice(lines, 2, F.size(lines))))
         .withColumn("fields", delimited.split_fields(F.col("_record"), delimiter))
-        .drop("body", "_text", "_records", "_record")
+        .drop("body", "_records", "_record")
+    )
+
+
+def with_header(files: DataFrame) -> DataFrame:
+    """Replace `body` by `delimiter` and `header`, leaving out the files that have no header."""
+    delimiter = F.col("delimiter")
+    first = F.array_compact(F.array(delimited.first_record(F.col("body"), delimiter)))
+    return (
+        _with_delimiter(files)
+        .withColumn("_record", F.explode(first))
+        .withColumn("header", delimited.split_fields(F.col("_record"), delimiter))
+        .drop("body", "_record")
     )
 
 
@@ -47,6 +58,11 @@ def landed_to_raw(landing_files: DataFrame) -> DataFrame:
     return raw.select(*lineage, "content")
 
 
+def source_to_raw(landing_files: DataFrame, source: Source) -> DataFrame:
+    """The raw rows of the files in a landing zone that have a source's exact name."""
+    return files_to_raw(landing_files.where(F.col("file_name") == source.file_name))
+
+
 def texts_to_raw(
     texts: DataFrame, source: Source, extra_columns: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -55,6 +71,17 @@ def texts_to_raw(
     return _raw_rows(texts, F.to_json(record, {"ignoreNullFields": "false"}), extra_columns)
 
 
+def require_content(raw: DataFrame) -> DataFrame:
+    """Fail on a row without `content`, and declare the column as never null."""
+    failure = F.raise_error("A raw record has no content")
+    return raw.withColumn("content", F.coalesce("content", failure, F.lit("")))
+
+
+def _with_delimiter(files: DataFrame) -> DataFrame:
+    normalized = files.withColumn("body", delimited.normalize(F.col("body")))
+    return normalized.withColumn("delimiter", delimited.find_delimiter(F.col("body")))
+
+
 def _raw_rows(
     records: DataFrame, content: Column, extra_columns: Mapping[str, Column] | None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from optionledger.operators.joins import lookup
 from optionledger.operators.ordering import Ordering
 from optionledger.plans.extracts import read_costs, read_revisions
 from optionledger.sources.catalog import COSTS
+from optionledger.sources.claim import claimed
 from optionledger.sources.inputs import read_table
 from optionledger.sources.scratch import materialize
 from optionledger.sources.store import TableStore
@@ -57,10 +58,15 @@ def cost_revision_upsert(
     `revised_at` is null in the rows that still come from that extract.
     """
     store = TableStore(spark, output_dir)
+    with claimed(store.root):
+        return revise_costs(store, data_dir).select(*COSTS.columns, "revised_at")
+
+
+def revise_costs(store: TableStore, data_dir: str) -> DataFrame:
+    """Start the stored cost list if there is none yet, and upsert the whole feed into it."""
     if not store.exists(CURRENT_COSTS):
-        start_costs(store, read_costs(spark, data_dir))
-    revised = upsert_costs(store, read_table(spark, data_dir, COSTS.feed_table))
-    return revised.select(*COSTS.columns, "revised_at")
+        start_costs(store, read_costs(store.spark, data_dir))
+    return upsert_costs(store, read_table(store.spark, data_dir, COSTS.feed_table))
 
 
 def start_costs(store: TableStore, costs: DataFrame) -> DataFrame:
@@ -76,7 +82,7 @@ def upsert_costs(store: TableStore, feed: DataFrame) -> DataFrame:
     and in any order. Rows that are not revisions go to `UNUSABLE_REVISIONS`.
     """
     routed = feeds.parsed_once(feeds.route_revisions(feed))
-    store.replace(UNUSABLE_REVISIONS, feeds.quarantined(routed))
+    feeds.add_to_quarantine(store, UNUSABLE_REVISIONS, routed)
 
     stored = store.read(CURRENT_COSTS)
     incoming = feeds.valid(routed).withColumnRenamed("extracted_at", "revised_at")

@@ -5,47 +5,41 @@ from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
 from optionledger.operators import costing, feeds
-from optionledger.operators.costing import PAIR
+from optionledger.operators.costing import PAIR, CostRule
 from optionledger.operators.joins import lookup
 from optionledger.operators.ordering import Ordering
-from optionledger.plans.changes.costs import cost_revision_upsert
-from optionledger.plans.extracts import read_costs, read_revisions, read_sales
-from optionledger.plans.profit.table import PROFIT_TABLE, in_vin_order
+from optionledger.plans.changes.costs import revise_costs
+from optionledger.plans.extracts import read_cost_rule, read_revisions, read_sales
+from optionledger.plans.profit.table import PROFIT_TABLE, in_vin_order, profit_table
 from optionledger.sources.catalog import COSTS, SALES
+from optionledger.sources.claim import claimed
 from optionledger.sources.inputs import read_table
 from optionledger.sources.scratch import materialize
 from optionledger.sources.store import TableStore
 
 RESTATEMENT_REPORT = "profit_restatement"
 
+_MOMENT = (*PAIR, "extracted_at")
+
 
 def profit_at_extract_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost each fed sale, once, with the revision that was in force when it was extracted.
 
     A sale with no such revision is costed from the cost list, and its `revised_at` is null.
     """
-    columns = ["row_id", "extracted_at", *SALES.columns]
     records = read_table(spark, data_dir, SALES.feed_table).select(*feeds.RECORD).distinct()
-    sales = feeds.valid(feeds.route_sales(records)).select(
-        *columns, F.xxhash64(*feeds.RECORD).alias("sale")
-    )
-    revisions = costing.keyed_like_sales(feeds.one_per_instant(read_revisions(spark, data_dir)))
-    revisions = revisions.select(
-        *PAIR, "extracted_at", F.struct("extracted_at", "material_cost").alias("revision")
+    sales = materialize(
+        feeds.valid(feeds.route_sales(records)).select("row_id", "extracted_at", *SALES.columns)
     )
-
-    # An as-of join on one timeline per pair, so no sale meets more than one revision. Nulls sort
-    # first: undated sales precede all revisions, and a revision precedes the sales of its instant.
-    timeline = Ordering(PAIR, ["extracted_at", "sale"])
-    events = timeline.slice(materialize(sales.unionByName(revisions, allowMissingColumns=True)))
-    dated = timeline.with_previous(events, "in_force", F.col("revision")).dropna(subset="sale")
-    return costing.cost_sales(
-        dated.select(*columns, "in_force"),
-        read_costs(spark, data_dir),
-        own_cost=F.col("in_force.material_cost"),
-    ).select(
-        *columns, "production_costs", "profit", F.col("in_force.extracted_at").alias("revised_at")
+    in_force = _revisions_in_force(sales, read_revisions(spark, data_dir))
+    cost = numbers.or_zero(F.when(costing.is_paid(), F.col("material_cost")))
+    revised = (
+        lookup(sales, in_force, _MOMENT, "inner")
+        .select(*sales.columns, cost.alias("production_costs"), "revised_at")
+        .withColumn("profit", numbers.minus("sales_price", "production_costs"))
     )
+    unrevised = read_cost_rule(spark, data_dir).apply(lookup(sales, in_force, _MOMENT, "anti"))
+    return unrevised.unionByName(revised, allowMissingColumns=True)
 
 
 def profit_restatement(
@@ -56,13 +50,13 @@ def profit_restatement(
     The first run builds the sales and profit tables from the extracts. A repeat changes nothing.
     """
     store = TableStore(spark, output_dir)
-    if not store.exists(SALES.structured_table):
-        store.replace(SALES.structured_table, read_sales(spark, data_dir))
-    sales = store.read(SALES.structured_table)
-    if not store.exists(PROFIT_TABLE):
-        unrevised = costing.cost_sales(sales, read_costs(spark, data_dir))
-        store.replace(PROFIT_TABLE, in_vin_order(unrevised))
-    return restate(store, sales, cost_revision_upsert(spark, data_dir, str(store.root)))
+    with claimed(store.root):
+        if not store.exists(SALES.structured_table):
+            store.replace(SALES.structured_table, read_sales(spark, data_dir))
+        sales = store.read(SALES.structured_table)
+        if not store.exists(PROFIT_TABLE):
+            store.replace(PROFIT_TABLE, profit_table(sales, read_cost_rule(spark, data_dir)))
+        return restate(store, sales, revise_costs(store, data_dir))
 
 
 def restate(store: TableStore, sales: DataFrame, costs: DataFrame) -> DataFrame:
@@ -80,13 +74,33 @@ def restate(store: TableStore, sales: DataFrame, costs: DataFrame) -> DataFrame:
         return lookup(rows, affected, ["options_code"], how, match_nulls=True)
 
     stored = store.read(PROFIT_TABLE)
-    redone = costing.cost_sales(having_code(sales, "semi"), costs.select(COSTS.columns))
-    redone = materialize(in_vin_order(redone))
+    rule = CostRule.of(costs.select(COSTS.columns))
+    redone = materialize(rule.apply(having_code(sales, "semi")))
     report = store.replace(RESTATEMENT_REPORT, _differences(having_code(stored, "semi"), redone))
-    store.replace(PROFIT_TABLE, having_code(stored, "anti").unionByName(redone))
+    store.replace(PROFIT_TABLE, in_vin_order(having_code(stored, "anti").unionByName(redone)))
     return report
 
 
+def _revisions_in_force(sales: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The `material_cost` and `revised_at` in force at each moment when a revised pair was sold.
+
+    This as-of join runs along one timeline per pair, so no sale meets more than one revision.
+    """
+    revision = F.struct("material_cost", F.col("extracted_at").alias("revised_at"))
+    revisions = costing.keyed_like_sales(feeds.one_per_instant(revisions))
+    revisions = revisions.select(*_MOMENT, F.lit(False).alias("is_sale"), revision.alias("revision"))
+    moments = sales.select(*_MOMENT, F.lit(True).alias("is_sale")).dropna().distinct()
+
+    # A revision precedes the sales of its own instant.
+    timeline = Ordering(PAIR, ["extracted_at", "is_sale"])
+    events = timeline.slice(revisions.unionByName(moments, allowMissingColumns=True))
+    return (
+        timeline.with_previous(events, "in_force", F.col("revision"))
+        .where(F.col("is_sale") & F.isnotnull("in_force"))
+        .select(*_MOMENT, "in_force.*")
+    )
+
+
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = ("before", "after")
 

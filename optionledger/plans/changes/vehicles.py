@@ -8,6 +8,7 @@ from optionledger.operators import feeds
 from optionledger.operators.joins import lookup
 from optionledger.plans.extracts import read_sales
 from optionledger.sources.catalog import SALES
+from optionledger.sources.claim import claimed
 from optionledger.sources.inputs import read_table
 from optionledger.sources.scratch import materialize
 from optionledger.sources.store import TableStore
@@ -26,9 +27,10 @@ def vehicle_redelivery_merge(
     `extracted_at` is null in the rows that still come from that extract.
     """
     store = TableStore(spark, output_dir)
-    if not store.exists(CURRENT_SALES):
-        start_sales(store, read_sales(spark, data_dir))
-    merged = merge_sales(store, read_table(spark, data_dir, SALES.feed_table))
+    with claimed(store.root):
+        if not store.exists(CURRENT_SALES):
+            start_sales(store, read_sales(spark, data_dir))
+        merged = merge_sales(store, read_table(spark, data_dir, SALES.feed_table))
     return merged.select(*SALES.columns, "extracted_at")
 
 
@@ -49,7 +51,7 @@ def merge_sales(store: TableStore, feed: DataFrame) -> DataFrame:
     routed = feeds.route_sales(feed).withColumn("content_digest", digest("content"))
     routed = feeds.divert(routed, F.isnull("extracted_at"), feeds.UNDATED)
     routed = feeds.parsed_once(feeds.divert(routed, F.col("vin") == "", BLANK_VIN))
-    store.replace(UNUSABLE_SALES, feeds.quarantined(routed))
+    feeds.add_to_quarantine(store, UNUSABLE_SALES, routed)
 
     stored = store.read(CURRENT_SALES)
     incoming = feeds.valid(routed).select(stored.columns)

@@ -13,6 +13,7 @@ from optionledger.plans.costs.fallbacks import (
     fallback_rule_backtest,
     fallback_share_sensitivity,
 )
+from optionledger.plans.costs.platforms import platform_cost_savings
 
 __all__ = [
     "average_cost_per_code",
@@ -25,4 +26,5 @@ __all__ = [
     "free_option_costs",
     "near_miss_codes",
     "option_code_families",
+    "platform_cost_savings",
 ]

@@ -7,7 +7,7 @@ from optionledger.functions import numbers
 from optionledger.operators import costing
 from optionledger.operators.costing import COST_PAIR, PAIR
 from optionledger.operators.joins import lookup
-from optionledger.plans.extracts import count_vehicles, read_costs, read_sales
+from optionledger.plans.extracts import count_vehicles, read_cost_rule, read_costs, read_sales
 
 
 def average_cost_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,8 @@ def free_option_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the material cost of options given away, which the cost rule books as zero."""
     given_away = _per_pair(read_sales(spark, data_dir).where(~costing.is_paid()))
     return (
-        costing.with_mean_costs(given_away, read_costs(spark, data_dir))
+        read_cost_rule(spark, data_dir)
+        .with_mean_costs(given_away)
         .select(*given_away.columns, F.coalesce("pair_cost", "code_cost").alias("unit_cost"))
         .withColumn("hidden_cost", numbers.times("unit_cost", "sale_count"))
     )

@@ -8,7 +8,7 @@ from optionledger.operators import costing
 from optionledger.operators.cooccurrence import count_pairs
 from optionledger.operators.costing import PAIR, sums
 from optionledger.operators.joins import lookup
-from optionledger.plans.extracts import read_costs, read_sales
+from optionledger.plans.extracts import read_cost_rule, read_costs, read_sales
 from optionledger.sources.scratch import materialize
 
 TRIAL_PERCENTS = (30, 35, 40, 45, 50, 55, 60)
@@ -17,7 +17,8 @@ TRIAL_PERCENTS = (30, 35, 40, 45, 50, 55, 60)
 def cost_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per model the rows, revenue and profit that each branch of the cost rule accounts for."""
     return (
-        costing.totals_per_pair(read_sales(spark, data_dir), read_costs(spark, data_dir))
+        read_cost_rule(spark, data_dir)
+        .totals_per_pair(read_sales(spark, data_dir))
         .groupBy("model_text", "rule")
         .agg(*sums("row_count", "uncosted_rows", "revenue", "production_costs", "profit"))
     )
@@ -27,25 +28,30 @@ def fallback_share_sensitivity(
     spark: SparkSession, data_dir: str, percents: tuple[int, ...] = TRIAL_PERCENTS
 ) -> DataFrame:
     """Show each model's profit if unlisted options cost another percentage of their price."""
-    affected = F.col("rule") == costing.PRICE_SHARE
+    sales, rule = read_sales(spark, data_dir), read_cost_rule(spark, data_dir)
+    booked = rule.totals_per_pair(sales).groupBy("model_text").agg(F.sum("profit").alias("booked"))
 
-    def trial(percent: int) -> Column:
-        unit_cost = F.when(affected, numbers.percent_of("sales_price", percent))
-        return F.struct(F.lit(percent).alias("share_percent"), unit_cost.alias("unit_cost"))
+    def costs_at(percent: int) -> Column:
+        return F.sum(numbers.percent_of("sales_price", percent))
 
-    trial_profit = numbers.times(numbers.minus("sales_price", "unit_cost"), "sale_count")
-    sales, costs = read_sales(spark, data_dir), read_costs(spark, data_dir)
+    savings = [numbers.minus(costs_at(costing.FALLBACK_PERCENT), costs_at(p)) for p in percents]
+    affected = (
+        rule.at_price_share(sales)
+        .groupBy("model_text")
+        .agg(F.count("*").alias("affected_rows"), F.array(savings).alias("savings"))
+    )
+    saving = numbers.or_zero(F.get("savings", "trial"))
     return (
-        costing.totals_per_pair(sales, costs, "sales_price")
-        .select("*", F.inline(F.array(*map(trial, percents))))
-        .groupBy("model_text", "share_percent")
-        .agg(
-            F.sum(F.when(affected, F.col("row_count")).otherwise(0)).alias("affected_rows"),
-            F.sum(F.when(affected, trial_profit).otherwise(F.col("profit"))).alias("profit"),
-            F.sum("profit").alias("booked"),
+        lookup(booked, affected, ["model_text"], match_nulls=True)
+        .select("*", F.posexplode(F.lit(list(percents))).alias("trial", "share_percent"))
+        .withColumn("profit_change", F.when(F.isnotnull("booked"), saving))
+        .select(
+            "model_text",
+            "share_percent",
+            F.zeroifnull("affected_rows").alias("affected_rows"),
+            numbers.plus("booked", "profit_change").alias("profit"),
+            "profit_change",
         )
-        .withColumn("profit_change", numbers.minus("profit", "booked"))
-        .drop("booked")
     )
 
 

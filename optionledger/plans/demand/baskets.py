@@ -2,19 +2,18 @@
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
 from optionledger.operators.cooccurrence import count_pairs
 from optionledger.operators.costing import sums
+from optionledger.operators.itemsets import frequent_itemsets
 from optionledger.operators.joins import lookup
 from optionledger.plans.extracts import read_sales
 from optionledger.sources.scratch import materialize
 
 _SEPARATOR = "+"
-_BUNDLES = "bundle string, bundle_size int, vehicles bigint, support double"
 
 
 def option_pair_lift(spark: SparkSession, data_dir: str, min_vehicles: int = 5) -> DataFrame:
@@ -38,38 +37,16 @@ def frequent_option_bundles(
     """Find every set of two or more options that many vehicles carry together.
 
     A set has to be on `min_vehicles`, and on one in `one_in` of all vehicles. No more codes than
-    `one_in` times the mean number per vehicle can be that frequent, which bounds each basket and
-    the item list of FP-growth however many sales there are.
+    `one_in` times the mean number per vehicle can be that frequent, however many sales there are.
     """
     fitted = _fitted_options(spark, data_dir)
     fleet = fitted.agg(F.count_distinct("vin")).first()[0]
     needed = max(min_vehicles, math.ceil(fleet / one_in))
-    frequent = fitted.groupBy("options_code").count().where(F.col("count") >= needed)
-    baskets = materialize(
-        lookup(fitted, materialize(frequent), ["options_code"], "semi")
-        .groupBy("vin")
-        .agg(F.collect_list("options_code").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
-    )
-    basket_count = baskets.count()
-    if basket_count < needed:
-        return spark.createDataFrame([], _BUNDLES)
-
-    miner = FPGrowth(
-        # FP-growth turns the share back into a count by rounding up; the half absorbs float error.
-        minSupport=(needed - 0.5) / basket_count,
-        numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.size("items") > 1)
-        .select(
-            _label(F.col("items")).alias("bundle"),
-            F.size("items").alias("bundle_size"),
-            F.col("freq").alias("vehicles"),
-            (F.col("freq") / fleet).alias("support"),
-        )
+    return frequent_itemsets(fitted, basket="vin", item="options_code", at_least=needed).select(
+        _label(F.col("items")).alias("bundle"),
+        F.size("items").alias("bundle_size"),
+        F.col("baskets").alias("vehicles"),
+        numbers.ratio("baskets", F.lit(fleet)).alias("support"),
     )
 
 

@@ -39,12 +39,15 @@ def approx_vehicles_per_option(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.grouping("model_text") == 0, "model")
         .otherwise("total")
     )
+    # This counts nowhere, but makes sure of a total even if there are no sales.
+    row_of_nulls = spark.range(1).select()
     return (
         read_sales(spark, data_dir, having=("vin",))
+        .unionByName(row_of_nulls, allowMissingColumns=True)
         .groupingSets([["options_code"], ["model_text"], []], "options_code", "model_text")
         .agg(
             level.alias("level"),
-            F.count("*").alias("sale_count"),
+            F.count("vin").alias("sale_count"),
             F.hll_sketch_estimate(F.hll_sketch_agg("vin", _SKETCH_BITS)).alias("vehicles"),
         )
         .select("level", F.coalesce(*PAIR).alias("name"), "sale_count", "vehicles")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from optionledger.functions.text import non_empty
 from optionledger.operators import feeds, layers
+from optionledger.operators.costing import CostRule
 from optionledger.sources.catalog import COSTS, NAMEPLATES, SALES
 from optionledger.sources.inputs import read_table
 
@@ -25,11 +26,26 @@ def read_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.structured(read_table(spark, data_dir, COSTS.name), COSTS, check_all=True)
 
 
+def read_cost_rule(spark: SparkSession, data_dir: str) -> CostRule:
+    """The cost rule for the current cost list."""
+    return CostRule.of(read_costs(spark, data_dir))
+
+
 def read_nameplates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of the nameplate master data."""
     return layers.structured(read_table(spark, data_dir, NAMEPLATES.name), NAMEPLATES)
 
 
+def read_vehicle_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One `brand` and `platform` per `model_text`: of several, the first in sort order."""
+    return (
+        read_nameplates(spark, data_dir)
+        .groupBy(F.col("nameplate_code").alias("model_text"))
+        .agg(F.min(F.struct("brand", "platform")).alias("line"))
+        .select("model_text", "line.*")
+    )
+
+
 def read_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the cost feed."""
     return feeds.valid(feeds.route_revisions(read_table(spark, data_dir, COSTS.feed_table)))

@@ -10,12 +10,12 @@ from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from optionledger.operators import costing, layers, records
-from optionledger.plans.profit.table import PROFIT_TABLE, in_vin_order
+from optionledger.operators import layers, records
+from optionledger.operators.costing import CostRule
+from optionledger.plans.profit.table import PROFIT_TABLE, profit_table
 from optionledger.sources import landing
-from optionledger.sources.catalog import CORE_SOURCES, COSTS, SALES, SOURCES, Source
+from optionledger.sources.catalog import CORE_SOURCES, COSTS, LIST_PRICES, SALES, Source
 from optionledger.sources.claim import claimed
 from optionledger.sources.filesystem import Location
 from optionledger.sources.inputs import LANDING_FILES, read_table
@@ -68,7 +68,7 @@ def landing_zone_to_profit(
     Only files with a source's exact name count, whether or not their delivery is complete.
     """
     load = Load(TableStore(spark, output_dir))
-    read_raw = partial(_landed_raw, read_table(spark, data_dir, LANDING_FILES))
+    read_raw = partial(records.source_to_raw, read_table(spark, data_dir, LANDING_FILES))
     with claimed(load.store.root):
         return load.through_to_profit(CORE_SOURCES, partial(load.raw_table, read=read_raw))
 
@@ -88,15 +88,16 @@ def configured_source_ingest(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    source: Source = SOURCES["list_prices"],
+    source: Source = LIST_PRICES,
 ) -> DataFrame:
     """Load a further source from the landing zone by its description, list prices by default.
 
     Stores its raw, structured and error tables, and returns the structured one.
     """
     load = Load(TableStore(spark, output_dir))
-    read_raw = partial(_landed_raw, read_table(spark, data_dir, LANDING_FILES))
-    return load.structured_and_errors(source, load.raw_table(source, read_raw))
+    read_raw = partial(records.source_to_raw, read_table(spark, data_dir, LANDING_FILES))
+    with claimed(load.store.root):
+        return load.structured_and_errors(source, load.raw_table(source, read_raw))
 
 
 @dataclass(frozen=True)
@@ -117,21 +118,21 @@ class Load:
         )
         structured = dict(zip(sources, tables))
         return self._write(
-            PROFIT_TABLE,
-            lambda: in_vin_order(costing.cost_sales(structured[SALES], structured[COSTS])),
+            PROFIT_TABLE, lambda: profit_table(structured[SALES], CostRule.of(structured[COSTS]))
         )
 
     def raw_table(self, source: Source, read: Callable[[Source], DataFrame]) -> DataFrame:
         """Write and return a source's raw table, in which `content` is required."""
-        content = F.coalesce("content", F.raise_error(f"A record of {source.name} has no content"))
-        return self._write(source.raw_table, lambda: read(source).withColumn("content", content))
+        return self._write(source.raw_table, lambda: records.require_content(read(source)))
 
     def structured_and_errors(self, source: Source, raw: DataFrame) -> DataFrame:
         """Write a source's structured and error tables, and return the structured one."""
-        texts = layers.unpack(raw.select("content"), source)
-        steps = {source.structured_table: layers.structured, source.error_table: layers.errors}
+        steps = {
+            source.structured_table: layers.raw_to_structured,
+            source.error_table: layers.raw_to_errors,
+        }
         structured, _ = self._side_by_side(
-            partial(self._write, table, partial(build, texts, source))
+            partial(self._write, table, partial(build, raw.select("content"), source))
             for table, build in steps.items()
         )
         return structured
@@ -159,7 +160,3 @@ class Load:
                 pool.submit(inheritable_thread_target(self.store.spark)(step)) for step in steps
             ]
         return [step.result() for step in running]
-
-
-def _landed_raw(landing_files: DataFrame, source: Source) -> DataFrame:
-    return records.files_to_raw(landing_files.where(F.col("file_name") == source.file_name))

@@ -39,11 +39,11 @@ def error_rows_replay(
     marks at its ends. Stores the recovered rows, which it returns, and those still rejected.
     """
     store = TableStore(spark, output_dir)
-    texts = layers.unpack(read_table(spark, data_dir, SALES.raw_table), SALES)
-    reread = texts.where(~layers.is_complete(SALES)).withColumns(
+    rejected = layers.faulty(read_table(spark, data_dir, SALES.raw_table), SALES)
+    reread = layers.with_document(rejected).withColumns(
         {field.column: _read_leniently(F.col(layers.DOCUMENT), field) for field in SALES.fields}
     )
-    routed = materialize(layers.routed(reread, SALES))
+    routed = materialize(layers.routed(reread.drop(layers.DOCUMENT), SALES))
 
     route = F.col("route")
     reason = F.when(route == layers.MISSING_FIELD, SALES.missing_reason)

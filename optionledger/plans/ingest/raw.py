@@ -38,6 +38,14 @@ def json_lines_to_raw(
     return load_json_lines(read_table(spark, data_dir, STAGED_LINES), TableStore(spark, output_dir))
 
 
+def load_json_files(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Like `json_lines_to_raw` for a file, a folder or a pattern. A `file_id` is a file's path."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("line")
+    )
+    return load_json_lines(lines, TableStore(spark, output_dir))
+
+
 def load_json_lines(lines: DataFrame, store: TableStore) -> DataFrame:
     """Store the `content` strings of rows with a `file_id` and a `line`.
 
@@ -51,7 +59,8 @@ def load_json_lines(lines: DataFrame, store: TableStore) -> DataFrame:
         REJECTED_FILES,
         parsed.where(F.isnull("content")).groupBy("file_id").agg(F.count("*").alias("bad_lines")),
     )
-    return store.replace(STAGED_RAW, lookup(parsed, rejected, ["file_id"], "anti"))
+    loaded = lookup(parsed, rejected, ["file_id"], "anti")
+    return store.replace(STAGED_RAW, records.require_content(loaded))
 
 
 def raw_extra_columns(

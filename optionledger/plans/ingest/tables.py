@@ -51,13 +51,12 @@ def vehicle_line_mapping_error(
 def _structured(
     spark: SparkSession, data_dir: str, output_dir: str | None, source: Source
 ) -> DataFrame:
-    texts = layers.unpack(read_table(spark, data_dir, source.raw_table), source)
-    rows = layers.structured(texts, source)
+    rows = layers.raw_to_structured(read_table(spark, data_dir, source.raw_table), source)
     return TableStore(spark, output_dir).replace(source.structured_table, rows)
 
 
 def _errors(
     spark: SparkSession, data_dir: str, output_dir: str | None, source: Source
 ) -> DataFrame:
-    texts = layers.unpack(read_table(spark, data_dir, source.raw_table), source)
-    return TableStore(spark, output_dir).replace(source.error_table, layers.errors(texts, source))
+    rows = layers.raw_to_errors(read_table(spark, data_dir, source.raw_table), source)
+    return TableStore(spark, output_dir).replace(source.error_table, rows)

@@ -7,7 +7,7 @@ from optionledger.operators import costing
 from optionledger.operators.costing import PAIR
 from optionledger.operators.joins import lookup
 from optionledger.plans.demand.take_rates import option_take_rate
-from optionledger.plans.extracts import read_costs, read_sales
+from optionledger.plans.extracts import read_cost_rule, read_sales
 from optionledger.sources.scratch import materialize
 
 # A take rate from fewer vehicles than this says too little to learn from.
@@ -34,10 +34,12 @@ def option_price_response(
     prices = paid.groupBy(*PAIR).agg(
         F.percentile_approx(F.col("sales_price").cast("double"), 0.5).alias("current_price")
     )
-    offers = lookup(option_take_rate(spark, data_dir), prices, PAIR, "inner")
+    offers = materialize(lookup(option_take_rate(spark, data_dir), prices, PAIR, "inner"))
     flat_cost = F.col("current_price") * costing.FALLBACK_PERCENT / 100
     offers = materialize(
-        costing.with_mean_costs(offers, read_costs(spark, data_dir)).select(
+        read_cost_rule(spark, data_dir)
+        .with_mean_costs(offers)
+        .select(
             *PAIR,
             "model_vehicles",
             "paid_vehicles",

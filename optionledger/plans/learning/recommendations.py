@@ -59,9 +59,7 @@ def option_recommendations(
     scores = _chart_scores(readers, charts).unionByName(_rule_scores(visible, vehicles))
     offers = store.replace(RECOMMENDATIONS, _best_not_fitted(scores, visible))
 
-    best_sellers = _chart_scores(tested.withColumn("chart", F.lit(_WHOLE_FLEET)), charts)
-    baseline = _best_not_fitted(best_sellers, visible)
-    report = store.replace(HIT_RATES, _hit_rates(tested, offers, baseline))
+    report = store.replace(HIT_RATES, _hit_rates(tested, offers, _best_seller_hits(visible, charts)))
     log.info("Recommendations tested on hidden options: %s", report.first())
     return offers
 
@@ -137,11 +135,23 @@ def _best_not_fitted(scores: DataFrame, visible: DataFrame) -> DataFrame:
     )
 
 
-def _hit_rates(tested: DataFrame, offers: DataFrame, baseline: DataFrame) -> DataFrame:
-    hits = F.count_if(F.col("options_code") == F.col("hidden_code"))
+def _best_seller_hits(visible: DataFrame, charts: DataFrame) -> DataFrame:
+    """The vehicles whose hidden code is among the `OFFERS` best sellers that they lack."""
+    ranks = charts.where(F.col("chart") == _WHOLE_FLEET).select("options_code", "rank")
+    ranked = lookup(visible, ranks.toDF("hidden_code", "hidden_rank"), ["hidden_code"], "inner")
+    return (
+        lookup(ranked, ranks, ["options_code"])
+        .groupBy("vin", "hidden_rank")
+        .agg(F.count_if(F.col("rank") < F.col("hidden_rank")).alias("fitted_ahead"))
+        .where(F.col("hidden_rank") - F.col("fitted_ahead") <= OFFERS)
+    )
+
+
+def _hit_rates(tested: DataFrame, offers: DataFrame, baseline_hits: DataFrame) -> DataFrame:
+    def rate(hits: DataFrame) -> Column:
+        return numbers.ratio(hits.agg(F.count("*")).scalar(), "vehicles")
+
+    own_hits = offers.where(F.col("options_code") == F.col("hidden_code"))
     return tested.agg(F.count("*").alias("vehicles")).withColumns(
-        {
-            "hit_rate": numbers.ratio(offers.agg(hits).scalar(), "vehicles"),
-            "baseline_hit_rate": numbers.ratio(baseline.agg(hits).scalar(), "vehicles"),
-        }
+        {"hit_rate": rate(own_hits), "baseline_hit_rate": rate(baseline_hits)}
     )

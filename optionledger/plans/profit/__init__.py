@@ -1,5 +1,7 @@
 """The profit table and the reports on it."""
 
+from optionledger.plans.profit.bridge import profit_bridge
+from optionledger.plans.profit.list_prices import list_price_discounts
 from optionledger.plans.profit.rankings import (
     loss_making_options,
     option_profit_pareto,
@@ -15,9 +17,11 @@ from optionledger.plans.profit.totals import (
 
 __all__ = [
     "approx_profit_quantiles",
+    "list_price_discounts",
     "loss_making_options",
     "option_profit_pareto",
     "production_cost_and_profit",
+    "profit_bridge",
     "profit_one_row_per_sale",
     "profit_per_option",
     "profit_per_vehicle",

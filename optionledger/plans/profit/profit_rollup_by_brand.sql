@@ -1,10 +1,6 @@
-WITH lines AS (
-    FROM {{nameplates}}
-    QUALIFY row_number() OVER (PARTITION BY nameplate_code ORDER BY brand, platform) = 1
-),
-placed AS (
+WITH placed AS (
     SELECT p.*, coalesce(COLUMNS(['brand', 'platform']), '(unmapped)')
-    FROM {{profit_rows}} p LEFT JOIN lines ON nameplate_code = model_text
+    FROM {{profit_rows}} p LEFT JOIN {{vehicle_lines}} ON nameplate_code = model_text
 )
 SELECT CASE grouping(brand, platform, model_text)
            WHEN 0 THEN 'model' WHEN 1 THEN 'platform' WHEN 3 THEN 'brand' ELSE 'total'

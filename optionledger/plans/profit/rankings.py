@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
 from optionledger.operators import costing
-from optionledger.operators.costing import PAIR, sums, totals_per_pair
+from optionledger.operators.costing import PAIR, sums
 from optionledger.operators.joins import lookup
 from optionledger.operators.ordering import Ordering
-from optionledger.plans.extracts import read_costs, read_sales
+from optionledger.plans.extracts import read_cost_rule, read_sales
 from optionledger.sources.scratch import materialize
 
 # A pair is in a band while the pairs ahead of it hold less than this percentage of the profit.
@@ -59,48 +59,61 @@ def option_profit_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loss_making_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs that were paid for below cost, the loss, and the price that would avoid it."""
-    costs = read_costs(spark, data_dir)
+    rule = read_cost_rule(spark, data_dir)
     paid = read_sales(spark, data_dir).where(costing.is_paid())
     # A share of the price never exceeds the price, so only listed costs can cause a loss.
-    prices = materialize(
-        totals_per_pair(paid, costs, "sales_price")
-        .where(F.col("rule").isin(costing.MATCHED, costing.CODE_AVERAGE))
-        .select(*PAIR, "rule", "code_cost", "sales_price", "sale_count", "profit", _costed_rows())
+    matched = F.col("rule") == costing.MATCHED
+    break_even = F.when(matched, F.col("highest_cost")).otherwise(F.col("code_cost"))
+    pairs = materialize(
+        rule.totals_per_pair(paid)
+        .where(F.col("lowest_price") < break_even)
+        .select(*PAIR, "rule", _costed_rows(), "profit", break_even.alias("break_even_price"))
     )
-    averaged = prices.where(F.col("rule") == costing.CODE_AVERAGE).select(*PAIR, "code_cost")
-    cost_levels = (
-        costing.keyed_like_sales(costs)
+    prices = lookup(paid, pairs, PAIR, "inner", match_nulls=True).where(
+        F.col("sales_price") < F.col("break_even_price")
+    )
+    costs = (
+        lookup(rule.listed, pairs, PAIR, "semi")
         .select(*PAIR, "material_cost")
-        .dropna()
-        .union(averaged.dropna(subset="code_cost").distinct())
-        .groupBy(*PAIR, F.col("material_cost").alias("amount"))
-        .agg(F.count("*").alias("cost_rows"))
+        .union(pairs.where(~matched).select(*PAIR, "break_even_price"))
     )
-    price_levels = prices.select(
-        *PAIR, F.col("sales_price").alias("amount"), "sale_count", "row_count", "profit"
+    return lookup(pairs, _losses(prices, costs), PAIR, match_nulls=True).select(
+        *PAIR,
+        "row_count",
+        "loss_rows",
+        "loss",
+        F.col("profit").alias("net_profit"),
+        "break_even_price",
+        (F.col("loss_rows") == F.col("row_count")).alias("always_loses"),
     )
 
-    # Instead of comparing every price with every cost, walk up through both in one order: at each
-    # cost, the sales passed so far are those that lose against it. Costs go first among equals.
-    ladder = Ordering(PAIR, ["amount", "sale_count"])
+
+def _losses(prices: DataFrame, costs: DataFrame) -> DataFrame:
+    """Per pair, how often a `sales_price` lies below a `material_cost`, and the sum of the gaps.
+
+    Instead of comparing every price with every cost, walk up through both in one order: at each
+    cost, the sales passed so far are those that lose against it.
+    """
+    levels = (
+        prices.select(*PAIR, F.col("sales_price").alias("amount"), F.lit(True).alias("is_price"))
+        .union(costs.select(*PAIR, "material_cost", F.lit(False)).dropna(subset="material_cost"))
+        .groupBy(*PAIR, "amount", "is_price")
+        .count()
+    )
+    ladder = Ordering(PAIR, ["amount", "is_price"])
+    sales = F.when(F.col("is_price"), F.col("count"))
     climbed = ladder.with_running_sums(
-        ladder.slice(price_levels.unionByName(cost_levels, allowMissingColumns=True)),
-        cheaper_sales=F.col("sale_count"),
-        cheaper_revenue=numbers.times("amount", "sale_count"),
+        ladder.slice(levels), cheaper_sales=sales, cheaper_revenue=numbers.times("amount", sales)
     )
-    shortfall = numbers.minus("cheaper_revenue", numbers.times("amount", "cheaper_sales"))
     return (
-        climbed.withColumn("shortfall", F.when(F.isnotnull("cost_rows"), shortfall))
+        climbed.where(~F.col("is_price"))
+        .withColumn("their_costs", numbers.times("amount", "cheaper_sales"))
+        .withColumn("shortfall", numbers.minus("cheaper_revenue", "their_costs"))
         .groupBy(*PAIR)
         .agg(
-            *sums("row_count"),
-            F.sum(F.col("cheaper_sales") * F.col("cost_rows")).alias("loss_rows"),
-            F.sum(numbers.times("shortfall", "cost_rows")).alias("loss"),
-            F.sum("profit").alias("net_profit"),
-            F.max(F.when(F.isnotnull("cost_rows"), F.col("amount"))).alias("break_even_price"),
+            F.sum(F.col("cheaper_sales") * F.col("count")).alias("loss_rows"),
+            F.sum(numbers.times("shortfall", "count")).alias("loss"),
         )
-        .where(F.col("loss_rows") > 0)
-        .withColumn("always_loses", F.col("loss_rows") == F.col("row_count"))
     )
 
 
@@ -108,7 +121,8 @@ def _costed_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """`row_count`, `revenue` and `profit` of the rows that have a cost, per named pair."""
     sales = read_sales(spark, data_dir).dropna(subset=PAIR)
     return (
-        totals_per_pair(sales, read_costs(spark, data_dir))
+        read_cost_rule(spark, data_dir)
+        .totals_per_pair(sales)
         .select(*PAIR, _costed_rows(), F.col("costed_revenue").alias("revenue"), "profit")
         .groupBy(*PAIR)
         .agg(*sums("row_count", "revenue", "profit"))

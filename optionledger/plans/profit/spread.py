@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionledger.functions.numbers import MONEY
-from optionledger.operators.costing import cost_sales, sums, totals_per_sale
+from optionledger.functions import numbers
+from optionledger.operators.costing import sums
 from optionledger.operators.joins import lookup
 from optionledger.operators.ordering import Ordering
-from optionledger.plans.extracts import read_costs, read_sales
+from optionledger.plans.extracts import read_cost_rule, read_sales
 from optionledger.sources.scratch import materialize
 
 VEHICLE_PERCENTILES = (10, 50, 90, 99)
@@ -23,9 +23,11 @@ def vehicle_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact percentiles, by nearest rank, of the option profit per vehicle of each model."""
     sales = read_sales(spark, data_dir, having=("vin",))
     histogram = (
-        totals_per_sale(sales, read_costs(spark, data_dir))
+        read_cost_rule(spark, data_dir)
+        .totals_per_sale(sales)
         .groupBy("model_text", "vin")
-        .agg(*sums("profit"))
+        .agg(*sums("costed_revenue", "production_costs"))
+        .withColumn("profit", numbers.minus("costed_revenue", "production_costs"))
         .dropna(subset="profit")
         .groupBy("model_text", "profit")
         .count()
@@ -50,7 +52,7 @@ def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each is a profit that really occurs, within 0.1% of the wanted rank.
     """
-    rows = cost_sales(read_sales(spark, data_dir), read_costs(spark, data_dir))
+    rows = read_cost_rule(spark, data_dir).apply(read_sales(spark, data_dir))
     rows = rows.select("model_text", "profit", F.col("profit").cast("double").alias("estimate"))
     shares = [percent / 100 for percent in OPTION_PERCENTILES]
     estimates = materialize(
@@ -66,7 +68,7 @@ def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # The sketch holds doubles. Only if one may have lost digits are the rows read a second time.
     if estimates.where(F.abs("estimate") >= _EXACT_AS_DOUBLE).isEmpty():
-        exact = estimates.withColumn("profit", F.col("estimate").cast(MONEY))
+        exact = estimates.withColumn("profit", F.col("estimate").cast(numbers.MONEY))
     else:
         keys = ["model_text", "estimate"]
         chosen = lookup(rows, estimates.select(keys), keys, "semi", match_nulls=True)

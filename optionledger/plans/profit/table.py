@@ -1,11 +1,17 @@
 """The main result: the production cost and profit of every option sold."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionledger.functions import numbers
-from optionledger.operators import costing
-from optionledger.plans.extracts import read_costs, read_sales
+from optionledger.functions import numbers, text
+from optionledger.operators import costing, layers
+from optionledger.operators.costing import CostRule
+from optionledger.plans.extracts import read_cost_rule, read_sales
+from optionledger.sources.catalog import SALES
+from optionledger.sources.inputs import read_table
 from optionledger.sources.store import TableStore
 
 PROFIT_TABLE = "production_cost_and_profit_calc"
@@ -18,13 +24,30 @@ def production_cost_and_profit(
 
     Cost and profit are per row, whatever its quantity. See `operators.costing` for the rule.
     """
-    rows = costing.cost_sales(read_sales(spark, data_dir), read_costs(spark, data_dir))
-    return TableStore(spark, output_dir).replace(PROFIT_TABLE, in_vin_order(rows))
+    rows = profit_table(
+        read_table(spark, data_dir, SALES.name),
+        read_cost_rule(spark, data_dir),
+        clean=partial(layers.structured, source=SALES),
+    )
+    return TableStore(spark, output_dir).replace(PROFIT_TABLE, rows)
+
+
+def profit_table(
+    sales: DataFrame, rule: CostRule, clean: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The profit rows in VIN order. Sales that are not structured yet are passed through `clean`.
+
+    Spark computes the input of a sort twice, first to sample it. So where costing needs no shuffle,
+    the sales are cut into ranges as they are, and cleaned and costed only afterwards.
+    """
+    if rule.is_small:
+        return rule.apply(clean(_in_vin_ranges(sales))).sortWithinPartitions("vin")
+    return in_vin_order(rule.apply(clean(sales)))
 
 
 def in_vin_order(rows: DataFrame) -> DataFrame:
-    """Sort by VIN. The incoming partition breaks ties, so a hot VIN is written by many tasks."""
-    return rows.withColumn("_tie", F.spark_partition_id()).orderBy("vin", "_tie").drop("_tie")
+    """Sort by VIN, letting a VIN with very many rows span several partitions."""
+    return _in_vin_ranges(rows).sortWithinPartitions("vin")
 
 
 def profit_one_row_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +57,6 @@ def profit_one_row_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     empty cost falls through to the next branch, so no cost is null. `extended_profit` multiplies
     the profit by the quantity, which counts as 1 where it is missing.
     """
-    sales = read_sales(spark, data_dir)
     share = numbers.percent_of("sales_price", costing.FALLBACK_PERCENT)
     cost = F.when(costing.is_paid(), F.coalesce("pair_cost", "code_cost", share))
     rule = (
@@ -45,9 +67,16 @@ def profit_one_row_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     quantity = F.coalesce("option_quantities", F.lit(1))
     return (
-        costing.with_mean_costs(sales, read_costs(spark, data_dir))
-        .withColumn("production_costs", numbers.or_zero(cost))
+        read_cost_rule(spark, data_dir)
+        .with_mean_costs(read_sales(spark, data_dir))
+        .withColumn("production_costs", cost.otherwise(numbers.zero()))
         .withColumn("profit", numbers.minus("sales_price", "production_costs"))
         .withColumns({"rule": rule, "extended_profit": numbers.times("profit", quantity)})
         .drop("pair_cost", "code_cost")
     )
+
+
+def _in_vin_ranges(rows: DataFrame) -> DataFrame:
+    # The incoming partition breaks ties, which also parts rows that are exact copies.
+    numbered = rows.withColumn("_tie", F.spark_partition_id())
+    return numbered.repartitionByRange(text.clean(F.col("vin")), "_tie").drop("_tie")

@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
 from optionledger.functions.text import non_empty
-from optionledger.operators.costing import sums, totals_per_pair, totals_per_sale
+from optionledger.operators.costing import sums
 from optionledger.operators.joins import lookup
-from optionledger.plans.extracts import count_vehicles, read_costs, read_nameplates, read_sales
+from optionledger.plans.extracts import (
+    count_vehicles,
+    read_cost_rule,
+    read_sales,
+    read_vehicle_lines,
+)
 
 UNMAPPED = "(unmapped)"
 
 _COUNTS = ("row_count", "uncosted_rows")
 _AMOUNTS = ("revenue", "production_costs", "profit")
-_MEASURES = (*_COUNTS, *_AMOUNTS, "costed_revenue")
+_SUMS = ("revenue", "costed_revenue", "production_costs")
+_MEASURES = (*_COUNTS, *_SUMS)
 
 
 def profit_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +30,8 @@ def profit_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = read_sales(spark, data_dir, having=("vin",))
     return (
-        totals_per_sale(sales, read_costs(spark, data_dir))
+        read_cost_rule(spark, data_dir)
+        .totals_per_sale(sales)
         .groupBy("vin", non_empty("model_text").alias("model"))
         .agg(*sums(*_MEASURES))
         .groupBy("vin")
@@ -33,7 +40,7 @@ def profit_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("model").alias("models"),
             *sums(*_MEASURES),
         )
-        .select("vin", "model_text", "models", *_COUNTS, *_AMOUNTS, _margin())
+        .transform(_with_profit_and_margin)
     )
 
 
@@ -41,15 +48,18 @@ def profit_per_option(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each option code over all vehicles and models, under its most frequent description."""
     sales = read_sales(spark, data_dir)
     totals = (
-        totals_per_pair(sales, read_costs(spark, data_dir), "option_desc")
+        read_cost_rule(spark, data_dir)
+        .totals_per_pair(sales, "option_desc")
         .groupBy("options_code", non_empty("option_desc").alias("description"))
         .agg(*sums(*_MEASURES))
         .groupBy("options_code")
         .agg(_most_frequent("description").alias("option_desc"), *sums(*_MEASURES))
     )
     vehicles = sales.groupBy("options_code").agg(count_vehicles())
-    return lookup(totals, vehicles, ["options_code"], match_nulls=True).select(
-        "options_code", "option_desc", *_COUNTS, "vehicles", *_AMOUNTS, _margin()
+    return (
+        lookup(totals, vehicles, ["options_code"], match_nulls=True)
+        .select("options_code", "option_desc", *_COUNTS, "vehicles", *_SUMS)
+        .transform(_with_profit_and_margin)
     )
 
 
@@ -61,14 +71,9 @@ def profit_rollup_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = read_sales(spark, data_dir)
     measures = ("row_count", *_AMOUNTS)
-    totals = totals_per_pair(sales, read_costs(spark, data_dir)).select("model_text", *measures)
+    totals = read_cost_rule(spark, data_dir).totals_per_pair(sales).select("model_text", *measures)
     vehicles = sales.select("model_text", "vin").distinct()
-    lines = (
-        read_nameplates(spark, data_dir)
-        .groupBy(F.col("nameplate_code").alias("model_text"))
-        .agg(F.min(F.struct("brand", "platform")).alias("line"))
-        .select("model_text", "line.*")
-    )
+    lines = read_vehicle_lines(spark, data_dir)
     level = (
         F.when(F.grouping("brand") == 1, "total")
         .when(F.grouping("platform") == 1, "brand")
@@ -90,5 +95,9 @@ def _most_frequent(column: str) -> Column:
     return F.min(F.when(F.isnotnull(column), rank))[column]
 
 
-def _margin() -> Column:
-    return numbers.ratio("profit", "costed_revenue").alias("margin")
+def _with_profit_and_margin(totals: DataFrame) -> DataFrame:
+    return (
+        totals.withColumn("profit", numbers.minus("costed_revenue", "production_costs"))
+        .withColumn("margin", numbers.ratio("profit", "costed_revenue"))
+        .drop("costed_revenue")
+    )

@@ -1,7 +1,12 @@
 """Data quality: what is wrong with the files, the raw documents and the sales."""
 
 from optionledger.plans.quality.audit import vehicle_audit_sample
-from optionledger.plans.quality.deliveries import landing_file_profile, landing_readiness
+from optionledger.plans.quality.deliveries import (
+    feed_timeliness,
+    landing_file_profile,
+    landing_header_drift,
+    landing_readiness,
+)
 from optionledger.plans.quality.raw_layer import (
     error_breakdown,
     layer_reconciliation,
@@ -19,7 +24,9 @@ from optionledger.plans.quality.sales import (
 __all__ = [
     "base_field_profile",
     "error_breakdown",
+    "feed_timeliness",
     "landing_file_profile",
+    "landing_header_drift",
     "landing_readiness",
     "layer_reconciliation",
     "mapping_coverage",

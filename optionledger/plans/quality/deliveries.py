@@ -1,13 +1,17 @@
-"""Checks on the landing zone, to run before anything is loaded."""
+"""Checks on how the senders deliver: their files, and the timing of their feeds."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionledger.functions.text import BYTE_ORDER_MARK
-from optionledger.operators import records
-from optionledger.sources.catalog import CORE_SOURCES, Source
+from optionledger.functions.text import BYTE_ORDER_MARK, digest
+from optionledger.functions.times import utc_date
+from optionledger.operators import feeds, records
+from optionledger.sources.catalog import CORE_SOURCES, COSTS, SALES, SOURCES, Source
 from optionledger.sources.inputs import LANDING_FILES, read_table
 
+# The usual delay, and those at which the streaming jobs treat a row as late or ignore it.
+DELAY_HOURS = (1, 48, 168, 336)
+
 
 def landing_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each delivery and source whether its file is `ready`, `misnamed` or `missing`.
@@ -56,3 +60,65 @@ def landing_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.array_join("fields", "").contains("\n")).alias("multiline_records"),
         )
     )
+
+
+def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the headers that each source has arrived with, and how they differ from its fields.
+
+    `missing_fields` load as null and `unknown_fields` stay in the raw layer. `rejects_all` warns
+    that a required field is missing, so every record of these files goes to the error table.
+    """
+    described = spark.createDataFrame(
+        [
+            (s.file_name, s.name, s.headers, [f.header for f in s.fields if f.required])
+            for s in SOURCES.values()
+        ],
+        "file_name string, source string, known array<string>, required array<string>",
+    )
+    files = read_table(spark, data_dir, LANDING_FILES).where(
+        F.col("file_name").isin([source.file_name for source in SOURCES.values()])
+    )
+    layouts = (
+        records.with_header(files)
+        .groupBy("file_name", "header")
+        .agg(
+            F.count("*").alias("files"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+    )
+    return layouts.join(F.broadcast(described), "file_name").select(
+        "source",
+        *layouts.drop("file_name").columns,
+        F.array_except("known", "header").alias("missing_fields"),
+        F.array_except("header", "known").alias("unknown_fields"),
+        (F.size(F.array_except("required", "header")) > 0).alias("rejects_all"),
+    )
+
+
+def feed_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per feed and day of extract how soon the records first landed, and the redeliveries.
+
+    This tells how long to wait before closing a day's figures, and how much the limits of the
+    streaming jobs leave out. `complete_at` is when the day's last new record landed. Undated
+    records count under a null day.
+    """
+
+    def deliveries(source: Source) -> DataFrame:
+        feed = read_table(spark, data_dir, source.feed_table)
+        return feed.withColumns({"source": F.lit(source.feed_table), "content": digest("content")})
+
+    return (
+        deliveries(SALES)
+        .unionByName(deliveries(COSTS))
+        .groupBy("source", *feeds.RECORD)
+        .agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("copies"))
+        .groupBy("source", utc_date("extracted_at").alias("extracted_on"))
+        .agg(
+            F.count("*").alias("records"),
+            F.sum(F.col("copies") - 1).alias("redeliveries"),
+            F.count_if(F.col("landed_at") < F.col("extracted_at")).alias("before_extract"),
+            *[F.count_if(feeds.landed_within(n)).alias(f"within_{n}_hours") for n in DELAY_HOURS],
+            F.max("landed_at").alias("complete_at"),
+        )
+    )

@@ -50,7 +50,7 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         faults = F.filter(F.array(*checked), lambda check: check["cause"].isNotNull())
         return (
-            layers.with_computed(layers.unpack(raw, source), {"faults": faults})
+            layers.with_computed(layers.with_document(layers.faulty(raw, source)), {"faults": faults})
             .select((F.size("faults") == 1).alias("sole"), F.inline("faults"))
             .groupBy("field", "cause")
             .agg(F.count("*").alias("row_count"), F.count_if("sole").alias("sole_fault_rows"))
@@ -78,7 +78,7 @@ def raw_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("width", width)
             .groupBy(key)
             .agg(
-                key.isin([field.header for field in source.fields]).alias("expected"),
+                key.isin(source.headers).alias("expected"),
                 F.count("*").alias("row_count"),
                 F.count_if(F.col("width") == _VALUE_TYPES.index("none")).alias("empty_rows"),
                 F.get(F.lit(_VALUE_TYPES), F.max("width")).alias("value_type"),

@@ -53,6 +53,10 @@ class Source:
     def columns(self) -> list[str]:
         return [field.column for field in self.fields]
 
+    @property
+    def headers(self) -> list[str]:
+        return [field.header for field in self.fields]
+
     @property
     def file_name(self) -> str:
         return f"{self.name}.csv"
@@ -91,6 +95,7 @@ SOURCES = parse_sources((resources.files(__package__) / "sources.toml").read_tex
 SALES = SOURCES["base_data"]
 COSTS = SOURCES["options_data"]
 NAMEPLATES = SOURCES["vehicle_line_mapping"]
+LIST_PRICES = SOURCES["list_prices"]
 
 # What a delivery must hold to be complete.
 CORE_SOURCES = (SALES, COSTS, NAMEPLATES)

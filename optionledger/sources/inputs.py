@@ -31,7 +31,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream that also picks up the files added to it later."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default a file stream overlooks a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.

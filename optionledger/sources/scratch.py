@@ -3,13 +3,20 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from optionledger.sources.filesystem import Location
+
+# The folder of each session that is inside a `temporary_scratch` block.
+_temporary: dict[SparkSession, Location] = {}
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{_shared_folder(spark).rstrip('/')}/optionledger/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,17 +25,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result has no lineage, survives the loss of any executor, and has a known size, from
     which Spark decides whether it may be broadcast.
     """
-    path = new_folder(rows.sparkSession, "scratch")
+    spark = rows.sparkSession
+    path = f"{_temporary.get(spark) or _shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materializes when it ends. Use or store all results inside it."""
+    with Location(spark, _shared_folder(spark)).temporary_child("run-") as folder:
+        _temporary[spark] = folder
+        try:
+            yield
+        finally:
+            _temporary.pop(spark, None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="optionledger-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="optionledger-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/optionledger"

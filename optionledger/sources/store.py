@@ -1,7 +1,7 @@
 """The output folder: plain Parquet tables that readers never see half written."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,12 +70,23 @@ class TableStore:
             if not target.exists():
                 staged.move_to(target)
 
-    def read_batches(self, table: str, schema: StructType) -> DataFrame:
-        """All appended rows with their `batch` number; no rows if none was appended yet."""
+    def batches(self, table: str) -> list[int]:
+        """The numbers of the batches that were appended to the table."""
+        names = (self.root / table).children(f"{BATCH}=*")
+        return [int(name.removeprefix(f"{BATCH}=")) for name in names]
+
+    def read_batches(
+        self, table: str, schema: StructType, batches: Iterable[int] | None = None
+    ) -> DataFrame:
+        """The rows of all or of the given batches with their `batch` number, which may be none."""
         schema = StructType([*schema.fields, StructField(BATCH, LongType())])
         location = self.root / table
-        if location.exists():
-            return self.spark.read.schema(schema).parquet(str(location))
+        if batches is None:
+            paths = [str(location)] if location.exists() else []
+        else:
+            paths = [f"{location}/{BATCH}={batch}" for batch in batches]
+        if paths:
+            return self.spark.read.schema(schema).option("basePath", str(location)).parquet(*paths)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(0).select(nulls)
 

@@ -1,9 +1,8 @@
 """The streaming jobs. Each can be stopped and started again on the same output folder.
 
-None of them uses a watermark: senders deliver weeks late and out of order, and a watermark would
-drop such rows depending on where the batches happen to be cut. State that grows only with the
-calendar lives in Spark's state store. State that grows with the rows lives in the output tables,
-where a batch looks up just the keys and days that it touches.
+Senders deliver weeks late and out of order, yet no result depends on where the batches are cut.
+Totals keep one small state row per day or window. Rows that have to be recognized again are kept
+for a limited time by `memory`, and the latest costs live in their `changelog` table.
 """
 
 from optionledger.streaming.costs import (

@@ -1,0 +1,51 @@
+"""A table with one current row per key, which a stream updates without rewriting it."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from optionledger.operators.joins import lookup
+from optionledger.sources.store import BATCH, TableStore
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """Each batch appends the rows that it changed, and a key's newest row counts.
+
+    A batch whose number is a multiple of `snapshot_every` holds all current rows. No reader looks
+    behind the last such batch, so older ones cost no time and may be expired.
+    """
+
+    store: TableStore
+    table: str
+    schema: StructType
+    keys: Sequence[str]
+    snapshot_every: int = 50
+
+    def record(self, changed: DataFrame, batch: int) -> None:
+        """Store the new rows of a batch, one per key. Safe to repeat."""
+        if batch > 0 and batch % self.snapshot_every == 0:
+            numbered = changed.withColumn(BATCH, F.lit(batch))
+            changed = self._newest(self._entries(batch - 1).unionByName(numbered))
+        self.store.append(self.table, changed, batch)
+
+    def before(self, batch: int, keys: DataFrame) -> DataFrame:
+        """The rows that these keys had when the batch began."""
+        entries = lookup(self._entries(batch - 1), keys, self.keys, "semi", match_nulls=True)
+        return self._newest(entries)
+
+    def current(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self._entries(max(self.store.batches(self.table), default=-1)))
+
+    def _entries(self, last: int) -> DataFrame:
+        snapshot = max(last - last % self.snapshot_every, 0)
+        return self.store.read_batches(self.table, self.schema, range(snapshot, last + 1))
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        values = [name for name in self.schema.names if name not in self.keys]
+        newest = F.max_by(F.struct(*values), BATCH).alias("newest")
+        return entries.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")

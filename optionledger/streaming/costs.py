@@ -7,24 +7,19 @@ from pyspark.sql.types import StructType
 from optionledger.functions import numbers
 from optionledger.functions.times import hours_after, period_number
 from optionledger.operators import costing, feeds
-from optionledger.operators.costing import COST_PAIR
-from optionledger.operators.joins import lookup
-from optionledger.plans.extracts import read_costs
+from optionledger.operators.costing import COST_PAIR, PAIR
+from optionledger.plans.extracts import read_cost_rule
 from optionledger.sources.catalog import COSTS, SALES
-from optionledger.sources.scratch import materialize
-from optionledger.sources.store import BATCH
-from optionledger.streaming.runner import Pace, StreamRun, newest_per_key
-from optionledger.streaming.seen import SeenRows
+from optionledger.streaming import memory
+from optionledger.streaming.changelog import ChangeLog
+from optionledger.streaming.runner import Pace, StreamRun
 
 PROFIT_ROWS = "streamed_profit"
 LATEST_COSTS = "streamed_latest_costs"
-WATCHED_SALES = "streamed_watched_sales"
-WATCHED_REVISIONS = "streamed_watched_revisions"
 REVISED_AFTER_SALE = "streamed_revised_after_sale"
 
 # How long after a sale a revision still concerns it, and how late either of them may land.
-WATCH_DAYS = 7
-_WATCH_HOURS = WATCH_DAYS * 24
+WATCH_HOURS = 7 * 24
 
 _REVISION = f"struct<extracted_at: timestamp, row_id: bigint, material_cost: {numbers.MONEY}>"
 _LATEST = f"model string, option_code string, current {_REVISION}, previous {_REVISION}"
@@ -36,10 +31,8 @@ def stream_profit_rows(
     """Cost each valid sale of the feed as it arrives, against the cost list as of the start."""
     run = StreamRun(spark, data_dir, output_dir, pace, PROFIT_ROWS)
     sales = feeds.valid(feeds.route_sales(run.read(SALES.feed_table)))
-    costs = materialize(read_costs(spark, data_dir))
-    return run.append_to_table(
-        costing.cost_sales(sales.select("row_id", "extracted_at", *SALES.columns), costs)
-    )
+    rule = read_cost_rule(spark, data_dir).materialized()
+    return run.append_to_table(rule.apply(sales.select("row_id", "extracted_at", *SALES.columns)))
 
 
 def stream_latest_costs(
@@ -47,21 +40,19 @@ def stream_latest_costs(
 ) -> DataFrame:
     """Keep each pair's current and previous cost, in whatever order the revisions arrive."""
     run = StreamRun(spark, data_dir, output_dir, pace, LATEST_COSTS)
-    schema = StructType.fromDDL(_LATEST)
+    latest = ChangeLog(run.store, LATEST_COSTS, StructType.fromDDL(_LATEST), COST_PAIR)
     revisions = feeds.valid(feeds.route_revisions(run.read(COSTS.feed_table)))
 
     def write(batch: DataFrame, number: int) -> None:
-        earlier = run.store.read_batches(LATEST_COSTS, schema).where(F.col(BATCH) < number)
-        touched = lookup(earlier, batch.select(*COST_PAIR).distinct(), COST_PAIR, "semi")
-        known = newest_per_key(touched, COST_PAIR).select(
+        known = latest.before(number, batch.select(*COST_PAIR).distinct()).select(
             *COST_PAIR, F.inline(F.array_compact(F.array("current", "previous")))
         )
-        run.store.append(LATEST_COSTS, _latest_two(known.unionByName(batch)), number)
+        latest.record(_latest_two(known.unionByName(batch)), number)
 
     run.for_each_batch(
         revisions.select(*COST_PAIR, "extracted_at", "row_id", "material_cost"), write
     )
-    return newest_per_key(run.store.read_batches(LATEST_COSTS, schema), COST_PAIR).select(
+    return latest.current().select(
         *COST_PAIR,
         "current.material_cost",
         F.col("current.extracted_at").alias("revised_at"),
@@ -71,33 +62,43 @@ def stream_latest_costs(
 
 
 def stream_costs_after_sale(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    salts: int = 8,
 ) -> DataFrame:
     """Match paid sales with the cost revisions of the following week, whichever arrives first.
 
-    Rows of either feed that are undated or land over a week after their extract are ignored.
+    Rows of either feed that are undated or land over a week after their extract are ignored. The
+    sales of one pair and week are spread over `salts` tasks; an output folder must keep its number.
     """
     run = StreamRun(spark, data_dir, output_dir, pace, REVISED_AFTER_SALE)
-    sales_feed, cost_feed = (
-        run.read(source.feed_table).withColumn("source", F.lit(source.name))
-        for source in (SALES, COSTS)
-    )
-    both = sales_feed.unionByName(cost_feed).where(feeds.landed_within(_WATCH_HOURS))
-    sales = SeenRows(run.store, WATCHED_SALES, _watched_sales(both).schema, "sold_at")
-    revisions = SeenRows(run.store, WATCHED_REVISIONS, _watched_revisions(both).schema, "revised_at")
-
-    def write(batch: DataFrame, number: int) -> None:
-        # A match is written by the batch in which the later of its two sides first arrives.
-        new_sales = sales.add(_watched_sales(batch), number)
-        new_revisions = revisions.add(_watched_revisions(batch), number)
-        all_revisions = revisions.before(number + 1, *sales.days_of(new_sales), WATCH_DAYS)
-        old_sales = sales.before(number, *revisions.days_of(new_revisions), WATCH_DAYS)
-        matches = _matches(new_sales, all_revisions).union(_matches(old_sales, new_revisions))
-        run.store.append(REVISED_AFTER_SALE, matches, number)
+    run.warn_if_paused(memory.PAUSE_DAYS)
+    in_time = feeds.landed_within(WATCH_HOURS)
+    sales = _watched_sales(run.read(SALES.feed_table).where(in_time), salts)
+    revisions = _watched_revisions(run.read(COSTS.feed_table).where(in_time), salts)
 
-    run.for_each_batch(both, write)
-    schema = _matches(sales.all(), revisions.all()).schema
-    return run.store.read_batches(REVISED_AFTER_SALE, schema).drop(BATCH)
+    sold_at, revised_at = F.col("sold_at"), F.col("revised_at")
+    concerns_sale = [
+        F.col("sale_slot") == F.col("revision_slot"),
+        revised_at > sold_at,
+        revised_at <= hours_after(sold_at, WATCH_HOURS),
+        memory.within_memory("sale_seen_at", "revision_seen_at"),
+    ]
+    return run.append_to_table(
+        sales.join(revisions, concerns_sale).select(
+            "sale_row_id",
+            "revision_row_id",
+            sold_at,
+            revised_at,
+            "vin",
+            *COST_PAIR,
+            "sales_price",
+            "material_cost",
+            numbers.minus("sales_price", "material_cost").alias("revised_profit"),
+        )
+    )
 
 
 def _latest_two(revisions: DataFrame) -> DataFrame:
@@ -107,6 +108,7 @@ def _latest_two(revisions: DataFrame) -> DataFrame:
         revision = F.struct("extracted_at", "row_id", "material_cost")
         return F.max(F.when(F.col("rank") == rank, revision))
 
+    # Spark applies a limit on `row_number` in every partition before it shuffles by pair.
     return (
         feeds.one_per_instant(revisions)
         .withColumn("rank", F.row_number().over(newest_first))
@@ -116,50 +118,37 @@ def _latest_two(revisions: DataFrame) -> DataFrame:
     )
 
 
-def _watched_sales(both: DataFrame) -> DataFrame:
-    return (
-        feeds.valid(feeds.route_sales(both.where(F.col("source") == SALES.name)))
+def _watched_sales(feed: DataFrame, salts: int) -> DataFrame:
+    """Each paid sale once, in the slot of its pair, its week and a salt."""
+    sales = (
+        feeds.valid(feeds.route_sales(feed))
         .where(costing.is_paid())
-        .select(
-            F.col("row_id").alias("sale_row_id"),
-            F.col("extracted_at").alias("sold_at"),
-            "vin",
-            F.col("model_text").alias("model"),
-            F.col("options_code").alias("option_code"),
-            "sales_price",
-        )
+        .withColumnsRenamed({"row_id": "sale_row_id", "extracted_at": "sold_at"})
+        .select("sale_row_id", "sold_at", "vin", *PAIR, "sales_price")
         .dropna()
     )
+    salt = F.pmod(F.hash(*sales.columns), salts)
+    slot = _slot(*PAIR, week=period_number("sold_at", WATCH_HOURS), salt=salt)
+    return memory.first_copies(sales, "sale_seen_at").withColumn("sale_slot", slot)
 
 
-def _watched_revisions(both: DataFrame) -> DataFrame:
-    return feeds.valid(feeds.route_revisions(both.where(F.col("source") == COSTS.name))).select(
-        F.col("row_id").alias("revision_row_id"),
-        F.col("extracted_at").alias("revised_at"),
-        *COST_PAIR,
-        "material_cost",
-    )
-
-
-def _matches(sales: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Join on the pair and the week, so that a sale never meets a pair's whole history."""
-    week = period_number("revised_at", _WATCH_HOURS)
-    candidates = lookup(
-        sales.withColumn("week", period_number("sold_at", _WATCH_HOURS)),
-        revisions.withColumn("week", F.explode(F.array(week - 1, week))),
-        [*COST_PAIR, "week"],
-        "inner",
-    )
-    sold_at, revised_at = F.col("sold_at"), F.col("revised_at")
-    in_time = (revised_at > sold_at) & (revised_at <= hours_after(sold_at, _WATCH_HOURS))
-    return candidates.where(in_time).select(
-        "sale_row_id",
-        "revision_row_id",
-        sold_at,
-        revised_at,
-        "vin",
-        *COST_PAIR,
-        "sales_price",
-        "material_cost",
-        numbers.minus("sales_price", "material_cost").alias("revised_profit"),
+def _watched_revisions(feed: DataFrame, salts: int) -> DataFrame:
+    """Each revision once in every slot that may hold a sale of the week before it."""
+    revisions = (
+        feeds.valid(feeds.route_revisions(feed))
+        .withColumnsRenamed({"row_id": "revision_row_id", "extracted_at": "revised_at"})
+        .select("revision_row_id", "revised_at", *COST_PAIR, "material_cost")
     )
+    week = period_number("revised_at", WATCH_HOURS)
+    slots = [
+        _slot(*COST_PAIR, week=week - back, salt=F.lit(salt))
+        for back in (0, 1)
+        for salt in range(salts)
+    ]
+    once = memory.first_copies(revisions, "revision_seen_at")
+    return once.withColumn("revision_slot", F.explode(F.array(slots)))
+
+
+def _slot(model: str, code: str, week: Column, salt: Column) -> Column:
+    parts = {"model": F.col(model), "code": F.col(code), "week": week, "salt": salt}
+    return F.struct([value.alias(name) for name, value in parts.items()])

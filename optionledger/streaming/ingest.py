@@ -7,8 +7,8 @@ from optionledger.functions.times import utc_date
 from optionledger.operators import feeds, layers, records
 from optionledger.sources.catalog import SALES
 from optionledger.sources.inputs import LANDING_FILES
+from optionledger.streaming import memory
 from optionledger.streaming.runner import Pace, StreamRun
-from optionledger.streaming.seen import SeenRows
 
 RAW_RECORDS = "streamed_raw_records"
 STRUCTURED_SALES = "streamed_sales_structured"
@@ -37,19 +37,12 @@ def stream_route_rows(
     Returns the rows and revenue in the two tables, per day of landing and route.
     """
     run = StreamRun(spark, data_dir, output_dir, pace, STRUCTURED_SALES)
-    routed = feeds.route_sales(run.read(SALES.feed_table))
-    tables = {
-        STRUCTURED_SALES: lambda rows: feeds.valid(rows).drop("content"),
-        REJECTED_SALES: feeds.quarantined,
-    }
-
-    def write(batch: DataFrame, number: int) -> None:
-        for table, select in tables.items():
-            run.store.append(table, select(batch), number)
-
-    run.for_each_batch(routed, write)
-    accepted, rejected = (
-        run.store.read_batches(table, select(routed).schema) for table, select in tables.items()
+    accepted, rejected = run.split_into_tables(
+        feeds.route_sales(run.read(SALES.feed_table)),
+        {
+            STRUCTURED_SALES: lambda rows: feeds.valid(rows).drop("content"),
+            REJECTED_SALES: feeds.quarantined,
+        },
     )
     return (
         feeds.reunited(accepted, rejected)
@@ -66,13 +59,14 @@ def stream_drop_redelivered(
     Rows that are undated, or land over 14 days after their extract, go to a side table instead.
     """
     run = StreamRun(spark, data_dir, output_dir, pace, UNIQUE_RECORDS)
-    feed = run.read(SALES.feed_table)
-    unique = SeenRows(run.store, UNIQUE_RECORDS, feed.select(*feeds.RECORD).schema, "extracted_at")
-    in_time = feeds.landed_within(REDELIVERY_HOURS)
-
-    def write(batch: DataFrame, number: int) -> None:
-        run.store.append(SET_ASIDE_RECORDS, batch.where(~in_time), number)
-        unique.add(batch.where(in_time), number)
-
-    run.for_each_batch(feed, write)
-    return unique.all()
+    run.warn_if_paused(memory.PAUSE_DAYS)
+    feed, in_time = run.read(SALES.feed_table), feeds.landed_within(REDELIVERY_HOURS)
+    passed = memory.first_copies(feed.where(in_time).select(*feeds.RECORD), "seen_at", ["content"])
+    unique, _ = run.split_into_tables(
+        passed.unionByName(feed.where(~in_time), allowMissingColumns=True),
+        {
+            UNIQUE_RECORDS: lambda rows: rows.where(F.isnotnull("seen_at")).select(*feeds.RECORD),
+            SET_ASIDE_RECORDS: lambda rows: rows.where(F.isnull("seen_at")).select(feed.columns),
+        },
+    )
+    return unique

@@ -1,0 +1,49 @@
+"""Remembering rows in Spark's state store, for a limited time and without losing late ones.
+
+A watermark on the senders' own times would drop late rows depending on where the batches happen
+to be cut. This one follows the clock of the stream instead: no row is ever behind it, and its only
+effect is that state expires.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from optionledger.functions.text import digest
+
+# Rows that belong together land at most 14 days apart. The stream may fall as far behind again.
+PAUSE_DAYS = 14
+MEMORY_DAYS = 14 + PAUSE_DAYS
+
+
+def first_copies(rows: DataFrame, seen_at: str, long_texts: Sequence[str] = ()) -> DataFrame:
+    """Pass each distinct row of a stream on once, with the time of its batch as `seen_at`.
+
+    Of the `long_texts` columns only a digest is remembered.
+    """
+    identity = [digest(name) if name in long_texts else F.col(name) for name in rows.columns]
+    return (
+        _thinned(rows)
+        .withColumns({"_identity": F.struct(*identity), seen_at: F.current_timestamp()})
+        .withWatermark(seen_at, f"{MEMORY_DAYS} days")
+        .dropDuplicatesWithinWatermark(["_identity"])
+        .drop("_identity")
+    )
+
+
+def within_memory(one_seen_at: str, other_seen_at: str) -> Column:
+    """The join condition that lets a join of two such streams forget its old rows."""
+    memory = F.expr(f"INTERVAL {MEMORY_DAYS} DAYS")
+    return F.col(one_seen_at).between(F.col(other_seen_at) - memory, F.col(other_seen_at) + memory)
+
+
+def _thinned(rows: DataFrame) -> DataFrame:
+    """Drop copies among neighbouring rows, so that a flood of one row is not sent to one task."""
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)

@@ -1,14 +1,19 @@
 """Running a stream into the tables of an output folder, exactly once."""
 
-from collections.abc import Callable, Sequence
+import logging
+import time
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from optionledger.sources.inputs import stream_table
 from optionledger.sources.store import BATCH, TableStore
+from optionledger.streaming.changelog import ChangeLog
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -31,11 +36,23 @@ class StreamRun:
     ):
         self.store = TableStore(spark, output_dir)
         self._data_dir, self._pace, self._name = data_dir, pace, name
+        self._checkpoint = self.store.root / f"_checkpoints/{name}"
 
     def read(self, table: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.store.spark, self._data_dir, table, self._pace.files_per_batch)
 
+    def warn_if_paused(self, days: int) -> None:
+        """Log a warning if the last batch is older than the stream's memory allows for."""
+        last_batch = max((self._checkpoint / "commits").children().values(), default=time.time())
+        if timedelta(seconds=time.time() - last_batch) > timedelta(days=days):
+            log.warning(
+                "%s last ran over %d days ago and may no longer relate new rows to those before"
+                " the pause. A run into a new output folder rebuilds it exactly.",
+                self._name,
+                days,
+            )
+
     def append_to_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Run the stream into Spark's file sink, and return the table that has the run's name."""
         path = str(self.store.root / self._name)
@@ -43,6 +60,27 @@ class StreamRun:
         self._run(writer.partitionBy(list(partition_by)))
         return self.store.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
+    def split_into_tables(
+        self, rows: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]]
+    ) -> list[DataFrame]:
+        """Run the stream, appending to each table what its function selects; return the tables."""
+
+        def write(batch: DataFrame, number: int) -> None:
+            for table, select in tables.items():
+                self.store.append(table, select(batch), number)
+
+        self.for_each_batch(rows, write)
+        return [
+            self.store.read_batches(table, select(rows).schema).drop(BATCH)
+            for table, select in tables.items()
+        ]
+
+    def keep_up_to_date(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Run an aggregation, storing the totals that each batch changed; return the newest."""
+        table = ChangeLog(self.store, self._name, totals.schema, keys)
+        self._run(totals.writeStream.outputMode("update").foreachBatch(table.record))
+        return table.current()
+
     def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
         """Run the stream, handing each batch and its number to `write`, which may reread it."""
 
@@ -54,16 +92,10 @@ class StreamRun:
 
         self._run(rows.writeStream.foreachBatch(write_cached))
 
-    def keep_up_to_date(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Run an aggregation, appending the totals that each batch changed; return the newest."""
-        writer = totals.writeStream.outputMode("update")
-        self._run(writer.foreachBatch(lambda rows, n: self.store.append(self._name, rows, n)))
-        return newest_per_key(self.store.read_batches(self._name, totals.schema), keys)
-
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every
         query = (
-            writer.option("checkpointLocation", str(self.store.root / f"_checkpoints/{self._name}"))
+            writer.option("checkpointLocation", str(self._checkpoint))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
@@ -71,10 +103,3 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-def newest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current rows of a table to which each batch appends only the keys that it changed."""
-    values = [name for name in changes.columns if name not in (*keys, BATCH)]
-    newest = F.max_by(F.struct(*values), BATCH).alias("newest")
-    return changes.groupBy(*keys).agg(newest).select(*keys, "newest.*")
