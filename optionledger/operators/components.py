@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the node with the lowest draw that it reaches within any one chunk of edges."""
+    """For each node, the node with the lowest draw that it reaches within a chunk of edges."""
 
     def within_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):

@@ -12,10 +12,12 @@ BLOCK_ITEMS = 256
 def count_pairs(
     rows: DataFrame, basket: str, item: str, at_least: int = 1, block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
-    """The items `a` < `b` that share `at_least` so many `baskets`, with `baskets_a` and `baskets_b`.
+    """The items `a` < `b` that share `at_least` so many `baskets`.
 
-    `rows` has one row per basket and item, and is read more than once. The counts are exact,
-    yet a huge basket neither lands in one task nor has to yield its pairs:
+    `baskets_a` and `baskets_b` count the baskets of each. `rows` has one row per basket and item,
+    and is read more than once.
+
+    The counts are exact, yet a huge basket neither lands in one task nor has to yield its pairs:
 
     * Items in too few baskets cannot be in a result and are left out first.
     * A pair that qualifies also occurs outside the `at_least` - 1 largest baskets of either item

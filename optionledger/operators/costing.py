@@ -145,7 +145,7 @@ class CostRule:
         return rows
 
     def _join_to_sales(self, sales: DataFrame, by_pair: DataFrame) -> DataFrame:
-        """Like `_join`, but a large list meets the sold pairs first, so the sales move only once."""
+        """Like `_join`, but a large list meets the sold pairs first, so the sales move once."""
         if self.is_small or sales.isStreaming:
             return self._join(sales, by_pair)
         sold = self._join(sales.select(*PAIR).distinct(), by_pair)

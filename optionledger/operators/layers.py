@@ -56,9 +56,9 @@ def typed(field: Field) -> Column:
     return _READERS[field.kind](F.col(field.column))
 
 
-def is_unreadable(field: Field) -> Column:
-    """Whether a number field holds text that is not such a number."""
-    return text.has_line(field.column) & typed(field).isNull()
+def unreadable(field: Field) -> Column:
+    """The text of a number field if it is not such a number; otherwise null."""
+    return F.when(typed(field).isNull(), text.first_line(field.column))
 
 
 @cache
@@ -124,11 +124,11 @@ def routed(texts: DataFrame, source: Source) -> DataFrame:
             **{field.column: typed(field) for field in source.fields},
         },
     )
-    unreadable = _any(
+    misread = _any(
         F.col("_given")[index] & F.col(column).isNull()
         for index, column in enumerate(number_columns)
     )
-    route = F.when(~F.col("_complete"), MISSING_FIELD).when(unreadable, UNREADABLE_NUMBER)
+    route = F.when(~F.col("_complete"), MISSING_FIELD).when(misread, UNREADABLE_NUMBER)
     valid = F.col("route") == VALID
     return (
         read.withColumn("route", route.otherwise(VALID))
@@ -149,7 +149,8 @@ def _strictly_typed(field: Field, source: Source) -> Column:
     problem = F.lit(f"Unreadable {field.header} in {source.name}: ")
     failure = F.raise_error(F.concat(problem, F.quote(field.column)))
     # Spark may evaluate this ahead of the filter, and a rejected record must not fail the job.
-    return F.coalesce(typed(field), F.when(is_complete(source) & text.has_line(field.column), failure))
+    must_be_readable = is_complete(source) & text.has_line(field.column)
+    return F.coalesce(typed(field), F.when(must_be_readable, failure))
 
 
 def _any(conditions: Iterable[Column]) -> Column:

@@ -87,8 +87,9 @@ def _revisions_in_force(sales: DataFrame, revisions: DataFrame) -> DataFrame:
     This as-of join runs along one timeline per pair, so no sale meets more than one revision.
     """
     revision = F.struct("material_cost", F.col("extracted_at").alias("revised_at"))
-    revisions = costing.keyed_like_sales(feeds.one_per_instant(revisions))
-    revisions = revisions.select(*_MOMENT, F.lit(False).alias("is_sale"), revision.alias("revision"))
+    revisions = costing.keyed_like_sales(feeds.one_per_instant(revisions)).select(
+        *_MOMENT, F.lit(False).alias("is_sale"), revision.alias("revision")
+    )
     moments = sales.select(*_MOMENT, F.lit(True).alias("is_sale")).dropna().distinct()
 
     # A revision precedes the sales of its own instant.

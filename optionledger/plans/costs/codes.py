@@ -20,7 +20,9 @@ def near_miss_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     listed = keyed_like_sales(read_costs(spark, data_dir)).select(*PAIR).distinct()
     sold = (
-        read_sales(spark, data_dir, having=PAIR).groupBy(*PAIR).agg(F.count("*").alias("sale_count"))
+        read_sales(spark, data_dir, having=PAIR)
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("sale_count"))
     )
     unknown = lookup(sold, listed.select("options_code").distinct(), ["options_code"], "anti")
     candidates = listed.where(F.col("options_code") != "").toDF("model_text", "candidate_code")

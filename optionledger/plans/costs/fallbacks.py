@@ -15,7 +15,7 @@ TRIAL_PERCENTS = (30, 35, 40, 45, 50, 55, 60)
 
 
 def cost_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per model the rows, revenue and profit that each branch of the cost rule accounts for."""
+    """Show per model the rows, revenue and profit that rest on each branch of the cost rule."""
     return (
         read_cost_rule(spark, data_dir)
         .totals_per_pair(read_sales(spark, data_dir))

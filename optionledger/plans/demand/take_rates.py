@@ -26,7 +26,9 @@ def option_take_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("vehicles"), F.count_if("paid").alias("paid_vehicles"))
     )
     whole_model = F.col("options_code") == ""
-    models = counts.where(whole_model).select("model_text", F.col("vehicles").alias("model_vehicles"))
+    models = counts.where(whole_model).select(
+        "model_text", F.col("vehicles").alias("model_vehicles")
+    )
     return lookup(counts.where(~whole_model), models, ["model_text"]).withColumn(
         "take_rate", numbers.ratio("vehicles", "model_vehicles")
     )

@@ -111,7 +111,7 @@ def _sweep(listed: DataFrame, models: DataFrame, start: Column, remember: int) -
             "model",
             "total",
             (F.col("code_likelihood") + F.col("total") * F.col("start")).alias("likelihood"),
-            *[F.array_append(_last(name, remember), new).alias(name) for name, new in newest.items()],
+            *[F.array_append(_last(name, remember), newest[name]).alias(name) for name in _HISTORY],
         )
     )
     weighted = F.col("total") * _newest("residuals")
@@ -132,7 +132,8 @@ def _mix(products: np.ndarray) -> Column:
         _last("results", len(weights)), F.lit(weights / weights.sum()), lambda x, w: x * w
     )
     jump = F.aggregate(terms, -_newest("results"), lambda total, term: total + term)
-    return _newest("results") + F.greatest(F.least(jump, F.lit(_LONGEST_JUMP)), F.lit(-_LONGEST_JUMP))
+    limit = F.lit(_LONGEST_JUMP)
+    return _newest("results") + F.greatest(F.least(jump, limit), -limit)
 
 
 def _code_factors(listed: DataFrame, models: DataFrame) -> DataFrame:

@@ -33,19 +33,23 @@ def learned_material_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = materialize(_observed_codes(pairs))
     deviation = F.col("log_ratio") - F.col("code_ratio")
     limited = F.signum(deviation) * F.least(F.abs(deviation), F.lit(_LARGEST_DEVIATION))
+    total, count = codes.agg(F.sum("code_ratio"), F.count("code_ratio")).first()
     rows = lookup(pairs.drop("kind"), codes, ["options_code"]).withColumns(
-        {"deviation": limited.cast(_EXACT), "scope": F.lit("all")}
+        {
+            "deviation": limited.cast(_EXACT),
+            "all_sum": F.lit(total or 0),
+            "all_count": F.lit(count),
+        }
     )
 
     levels = {
-        "scope": _evidence(codes.withColumn("scope", F.lit("all")), "scope", "code_ratio"),
         "kind": _evidence(codes, "kind", "code_ratio"),
         "model_text": _evidence(rows, "model_text", "deviation"),
     }
     for key, evidence in levels.items():
         rows = lookup(rows, evidence, [key], match_nulls=True)
     flat = F.log(F.lit(costing.FALLBACK_PERCENT / 100))
-    overall = _mean_of_others("scope", "code_ratio", flat, _OVERALL_PRIOR)
+    overall = _mean_of_others("all", "code_ratio", flat, _OVERALL_PRIOR)
     of_kind = _mean_of_others("kind", "code_ratio", overall, _KIND_PRIOR)
     of_model = _mean_of_others("model_text", "deviation", F.lit(0.0), _MODEL_PRIOR)
     predicted = F.col("median_price") * F.exp(of_kind + of_model)

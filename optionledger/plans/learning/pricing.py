@@ -104,8 +104,9 @@ def _outcome(change_percent: Column) -> Column:
     price = F.col("current_price") * factor
     response = F.pow(factor, F.least("elasticity", F.lit(0.0)))
     take_rate = F.least(F.col("take_rate") * response, F.lit(1.0))
+    profit = F.col("model_vehicles") * take_rate * (price - F.col("unit_cost"))
     return F.struct(
-        (F.col("model_vehicles") * take_rate * (price - F.col("unit_cost"))).alias("expected_profit"),
+        profit.alias("expected_profit"),
         (-F.abs(change_percent)).alias("closeness"),
         price.alias("proposed_price"),
         take_rate.alias("expected_take_rate"),

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
@@ -59,7 +59,8 @@ def option_recommendations(
     scores = _chart_scores(readers, charts).unionByName(_rule_scores(visible, vehicles))
     offers = store.replace(RECOMMENDATIONS, _best_not_fitted(scores, visible))
 
-    report = store.replace(HIT_RATES, _hit_rates(tested, offers, _best_seller_hits(visible, charts)))
+    baseline_hits = _best_seller_hits(visible, charts)
+    report = store.replace(HIT_RATES, _hit_rates(tested, offers, baseline_hits))
     log.info("Recommendations tested on hidden options: %s", report.first())
     return offers
 
@@ -97,7 +98,8 @@ def _chart_scores(readers: DataFrame, charts: DataFrame) -> DataFrame:
     firsts = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW)))
     ranks = F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth)))
     wanted = spread(readers.withColumn("first", firsts), "vin", "first").withColumn("rank", ranks)
-    return lookup(wanted, charts, ["chart", "rank"], "inner").select(*_FITTED, "hidden_code", "score")
+    entries = lookup(wanted, charts, ["chart", "rank"], "inner")
+    return entries.select(*_FITTED, "hidden_code", "score")
 
 
 def _rule_scores(visible: DataFrame, vehicles: DataFrame) -> DataFrame:

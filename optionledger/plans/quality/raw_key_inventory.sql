@@ -8,7 +8,8 @@ WITH members AS (
 SELECT source, json_key, expected, count(*) AS row_count, count(*) - count(line) AS empty_rows,
        CASE WHEN count(line) = 0 THEN 'none'
             WHEN bool_or(nested) THEN 'nested'
-            WHEN count(line) = count(TRY_CAST(line AS BIGINT)) FILTER (line SIMILAR TO ' *[+-]?\d+ *')
+            WHEN count(line) = count(TRY_CAST(line AS BIGINT))
+                               FILTER (line SIMILAR TO ' *[+-]?\d+ *')
                 THEN 'bigint'
             WHEN count(line) = count(TRY_CAST(line AS DECIMAL(38, 9)))
                                FILTER (line SIMILAR TO ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')

@@ -49,8 +49,9 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
             for field, cause in _causes(source)
         ]
         faults = F.filter(F.array(*checked), lambda check: check["cause"].isNotNull())
+        errors = layers.with_document(layers.faulty(raw, source))
         return (
-            layers.with_computed(layers.with_document(layers.faulty(raw, source)), {"faults": faults})
+            layers.with_computed(errors, {"faults": faults})
             .select((F.size("faults") == 1).alias("sole"), F.inline("faults"))
             .groupBy("field", "cause")
             .agg(F.count("*").alias("row_count"), F.count_if("sole").alias("sole_fault_rows"))
@@ -60,7 +61,7 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the JSON keys of each source, whether they are expected, and the type they could take."""
+    """List each source's JSON keys, whether they are expected, and the type they could take."""
 
     def take_inventory(raw: DataFrame, source: Source) -> DataFrame:
         document, key, line = F.col(layers.DOCUMENT), F.col("json_key"), F.col("line")
@@ -93,10 +94,7 @@ def unreadable_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def bad_texts(source: Source) -> DataFrame:
         checked = [
-            F.struct(
-                F.lit(field.header).alias("field"),
-                F.when(layers.is_unreadable(field), text.first_line(field.column)).alias("bad_text"),
-            )
+            F.struct(F.lit(field.header).alias("field"), layers.unreadable(field).alias("bad_text"))
             for field in source.fields
             if field.is_number
         ]

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from optionledger.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tables import odd_rows
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )
@@ -30,6 +31,12 @@ def data_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    """The smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def odd_dir(tmp_path_factory) -> str:
+    """Small tables in which most rows are dirty, repeated or in conflict."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))

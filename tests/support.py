@@ -1,7 +1,9 @@
 """Building input tables and comparing results."""
 
+import io
 from collections import Counter
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -20,6 +22,8 @@ _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.tim
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.crossJoin.enabled": "false",
 }
 
 
@@ -32,6 +36,16 @@ def write_file(path: Path, table: str, rows) -> None:
     pq.write_table(pa.Table.from_pylist(records, schema), path)
 
 
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    """The rows of an input table."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def stored_column(table: Path, column: str) -> list[list]:
+    """A column of a stored table, file by file in the order of writing."""
+    return [pq.read_table(file)[column].to_pylist() for file in sorted(table.glob("*.parquet"))]
+
+
 def write_tables(folder: Path, **rows) -> str:
     """Make a data folder with the given rows; the other input tables are empty."""
     assert set(rows) <= set(SCHEMAS)
@@ -51,17 +65,29 @@ def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 
 def rows_of(frame) -> list[tuple]:
     """A DataFrame's rows as tuples, with timestamps in UTC and without a zone."""
-    return [
-        tuple(_plain(value) for value in row.values()) for row in frame.toArrow().to_pylist()
-    ]
+    return [tuple(map(_plain, row.values())) for row in frame.toArrow().to_pylist()]
+
+
+def evaluate(spark, schema: str, rows, *expressions) -> list[tuple]:
+    """The values of column expressions for each of the rows, in their order."""
+    named = [expression.alias(f"_{index}") for index, expression in enumerate(expressions)]
+    return rows_of(spark.createDataFrame(list(rows), schema).select(named))
+
+
+def plan_of(frame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode=mode)
+    return printed.getvalue()
 
 
 def assert_same_rows(actual, expected) -> None:
     """Compare as multisets. Only floats may differ, in their last digits."""
     actual, expected = ([tuple(map(_plain, row)) for row in rows] for rows in (actual, expected))
     if not any(isinstance(value, float) for row in expected for value in row):
-        unexpected, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
-        assert (list(unexpected)[:3], list(missing)[:3]) == ([], [])
+        got, wanted = Counter(actual), Counter(expected)
+        unexpected, missing = list(got - wanted)[:3], list(wanted - got)[:3]
+        assert not unexpected and not missing, f"unexpected: {unexpected}, missing: {missing}"
         return
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
@@ -77,6 +103,17 @@ def assert_matches_sql(result, job, data_dir: str) -> int:
     return len(rows)
 
 
+def run_ahead(request, check) -> dict:
+    """Run `check` for the `name` of each selected test that uses this fixture, several at a time.
+
+    On small tables a job mostly waits for planning, so this saves minutes. Returns the futures.
+    """
+    selected = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     """Change session settings for the length of a block."""

@@ -4,11 +4,48 @@ import pytest
 
 from optionledger.jobs import JOBS
 from optionledger.plans.plain_sql import plain_sql
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql, rows_of, run_ahead, settings
 
 STATED = [name for name, job in JOBS.items() if plain_sql(job)]
+# The reports that have rows even if there is no input.
+FIXED_ROWS = {"approx_vehicles_per_option": 1, "base_field_profile": 6, "layer_reconciliation": 3}
+
+# Settings on which no result may depend. The odd tables span this zone's change to summer time.
+FOREIGN_SESSION = {"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Europe/Berlin"}
+
+
+def count_checked_rows(spark, name: str, folder: str) -> int:
+    job = JOBS[name]
+    result = job(spark, folder)
+    return assert_matches_sql(result, job, folder) if name in STATED else len(rows_of(result))
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, data_dir):
+    return run_ahead(request, lambda name: count_checked_rows(spark, name, data_dir))
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_dir):
+    with settings(spark, AS_IF_LARGE | FOREIGN_SESSION):
+        return run_ahead(request, lambda name: count_checked_rows(spark, name, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_ahead(request, lambda name: count_checked_rows(spark, name, empty_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir) > 0
+def test_on_sample_tables(on_sample_tables, name):
+    assert on_sample_tables[name].result() > 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_odd_tables_with_the_plans_of_large_ones(on_odd_tables, name):
+    assert on_odd_tables[name].result() > 0
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result() == FIXED_ROWS.get(name, 0)
