@@ -59,13 +59,12 @@ def quarantined(routed: DataFrame) -> DataFrame:
 
 def add_to_quarantine(store: TableStore, table: str, routed: DataFrame) -> None:
     """Add the unusable rows to an error table, leaving out those that an earlier run put there."""
-    rows = quarantined(routed)
-    if store.exists(table):
-        known = store.read(table)
+    rows, batch = quarantined(routed), store.next_batch(table)
+    if batch > 0:
         delivery = [*ENVELOPE, "content"]
-        new = lookup(rows, known.select(delivery).distinct(), delivery, "anti", match_nulls=True)
-        rows = known.union(new)
-    store.replace(table, rows)
+        known = store.read(table).select(delivery).distinct()
+        rows = lookup(rows, known, delivery, "anti", match_nulls=True)
+    store.append(table, rows, batch)
 
 
 def reunited(accepted: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from optionledger.functions import numbers
 from optionledger.operators import feeds, layers
 from optionledger.operators.costing import COST_PAIR
-from optionledger.operators.joins import lookup
 from optionledger.operators.ordering import Ordering
 from optionledger.plans.extracts import read_costs, read_revisions
 from optionledger.sources.catalog import COSTS
+from optionledger.sources.changelog import ChangeLog
 from optionledger.sources.claim import claimed
 from optionledger.sources.inputs import read_table
 from optionledger.sources.scratch import materialize
@@ -59,45 +60,46 @@ def cost_revision_upsert(
     """
     store = TableStore(spark, output_dir)
     with claimed(store.root):
-        return revise_costs(store, data_dir).select(*COSTS.columns, "revised_at")
+        revise_costs(store, data_dir)
+    return stored_costs(store).current().select(*COSTS.columns, "revised_at")
 
 
-def revise_costs(store: TableStore, data_dir: str) -> DataFrame:
-    """Start the stored cost list if there is none yet, and upsert the whole feed into it."""
-    if not store.exists(CURRENT_COSTS):
-        start_costs(store, read_costs(store.spark, data_dir))
-    return upsert_costs(store, read_table(store.spark, data_dir, COSTS.feed_table))
+def stored_costs(store: TableStore) -> ChangeLog:
+    """The cost list of an output folder, in which an upsert replaces all the rows of a pair."""
+    schema = StructType.fromDDL(f"{COSTS.structured_schema}, revised_at timestamp, row_id bigint")
+    return ChangeLog(store, CURRENT_COSTS, schema, COST_PAIR)
 
 
-def start_costs(store: TableStore, costs: DataFrame) -> DataFrame:
-    """Begin the stored cost list anew from a full extract."""
-    origin = {"revised_at": F.lit(None).cast("timestamp"), "row_id": F.lit(None).cast("bigint")}
-    return store.replace(CURRENT_COSTS, costs.withColumns(origin))
+def revise_costs(store: TableStore, data_dir: str) -> None:
+    """Start the stored cost list if there is none yet, and upsert the whole feed into it."""
+    if store.next_batch(CURRENT_COSTS) == 0:
+        stored_costs(store).record(read_costs(store.spark, data_dir))
+    upsert_costs(store, read_table(store.spark, data_dir, COSTS.feed_table))
 
 
-def upsert_costs(store: TableStore, feed: DataFrame) -> DataFrame:
+def upsert_costs(store: TableStore, feed: DataFrame) -> None:
     """Let each pair's latest revision replace all its stored rows.
 
     A stored revision competes with the incoming ones, so a feed can be applied again, or in parts
-    and in any order. Rows that are not revisions go to `UNUSABLE_REVISIONS`.
+    and in any order. Only pairs that change are written. Rows that are not revisions go to
+    `UNUSABLE_REVISIONS`.
     """
     routed = feeds.parsed_once(feeds.route_revisions(feed))
     feeds.add_to_quarantine(store, UNUSABLE_REVISIONS, routed)
 
-    stored = store.read(CURRENT_COSTS)
-    incoming = feeds.valid(routed).withColumnRenamed("extracted_at", "revised_at")
-    revised = materialize(incoming.select(*COST_PAIR).distinct())
-    revised_earlier = lookup(stored.dropna(subset="revised_at"), revised, COST_PAIR, "semi")
-    precedence = F.struct("revised_at", "row_id", "material_cost", "option_desc")
+    table = stored_costs(store)
+    stored = table.current().where(F.isnotnull("revised_at")).withColumn("is_stored", F.lit(True))
+    incoming = feeds.valid(routed).withColumns(
+        {"revised_at": F.col("extracted_at"), "is_stored": F.lit(False)}
+    )
+    precedence = F.struct("revised_at", "row_id", "material_cost", "option_desc", "is_stored")
     winners = (
-        incoming.select(stored.columns)
-        .union(revised_earlier)
+        stored.union(incoming.select(stored.columns))
         .groupBy(*COST_PAIR)
         .agg(F.max(precedence).alias("latest"))
         .select(*COST_PAIR, "latest.*")
     )
-    untouched = lookup(stored, revised, COST_PAIR, "anti")
-    return store.replace(CURRENT_COSTS, untouched.unionByName(winners))
+    table.record(winners.where(~F.col("is_stored")))
 
 
 def cost_history_intervals(

@@ -8,7 +8,7 @@ from optionledger.operators import costing, feeds
 from optionledger.operators.costing import PAIR, CostRule
 from optionledger.operators.joins import lookup
 from optionledger.operators.ordering import Ordering
-from optionledger.plans.changes.costs import revise_costs
+from optionledger.plans.changes.costs import revise_costs, stored_costs
 from optionledger.plans.extracts import read_cost_rule, read_revisions, read_sales
 from optionledger.plans.profit.table import PROFIT_TABLE, in_vin_order, profit_table
 from optionledger.sources.catalog import COSTS, SALES
@@ -19,6 +19,7 @@ from optionledger.sources.store import TableStore
 
 RESTATEMENT_REPORT = "profit_restatement"
 
+_RESTATED = "cost-batches-"
 _MOMENT = (*PAIR, "extracted_at")
 
 
@@ -56,17 +57,20 @@ def profit_restatement(
         sales = store.read(SALES.structured_table)
         if not store.exists(PROFIT_TABLE):
             store.replace(PROFIT_TABLE, profit_table(sales, read_cost_rule(spark, data_dir)))
-        return restate(store, sales, revise_costs(store, data_dir))
+        revise_costs(store, data_dir)
+        return restate(store, sales)
 
 
-def restate(store: TableStore, sales: DataFrame, costs: DataFrame) -> DataFrame:
-    """Cost the revised codes anew in the stored profit table, and return the pairs that changed.
+def restate(store: TableStore, sales: DataFrame) -> DataFrame:
+    """Cost the newly revised codes again in the profit table, and return the pairs that changed.
 
     A revision reaches other models through its code's average, so a code is redone as a whole.
     Sales without a code are too, as their cost depends on whether the cost list is empty. All
-    other rows are carried over as they are.
+    other rows are carried over. The table's stamp says how many cost batches it reflects.
     """
-    revised = costs.dropna(subset="revised_at")
+    costs, reflected = stored_costs(store), store.stamp(PROFIT_TABLE) or ""
+    since = int(reflected.removeprefix(_RESTATED)) if reflected.startswith(_RESTATED) else 1
+    revised = costs.written_since(since)
     codes = F.explode(F.array("option_code", F.lit(None))).alias("options_code")
     affected = materialize(revised.select(codes).distinct())
 
@@ -74,10 +78,12 @@ def restate(store: TableStore, sales: DataFrame, costs: DataFrame) -> DataFrame:
         return lookup(rows, affected, ["options_code"], how, match_nulls=True)
 
     stored = store.read(PROFIT_TABLE)
-    rule = CostRule.of(costs.select(COSTS.columns))
+    rule = CostRule.of(materialize(costs.current().select(COSTS.columns)))
     redone = materialize(rule.apply(having_code(sales, "semi")))
     report = store.replace(RESTATEMENT_REPORT, _differences(having_code(stored, "semi"), redone))
-    store.replace(PROFIT_TABLE, in_vin_order(having_code(stored, "anti").unionByName(redone)))
+    if not affected.isEmpty():
+        rows = in_vin_order(having_code(stored, "anti").unionByName(redone))
+        store.replace(PROFIT_TABLE, rows, stamp=f"{_RESTATED}{store.next_batch(costs.table)}")
     return report
 
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from optionledger.functions.text import digest
 from optionledger.operators import feeds
 from optionledger.operators.joins import lookup
 from optionledger.plans.extracts import read_sales
 from optionledger.sources.catalog import SALES
+from optionledger.sources.changelog import ChangeLog
 from optionledger.sources.claim import claimed
 from optionledger.sources.inputs import read_table
 from optionledger.sources.scratch import materialize
@@ -18,6 +20,9 @@ UNUSABLE_SALES = f"{CURRENT_SALES}_error"
 
 BLANK_VIN = "blank_vin"
 
+# Which feed record a row came from; null in the rows of the first extract.
+_ORIGIN = "extracted_at timestamp, row_id bigint, content_digest binary"
+
 
 def vehicle_redelivery_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -28,36 +33,40 @@ def vehicle_redelivery_merge(
     """
     store = TableStore(spark, output_dir)
     with claimed(store.root):
-        if not store.exists(CURRENT_SALES):
-            start_sales(store, read_sales(spark, data_dir))
-        merged = merge_sales(store, read_table(spark, data_dir, SALES.feed_table))
-    return merged.select(*SALES.columns, "extracted_at")
+        if store.next_batch(CURRENT_SALES) == 0:
+            stored_sales(store).record(read_sales(spark, data_dir))
+        merge_sales(store, read_table(spark, data_dir, SALES.feed_table))
+    return stored_sales(store).current().select(*SALES.columns, "extracted_at")
 
 
-def start_sales(store: TableStore, sales: DataFrame) -> DataFrame:
-    """Begin the stored sales anew from a full extract."""
-    origin = {"extracted_at": "timestamp", "row_id": "bigint", "content_digest": "binary"}
-    unfed = sales.withColumns({name: F.lit(None).cast(kind) for name, kind in origin.items()})
-    return store.replace(CURRENT_SALES, unfed)
+def stored_sales(store: TableStore) -> ChangeLog:
+    """The sales table of an output folder, in which a merge replaces whole vehicles."""
+    schema = StructType.fromDDL(f"{SALES.structured_schema}, {_ORIGIN}")
+    return ChangeLog(store, CURRENT_SALES, schema, ["vin"])
 
 
-def merge_sales(store: TableStore, feed: DataFrame) -> DataFrame:
+def merge_sales(store: TableStore, feed: DataFrame) -> None:
     """Let each vehicle's newest extract in the feed replace all its older stored rows.
 
-    The table remembers which feed record each row came from. So a feed can be merged again, or
-    in parts and in any order, even if the cut runs through a vehicle. Rows that are faulty,
-    undated or without a VIN go to `UNUSABLE_SALES`.
+    Rows that were fed earlier compete with the incoming ones. So a feed can be merged again, or
+    in parts and in any order, even if the cut runs through a vehicle. Only vehicles that change
+    are written. Rows that are faulty, undated or without a VIN go to `UNUSABLE_SALES`.
     """
     routed = feeds.route_sales(feed).withColumn("content_digest", digest("content"))
     routed = feeds.divert(routed, F.isnull("extracted_at"), feeds.UNDATED)
     routed = feeds.parsed_once(feeds.divert(routed, F.col("vin") == "", BLANK_VIN))
     feeds.add_to_quarantine(store, UNUSABLE_SALES, routed)
 
-    stored = store.read(CURRENT_SALES)
-    incoming = feeds.valid(routed).select(stored.columns)
-    sent = materialize(incoming.select("vin").distinct())
-    fed_earlier = lookup(stored.dropna(subset="extracted_at"), sent, ["vin"], "semi")
-    rivals = incoming.union(fed_earlier)
+    table = stored_sales(store)
+    incoming = feeds.valid(routed).select(*table.schema.names, F.lit(True).alias("is_new"))
+    fed_earlier = table.current().where(F.isnotnull("extracted_at"))
+    sent_again = lookup(fed_earlier, incoming.select("vin").distinct(), ["vin"], "semi")
+    rivals = incoming.union(sent_again.withColumn("is_new", F.lit(False)))
     newest = rivals.groupBy("vin").agg(F.max("extracted_at").alias("extracted_at"))
-    winners = lookup(rivals, newest, ["vin", "extracted_at"], "semi").distinct()
-    return store.replace(CURRENT_SALES, lookup(stored, sent, ["vin"], "anti").union(winners))
+    winners = materialize(
+        lookup(rivals, newest, ["vin", "extracted_at"], "semi")
+        .groupBy(table.schema.names)
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
+    changed = winners.where("is_new").select("vin").distinct()
+    table.record(lookup(winners, changed, ["vin"], "semi"))

@@ -1,5 +1,10 @@
 """How many vehicles take each option."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +16,8 @@ from optionledger.sources.scratch import materialize
 
 # A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
+# By default an Arrow batch has 10,000 rows.
+_BATCHES_PER_CHUNK = 100
 
 
 def option_take_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,28 +67,32 @@ def approx_vehicles_per_option(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_options(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """Find the pairs of model and option that make up at least one in `one_in` sales.
 
-    A frequent-items sketch names a fixed number of candidates, among them every pair that
-    qualifies. A second pass counts those exactly, so the long tail of pairs is never shuffled.
+    This is lossy counting, in one pass. Each chunk of sales reports only the pairs that reach half
+    that share in it, so the long tail of rare pairs is never shuffled. `sale_count` falls short by
+    less than half the share, and no pair below half the share is listed.
     """
-    sales = read_sales(spark, data_dir).dropna(subset=PAIR)
-    # Cleaned values hold no line feed, so it separates the two without ambiguity.
-    pairs = sales.select(F.concat_ws("\n", *PAIR).alias("pair"))
-    candidates = pairs.freqItems(["pair"], 1 / (2 * one_in)).select(
-        F.explode("pair_freqItems").alias("candidate")
-    )
-    # The sketch holds at most 2 * `one_in` candidates. All other sales count under null.
+    floor_one_in = 2 * one_in
+
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            sales = pa.Table.from_batches(chunk)
+            counts = sales.group_by(list(PAIR)).aggregate([([], "count_all")])
+            common = pc.field("count_all") * floor_one_in >= len(sales)
+            yield from counts.filter(common).to_batches()
+            yield pa.RecordBatch.from_pylist([{"count_all": len(sales)}], counts.schema)
+
+    # The row without a pair counts all sales.
     counts = materialize(
-        pairs.join(F.broadcast(candidates), F.col("pair") == F.col("candidate"), "left")
-        .groupBy("candidate")
-        .agg(F.count("*").alias("sale_count"))
+        read_sales(spark, data_dir)
+        .select(*PAIR)
+        .dropna()
+        .mapInArrow(count_chunks, "model_text string, options_code string, count_all bigint")
+        .groupBy(*PAIR)
+        .agg(F.sum("count_all").alias("sale_count"))
     )
+    total = counts.where(F.isnull("options_code")).select("sale_count").scalar()
     return (
         counts.dropna()
-        .select(
-            F.substring_index("candidate", "\n", 1).alias("model_text"),
-            F.substring_index("candidate", "\n", -1).alias("options_code"),
-            "sale_count",
-            counts.agg(F.sum("sale_count")).scalar().alias("total_sales"),
-        )
-        .where(F.col("sale_count") * one_in >= F.col("total_sales"))
+        .withColumn("total_sales", total)
+        .where(F.col("sale_count") * floor_one_in >= F.col("total_sales"))
     )

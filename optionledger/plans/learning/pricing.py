@@ -10,13 +10,15 @@ from optionledger.plans.demand.take_rates import option_take_rate
 from optionledger.plans.extracts import read_cost_rule, read_sales
 from optionledger.sources.scratch import materialize
 
-# A take rate from fewer vehicles than this says too little to learn from.
-MIN_MODEL_VEHICLES = 30
-MIN_PAID_VEHICLES = 3
+# A pair is learned from if its model has this many vehicles and its price was paid this often.
+MIN_MODEL_VEHICLES, MIN_SALES_AT_PRICE = 30, 3
+# A proposal has to pay off even if the elasticity is off by this many standard errors.
+SAFETY_ERRORS = 2
 
-# Before any evidence: demand falls as fast as the price rises, give or take this much overall,
-# and this much from option to option.
-_PRIOR_ELASTICITY, _PRIOR_SPREAD, _SPREAD_BETWEEN_OPTIONS = -1.0, 1.0, 0.5
+# Before any evidence: how far off the overall elasticity may be, and how much options differ.
+_PRIOR_SPREAD, _SPREAD_BETWEEN_OPTIONS = 1.0, 0.5
+_LOWEST_MARGIN = 0.1
+_CENTRING_SWEEPS = 5
 
 
 def option_price_response(
@@ -24,57 +26,74 @@ def option_price_response(
 ) -> DataFrame:
     """Estimate each option's price elasticity, and propose its most profitable price per model.
 
-    The evidence is that the same option is priced differently on different models. `elasticity`
-    is the percentage by which the paid take rate changes when the price rises by 1%. Proposals
-    stay within `max_change_percent` of the current median price, and never count on demand to
-    grow with the price. `at_limit` marks those that only this bound stops: since past prices were
-    not set at random, they are a reason for a price test rather than for a new price list.
+    `current_price` is the price paid most often, that is, without a discount. `elasticity` is the
+    percentage by which the paid take rate changes when that price rises by 1%. It is learned from
+    models on which the option is unusually cheap or dear. Where prices hardly differ in that way,
+    it stays near the value that would justify today's margins, and `elasticity_error` is large.
+
+    `best_price` earns the most if the estimate is right. `proposed_price` goes only as far towards
+    it as still pays off if the estimate is wrong. Both stay within `max_change_percent`. Past
+    prices were not set at random, so a proposal is a reason for a price test, not yet a price list.
     """
-    paid = read_sales(spark, data_dir, having=("vin", *PAIR)).where(costing.is_paid())
-    prices = paid.groupBy(*PAIR).agg(
-        F.percentile_approx(F.col("sales_price").cast("double"), 0.5).alias("current_price")
-    )
-    offers = materialize(lookup(option_take_rate(spark, data_dir), prices, PAIR, "inner"))
-    flat_cost = F.col("current_price") * costing.FALLBACK_PERCENT / 100
-    offers = materialize(
-        read_cost_rule(spark, data_dir)
-        .with_mean_costs(offers)
-        .select(
-            *PAIR,
-            "model_vehicles",
-            "paid_vehicles",
-            (F.col("paid_vehicles") / F.col("model_vehicles")).alias("take_rate"),
-            "current_price",
-            F.coalesce("pair_cost", "code_cost", flat_cost).alias("unit_cost"),
-        )
-    )
+    elasticity, doubt = F.col("elasticity"), SAFETY_ERRORS * F.col("elasticity_error")
+    current, proposed = F.col("current_price"), F.col("proposed_price")
+    highest = current * (100 + max_change_percent) / 100
+    # Nothing is won below the price at which every vehicle takes the option.
+    saturating = current * F.pow("take_rate", -1 / F.least(elasticity, F.lit(-1.0)))
+    lowest = F.greatest(current * (100 - max_change_percent) / 100, saturating)
+
+    def best_price(assumed: Column) -> Column:
+        optimum = F.col("unit_cost") * assumed / (1 + assumed)
+        return _clamp(F.when(assumed < -1, optimum).otherwise(highest), lowest, highest)
 
-    changes = F.sequence(F.lit(-max_change_percent), F.lit(max_change_percent))
+    def profit(take_rate: str, price: Column) -> Column:
+        return F.col("model_vehicles") * F.col(take_rate) * (price - F.col("unit_cost"))
+
+    safe_price = _clamp(current, best_price(elasticity - doubt), best_price(elasticity + doubt))
+    response = F.pow(proposed / current, F.least(elasticity, F.lit(0.0)))
     return (
-        _with_elasticities(offers)
-        .withColumn("current_profit", _outcome(F.lit(0))["expected_profit"])
-        .withColumn("best", F.array_max(F.transform(changes, _outcome)))
-        .select("*", "best.proposed_price", "best.expected_take_rate", "best.expected_profit")
-        .withColumn("at_limit", F.col("best.closeness") == -max_change_percent)
-        .drop("best")
+        _with_elasticities(materialize(_offers(spark, data_dir)))
+        .withColumns({"best_price": best_price(elasticity), "proposed_price": safe_price})
+        .withColumn("expected_take_rate", F.col("take_rate") * response)
+        .withColumn("current_profit", profit("take_rate", current))
+        .withColumn("expected_profit", profit("expected_take_rate", proposed))
     )
 
 
-def _with_elasticities(offers: DataFrame) -> DataFrame:
-    """Regress log take rate on log price per option, drawn towards the slope of all options."""
-    solid = (F.col("model_vehicles") >= MIN_MODEL_VEHICLES) & (
-        F.col("paid_vehicles") >= MIN_PAID_VEHICLES
+def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paid take rate, usual price and cost of each pair."""
+    prices = (
+        read_sales(spark, data_dir, having=("vin", *PAIR))
+        .where(costing.is_paid())
+        .groupBy(*PAIR, F.col("sales_price").cast("double").alias("current_price"))
+        .agg(F.count("*").alias("sales_at_price"))
+        .groupBy(*PAIR)
+        .agg(F.max(F.struct("sales_at_price", "current_price")).alias("usual"))
+        .select(*PAIR, "usual.*")
     )
-    points = offers.where(solid).select(
-        *PAIR, F.log("current_price").alias("x"), F.log("take_rate").alias("y")
+    costed = read_cost_rule(spark, data_dir).with_mean_costs(option_take_rate(spark, data_dir))
+    flat_cost = F.col("current_price") * costing.FALLBACK_PERCENT / 100
+    return lookup(costed, prices, PAIR, "inner").select(
+        *PAIR,
+        "model_vehicles",
+        "paid_vehicles",
+        (F.col("paid_vehicles") / F.col("model_vehicles")).alias("take_rate"),
+        "current_price",
+        "sales_at_price",
+        F.coalesce("pair_cost", "code_cost", flat_cost).alias("unit_cost"),
     )
-    # Dear models have dear options and buyers who take many, which is no response to price.
-    for key in ("options_code", "model_text"):
-        means = points.groupBy(key).agg(F.avg("x").alias("mean_x"), F.avg("y").alias("mean_y"))
-        centred = [(F.col(axis) - F.col(f"mean_{axis}")).alias(axis) for axis in "xy"]
-        points = materialize(lookup(points, means, [key]).select(*PAIR, *centred))
+
+
+def _with_elasticities(offers: DataFrame) -> DataFrame:
+    """Regress log take rate on log price per option, drawn towards the slope of all options."""
+    points = offers.where(
+        (F.col("model_vehicles") >= MIN_MODEL_VEHICLES)
+        & (F.col("sales_at_price") >= MIN_SALES_AT_PRICE)
+    ).select(*PAIR, F.log("current_price").alias("x"), F.log("take_rate").alias("y"))
     options = materialize(
-        points.groupBy("options_code").agg(
+        _centred(points)
+        .groupBy("options_code")
+        .agg(
             (F.count("*") - 1).alias("freedom"),
             F.regr_sxx("y", "x").alias("sxx"),
             F.regr_sxy("y", "x").alias("sxy"),
@@ -87,7 +106,7 @@ def _with_elasticities(offers: DataFrame) -> DataFrame:
     unexplained = syy - (sxy**2 / sxx if sxx else 0)
     noise = (unexplained + 1) / (freedom + 1)
     precision = sxx / noise + _PRIOR_SPREAD**-2
-    pooled = (sxy / noise + _PRIOR_ELASTICITY * _PRIOR_SPREAD**-2) / precision
+    pooled = (sxy / noise + _implied_elasticity(offers) * _PRIOR_SPREAD**-2) / precision
 
     pooled_weight = 1 / (_SPREAD_BETWEEN_OPTIONS**2 + 1 / precision)
     weight = F.zeroifnull("sxx") / noise + pooled_weight
@@ -98,16 +117,32 @@ def _with_elasticities(offers: DataFrame) -> DataFrame:
     )
 
 
-def _outcome(change_percent: Column) -> Column:
-    """What a price change would bring. Outcomes sort by profit, then by the smaller change."""
-    factor = 1 + change_percent / 100
-    price = F.col("current_price") * factor
-    response = F.pow(factor, F.least("elasticity", F.lit(0.0)))
-    take_rate = F.least(F.col("take_rate") * response, F.lit(1.0))
-    profit = F.col("model_vehicles") * take_rate * (price - F.col("unit_cost"))
-    return F.struct(
-        profit.alias("expected_profit"),
-        (-F.abs(change_percent)).alias("closeness"),
-        price.alias("proposed_price"),
-        take_rate.alias("expected_take_rate"),
-    )
+def _implied_elasticity(offers: DataFrame) -> float:
+    """The elasticity at which today's mean margin would be the best one (the Lerner rule)."""
+    margin = 1 - F.col("unit_cost") / F.col("current_price")
+    mean_margin = offers.agg(F.avg(_clamp(margin, F.lit(_LOWEST_MARGIN), F.lit(1)))).first()[0]
+    return -1 / (mean_margin or 1)
+
+
+def _centred(points: DataFrame) -> DataFrame:
+    """Take the level of each model and of each option out of `x` and `y`, by alternating means.
+
+    Dear models have dear options and buyers who take many, which is no response to price.
+    """
+
+    def levels(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(*[F.avg(axis).alias(f"level_{axis}") for axis in "xy"])
+
+    def less(rows: DataFrame, levels: DataFrame) -> DataFrame:
+        rest = [(F.col(axis) - F.col(f"level_{axis}")).alias(axis) for axis in "xy"]
+        return lookup(rows, levels, levels.columns[:1]).select(*PAIR, *rest)
+
+    net_of_models = less(points, levels(points, "model_text"))
+    for _ in range(_CENTRING_SWEEPS):
+        net_of_options = less(points, levels(net_of_models, "options_code"))
+        net_of_models = less(points, materialize(levels(net_of_options, "model_text")))
+    return less(net_of_models, levels(net_of_models, "options_code"))
+
+
+def _clamp(value: Column, lowest: Column, highest: Column) -> Column:
+    return F.least(F.greatest(value, lowest), highest)

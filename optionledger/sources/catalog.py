@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from enum import StrEnum
 from importlib import resources
 
+from optionledger.functions.numbers import MONEY
+
 # The reasons that the error tables give.
 MISSING_FIELD_REASON = "single col or multiple cols having null"
 LINE_BREAK_REASON = "column contains newline char"
@@ -23,6 +25,9 @@ class Kind(StrEnum):
     AMOUNT = "amount"  # its first non-empty line as a decimal(38, 9)
 
 
+_NUMBER_TYPES = {Kind.WHOLE: "bigint", Kind.AMOUNT: MONEY}
+
+
 @dataclass(frozen=True)
 class Field:
     """A field of a source, known by its name in the file header."""
@@ -38,7 +43,7 @@ class Field:
 
     @property
     def is_number(self) -> bool:
-        return self.kind in (Kind.WHOLE, Kind.AMOUNT)
+        return self.kind in _NUMBER_TYPES
 
 
 @dataclass(frozen=True)
@@ -57,6 +62,10 @@ class Source:
     def headers(self) -> list[str]:
         return [field.header for field in self.fields]
 
+    @property
+    def structured_schema(self) -> str:
+        return ", ".join(f"{f.column} {_NUMBER_TYPES.get(f.kind, 'string')}" for f in self.fields)
+
     @property
     def file_name(self) -> str:
         return f"{self.name}.csv"

@@ -70,10 +70,10 @@ class TableStore:
             if not target.exists():
                 staged.move_to(target)
 
-    def batches(self, table: str) -> list[int]:
-        """The numbers of the batches that were appended to the table."""
+    def next_batch(self, table: str) -> int:
+        """The number after that of the table's last batch; 0 if it has none."""
         names = (self.root / table).children(f"{BATCH}=*")
-        return [int(name.removeprefix(f"{BATCH}=")) for name in names]
+        return max((int(name.removeprefix(f"{BATCH}=")) + 1 for name in names), default=0)
 
     def read_batches(
         self, table: str, schema: StructType, batches: Iterable[int] | None = None

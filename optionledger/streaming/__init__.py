@@ -2,7 +2,7 @@
 
 Senders deliver weeks late and out of order, yet no result depends on where the batches are cut.
 Totals keep one small state row per day or window. Rows that have to be recognized again are kept
-for a limited time by `memory`, and the latest costs live in their `changelog` table.
+for a limited time by `memory`, and the latest costs live in their output table.
 """
 
 from optionledger.streaming.costs import (

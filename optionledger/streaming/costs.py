@@ -8,10 +8,11 @@ from optionledger.functions import numbers
 from optionledger.functions.times import hours_after, period_number
 from optionledger.operators import costing, feeds
 from optionledger.operators.costing import COST_PAIR, PAIR
+from optionledger.operators.joins import lookup
 from optionledger.plans.extracts import read_cost_rule
 from optionledger.sources.catalog import COSTS, SALES
+from optionledger.sources.changelog import ChangeLog
 from optionledger.streaming import memory
-from optionledger.streaming.changelog import ChangeLog
 from optionledger.streaming.runner import Pace, StreamRun
 
 PROFIT_ROWS = "streamed_profit"
@@ -44,7 +45,8 @@ def stream_latest_costs(
     revisions = feeds.valid(feeds.route_revisions(run.read(COSTS.feed_table)))
 
     def write(batch: DataFrame, number: int) -> None:
-        known = latest.before(number, batch.select(*COST_PAIR).distinct()).select(
+        touched = batch.select(*COST_PAIR).distinct()
+        known = lookup(latest.before(number), touched, COST_PAIR, "semi").select(
             *COST_PAIR, F.inline(F.array_compact(F.array("current", "previous")))
         )
         latest.record(_latest_two(known.unionByName(batch)), number)

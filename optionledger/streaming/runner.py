@@ -9,9 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from optionledger.sources.changelog import ChangeLog
 from optionledger.sources.inputs import stream_table
 from optionledger.sources.store import BATCH, TableStore
-from optionledger.streaming.changelog import ChangeLog
 
 log = logging.getLogger(__name__)
 
@@ -78,10 +78,12 @@ class StreamRun:
     def keep_up_to_date(self, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run an aggregation, storing the totals that each batch changed; return the newest."""
         table = ChangeLog(self.store, self._name, totals.schema, keys)
-        self._run(totals.writeStream.outputMode("update").foreachBatch(table.record))
+        self.for_each_batch(totals, table.record, mode="update")
         return table.current()
 
-    def for_each_batch(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+    def for_each_batch(
+        self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
         """Run the stream, handing each batch and its number to `write`, which may reread it."""
 
         def write_cached(batch: DataFrame, number: int) -> None:
@@ -90,7 +92,7 @@ class StreamRun:
             finally:
                 batch.unpersist()
 
-        self._run(rows.writeStream.foreachBatch(write_cached))
+        self._run(rows.writeStream.outputMode(mode).foreachBatch(write_cached))
 
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every

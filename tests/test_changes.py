@@ -9,8 +9,8 @@ from optionledger.plans.changes import (
     profit_restatement,
     vehicle_redelivery_merge,
 )
-from optionledger.plans.changes.costs import UNUSABLE_REVISIONS
-from optionledger.plans.changes.vehicles import UNUSABLE_SALES
+from optionledger.plans.changes.costs import CURRENT_COSTS
+from optionledger.plans.changes.vehicles import CURRENT_SALES
 from optionledger.plans.profit.table import PROFIT_TABLE
 from optionledger.sources.catalog import COSTS, SALES
 from optionledger.sources.store import TableStore
@@ -32,16 +32,14 @@ FULL_REBUILD = """
 
 
 @pytest.mark.parametrize(
-    ("job", "source", "quarantine", "usable"),
+    ("job", "source", "table", "usable"),
     [
-        (cost_revision_upsert, COSTS, UNUSABLE_REVISIONS, "FROM {{revisions}}"),
-        (vehicle_redelivery_merge, SALES, UNUSABLE_SALES, USABLE_SALES),
+        (cost_revision_upsert, COSTS, CURRENT_COSTS, "FROM {{revisions}}"),
+        (vehicle_redelivery_merge, SALES, CURRENT_SALES, USABLE_SALES),
     ],
     ids=["costs", "sales"],
 )
-def test_a_feed_applied_in_parts_and_again(
-    spark, tmp_path, odd_dir, job, source, quarantine, usable
-):
+def test_a_feed_applied_in_parts_and_again(spark, tmp_path, odd_dir, job, source, table, usable):
     tables, output = odd_rows(), str(tmp_path / "out")
     feed = tables[source.feed_table]
     deliveries = sorted(set(feed), key=repr)
@@ -52,15 +50,24 @@ def test_a_feed_applied_in_parts_and_again(
         folder = write_tables(tmp_path / str(number), **tables | {source.feed_table: part})
         result = job(spark, folder, output)
     assert_matches_sql(result, job, odd_dir)
-    set_aside = TableStore(spark, output).read(quarantine).count()
-    assert set_aside == len(feed) - len(run_sql(usable, odd_dir).fetchall())
+    store = TableStore(spark, output)
+    assert store.read(table).where("batch = 3").isEmpty(), "the repeat writes no row"
+    set_aside = len(feed) - len(run_sql(usable, odd_dir).fetchall())
+    assert store.read(f"{table}_error").count() == set_aside
 
 
 @pytest.mark.parametrize("changes", [{}, {COSTS.name: []}], ids=["usual", "empty cost list"])
 def test_a_restated_table_equals_a_full_rebuild(spark, tmp_path, changes):
-    folder, output = write_tables(tmp_path / "in", **odd_rows() | changes), tmp_path / "out"
-    reported = [profit_restatement(spark, folder, str(output)).count() for _ in range(2)]
-    assert reported[0] > 0 and reported[1] == 0
+    tables, output = odd_rows() | changes, tmp_path / "out"
+    most = [row for row in tables[COSTS.feed_table] if "B1" not in row[-1]]
+    earlier = write_tables(tmp_path / "earlier", **tables | {COSTS.feed_table: most})
+    folder = write_tables(tmp_path / "in", **tables)
+    first, second, third = (
+        {code for _, code, *_ in rows_of(profit_restatement(spark, source, str(output)))}
+        for source in (earlier, folder, folder)
+    )
+    assert len(first) > 1 and second == {"B1"} and third == set()
+    assert len(list(output.glob(f"_replaced/{PROFIT_TABLE}/*"))) == 2
 
     stored = TableStore(spark, str(output)).read(PROFIT_TABLE)
     assert_same_rows(rows_of(stored), run_sql(FULL_REBUILD, folder).fetchall())

@@ -21,4 +21,4 @@ def test_a_report_is_stored_under_its_name(spark, tmp_path, odd_dir):
 
 def test_a_stream_writes_its_own_tables(spark, tmp_path, odd_dir):
     main(["run", "stream_error_rate", odd_dir, str(tmp_path), "--files-per-batch", "1"])
-    assert TableStore(spark, str(tmp_path)).batches(ERROR_RATES) == [0]
+    assert TableStore(spark, str(tmp_path)).next_batch(ERROR_RATES) == 1

@@ -8,7 +8,7 @@ import pytest
 from optionledger.plans.demand import approx_frequent_options, approx_vehicles_per_option
 from optionledger.plans.profit import approx_profit_quantiles
 from optionledger.plans.profit.spread import OPTION_PERCENTILES
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.support import rows_of, run_sql, write_file, write_tables
 
 VEHICLES = """
     WITH sales AS (FROM {{sales}} WHERE vin <> '')
@@ -19,12 +19,9 @@ VEHICLES = """
     WHERE name IS NOT NULL OR level = 'total'
     GROUP BY ALL
 """
-FREQUENT_PAIRS = """
-    SELECT model_text, options_code, count(*) AS n, sum(count(*)) OVER () AS total
-    FROM {{sales}}
-    WHERE model_text IS NOT NULL AND options_code IS NOT NULL
-    GROUP BY model_text, options_code
-    QUALIFY n * 1000 >= total
+PAIRS = """
+    SELECT (model_text, options_code), count(*) FROM {{sales}}
+    WHERE model_text IS NOT NULL AND options_code IS NOT NULL GROUP BY ALL
 """
 PROFITS = """
     SELECT model_text, list_sort(list(profit)) FROM {{profit_rows}}
@@ -46,9 +43,25 @@ def test_vehicle_counts(spark, folder):
         assert vehicles == pytest.approx(exact[level, name][1], rel=0.05, abs=2)
 
 
-def test_frequent_pairs_come_out_exact(spark, folder):
-    expected = run_sql(FREQUENT_PAIRS, folder).fetchall()
-    assert_same_rows(rows_of(approx_frequent_options(spark, folder)), expected)
+def assert_frequent_pairs_within_bounds(spark, folder: str, one_in: int) -> None:
+    exact = dict(run_sql(PAIRS, folder).fetchall())
+    rows, total = rows_of(approx_frequent_options(spark, folder, one_in)), sum(exact.values())
+    assert {row[:2] for row in rows} >= {pair for pair, n in exact.items() if n * one_in >= total}
+    for model, code, estimate, total_sales in rows:
+        assert total_sales == total and exact[model, code] >= total / one_in / 2
+        assert 0 <= exact[model, code] - estimate <= total / one_in / 2
+
+
+def test_frequent_pairs(spark, folder):
+    assert_frequent_pairs_within_bounds(spark, folder, one_in=1000)
+
+
+def test_a_frequent_pair_is_found_though_most_files_hold_few_of_it(spark, tmp_path):
+    for number, count in enumerate([4, 4, 4, 28]):
+        codes = ["uneven"] * count + [f"rare{index}" for index in range(100 - count)]
+        sales = [("v", "1", code, "", "m", "1") for code in codes]
+        write_file(tmp_path / "base_data.parquet" / f"{number}.parquet", "base_data", sales)
+    assert_frequent_pairs_within_bounds(spark, str(tmp_path), one_in=10)
 
 
 def test_percentiles_are_real_profits_near_their_rank(spark, folder):

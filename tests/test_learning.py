@@ -129,20 +129,42 @@ def test_every_segment_is_used_even_if_nearly_all_vehicles_are_alike(spark, tmp_
     assert result.select("segment").distinct().count() == distinct
 
 
-def test_a_planted_price_response_is_found(spark, tmp_path):
-    draw, sales, elasticity = random.Random(1), [], -3
+def price_response(spark, folder, price_of, takers_of):
+    """The result for twelve models of 400 vehicles, each with seven of eight options at cost 70."""
+    sales = []
     for model in range(12):
         fleet = [f"{model}-{number}" for number in range(400)]
         sales += [(vin, "1", "standard", "", f"m{model}", "0") for vin in fleet]
-        for code in range(8):
-            price = draw.randrange(80, 125)
-            takers = round(100 * (price / 100) ** elasticity * (1 + model / 20))
-            sales += [(vin, "1", f"o{code}", "", f"m{model}", str(price)) for vin in fleet[:takers]]
+        for code in set(range(8)) - {model // 2}:
+            price = price_of(model, code)
+            buyers = fleet[: round(takers_of(model, price))]
+            sales += [(vin, "1", f"o{code}", "", f"m{model}", str(price)) for vin in buyers]
     costs = [("m0", f"o{code}", "", "70") for code in range(8)]
-    folder = write_tables(tmp_path, base_data=sales, options_data=costs)
-    result = learning.option_price_response(spark, folder).toPandas()
+    folder = write_tables(folder, base_data=sales, options_data=costs)
+    return learning.option_price_response(spark, folder).toPandas()
+
 
-    assert len(result) == 12 * 8 and np.allclose(result.elasticity, elasticity, atol=0.15)
-    best_price = 70 * elasticity / (1 + elasticity)
-    assert np.allclose(result[~result.at_limit].proposed_price, best_price, rtol=0.04)
-    assert (result.expected_profit >= result.current_profit).all() and not result.at_limit.all()
+def test_a_planted_price_response_is_found(spark, tmp_path):
+    draw, elasticity = random.Random(1), -3
+    result = price_response(
+        spark,
+        tmp_path,
+        lambda model, code: draw.randrange(80, 125),
+        lambda model, price: 100 * (price / 100) ** elasticity * (1 + model / 20),
+    )
+    assert len(result) == 12 * 7 and np.allclose(result.elasticity, elasticity, atol=0.15)
+    current, best, proposed = result.current_price, result.best_price, result.proposed_price
+    optimum = 70 * elasticity / (1 + elasticity)
+    assert np.allclose(best, np.clip(optimum, 0.8 * current, 1.2 * current), rtol=0.04)
+    assert ((proposed - current) * (best - proposed) >= 0).all() and (proposed != current).any()
+    assert (result.expected_profit >= result.current_profit).all()
+
+
+def test_dear_models_with_keen_buyers_are_no_evidence_of_a_response(spark, tmp_path):
+    result = price_response(
+        spark,
+        tmp_path,
+        lambda model, code: (10 + model) * (10 + code),
+        lambda model, price: 40 + 20 * model,
+    )
+    assert (result.elasticity < -1).all() and (result.elasticity_error > 1).all()

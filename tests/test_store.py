@@ -7,8 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from optionledger.sources import scratch
+from optionledger.sources.changelog import ChangeLog
 from optionledger.sources.claim import FolderBusyError, claimed
 from optionledger.sources.filesystem import Location
 from optionledger.sources.store import TableStore
@@ -58,6 +60,18 @@ def test_a_batch_is_appended_once(spark, store):
     assert_same_rows(rows_of(store.read_batches("t", rows.schema)), [(0, 0), (0, 1)])
 
 
+def test_a_change_log_replaces_whole_keys_and_is_read_from_its_last_snapshot(spark, store):
+    schema = StructType.fromDDL("key string, value int")
+    log, expected = ChangeLog(store, "t", schema, ["key"], snapshot_every=3), {}
+    assert log.current().count() == 0
+    batches = [{"a": [0, 0], None: [0], "c": [0]}, {"a": [1]}, {"a": [2, 2]}, {None: [3]}, {}]
+    for changed in batches:
+        log.record(spark.createDataFrame([(k, v) for k in changed for v in changed[k]], schema))
+        expected |= changed
+        assert_same_rows(rows_of(log.current()), [(k, v) for k in expected for v in expected[k]])
+    assert {Path(file).parent.name for file in log.current().inputFiles()} == {"batch=3", "batch=4"}
+
+
 def test_a_claim_holds_beyond_its_lease_while_the_run_lives(store, tmp_path):
     with claimed(store.root, lease_seconds=1):
         time.sleep(1.5)

@@ -12,7 +12,6 @@ from optionledger import streaming
 from optionledger.jobs import JOBS
 from optionledger.plans.ingest import csv_files_to_raw
 from optionledger.sources.store import TableStore
-from optionledger.streaming.changelog import ChangeLog
 from optionledger.streaming.ingest import SET_ASIDE_RECORDS
 from optionledger.streaming.runner import Pace
 from tests.odd_tables import odd_rows
@@ -93,15 +92,3 @@ def test_the_join_of_the_two_feeds_expires_its_state(spark, odd_dir, monkeypatch
     streaming.stream_costs_after_sale(spark, odd_dir, salts=1)
     plan = capsys.readouterr().out
     assert "left value predicate" in plan and "right value predicate" in plan
-
-
-def test_a_change_log_is_read_from_its_last_snapshot(spark, tmp_path):
-    def rows(*values):
-        return spark.createDataFrame(values, "key string, value int")
-
-    log = ChangeLog(TableStore(spark, str(tmp_path)), "t", rows().schema, ["key"], snapshot_every=2)
-    for batch, changed in enumerate([[("a", 0), (None, 0)], [("b", 1)], [("a", 2)], [("b", 3)]]):
-        log.record(rows(*changed), batch)
-    assert_same_rows(rows_of(log.current()), [("a", 2), ("b", 3), (None, 0)])
-    assert rows_of(log.before(3, rows(("b", 0)).select("key"))) == [("b", 1)]
-    assert {Path(file).parent.name for file in log.current().inputFiles()} == {"batch=2", "batch=3"}
