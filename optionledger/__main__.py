@@ -9,6 +9,7 @@ from pathlib import Path
 from optionledger.jobs import JOBS
 from optionledger.plans.ingest.load import load_folder
 from optionledger.plans.ingest.raw import load_json_files
+from optionledger.plans.own_sql import store_query
 from optionledger.session import build_session
 from optionledger.sources.catalog import parse_sources
 from optionledger.sources.scratch import temporary_scratch
@@ -48,6 +49,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", help='keep a stream running at an interval such as "1 minute"')
     run.add_argument("--files-per-batch", type=int, help="limit the size of a stream's batches")
     run.set_defaults(command=_run)
+
+    sql = commands.add_parser("sql", help="store the result of a SQL file under the file's name")
+    sql.add_argument("file", type=Path)
+    sql.add_argument("output_dir")
+    sql.add_argument("parameters", nargs="*", metavar="name=value")
+    sql.set_defaults(command=_sql)
     return parser
 
 
@@ -82,5 +89,11 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    query, table = arguments.file.read_text("utf-8"), arguments.file.stem
+    parameters = dict(setting.split("=", 1) for setting in arguments.parameters)
+    store_query(build_session(), arguments.output_dir, query, table, parameters).show()
+
+
 if __name__ == "__main__":
     main()

@@ -41,7 +41,7 @@ def with_computed(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
 def with_document(raw: DataFrame, column: str = "content") -> DataFrame:
     """Add the parsed JSON text of a column as `DOCUMENT`."""
-    return with_computed(raw, {DOCUMENT: documents.parse(F.col(column))})
+    return with_computed(raw, {DOCUMENT: _document(column)})
 
 
 def unpack(raw: DataFrame, source: Source) -> DataFrame:
@@ -137,6 +137,11 @@ def routed(texts: DataFrame, source: Source) -> DataFrame:
     )
 
 
+@cache
+def _document(column: str) -> Column:
+    return documents.parse(F.col(column))
+
+
 @cache
 def _texts(source: Source) -> Column:
     return documents.scalars(F.col("content"), source.headers)

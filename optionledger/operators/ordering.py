@@ -56,6 +56,7 @@ class Ordering:
             rows.groupBy(*self.keys, _SLICE)
             .agg(F.max_by(name, position).alias(name))
             .withColumn(name, latest.over(self._earlier_slices))
+            .where(F.isnotnull(name))
         )
         before = self._within_slice.rowsBetween(Window.unboundedPreceding, -1)
         return self._scan(rows, carried, {name: latest.over(before)})

@@ -1,6 +1,6 @@
 """From files and plain rows to the raw layer: one JSON object per record, in column `content`."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +58,15 @@ def landed_to_raw(landing_files: DataFrame) -> DataFrame:
     return raw.select(*lineage, "content")
 
 
+def stored_by_source(raw: DataFrame, write: Callable[..., DataFrame]) -> DataFrame:
+    """Have `write(rows, partition_by)` store raw rows in a folder per source, and return them.
+
+    Senders choose the names, so the folders hold them URL-encoded. An empty one reads back as null.
+    """
+    stored = write(raw.withColumn("source", F.url_encode("source")), partition_by=["source"])
+    return stored.withColumn("source", F.url_decode("source")).fillna({"source": ""})
+
+
 def source_to_raw(landing_files: DataFrame, source: Source) -> DataFrame:
     """The raw rows of the files in a landing zone that have a source's exact name."""
     return files_to_raw(landing_files.where(F.col("file_name") == source.file_name))

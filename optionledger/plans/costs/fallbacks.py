@@ -7,7 +7,7 @@ from optionledger.functions import numbers
 from optionledger.operators import costing
 from optionledger.operators.cooccurrence import count_pairs
 from optionledger.operators.costing import PAIR, sums
-from optionledger.operators.joins import lookup
+from optionledger.operators.joins import lookup, spread
 from optionledger.plans.extracts import read_cost_rule, read_costs, read_sales
 from optionledger.sources.scratch import materialize
 
@@ -124,7 +124,7 @@ def cost_from_nearest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     donors = ranges.withColumnRenamed("model_text", "donor_model")
-    offers = lookup(gaps, donors, ["options_code"], "inner")
+    offers = lookup(spread(gaps, *PAIR), donors, ["options_code"], "inner")
     offer = F.struct("donor_model", "similarity", "estimated_cost")
     return (
         lookup(offers, similarities, ["model_text", "donor_model"])

@@ -1,6 +1,7 @@
 """Filling the raw layer, which keeps every record as JSON and needs no schema."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +27,8 @@ def csv_files_to_raw(
     Each file is read with its own delimiter and header. Short and over-long records are kept.
     """
     raw = records.landed_to_raw(read_table(spark, data_dir, LANDING_FILES))
-    stored = TableStore(spark, output_dir).replace(RAW_RECORDS, raw, partition_by=["source"])
-    # A file named just ".csv" has an empty source, which a partition folder turns into null.
-    return stored.fillna({"source": ""})
+    store = TableStore(spark, output_dir)
+    return records.stored_by_source(raw, partial(store.replace, RAW_RECORDS))
 
 
 def json_lines_to_raw(

@@ -25,7 +25,9 @@ def claimed(folder: Location, lease_seconds: float = 120) -> Iterator[None]:
         claim.touch()
         renewed_at = folder.children(f"{_CLAIM}*").values()
         if sum(max(renewed_at) - at < lease_seconds for at in renewed_at) > 1:
-            raise FolderBusyError(f"Another run is writing to {folder}")
+            raise FolderBusyError(
+                f"Another run is writing to {folder}, or was killed within {lease_seconds} seconds"
+            )
 
         released = threading.Event()
 

@@ -26,7 +26,7 @@ def stream_files_to_raw(
     """Append the records of each CSV file to the raw layer as it lands, partitioned by source."""
     run = StreamRun(spark, data_dir, output_dir, pace, RAW_RECORDS)
     raw = records.landed_to_raw(run.read(LANDING_FILES))
-    return run.append_to_table(raw, partition_by=["source"]).fillna({"source": ""})
+    return records.stored_by_source(raw, run.append_to_table)
 
 
 def stream_route_rows(

@@ -22,6 +22,7 @@ AMOUNTS = [
 ]
 QUANTITIES = ["1", "1", "1", "2", "+1", "01", " 3 ", "0", "-1"]
 UNREADABLE = ["n/a", "NaN", "1,234.50", "  ", "1.0.0", "9" * 30, "\t5", "\u0665"]
+ODD_SOURCES = ["", "007", "_hidden", "a=b %41 + [c]*", "données 静", " padded "]
 ABSENT = [None, "", "\n", "\n\n"]
 
 START = datetime(2025, 3, 20)
@@ -136,7 +137,8 @@ class _Draw(random.Random):
         return "\ufeff" + text if self.chance(0.3) else text
 
     def landing_files(self, deliveries: int) -> list[tuple]:
-        files = [(0, "empty.csv", ""), (0, "mark.csv", "\ufeff"), (0, ".csv", "a\n1\n")]
+        files = [(0, "empty.csv", ""), (0, "mark.csv", "\ufeff")]
+        files += [(0, f"{source}.csv", "a\n1\n") for source in ODD_SOURCES]
         for delivery in range(deliveries):
             for source in (SALES, COSTS, NAMEPLATES, LIST_PRICES):
                 name = self.choice(["{}.csv"] * 9 + ["{}_v2.csv", "{}.CSV", "old_{}.csv"])

@@ -4,7 +4,7 @@ from optionledger.__main__ import main
 from optionledger.jobs import JOBS
 from optionledger.sources.store import TableStore
 from optionledger.streaming.monitoring import ERROR_RATES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -22,3 +22,11 @@ def test_a_report_is_stored_under_its_name(spark, tmp_path, odd_dir):
 def test_a_stream_writes_its_own_tables(spark, tmp_path, odd_dir):
     main(["run", "stream_error_rate", odd_dir, str(tmp_path), "--files-per-batch", "1"])
     assert TableStore(spark, str(tmp_path)).next_batch(ERROR_RATES) == 1
+
+
+def test_a_sql_file_runs_on_the_stored_tables(spark, tmp_path):
+    store, query = TableStore(spark, str(tmp_path / "out")), tmp_path / "large_ids.sql"
+    store.replace("numbers", spark.range(4))
+    query.write_text("SELECT id FROM Numbers WHERE id > :limit;")
+    main(["sql", str(query), str(store.root), "limit=2"])
+    assert rows_of(store.read("large_ids")) == [(3,)]

@@ -75,3 +75,14 @@ def test_only_strings_count_as_strings(spark):
     texts = ['{"a": "7"}', '{"a": ""}', '{"a": 7}', '{"a": true}', '{"a": ["7"]}', '{"a": null}']
     string = documents.string(documents.parse(F.col("text")), F.lit("a"))
     assert evaluate(spark, "text string", zip(texts), string) == [("7",), ("",), *[(None,)] * 4]
+
+
+def test_very_long_documents_are_read_whole(spark):
+    long_text, many_members = '\\"x: 1' * 100_000, '"k": 1, ' * 20_000
+    assert_read_as_by_hand(
+        spark,
+        [
+            f'{{"a": "{"x" * 500_000}", "b": "y"}}',
+            f'{{"a": "{long_text}", {many_members}"b": 1.50}}',
+        ],
+    )
