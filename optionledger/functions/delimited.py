@@ -10,7 +10,7 @@ breaks and doubled quotes. Anywhere else a quote is an ordinary character, as is
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from optionledger.functions.text import BYTE_ORDER_MARK
+from optionledger.functions.text import BYTE_ORDER_MARK, non_empty
 
 # The characters that may separate fields; the first is the default.
 DELIMITERS = ",\t; :|"
@@ -76,20 +76,22 @@ def to_document(header: Column, fields: Column) -> Column:
         return F.get(fields, width - F.array_position(F.reverse(header), name).cast("int"))
 
     named = F.map_from_arrays(names, F.transform(names, last_value))
-    as_variants = F.transform_values(named, lambda _, value: value.cast("variant"))
-    surplus = F.slice(fields, width + 1, F.size(fields)).cast("variant")
-    with_surplus = F.map_concat(
-        F.map_filter(as_variants, lambda name, _: name != SURPLUS_KEY),
-        F.create_map(F.lit(SURPLUS_KEY), surplus),
-    )
+    surplus = F.create_map(F.lit(SURPLUS_KEY), F.slice(fields, width + 1, F.size(fields)))
+    with_surplus = _joined_json(F.map_filter(named, lambda name, _: name != SURPLUS_KEY), surplus)
     regular = (F.size(fields) == width) & (F.size(names) == width)
     return (
         F.when(regular, F.to_json(F.map_from_arrays(header, fields)))
         .when(F.size(fields) <= width, F.to_json(named))
-        .otherwise(F.to_json(with_surplus))
+        .otherwise(with_surplus)
     )
 
 
+def _joined_json(*maps: Column) -> Column:
+    """One JSON object with the entries of several maps, whose values may differ in type."""
+    members = [non_empty(F.btrim(F.to_json(entries), F.lit("{}"))) for entries in maps]
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
 def _pattern(template: str, delimiter: Column) -> Column:
     return F.replace(F.lit(template), F.lit(","), delimiter)
 
