@@ -52,10 +52,16 @@ class CostRule:
 
     @classmethod
     def of(cls, costs: DataFrame) -> CostRule:
-        """Prepare the rule from structured cost rows. Reads their keys once, to measure them."""
+        """Prepare the rule from structured cost rows.
+
+        This reads the list once to measure it, so any unreadable cost in it fails the job here.
+        """
         key_bytes = F.octet_length(F.concat_ws("", *COST_PAIR))
-        rows, named_rows, size = costs.agg(
-            F.count("*"), F.count("option_code"), F.zeroifnull(F.sum(key_bytes + _BYTES_PER_ROW))
+        rows, named_rows, _, size = costs.agg(
+            F.count("*"),
+            F.count("option_code"),
+            F.count("material_cost"),
+            F.zeroifnull(F.sum(key_bytes + _BYTES_PER_ROW)),
         ).first()
         listed = keyed_like_sales(costs)
         codes = (
@@ -74,6 +80,17 @@ class CostRule:
         """The same rule on stored copies of its tables, for applying it again and again."""
         return replace(self, listed=materialize(self.listed), codes=materialize(self.codes))
 
+    def narrowed_to(self, sales: DataFrame) -> CostRule:
+        """The rule for the codes of a few sales only, so that a large list need not be shuffled."""
+        if self.is_small:
+            return self
+        sold = sales.select("options_code").distinct()
+        return replace(
+            self,
+            listed=lookup(self.listed, sold, ["options_code"], "semi"),
+            codes=lookup(self.codes, sold, ["options_code"], "semi"),
+        )
+
     def apply(self, sales: DataFrame) -> DataFrame:
         """The profit rows: the sales with `production_costs` and `profit`.
 
@@ -99,7 +116,8 @@ class CostRule:
         """Sum the profit rows per model, code, `rule` and further columns, without forming them.
 
         Both sides are aggregated before they meet, so neither a best-selling pair nor a pair that
-        is listed many times multiplies rows. Gives `sale_count` and the columns of `_with_totals`.
+        is listed many times multiplies rows. The sums are `row_count`, `uncosted_rows`, `revenue`,
+        and over the rows with a cost `costed_revenue`, `production_costs` and `profit`.
         """
         groups = sales.groupBy(*PAIR, *also_by, is_paid().alias("paid")).agg(
             F.count("*").alias("sale_count"),
@@ -146,7 +164,7 @@ class CostRule:
 
     def _join_to_sales(self, sales: DataFrame, by_pair: DataFrame) -> DataFrame:
         """Like `_join`, but a large list meets the sold pairs first, so the sales move once."""
-        if self.is_small or sales.isStreaming:
+        if self.is_small:
             return self._join(sales, by_pair)
         sold = self._join(sales.select(*PAIR).distinct(), by_pair)
         return lookup(sales, sold, PAIR, match_nulls=True)
@@ -184,9 +202,7 @@ def known_costs(costs: DataFrame) -> DataFrame:
 def _with_totals(
     groups: DataFrame, prices: str, shares: Column, for_all_sales: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add `row_count`, `uncosted_rows`, `revenue`, `costed_revenue`, `production_costs` and
-    `profit` to groups of sales. The last three are null if no row of the group has a cost.
-    """
+    """Add the sums to groups of sales. `for_all_sales` scales one sale's costs to its group."""
     copies, sale_count = F.coalesce("matches", F.lit(1)), F.col("sale_count")
     costed_copies = _by_rule(
         {

@@ -28,7 +28,7 @@ def cost_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     texts = layers.unpack(read_table(spark, data_dir, COSTS.raw_table), COSTS)
     old = layers.structured(texts, COSTS, check_all=True).withColumn("is_new", F.lit(False))
-    new = read_costs(spark, data_dir).withColumn("is_new", F.lit(True))
+    new = read_costs(spark, data_dir, check_all=True).withColumn("is_new", F.lit(True))
     in_old, in_new, cost = F.col("in_old"), F.col("in_new"), F.col("material_cost")
     change = (
         F.when(~F.bool_or(in_old), "added")

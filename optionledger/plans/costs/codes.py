@@ -46,7 +46,8 @@ def option_code_families(spark: SparkSession, data_dir: str) -> DataFrame:
     A renamed option gets a new code while some models keep the old description, so such a chain
     follows one option through its names. A family is named after its smallest code.
     """
-    costs = materialize(read_costs(spark, data_dir).where(F.col("option_code") != "").distinct())
+    costs = read_costs(spark, data_dir, check_all=True)
+    costs = materialize(costs.where(F.col("option_code") != "").distinct())
     # Descriptions are nodes too, so one that many codes share adds an edge per code, not per pair.
     code_node = F.concat(F.lit("code:"), "option_code")
     edges = costs.where(F.col("option_desc") != "").select(

@@ -12,7 +12,7 @@ from optionledger.plans.extracts import count_vehicles, read_cost_rule, read_cos
 
 def average_cost_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each code the mean cost of its distinct rows, which prices it on unlisted models."""
-    costs = read_costs(spark, data_dir)
+    costs = read_costs(spark, data_dir, check_all=True)
     return (
         costs.dropna(subset="option_code")
         .groupBy(costs.columns)

@@ -21,9 +21,9 @@ def read_sales(spark: SparkSession, data_dir: str, *, having: tuple[str, ...] =
     return sales
 
 
-def read_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the cost list. An unreadable cost anywhere in it fails the job."""
-    return layers.structured(read_table(spark, data_dir, COSTS.name), COSTS, check_all=True)
+def read_costs(spark: SparkSession, data_dir: str, *, check_all: bool = False) -> DataFrame:
+    """Every row of the cost list. With `check_all`, even unused costs have to be readable."""
+    return layers.structured(read_table(spark, data_dir, COSTS.name), COSTS, check_all)
 
 
 def read_cost_rule(spark: SparkSession, data_dir: str) -> CostRule:

@@ -26,11 +26,13 @@ def base_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     profile = (
         read_table(spark, data_dir, SALES.name)
         .unpivot([], SALES.columns, "field", "value")
+        .groupBy("field", "value")
+        .count()
         .withColumn("line", text.first_line(value))
         .withColumn("clean", text.trim(line))
         .groupBy("field")
         .agg(
-            *[F.count_if(found).alias(name) for name, found in findings.items()],
+            *[F.sum(F.when(found, F.col("count"))).alias(name) for name, found in findings.items()],
             F.count_distinct(clean).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
         )

@@ -33,7 +33,11 @@ def stream_profit_rows(
     run = StreamRun(spark, data_dir, output_dir, pace, PROFIT_ROWS)
     sales = feeds.valid(feeds.route_sales(run.read(SALES.feed_table)))
     rule = read_cost_rule(spark, data_dir).materialized()
-    return run.append_to_table(rule.apply(sales.select("row_id", "extracted_at", *SALES.columns)))
+    [profit_rows] = run.append_to_tables(
+        sales.select("row_id", "extracted_at", *SALES.columns),
+        {PROFIT_ROWS: lambda batch: rule.narrowed_to(batch).apply(batch)},
+    )
+    return profit_rows
 
 
 def stream_latest_costs(
@@ -88,7 +92,7 @@ def stream_costs_after_sale(
         revised_at <= hours_after(sold_at, WATCH_HOURS),
         memory.within_memory("sale_seen_at", "revision_seen_at"),
     ]
-    return run.append_to_table(
+    return run.write_files(
         sales.join(revisions, concerns_sale).select(
             "sale_row_id",
             "revision_row_id",

@@ -26,7 +26,7 @@ def stream_files_to_raw(
     """Append the records of each CSV file to the raw layer as it lands, partitioned by source."""
     run = StreamRun(spark, data_dir, output_dir, pace, RAW_RECORDS)
     raw = records.landed_to_raw(run.read(LANDING_FILES))
-    return records.stored_by_source(raw, run.append_to_table)
+    return records.stored_by_source(raw, run.write_files)
 
 
 def stream_route_rows(
@@ -37,7 +37,7 @@ def stream_route_rows(
     Returns the rows and revenue in the two tables, per day of landing and route.
     """
     run = StreamRun(spark, data_dir, output_dir, pace, STRUCTURED_SALES)
-    accepted, rejected = run.split_into_tables(
+    accepted, rejected = run.append_to_tables(
         feeds.route_sales(run.read(SALES.feed_table)),
         {
             STRUCTURED_SALES: lambda rows: feeds.valid(rows).drop("content"),
@@ -62,7 +62,7 @@ def stream_drop_redelivered(
     run.warn_if_paused(memory.PAUSE_DAYS)
     feed, in_time = run.read(SALES.feed_table), feeds.landed_within(REDELIVERY_HOURS)
     passed = memory.first_copies(feed.where(in_time).select(*feeds.RECORD), "seen_at", ["content"])
-    unique, _ = run.split_into_tables(
+    unique, _ = run.append_to_tables(
         passed.unionByName(feed.where(~in_time), allowMissingColumns=True),
         {
             UNIQUE_RECORDS: lambda rows: rows.where(F.isnotnull("seen_at")).select(*feeds.RECORD),

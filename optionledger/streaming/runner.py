@@ -53,17 +53,17 @@ class StreamRun:
                 days,
             )
 
-    def append_to_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write_files(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Run the stream into Spark's file sink, and return the table that has the run's name."""
         path = str(self.store.root / self._name)
         writer = rows.writeStream.format("parquet").option("path", path)
         self._run(writer.partitionBy(list(partition_by)))
         return self.store.spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
-    def split_into_tables(
+    def append_to_tables(
         self, rows: DataFrame, tables: Mapping[str, Callable[[DataFrame], DataFrame]]
     ) -> list[DataFrame]:
-        """Run the stream, appending to each table what its function selects; return the tables."""
+        """Run the stream, appending to each table what its function makes of every batch."""
 
         def write(batch: DataFrame, number: int) -> None:
             for table, select in tables.items():
