@@ -35,7 +35,8 @@ def vehicle_segments(
         return vehicles.withColumn("segment", F.lit(0))
 
     points = vehicles.withColumn("point", _standardized(vehicles))
-    k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
+    # Spark's other solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED, solver="row")
     model = k_means.fit(points.select(array_to_vector("point").alias("features")))
     centres = _fill_empty_segments(points, [c.tolist() for c in model.clusterCenters()], segments)
     return points.select(*vehicles.columns, _nearest(centres)["segment"].alias("segment"))

@@ -121,9 +121,9 @@ def test_segments_are_compact_and_well_assigned(spark, data_dir):
     assert own.sum() <= 0.45 * (points**2).sum()
 
 
-@pytest.mark.parametrize("distinct", [1, 6])
-def test_every_segment_is_used_even_if_nearly_all_vehicles_are_alike(spark, tmp_path, distinct):
-    prices = [1] * 3000 + list(range(2, distinct + 1))
+@pytest.mark.parametrize(("alike", "distinct"), [(1, 2), (3000, 1), (3000, 6)])
+def test_few_distinct_vehicles_get_a_segment_each(spark, tmp_path, alike, distinct):
+    prices = [1] * alike + list(range(2, distinct + 1))
     sales = [(f"v{number}", "1", "o", "", "m", str(price)) for number, price in enumerate(prices)]
     result = learning.vehicle_segments(spark, write_tables(tmp_path, base_data=sales))
     assert result.select("segment").distinct().count() == distinct
