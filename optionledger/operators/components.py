@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
         passes.append(materialize(_leaders(edges, seed=len(passes))))
-        edges = materialize(_contract(edges, passes[-1]))
+        edges = materialize(_between_leaders(edges, passes[-1]))
 
     # The later passes are the smaller ones, so resolve from the last back to the first.
     components = passes.pop().toDF("node", "component")
@@ -72,7 +72,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     edges = lookup(edges, leaders.toDF("left", "one"), ["left"])
     edges = lookup(edges, leaders.toDF("right", "other"), ["right"])
     return (

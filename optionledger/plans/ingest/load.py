@@ -54,7 +54,7 @@ def load_folder(
     with claimed(store.root):
         # The profit table is written last. Until then a restart arrives at the same stamp and
         # recognizes its own tables; from then on the next run has a new stamp and starts afresh.
-        files = [landing.describe_files(spark, path).fingerprint for path in paths.values()]
+        files = landing.describe_files(spark, *paths.values()).fingerprint
         identity = repr((files, sources, extra_columns, store.stamp(PROFIT_TABLE)))
         load = Load(store, hashlib.sha256(identity.encode()).hexdigest(), on_written)
         return load.through_to_profit(sources, partial(load.raw_table, read=read_raw))

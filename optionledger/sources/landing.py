@@ -20,9 +20,9 @@ _PIECE = ("path", "position")
 _IN_FILE_ORDER = Ordering(["path"], ["position"])
 
 
-def describe_files(spark: SparkSession, path: str) -> Row:
-    """The `largest` file size at a path, and a `fingerprint` of all names, sizes and times."""
-    listing = spark.read.format("binaryFile").load(path)
+def describe_files(spark: SparkSession, *paths: str) -> Row:
+    """The `largest` file size at the paths, and a `fingerprint` of all names, sizes and times."""
+    listing = spark.read.format("binaryFile").load(list(paths))
     return listing.agg(
         F.coalesce(F.max("length"), F.lit(0)).alias("largest"),
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("fingerprint"),

@@ -42,3 +42,9 @@ def odd_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def folder(request) -> str:
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)

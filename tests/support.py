@@ -81,8 +81,8 @@ def plan_of(frame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
-def assert_same_rows(actual, expected) -> None:
-    """Compare as multisets. Only floats may differ, in their last digits."""
+def assert_same_rows(actual, expected, rel: float = 1e-9) -> None:
+    """Compare as multisets. Only floats may differ, by the share `rel`."""
     actual, expected = ([tuple(map(_plain, row)) for row in rows] for rows in (actual, expected))
     if not any(isinstance(value, float) for row in expected for value in row):
         got, wanted = Counter(actual), Counter(expected)
@@ -91,7 +91,7 @@ def assert_same_rows(actual, expected) -> None:
         return
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
-        assert got == tuple(pytest.approx(v, 1e-9) if isinstance(v, float) else v for v in wanted)
+        assert got == tuple(pytest.approx(v, rel) if isinstance(v, float) else v for v in wanted)
 
 
 def assert_matches_sql(result, job, data_dir: str) -> int:

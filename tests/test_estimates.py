@@ -29,11 +29,6 @@ PROFITS = """
 """
 
 
-@pytest.fixture(params=["data_dir", "odd_dir"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def test_vehicle_counts(spark, folder):
     exact = {row[:2]: row[2:] for row in run_sql(VEHICLES, folder).fetchall()}
     estimates = rows_of(approx_vehicles_per_option(spark, folder))

@@ -34,9 +34,8 @@ FAULTS = {
 
 
 @pytest.mark.parametrize("source", CORE_SOURCES, ids=lambda source: source.name)
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_error_tables_hold_the_faulty_rows_with_reason_and_time(spark, request, source, folder):
-    folder, (is_faulty, reason) = request.getfixturevalue(folder), FAULTS[source]
+def test_error_tables_hold_the_faulty_rows_with_reason_and_time(spark, source, folder):
+    is_faulty, reason = FAULTS[source]
     errors = rows_of(JOBS[source.error_table](spark, folder))
     contents = [row["content"] for row in read_rows(folder, source.raw_table)]
     assert sorted(text for text, _ in errors) == sorted(
@@ -84,6 +83,24 @@ def test_replay_recovers_only_what_a_miswritten_key_spoiled(spark, tmp_path):
     }
 
 
+def test_replay_recovers_the_same_rows_as_by_hand(spark, folder):
+    def lenient(content: str, header: str) -> str | None:
+        keys = list(json.loads(content))
+        alike = [key for key in keys if key.strip(" \ufeff").lower() == header.lower()]
+        return by_hand.scalar(content, header if header in keys else next(iter(alike), header))
+
+    readers = [by_hand.clean, by_hand.whole, *[by_hand.clean] * 3, by_hand.amount]
+    is_rejected, expected = FAULTS[SALES][0], []
+    for content in (row["content"] for row in read_rows(folder, SALES.raw_table)):
+        if is_rejected(content) and by_hand.members(content):
+            lines = [by_hand.first_line(lenient(content, header)) for header in SALES.headers]
+            values = [read(line) for read, line in zip(readers, lines)]
+            if lines[0] and lines[-1] and values.count(None) == lines.count(None):
+                expected.append((content, *values))
+    assert expected
+    assert_same_rows(rows_of(quarantine.error_rows_replay(spark, folder)), expected)
+
+
 def test_the_feed_error_table_keeps_rows_as_they_came(spark, tmp_path, odd_dir):
     routed = quarantine.feed_structured_with_quarantine(spark, odd_dir, str(tmp_path))
     errors = TableStore(spark, str(tmp_path)).read(quarantine.FEED_ERROR)

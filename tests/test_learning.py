@@ -1,4 +1,4 @@
-"""The fitted models, judged on held-out data or on data with a planted answer."""
+"""The fitted models, measured on held-out data or on data with a planted answer."""
 
 import hashlib
 import random
@@ -14,7 +14,7 @@ from tests.odd_tables import odd_rows
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 LISTED_COSTS = """
-    SELECT model, option_code, avg(DISTINCT material_cost) FROM {{costs}}
+    SELECT model, option_code, avg(DISTINCT material_cost) AS cost FROM {{costs}}
     WHERE material_cost > 0 AND model IS NOT NULL AND option_code IS NOT NULL GROUP BY ALL
 """
 PRICES_AND_COSTS = """
@@ -35,12 +35,26 @@ VEHICLES = """
 """
 
 
-def test_cost_factors_reproduce_the_totals_of_every_model_and_code(spark, data_dir):
-    listed = learning.cost_factor_fit(spark, data_dir).toPandas().dropna()
-    assert_same_rows(listed.values[:, :3].tolist(), run_sql(LISTED_COSTS, data_dir).fetchall())
-    for key in ("model", "option_code"):
-        totals = listed.groupby(key)[["listed_cost", "fitted_cost"]].sum()
-        assert np.allclose(totals.fitted_cost, totals.listed_cost, rtol=1e-6)
+def test_cost_factors_equal_those_of_plain_sweeps(spark, folder):
+    listed = run_sql(LISTED_COSTS, folder).df().pivot(index="model", columns="option_code")["cost"]
+    costs, present = listed.fillna(0).to_numpy(), listed.notna().to_numpy()
+    models, connected = np.ones(len(listed)), present
+    for _ in range(200):
+        codes = costs.sum(axis=0) / (models @ present)
+        models = costs.sum(axis=1) / (present @ codes)
+        connected = connected @ present.T @ present
+
+    sold = set(run_sql("SELECT model_text, options_code FROM {{sales}}", folder).fetchall())
+    assert_same_rows(
+        rows_of(learning.cost_factor_fit(spark, folder)),
+        [
+            (model, code, costs[m, c] or None, models[m] * codes[c])
+            for m, model in enumerate(listed.index)
+            for c, code in enumerate(listed.columns)
+            if present[m, c] or (connected[m, c] and (model, code) in sold)
+        ],
+        rel=1e-6,
+    )
 
 
 def test_cost_factors_carry_along_a_chain_but_not_to_an_island(spark, tmp_path):
@@ -55,12 +69,15 @@ def test_cost_factors_carry_along_a_chain_but_not_to_an_island(spark, tmp_path):
     assert rows_of(unlisted) == [("m0", "o10", None, pytest.approx(cost(0, 10), rel=1e-4))]
 
 
+def test_every_paid_pair_gets_a_learned_cost(spark, folder):
+    rows = rows_of(learning.learned_material_cost(spark, folder))
+    assert_same_rows([row[:4] for row in rows], run_sql(PRICES_AND_COSTS, folder).fetchall())
+    assert all(0 <= predicted < np.inf for *_, predicted in rows)
+
+
 def test_learned_costs_beat_the_flat_share(spark, data_dir):
-    result = learning.learned_material_cost(spark, data_dir)
-    rows = rows_of(result)
-    assert_same_rows([row[:4] for row in rows], run_sql(PRICES_AND_COSTS, data_dir).fetchall())
+    rows = rows_of(learning.learned_material_cost(spark, data_dir))
     price, listed, predicted = np.array([row[2:] for row in rows], dtype=float).T
-    assert np.isfinite(predicted).all() and (predicted >= 0).all()
     assert np.nanmean(abs(predicted - listed)) <= 0.9 * np.nanmean(abs(0.45 * price - listed))
 
 
@@ -76,9 +93,7 @@ def test_a_codes_own_costs_do_not_reach_its_prediction(spark, tmp_path, odd_dir)
     assert moved and "B1" not in moved
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_recommendations_against_best_sellers(spark, request, tmp_path, folder):
-    folder = request.getfixturevalue(folder)
+def test_recommendations_against_best_sellers(spark, tmp_path, folder):
     baskets = dict(run_sql(BASKETS, folder).fetchall())
     hidden = {
         vin: min(codes, key=lambda code: hashlib.sha256(f"{vin}|{code}".encode()).digest())
@@ -106,9 +121,9 @@ def test_recommendations_against_best_sellers(spark, request, tmp_path, folder):
     assert_same_rows(report, [(len(hidden), hits / len(hidden), baseline_hits / len(hidden))])
 
 
-def test_segments_are_compact_and_well_assigned(spark, data_dir):
-    rows = rows_of(learning.vehicle_segments(spark, data_dir))
-    assert_same_rows([row[:4] for row in rows], run_sql(VEHICLES, data_dir).fetchall())
+def test_segments_are_compact_and_well_assigned(spark, folder):
+    rows = rows_of(learning.vehicle_segments(spark, folder))
+    assert_same_rows([row[:4] for row in rows], run_sql(VEHICLES, folder).fetchall())
     count, revenue, free_share, segment = np.array([row[1:] for row in rows], dtype=float).T
     points = np.column_stack([np.log1p(count), np.log1p(revenue), free_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)

@@ -107,9 +107,7 @@ def test_large_files_are_cut_between_records(spark, tmp_path, lines_per_piece):
 
 
 @pytest.mark.parametrize("job", [csv_files_to_raw, stream_files_to_raw])
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_the_landing_zone_is_stored_by_source(spark, request, tmp_path, job, folder):
-    folder = request.getfixturevalue(folder)
+def test_the_landing_zone_is_stored_by_source(spark, tmp_path, job, folder):
     stored = rows_of(job(spark, folder, str(tmp_path)))
     assert_same_rows(
         [(*row, canonical(content)) for *row, content in stored],
