@@ -1,6 +1,9 @@
 """A Spark session for the command line and the tests. The jobs also run in any other session."""
 
-from collections.abc import Mapping
+import re
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,14 +22,14 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Cleaning takes much work per byte, so even small files are worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # No stream waits for a watermark to give its result; old state goes with the next real batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting_stream = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Master and resources come from `spark-submit`."""
@@ -37,3 +40,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         if not given.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that a session leaves open. A stream started in the block keeps them."""
+    # No stream waits for a watermark to give its result; old state goes with the next real batch.
+    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    if is_local(spark):
+        # Every batch commits every partition of the state, and Spark's default is 200 of them.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _starting_stream, ExitStack() as undo:
+        for key in defaults.keys() - spark.conf.getAll.keys():
+            spark.conf.set(key, defaults[key])
+            undo.callback(spark.conf.unset, key)
+        yield
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

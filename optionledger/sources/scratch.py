@@ -1,6 +1,5 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from optionledger.session import is_local
 from optionledger.sources.filesystem import Location
 
 # The folder of each session that is inside a `temporary_scratch` block.
@@ -46,7 +46,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="optionledger-"))
         folder = context.getCheckpointDir()

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from optionledger.session import stream_defaults
 from optionledger.sources.changelog import ChangeLog
 from optionledger.sources.inputs import stream_table
 from optionledger.sources.store import BATCH, TableStore
@@ -96,11 +97,9 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         every = self._pace.every
-        query = (
-            writer.option("checkpointLocation", str(self._checkpoint))
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .start()
-        )
+        writer = writer.trigger(**({"processingTime": every} if every else {"availableNow": True}))
+        with stream_defaults(self.store.spark):
+            query = writer.start(checkpointLocation=str(self._checkpoint))
         try:
             query.awaitTermination()
         finally:

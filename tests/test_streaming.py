@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from optionledger import streaming
 from optionledger.jobs import JOBS
 from optionledger.plans.ingest import csv_files_to_raw
+from optionledger.session import stream_defaults
 from optionledger.sources.store import TableStore
 from optionledger.streaming.ingest import SET_ASIDE_RECORDS
 from optionledger.streaming.runner import Pace
@@ -92,3 +93,10 @@ def test_the_join_of_the_two_feeds_expires_its_state(spark, odd_dir, monkeypatch
     streaming.stream_costs_after_sale(spark, odd_dir, salts=1)
     plan = capsys.readouterr().out
     assert "left value predicate" in plan and "right value predicate" in plan
+
+
+def test_stream_defaults_yield_to_the_callers_settings_and_do_not_last(spark):
+    before = spark.conf.getAll
+    with stream_defaults(spark):
+        assert spark.conf.getAll.items() > before.items()
+    assert spark.conf.getAll == before
