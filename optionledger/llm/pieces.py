@@ -5,6 +5,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 from typing import Self
 
@@ -100,15 +101,17 @@ class PieceModel:
             yield lists(by_word.offsets.to_numpy()[first_words], by_word.values)
 
     def _decoded(self, rows: pa.ListArray) -> pa.Array:
-        surfaces = pa.array(self.surfaces, pa.binary()).take(rows.flatten()).fill_null(b"")
-        offsets = rows.offsets.to_numpy()
-        texts = []
-        for ids, data in zip(rows, pc.binary_join(lists(offsets - offsets[0], surfaces), b"")):
-            # The space that encoding put in front goes, unless it is spelled as a byte.
-            numbers = (one.as_py() for one in ids if one.is_valid)
-            first = next((number for number in numbers if self.surfaces[number]), None)
-            spelled = first == self.byte_ids[ord(" ")]
-            texts.append(_text(data.as_py() if spelled else data.as_py().removeprefix(b" ")))
+        """The runs between control ids are decoded apart, as no character reaches across one."""
+        ids, row_starts = rows.flatten(), offsets_of(rows.value_lengths().to_numpy())
+        surfaces = pa.array(self.surfaces, pa.binary()).take(ids).fill_null(b"")
+        silent = np.flatnonzero(pc.binary_length(surfaces).to_numpy() == 0)
+        cuts = np.union1d(row_starts, silent + 1)
+        runs = [_text(run) for run in pc.binary_join(lists(cuts, surfaces), b"").tolist()]
+        first_ids, ordinary, texts = ids.take(cuts[:-1]).tolist(), set(self.ids.values()), []
+        for start, end in pairwise(np.searchsorted(cuts, row_starts)):
+            # The space that encoding put in front goes, if it is part of an ordinary piece.
+            first = next((first_ids[run] for run in range(start, end) if runs[run]), None)
+            texts.append("".join(runs[start:end]).removeprefix(" " if first in ordinary else ""))
         return pa.array(texts, pa.string())
 
 
