@@ -43,7 +43,7 @@ _LINKS = "doc_id bigint, partner_id bigint, overlap bigint, jaccard double"
 class JaccardJoin:
     """Links documents whose sets of `width`-word shingles have at least the given similarity.
 
-    `docs` has a unique `doc_id` and a `text`; other columns are ignored, as are rows without an id.
+    `docs` has one `text` per `doc_id`. Other columns, repeats and rows without an id are ignored.
     Words end at ASCII white space, and A-Z are lower-cased. A text of fewer words is one shingle.
     A null, empty or blank text has none, and is linked with nothing. Texts of any length count
     whole. Similarities are compared as exact fractions, and shingles by their 64-bit hashes.
@@ -66,7 +66,7 @@ class JaccardJoin:
     @cached_property
     def members(self) -> DataFrame:
         """Each `doc_id` with `n_shingles` and `set_id`, the smallest id that has the same set."""
-        sets = settle(describe_sets(self._docs, self._width))
+        sets = settle(describe_sets(self._docs, self._width).distinct())
         firsts = sets.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("set_id"))
         return settle(
             lookup(sets, firsts, ["digest"]).select(
