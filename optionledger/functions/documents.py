@@ -6,6 +6,7 @@ written with. Anything other than exactly one valid JSON object is a document wi
 """
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MEMBERS = "map<string,string>"
+# A key that no sender can know.
+_END_MARK = uuid.uuid4().hex
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PLAIN_STRING = r'"(?>[^"\\\x00-\x1f]+)"'
@@ -99,10 +102,16 @@ def _unquoted(document: Column, key: Column) -> Column:
 
 
 def _members(text: Column) -> Column:
-    # `from_json` ignores whatever follows the first value. Inside an array, that is an error.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(wrapped, f"array<{_MEMBERS}>", _STRICT)
-    return _once(parsed, lambda values: F.when(F.size(values) == 2, values[0]))
+    """`from_json` ignores whatever follows the first value, so the text is read inside an array.
+
+    The text could close that array itself. It has not if the element after it is the end mark.
+    """
+
+    def only_object(values: Column) -> Column:
+        return F.when(F.map_contains_key(F.get(values, 1), _END_MARK), F.get(values, 0))
+
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":null}}]'))
+    return _once(F.from_json(wrapped, f"array<{_MEMBERS}>", _STRICT), only_object)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -5,8 +5,10 @@ import random
 from pyspark.sql import functions as F
 
 from optionledger.functions import documents
+from optionledger.plans.ingest import base_data_error, base_data_structured, json_lines_to_raw
+from optionledger.plans.quality import error_breakdown
 from tests import by_hand
-from tests.support import evaluate
+from tests.support import evaluate, rows_of, write_tables
 
 KEYS = ["a", "b"]
 
@@ -26,6 +28,9 @@ EXAMPLES = [
     '{"a": "x"} trailing',
     '{"a": "x"}{"a": "y"}',
     '{"a": "x"},{"a": "y"}',
+    '{"a": "x"},{"a": "y"}]',
+    '{"a": "x"},null] junk',
+    '{"a": "x"}]',
     '{"a": "x",}',
     "{'a': 'x'}",
     '{"a": NaN}',
@@ -86,3 +91,14 @@ def test_very_long_documents_are_read_whole(spark):
             f'{{"a": "{long_text}", {many_members}"b": 1.50}}',
         ],
     )
+
+
+def test_the_tail_of_an_array_is_rejected_wherever_documents_are_read(spark, tmp_path):
+    record = '{"VIN": "a", "Sales_Price": "1", "content": "x"}'
+    tails = [f"{record},{record}]", f"{record},null] junk"]
+    lines = [(file_id, 1, line) for file_id, line in enumerate([record, *tails])]
+    folder = write_tables(tmp_path, base_data_raw=zip([record, *tails]), staged_lines=lines)
+    assert base_data_structured(spark, folder).count() == 1
+    assert base_data_error(spark, folder).count() == 2
+    assert rows_of(error_breakdown(spark, folder)) == [("base_data", "*", "invalid_json", 2, 2)]
+    assert rows_of(json_lines_to_raw(spark, folder)) == [(0, "x")]
