@@ -4,7 +4,8 @@ Spark's CSV reader takes one delimiter and one schema for all files, drops surpl
 cannot tell an empty field from a missing one. Here the delimiter and the header are columns.
 
 A double quote at the start of a field opens it, and the field may then hold delimiters, line
-breaks and doubled quotes. Anywhere else a quote is an ordinary character, as is a backslash.
+breaks and doubled quotes. Anywhere else a quote is an ordinary character, as is a backslash. So is
+an opening quote that the file never closes: it spoils one field, not all the records after it.
 """
 
 from pyspark.sql import Column
@@ -12,18 +13,23 @@ from pyspark.sql import functions as F
 
 from optionledger.functions.text import BYTE_ORDER_MARK, non_empty
 
-# The characters that may separate fields; the first is the default.
-DELIMITERS = ",\t; :|"
+# The characters that may separate fields, from the unambiguous ones to those that occur in names.
+_DELIMITER_RANKS = (",\t;|", ":", " ")
+DELIMITERS = "".join(_DELIMITER_RANKS)
 # The JSON key under which a record keeps the values that its header has no name for.
 SURPLUS_KEY = "null"
 
 # In these patterns a comma stands for the file's delimiter.
 _INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _UNQUOTED = r"(?>[^,\n]*)"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?)?+{_UNQUOTED}'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}")?+{_UNQUOTED}'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:[,]{_FIELD})*+"
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
 _CLOSED_RECORD = rf"{_CLOSED_FIELD}(?:[,]{_CLOSED_FIELD})*+\n"
+_QUOTED_START = rf'\A"({_INSIDE_QUOTES})"'
+
+# A quoted name in a header whose delimiter is not known yet.
+_QUOTED_NAME = rf'(?<![^\n{DELIMITERS}])"{_INSIDE_QUOTES}"'
 
 
 def normalize(body: Column) -> Column:
@@ -33,9 +39,14 @@ def normalize(body: Column) -> Column:
 
 
 def find_delimiter(text: Column) -> Column:
-    """The first delimiter in the header line; null for an empty text."""
-    found = F.regexp_extract(text, rf"\A\n*+[^\n{DELIMITERS}]*+([{DELIMITERS}]?)", 1)
-    return F.when(text != "", F.rpad(found, 1, DELIMITERS[0]))
+    """The header's first unquoted comma, tab, semicolon or pipe, else colon, else space.
+
+    It is a comma if the header has none of them, and null for an empty text.
+    """
+    header = F.regexp_extract(text, rf"\A\n*+((?:{_QUOTED_NAME}|[^\n])*+)", 1)
+    unquoted = F.regexp_replace(header, _QUOTED_NAME, "")
+    found = [F.regexp_extract(unquoted, f"[{rank}]", 0) for rank in _DELIMITER_RANKS]
+    return F.when(text != "", F.left(F.concat(*found, F.lit(",")), F.lit(1)))
 
 
 def split_records(text: Column, delimiter: Column) -> Column:
@@ -54,6 +65,11 @@ def ends_inside_quotes(text: Column, delimiter: Column) -> Column:
     return F.coalesce(F.octet_length(closed), F.lit(0)) < F.octet_length(text)
 
 
+def can_close_quotes(text: Column) -> Column:
+    """Whether a quoted field that is open where the text starts would end within it."""
+    return text.contains('"') & text.rlike(rf'\A{_INSIDE_QUOTES}"')
+
+
 def split_fields(record: Column, delimiter: Column) -> Column:
     """The record's values, unquoted and otherwise unchanged."""
     fields = F.regexp_extract_all(
@@ -97,5 +113,5 @@ def _pattern(template: str, delimiter: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.regexp_replace(field, rf'\A"({_INSIDE_QUOTES})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.regexp_replace(field, _QUOTED_START, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(_QUOTED_START), inner).otherwise(field)

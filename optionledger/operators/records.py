@@ -14,6 +14,7 @@ CSV_SUFFIX = ".csv"
 def split_files(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Replace each file's `body` by a row per record, with `delimiter`, `header` and `fields`.
 
+    A file's delimiter is found in its header, unless a `delimiter` column gives it.
     With `keep_empty`, a file without records gives one row whose `fields` is null.
     """
     delimiter, lines = F.col("delimiter"), F.col("_records")
@@ -67,9 +68,12 @@ def stored_by_source(raw: DataFrame, write: Callable[..., DataFrame]) -> DataFra
     return stored.withColumn("source", F.url_decode("source")).fillna({"source": ""})
 
 
-def source_to_raw(landing_files: DataFrame, source: Source) -> DataFrame:
+def source_to_raw(
+    landing_files: DataFrame, source: Source, extra_columns: Mapping[str, Column] | None = None
+) -> DataFrame:
     """The raw rows of the files in a landing zone that have a source's exact name."""
-    return files_to_raw(landing_files.where(F.col("file_name") == source.file_name))
+    files = landing_files.where(F.col("file_name") == source.file_name)
+    return files_to_raw(files.withColumn("delimiter", F.lit(source.delimiter)), extra_columns)
 
 
 def texts_to_raw(
@@ -88,7 +92,9 @@ def require_content(raw: DataFrame) -> DataFrame:
 
 def _with_delimiter(files: DataFrame) -> DataFrame:
     normalized = files.withColumn("body", delimited.normalize(F.col("body")))
-    return normalized.withColumn("delimiter", delimited.find_delimiter(F.col("body")))
+    given = F.col("delimiter") if "delimiter" in files.columns else F.lit(None)
+    found = delimited.find_delimiter(F.col("body"))
+    return normalized.withColumn("delimiter", F.coalesce(given, found))
 
 
 def _raw_rows(

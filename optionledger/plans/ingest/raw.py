@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger.functions import documents
-from optionledger.functions.text import non_empty
 from optionledger.operators import layers, records
 from optionledger.operators.joins import lookup
 from optionledger.sources.catalog import SALES
@@ -66,16 +65,8 @@ def load_json_lines(lines: DataFrame, store: TableStore) -> DataFrame:
 def raw_extra_columns(
     spark: SparkSession, data_dir: str, extra_columns: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Pack the sales extract into raw JSON, with columns beside it to search by without parsing.
+    """Pack the sales extract into raw JSON, with any columns of the caller's beside `content`.
 
-    These are the `vin` and the number of `empty_fields`, and any that the caller adds. An extra
-    column named `content` has no effect: the record itself always wins.
+    They let readers search without parsing. One named `content` has no effect: the record wins.
     """
-    empty = [non_empty(column).isNull().cast("int") for column in SALES.columns]
-    columns = {
-        "vin": F.col("vin"),
-        "empty_fields": sum(empty, F.lit(0)),
-        "content": F.lit("overwritten"),
-        **(extra_columns or {}),
-    }
-    return records.texts_to_raw(read_table(spark, data_dir, SALES.name), SALES, columns)
+    return records.texts_to_raw(read_table(spark, data_dir, SALES.name), SALES, extra_columns)

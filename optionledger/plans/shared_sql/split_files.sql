@@ -1,5 +1,5 @@
 -- Each landed CSV file as a list of records, header first, each a list of values.
-SELECT * EXCLUDE (text), [
+SELECT * EXCLUDE (text, unquoted), [
     [
         CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
         FOR f IN regexp_extract_all(
@@ -10,8 +10,10 @@ SELECT * EXCLUDE (text), [
 FROM (
     SELECT *,
            regexp_replace(regexp_replace(body, '^\x{FEFF}', ''), '\r\n?', chr(10), 'g') AS text,
+           regexp_replace(split_part(text, chr(10), 1), '"[^"]*"', '', 'g') AS unquoted,
            CASE WHEN text <> ''
-                THEN regexp_extract(split_part(text, chr(10), 1) || ',', '[,\t; :|]')
+                THEN (regexp_extract(unquoted, '[,\t;|]') || regexp_extract(unquoted, ':')
+                      || regexp_extract(unquoted, ' ') || ',')[1]
            END AS delimiter
     FROM landing_files
     WHERE ends_with(file_name, '.csv')

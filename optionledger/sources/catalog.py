@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 from importlib import resources
 
+from optionledger.functions.delimited import DELIMITERS
 from optionledger.functions.numbers import MONEY
 
 # The reasons that the error tables give.
@@ -48,11 +49,19 @@ class Field:
 
 @dataclass(frozen=True)
 class Source:
-    """A kind of delivered file. Records that lack a required field get `missing_reason`."""
+    """A kind of delivered file. Records that lack a required field get `missing_reason`.
+
+    Without a `delimiter`, that of each file is found in its header.
+    """
 
     name: str
     fields: tuple[Field, ...]
     missing_reason: str = MISSING_FIELD_REASON
+    delimiter: str | None = None
+
+    def __post_init__(self):
+        if self.delimiter not in (None, *DELIMITERS):
+            raise ValueError(f"The delimiter of {self.name} must be one of {list(DELIMITERS)}")
 
     @property
     def columns(self) -> list[str]:

@@ -2,9 +2,15 @@
 
 Line breaks inside quotes normally force a reader to take a file from start to end in one task.
 Here only small files are read that way. A large one is read by many tasks and cut into pieces of
-whole records, each of which then looks like a small file with the same header.
+whole records, each of which then looks like a small file with the same header and delimiter.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +20,17 @@ from optionledger.operators.ordering import Ordering
 from optionledger.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
-LINES_PER_PIECE = 16_384
+PIECE_BYTES = 1024 * 1024
+# A record has to fit into a task. One that runs on for more characters is refused.
+LONGEST_RECORD = WHOLE_FILE_BYTES
 
-_PIECE = ("path", "position")
-_IN_FILE_ORDER = Ordering(["path"], ["position"])
+_PIECE = ("path", "block", "part")
+_IN_FILE_ORDER = Ordering(["path"], ["block", "part"])
 
 
 def describe_files(spark: SparkSession, *paths: str) -> Row:
     """The `largest` file size at the paths, and a `fingerprint` of all names, sizes and times."""
-    listing = spark.read.format("binaryFile").load(list(paths))
+    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
     return listing.agg(
         F.coalesce(F.max("length"), F.lit(0)).alias("largest"),
         F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("fingerprint"),
@@ -32,60 +40,81 @@ def describe_files(spark: SparkSession, *paths: str) -> Row:
 def read_files(
     spark: SparkSession,
     path: str,
+    delimiter: str | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
-    lines_per_piece: int = LINES_PER_PIECE,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """Read a file, a folder or a pattern into rows of `path` and `body`, a header and records."""
+    """Read a file, a folder or a pattern into rows of `path`, `body` and, if known, `delimiter`.
+
+    A body is a header and whole records. The sizes only decide how the records are spread.
+    """
     name, size = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size")
+    given = F.lit(delimiter).cast("string").alias("delimiter")
     whole = spark.read.text(path, wholetext=True).where(size <= whole_file_bytes)
-    small = whole.select(name, F.col("value").alias("body"))
+    small = whole.select(name, F.col("value").alias("body"), given)
     if describe_files(spark, path).largest <= whole_file_bytes:
         return small
 
-    # A scan reads a block's lines in file order, so a repeated task numbers them the same way.
     lines = spark.read.text(path).where(size > whole_file_bytes)
-    numbered = lines.select(
-        name,
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.concat("value", F.lit("\n")).alias("text"),
-    )
-    pieces = (
-        numbered.groupBy("path", "block", F.expr(f"line div {lines_per_piece}").alias("part"))
-        .agg(_concatenated("text", "line").alias("text"))
-        .select("path", F.struct("block", "part").alias("position"), "text")
+    placed = lines.select(name, F.col("_metadata.file_block_start").alias("block"), "value")
+    return small.unionByName(_whole_records(materialize(_pieces(placed, piece_bytes)), delimiter))
+
+
+def _pieces(lines: DataFrame, piece_bytes: int) -> DataFrame:
+    """Join lines within the task that reads them. A piece exceeds the size by less than a line.
+
+    `leads` marks the first piece of a block that holds more than line ends.
+    """
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, led = 0, None
+        for batch in batches:
+            paths, blocks, texts = batch.columns
+            sizes = pc.binary_length(texts).to_numpy()
+            cuts = np.diff((np.cumsum(sizes) - sizes) // piece_bytes) | np.diff(blocks)
+            cuts |= pc.not_equal(paths[1:], paths[:-1]).to_numpy(zero_copy_only=False)
+            for start, end in pairwise([0, *np.flatnonzero(cuts) + 1, len(batch)]):
+                place, part = (paths[start], blocks[start]), part + 1
+                leads = bool(place != led and sizes[start:end].max() > 1)
+                led = place if leads else led
+                text = pc.binary_join(pa.ListArray.from_arrays([start, end], texts), b"")
+                piece = batch.slice(start, 1).set_column(2, "text", text)
+                yield piece.append_column("part", [part]).append_column("leads", [leads])
+
+    # The lines travel as bytes, which need not be valid UTF-8.
+    ended = F.concat("value", F.lit("\n")).cast("binary").alias("text")
+    return (
+        lines.select("path", "block", ended)
+        .mapInArrow(join_lines, "path string, block long, text binary, part long, leads boolean")
+        .withColumn("text", F.col("text").cast("string"))
     )
-    return small.unionByName(_whole_records(materialize(pieces)))
 
 
-def _whole_records(pieces: DataFrame) -> DataFrame:
+def _whole_records(pieces: DataFrame, given_delimiter: str | None) -> DataFrame:
     """Hand the end of each record that was cut in two back to the piece where it starts."""
-    text, delimiter = F.col("text"), F.col("delimiter")
-    starts = pieces.where(text.rlike(r"[^\n]")).groupBy("path")
+    text, delimiter, position = F.col("text"), F.col("delimiter"), F.struct("block", "part")
     headers = materialize(
-        starts.agg(F.min(F.struct("position", "text")).alias("first"))
+        pieces.where("leads")
+        .withColumn("delimiter", F.coalesce(F.lit(given_delimiter), delimited.find_delimiter(text)))
+        .withColumn("header", delimited.first_record(text, delimiter))
+        .groupBy("path")
+        .agg(F.min(F.struct(position.alias("header_at"), delimiter, "header")).alias("first"))
         .select("path", "first.*")
-        .withColumn("delimiter", delimited.find_delimiter(text))
-        .select(
-            "path",
-            "delimiter",
-            F.col("position").alias("header_position"),
-            delimited.first_record(text, delimiter).alias("header"),
-        )
     )
     pieces = lookup(pieces, headers, ["path"], "inner")
-    pieces = lookup(pieces, materialize(_continuations(pieces)), _PIECE)
-    endings = (
-        pieces.dropna(subset="owner")
-        .withColumn("ending", F.left(text, "ending_length"))
+    continuations = materialize(_continuations(pieces))
+    ending = F.struct(position.alias("position"), F.left(text, "ending_length").alias("text"))
+    endings = materialize(
+        lookup(pieces, continuations, _PIECE, "inner")
         .groupBy("path", "owner")
-        .agg(_concatenated("ending", "position").alias("ending"))
-        .withColumnRenamed("owner", "position")
+        .agg(F.array_join(F.sort_array(F.collect_list(ending))["text"], "").alias("ending"))
+        .select("path", "owner.*", "ending")
     )
-    header = F.when(F.col("position") > F.col("header_position"), F.concat("header", F.lit("\n")))
+    header = F.when(position > F.col("header_at"), F.concat("header", F.lit("\n")))
     own_text = F.substr(text, F.coalesce("ending_length", F.lit(0)) + 1)
-    return lookup(pieces, endings, _PIECE).select(
-        "path", F.concat_ws("", header, own_text, "ending").alias("body")
+    mends = materialize(continuations.join(endings, list(_PIECE), "full"))
+    return lookup(pieces, mends, _PIECE).select(
+        "path", F.concat_ws("", header, own_text, "ending").alias("body"), delimiter
     )
 
 
@@ -95,30 +124,42 @@ def _continuations(pieces: DataFrame) -> DataFrame:
     Each piece is read both as if it started outside quotes and as if it started inside. It either
     ends the same way in both readings, which settles the matter for the next piece, or it keeps
     the state, or it flips it. So the state at a piece's start is the last settled one, flipped as
-    often as it was since.
+    often as it was since. After the last piece that can close quotes, none are open.
     """
     text, delimiter = F.col("text"), F.col("delimiter")
-    reopened = F.concat(F.lit('"'), text)
-    readings = pieces.select(
+    closes, reopened = F.col("closes") == 1, F.concat(F.lit('"'), text)
+    stays_inside = ~closes | delimited.ends_inside_quotes(reopened, delimiter)
+
+    def record_length(whole: Column) -> Column:
+        return F.length(F.when(closes, delimited.first_record(whole, delimiter)).otherwise(text))
+
+    readings = pieces.withColumn("closes", delimited.can_close_quotes(text).cast("int")).select(
         *_PIECE,
-        delimited.ends_inside_quotes(text, delimiter).cast("int").alias("from_outside"),
-        delimited.ends_inside_quotes(reopened, delimiter).cast("int").alias("from_inside"),
-        F.length(delimited.first_record(reopened, delimiter)).alias("ending_length"),
+        "closes",
+        (closes & delimited.ends_inside_quotes(text, delimiter)).cast("int").alias("from_outside"),
+        stays_inside.cast("int").alias("from_inside"),
+        record_length(reopened).alias("if_last_closer"),
+        record_length(F.concat(reopened, F.lit('"'))).alias("if_closer_follows"),
         F.length(text).alias("length"),
     )
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
     flip = (from_outside > from_inside).cast("int")
 
     order = _IN_FILE_ORDER
-    rows = order.with_running_sums(order.slice(materialize(readings)), flips=flip)
+    rows = order.slice(materialize(readings))
+    rows = materialize(order.with_running_sums(rows, flips=flip, closers=F.col("closes")))
     settled = F.when(from_outside == from_inside, from_outside + F.col("flips"))
     rows = order.with_previous(rows, "settled", settled)
-    inside = (F.coalesce("settled", F.lit(0)) + F.col("flips") - flip) % 2 == 1
+    closer_follows = F.col("closers") < F.col("closers_total")
+    length = F.when(closer_follows, F.col("if_closer_follows")).otherwise(F.col("if_last_closer"))
+    rows = materialize(rows.withColumn("ending_length", length))
+    opened = (F.coalesce("settled", F.lit(0)) + F.col("flips") - flip) % 2 == 1
+    inside = opened & (closes | closer_follows)
     starts_record = ~inside | (F.col("ending_length") < F.col("length"))
-    rows = order.with_previous(materialize(rows), "owner", F.when(starts_record, F.col("position")))
-    return rows.where(inside).select(*_PIECE, "ending_length", "owner")
-
+    owner = F.when(starts_record, F.struct("block", "part"))
+    rows = materialize(order.with_previous(rows, "owner", owner).where(inside))
 
-def _concatenated(text: str, order: str) -> Column:
-    """Aggregate: the texts of a group put together in order."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "")
+    records = rows.groupBy("path", "owner").agg(F.sum("ending_length").alias("length"))
+    if too_long := records.where(F.col("length") > LONGEST_RECORD).first():
+        raise ValueError(f"A record in {too_long.path} has over {LONGEST_RECORD} characters")
+    return rows.select(*_PIECE, "ending_length", "owner")

@@ -74,7 +74,8 @@ def scalar(text: str, key: str) -> str | None:
 def records(body: str) -> list[tuple[list[str], dict]]:
     """The fields of each record of a delimited file, and the JSON object that they make."""
     text = re.sub("\r\n?", "\n", body.removeprefix("\ufeff"))
-    delimiter = re.search("[,\t; :|]", (first_line(text) or "") + ",")[0]
+    unquoted = re.sub('"[^"]*"', "", first_line(text) or "")
+    delimiter = next((c for rank in (",\t;|", ":", " ") for c in unquoted if c in rank), ",")
     header, *rows = [*filter(None, csv.reader(io.StringIO(text), delimiter=delimiter))] or [[]]
     result = []
     for fields in rows:

@@ -89,23 +89,71 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert json.loads(content) == {"x": "1", "y": value}
 
 
-@pytest.mark.parametrize("lines_per_piece", [1, 7])
-def test_large_files_are_cut_between_records(spark, tmp_path, lines_per_piece):
-    draw = random.Random(lines_per_piece)
-    bodies = [random_file(draw, count) for count in (0, 1, 150, 150, 150)]
-    bodies.append('a,b\n1,"' + "long\n" * 40 + '"\n2,19" rim\n3,no final line end')
-    for number, body in enumerate(bodies):
-        (tmp_path / f"{number}.csv").write_bytes(body.encode())
+def read_landed(spark, folder, **sizes) -> tuple[list[tuple], list[int]]:
+    """The documents of the files in a folder, and the sizes of the pieces that they came in."""
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
-        pieces = landing.read_files(spark, str(tmp_path), 100, lines_per_piece)
-        assert pieces.count() > 50
-        read = rows_of(records.files_to_raw(pieces))
+        pieces = landing.read_files(spark, str(folder), **sizes)
+        documents = [(canonical(content),) for (content,) in rows_of(records.files_to_raw(pieces))]
+        return documents, [size for (size,) in rows_of(pieces.select(F.octet_length("body")))]
+
+
+def land(folder, bodies: list[str]) -> None:
+    for number, body in enumerate(bodies):
+        (folder / f"{number}.csv").write_bytes(body.encode())
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 60])
+def test_large_files_are_cut_between_records(spark, tmp_path, piece_bytes):
+    draw = random.Random(piece_bytes)
+    bodies = [random_file(draw, count) for count in (0, 1, 150, 150, 150)]
+    bodies.append('\n\na,b\n1,"' + "long\n" * 40 + '"\n2,19" rim\n3,no final line end')
+    land(tmp_path, bodies)
+    read, sizes = read_landed(spark, tmp_path, whole_file_bytes=100, piece_bytes=piece_bytes)
+    assert len(sizes) > 50
     assert_same_rows(
-        [(canonical(content),) for (content,) in read],
-        [(canonical(document),) for body in bodies for _, document in by_hand.records(body)],
+        read, [(canonical(document),) for body in bodies for _, document in by_hand.records(body)]
     )
 
 
+def test_broken_quoting_reads_the_same_at_every_size(spark, tmp_path):
+    draw = random.Random(1)
+    land(tmp_path, ["a,b\n" + "".join(draw.choices('x,,""\n\n', k=30)) for _ in range(40)])
+    whole, _ = read_landed(spark, tmp_path)
+    cut, _ = read_landed(spark, tmp_path, whole_file_bytes=0, piece_bytes=4)
+    assert_same_rows(cut, whole)
+
+
+@pytest.mark.parametrize("whole_file_bytes", [0, 10_000], ids=["cut", "whole"])
+def test_a_quote_that_never_closes_spoils_one_field(spark, tmp_path, whole_file_bytes):
+    land(tmp_path, ['a,b\n1,"x\n' + '2,""\n' * 300])
+    read, sizes = read_landed(spark, tmp_path, whole_file_bytes=whole_file_bytes, piece_bytes=50)
+    expected = [{"a": "1", "b": '"x'}, *[{"a": "2", "b": ""}] * 300]
+    assert_same_rows(read, zip(map(canonical, expected)))
+    assert whole_file_bytes or max(sizes) < 60
+
+
+def test_a_record_too_long_for_a_task_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LONGEST_RECORD", 500)
+    land(tmp_path, ['a,b\n1,"x\n' + "2,3\n" * 300 + '4,19"\n'])
+    with pytest.raises(ValueError, match="0.csv has over 500 characters"):
+        read_landed(spark, tmp_path, whole_file_bytes=0, piece_bytes=50)
+
+
+def test_a_space_or_colon_is_the_delimiter_only_for_want_of_another(spark):
+    expected = {
+        "Plant Code,Lines": ["Plant Code", "Lines"],
+        "a:b c|d;e": ["a:b c", "d;e"],
+        "Plant Code:Lines": ["Plant Code", "Lines"],
+        '"a,""b"";\nc" "d:e"': ['a,"b";\nc', "d:e"],
+        '19" rim;"b"': ['19" rim', "b"],
+        "alone": ["alone"],
+    }
+    files = spark.createDataFrame([(f"{line}\n1,2",) for line in expected], "body string")
+    assert rows_of(records.with_header(files).select("header")) == [
+        (tuple(names),) for names in expected.values()
+    ]
+
+
 @pytest.mark.parametrize("job", [csv_files_to_raw, stream_files_to_raw])
 def test_the_landing_zone_is_stored_by_source(spark, tmp_path, job, folder):
     stored = rows_of(job(spark, folder, str(tmp_path)))
@@ -134,14 +182,11 @@ def test_a_json_lines_file_loads_whole_or_not_at_all(spark, tmp_path):
 
 
 def test_packed_rows_parse_back_unchanged(spark, odd_dir):
-    packed = rows_of(raw_extra_columns(spark, odd_dir))
-    assert all(list(json.loads(content)) == SALES.headers for content, _, _ in packed)
+    packed = rows_of(raw_extra_columns(spark, odd_dir, {"vin": F.col("vin")}))
+    assert all(list(json.loads(content)) == SALES.headers for content, _ in packed)
     assert_same_rows(
-        [(*json.loads(content).values(), vin, empty) for content, vin, empty in packed],
-        [
-            (*row.values(), row["vin"], sum(not value for value in row.values()))
-            for row in read_rows(odd_dir, SALES.name)
-        ],
+        [(*json.loads(content).values(), vin) for content, vin in packed],
+        [(*row.values(), row["vin"]) for row in read_rows(odd_dir, SALES.name)],
     )
 
 
