@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import re
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,7 +24,10 @@ from optionledger.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-RETRY_DELAY_SECONDS = 1.0
+RETRY_SECONDS = 60.0
+
+# The SQL states of bad values, of errors that a query raises itself, and of faulty queries.
+_LASTING_ERROR = re.compile(r"SQLSTATE: (22|P0|42)")
 
 
 def load_folder(
@@ -33,6 +37,7 @@ def load_folder(
     further_sources: Sequence[Source] = (),
     extra_columns: Mapping[str, Column] | None = None,
     on_written: Callable[[str], None] | None = None,
+    retry_seconds: float = RETRY_SECONDS,
 ) -> DataFrame:
     """Load a landing folder into the tables of `output_dir`, and return the profit table.
 
@@ -40,6 +45,7 @@ def load_folder(
     one run at a time may use an output folder. If a run stops, the next one on the same files
     keeps the tables that were finished and writes the rest. `extra_columns` go into the raw
     tables beside `content`, and `on_written` is told the name of each table once it is in place.
+    A write that fails for another reason than its data is tried again after `retry_seconds`.
     """
     sources = (*CORE_SOURCES, *further_sources)
     paths = {source: f"{landing_dir}/{source.file_name}" for source in sources}
@@ -48,7 +54,8 @@ def load_folder(
         raise FileNotFoundError(f"The delivery is not complete without {', '.join(missing)}")
 
     def read_raw(source: Source) -> DataFrame:
-        return records.files_to_raw(landing.read_files(spark, paths[source]), extra_columns)
+        files = landing.read_files(spark, paths[source], source.delimiter)
+        return records.files_to_raw(files, extra_columns)
 
     store = TableStore(spark, output_dir)
     with claimed(store.root):
@@ -56,28 +63,33 @@ def load_folder(
         # recognizes its own tables; from then on the next run has a new stamp and starts afresh.
         files = landing.describe_files(spark, *paths.values()).fingerprint
         identity = repr((files, sources, extra_columns, store.stamp(PROFIT_TABLE)))
-        load = Load(store, hashlib.sha256(identity.encode()).hexdigest(), on_written)
+        load = Load(store, hashlib.sha256(identity.encode()).hexdigest(), on_written, retry_seconds)
         return load.through_to_profit(sources, partial(load.raw_table, read=read_raw))
 
 
 def landing_zone_to_profit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retry_seconds: float = RETRY_SECONDS,
 ) -> DataFrame:
     """Load all deliveries of the landing zone together, and return the profit table.
 
     Only files with a source's exact name count, whether or not their delivery is complete.
     """
-    load = Load(TableStore(spark, output_dir))
-    read_raw = partial(records.source_to_raw, read_table(spark, data_dir, LANDING_FILES))
+    load = Load(TableStore(spark, output_dir), retry_seconds=retry_seconds)
     with claimed(load.store.root):
-        return load.through_to_profit(CORE_SOURCES, partial(load.raw_table, read=read_raw))
+        return load.from_landed(read_table(spark, data_dir, LANDING_FILES))
 
 
 def raw_layer_to_profit(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    retry_seconds: float = RETRY_SECONDS,
 ) -> DataFrame:
     """Rebuild the structured, error and profit tables from the raw layer, without the files."""
-    load = Load(TableStore(spark, output_dir))
+    load = Load(TableStore(spark, output_dir), retry_seconds=retry_seconds)
     with claimed(load.store.root):
         return load.through_to_profit(
             CORE_SOURCES, lambda source: read_table(spark, data_dir, source.raw_table)
@@ -89,12 +101,13 @@ def configured_source_ingest(
     data_dir: str,
     output_dir: str | None = None,
     source: Source = LIST_PRICES,
+    retry_seconds: float = RETRY_SECONDS,
 ) -> DataFrame:
     """Load a further source from the landing zone by its description, list prices by default.
 
     Stores its raw, structured and error tables, and returns the structured one.
     """
-    load = Load(TableStore(spark, output_dir))
+    load = Load(TableStore(spark, output_dir), retry_seconds=retry_seconds)
     read_raw = partial(records.source_to_raw, read_table(spark, data_dir, LANDING_FILES))
     with claimed(load.store.root):
         return load.structured_and_errors(source, load.raw_table(source, read_raw))
@@ -107,6 +120,12 @@ class Load:
     store: TableStore
     stamp: str | None = None
     on_written: Callable[[str], None] | None = None
+    retry_seconds: float = RETRY_SECONDS
+
+    def from_landed(self, files: DataFrame) -> DataFrame:
+        """Write the ten tables from rows of a landing zone, and return the profit table."""
+        read_raw = partial(records.source_to_raw, files)
+        return self.through_to_profit(CORE_SOURCES, partial(self.raw_table, read=read_raw))
 
     def through_to_profit(
         self, sources: Sequence[Source], raw_of: Callable[[Source], DataFrame]
@@ -117,13 +136,13 @@ class Load:
             partial(self.structured_and_errors, source, raw) for source, raw in zip(sources, raws)
         )
         structured = dict(zip(sources, tables))
-        return self._write(
+        return self.write(
             PROFIT_TABLE, lambda: profit_table(structured[SALES], CostRule.of(structured[COSTS]))
         )
 
     def raw_table(self, source: Source, read: Callable[[Source], DataFrame]) -> DataFrame:
         """Write and return a source's raw table, in which `content` is required."""
-        return self._write(source.raw_table, lambda: records.require_content(read(source)))
+        return self.write(source.raw_table, lambda: records.require_content(read(source)))
 
     def structured_and_errors(self, source: Source, raw: DataFrame) -> DataFrame:
         """Write a source's structured and error tables, and return the structured one."""
@@ -132,21 +151,23 @@ class Load:
             source.error_table: layers.raw_to_errors,
         }
         structured, _ = self._side_by_side(
-            partial(self._write, table, partial(build, raw.select("content"), source))
+            partial(self.write, table, partial(build, raw.select("content"), source))
             for table, build in steps.items()
         )
         return structured
 
-    def _write(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Replace a table, trying a second time if that fails."""
+    def write(self, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Replace a table. A failure that may pass is followed by a second attempt."""
         if self.stamp is not None and self.store.stamp(table) == self.stamp:
             log.info("Keeping %s from the interrupted run", table)
             return self.store.read(table)
         try:
             written = self.store.replace(table, build(), stamp=self.stamp)
         except Exception as error:
+            if isinstance(error, ValueError) or _LASTING_ERROR.search(str(error)):
+                raise
             log.warning("Writing %s failed and will be tried again: %.300s", table, error)
-            time.sleep(RETRY_DELAY_SECONDS)
+            time.sleep(self.retry_seconds)
             written = self.store.replace(table, build(), stamp=self.stamp)
         log.info("Wrote %s", table)
         if self.on_written is not None:

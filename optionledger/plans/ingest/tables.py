@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from optionledger.operators import layers
 from optionledger.sources.catalog import COSTS, NAMEPLATES, SALES, Source
+from optionledger.sources.claim import claimed
 from optionledger.sources.inputs import read_table
 from optionledger.sources.store import TableStore
 
@@ -52,11 +53,16 @@ def _structured(
     spark: SparkSession, data_dir: str, output_dir: str | None, source: Source
 ) -> DataFrame:
     rows = layers.raw_to_structured(read_table(spark, data_dir, source.raw_table), source)
-    return TableStore(spark, output_dir).replace(source.structured_table, rows)
+    return _stored(TableStore(spark, output_dir), source.structured_table, rows)
 
 
 def _errors(
     spark: SparkSession, data_dir: str, output_dir: str | None, source: Source
 ) -> DataFrame:
     rows = layers.raw_to_errors(read_table(spark, data_dir, source.raw_table), source)
-    return TableStore(spark, output_dir).replace(source.error_table, rows)
+    return _stored(TableStore(spark, output_dir), source.error_table, rows)
+
+
+def _stored(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
+    with claimed(store.root):
+        return store.replace(table, rows)

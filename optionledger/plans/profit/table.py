@@ -11,6 +11,7 @@ from optionledger.operators import costing, layers
 from optionledger.operators.costing import CostRule
 from optionledger.plans.extracts import read_cost_rule, read_sales
 from optionledger.sources.catalog import SALES
+from optionledger.sources.claim import claimed
 from optionledger.sources.inputs import read_table
 from optionledger.sources.store import TableStore
 
@@ -29,7 +30,9 @@ def production_cost_and_profit(
         read_cost_rule(spark, data_dir),
         clean=partial(layers.structured, source=SALES),
     )
-    return TableStore(spark, output_dir).replace(PROFIT_TABLE, rows)
+    store = TableStore(spark, output_dir)
+    with claimed(store.root):
+        return store.replace(PROFIT_TABLE, rows)
 
 
 def profit_table(
@@ -41,13 +44,13 @@ def profit_table(
     the sales are cut into ranges as they are, and cleaned and costed only afterwards.
     """
     if rule.is_small:
-        return rule.apply(clean(_in_vin_ranges(sales))).sortWithinPartitions("vin")
+        return rule.apply(clean(in_vin_ranges(sales))).sortWithinPartitions("vin")
     return in_vin_order(rule.apply(clean(sales)))
 
 
 def in_vin_order(rows: DataFrame) -> DataFrame:
     """Sort by VIN, letting a VIN with very many rows span several partitions."""
-    return _in_vin_ranges(rows).sortWithinPartitions("vin")
+    return in_vin_ranges(rows).sortWithinPartitions("vin")
 
 
 def profit_one_row_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +79,8 @@ def profit_one_row_per_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _in_vin_ranges(rows: DataFrame) -> DataFrame:
+def in_vin_ranges(rows: DataFrame) -> DataFrame:
+    """Partition by ranges of the cleaned VIN, without sorting within them."""
     # The incoming partition breaks ties, which also parts rows that are exact copies.
     numbered = rows.withColumn("_tie", F.spark_partition_id())
     return numbered.repartitionByRange(text.clean(F.col("vin")), "_tie").drop("_tie")

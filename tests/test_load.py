@@ -2,6 +2,7 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,6 +48,14 @@ class Stop(Exception):
     """Ends a run on purpose."""
 
 
+@pytest.fixture
+def waits(monkeypatch) -> list[float]:
+    """The seconds that the load would have waited."""
+    seconds = []
+    monkeypatch.setattr(load, "time", SimpleNamespace(sleep=seconds.append))
+    return seconds
+
+
 def deliver(folder: Path, changes: dict[str, str | None] | None = None) -> str:
     folder.mkdir()
     for name, body in (FILES | (changes or {})).items():
@@ -100,7 +109,7 @@ def test_a_restart_on_other_files_keeps_nothing(spark, tmp_path):
     assert row_counts(output) == ROW_COUNTS
 
 
-def test_a_failed_step_is_tried_once_more(spark, tmp_path, monkeypatch):
+def test_a_failed_step_is_tried_once_more(spark, tmp_path, monkeypatch, waits):
     attempts, replace = [], TableStore.replace
 
     def fail_at_first(store, table, *args, **kwargs):
@@ -110,17 +119,16 @@ def test_a_failed_step_is_tried_once_more(spark, tmp_path, monkeypatch):
         return replace(store, table, *args, **kwargs)
 
     monkeypatch.setattr(TableStore, "replace", fail_at_first)
-    monkeypatch.setattr(load, "RETRY_DELAY_SECONDS", 0)
-    load.load_folder(spark, deliver(tmp_path / "in"), str(tmp_path / "out"))
-    assert sorted(attempts) == sorted([*ROW_COUNTS] * 2)
+    load.load_folder(spark, deliver(tmp_path / "in"), str(tmp_path / "out"), retry_seconds=7)
+    assert sorted(attempts) == sorted([*ROW_COUNTS] * 2) and waits == [7] * len(ROW_COUNTS)
 
 
-def test_an_unreadable_number_stops_the_load_and_leaves_no_half_table(spark, tmp_path):
+def test_an_unreadable_number_fails_at_once_and_leaves_no_half_table(spark, tmp_path, waits):
     landing = deliver(tmp_path / "in", {"base_data.csv": "VIN,Sales_Price\nv,1\nv,EUR 120\n"})
     with pytest.raises(Exception, match="Unreadable Sales_Price in base_data: 'EUR 120'"):
         load.load_folder(spark, landing, str(tmp_path / "out"))
     unwritten = {"base_data_structured", PROFIT_TABLE}
-    assert set(os.listdir(tmp_path / "out")) == set(ROW_COUNTS) - unwritten
+    assert set(os.listdir(tmp_path / "out")) == set(ROW_COUNTS) - unwritten and not waits
 
 
 def test_an_incomplete_delivery_is_refused(spark, tmp_path):
@@ -149,13 +157,18 @@ def test_extra_columns_reach_the_raw_tables(spark, tmp_path):
     assert rows_of(profit) == PROFIT_ROWS
 
 
-def test_the_command_line_loads_a_further_source_from_its_description(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("setting", "body"),
+    [("", "Plant Code,Lines\n P7,3\n,4\n"), ('delimiter=":"', "a,b:Plant Code:Lines\n:P7:3\n::4")],
+    ids=["found delimiter", "given delimiter"],
+)
+def test_the_command_line_loads_a_further_source(spark, tmp_path, setting, body):
     description, output = tmp_path / "sources.toml", str(tmp_path / "out")
     description.write_text(
         '[plants]\nfields = [{header = "Plant Code", required = true},'
-        ' {header = "Lines", kind = "whole"}]'
+        ' {header = "Lines", kind = "whole"}]\n' + setting
     )
-    landing = deliver(tmp_path / "in", {"plants.csv": "Lines,Plant Code\n3, P7\n4,\n"})
+    landing = deliver(tmp_path / "in", {"plants.csv": body})
     main(["load", landing, output, "--sources", str(description)])
     store = TableStore(spark, output)
     assert store.read("plants_structured").columns == ["plant_code", "lines"]
