@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pathlib import Path
 
 from optionledger.jobs import JOBS
-from optionledger.plans.ingest.load import load_folder
+from optionledger.plans.ingest.load import RETRY_SECONDS, load_folder
 from optionledger.plans.ingest.raw import load_json_files
 from optionledger.plans.own_sql import store_query
 from optionledger.session import build_session
 from optionledger.sources.catalog import parse_sources
+from optionledger.sources.claim import claimed
 from optionledger.sources.scratch import temporary_scratch
 from optionledger.sources.store import TableStore
 from optionledger.streaming.runner import Pace
@@ -55,6 +56,15 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("output_dir")
     sql.add_argument("parameters", nargs="*", metavar="name=value")
     sql.set_defaults(command=_sql)
+
+    leftovers = commands.add_parser("leftovers", help="list the paths that no job reads any more")
+    leftovers.add_argument("output_dir")
+    leftovers.set_defaults(command=_leftovers)
+
+    for loading in (load, run):
+        loading.add_argument(
+            "--retry-seconds", type=float, default=RETRY_SECONDS, help="wait after a failed write"
+        )
     return parser
 
 
@@ -67,7 +77,13 @@ def _load(arguments: argparse.Namespace) -> None:
     further = parse_sources(arguments.sources.read_text("utf-8")) if arguments.sources else {}
     spark = build_session()
     with temporary_scratch(spark):
-        load_folder(spark, arguments.landing_dir, arguments.output_dir, [*further.values()])
+        load_folder(
+            spark,
+            arguments.landing_dir,
+            arguments.output_dir,
+            [*further.values()],
+            retry_seconds=arguments.retry_seconds,
+        )
 
 
 def _load_json(arguments: argparse.Namespace) -> None:
@@ -80,6 +96,7 @@ def _run(arguments: argparse.Namespace) -> None:
     offered = {
         "output_dir": arguments.output_dir,
         "pace": Pace(arguments.every, arguments.files_per_batch),
+        "retry_seconds": arguments.retry_seconds,
     }
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     with temporary_scratch(spark):
@@ -95,5 +112,12 @@ def _sql(arguments: argparse.Namespace) -> None:
     store_query(build_session(), arguments.output_dir, query, table, parameters).show()
 
 
+def _leftovers(arguments: argparse.Namespace) -> None:
+    store = TableStore(build_session(), arguments.output_dir)
+    with claimed(store.root):
+        for path in store.leftovers():
+            print(path)
+
+
 if __name__ == "__main__":
     main()

@@ -45,11 +45,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that a session leaves open. A stream started in the block keeps them."""
-    # No stream waits for a watermark to give its result; old state goes with the next real batch.
-    defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if is_local(spark):
+    defaults = {
+        # No stream waits for a watermark to give its result.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         # Every batch commits every partition of the state, and Spark's default is 200 of them.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        "spark.sql.shuffle.partitions": str(lasting_partitions(spark)),
+    }
     with _starting_stream, ExitStack() as undo:
         for key in defaults.keys() - spark.conf.getAll.keys():
             spark.conf.set(key, defaults[key])
@@ -60,3 +61,10 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def lasting_partitions(spark: SparkSession) -> int:
+    """Into how many parts to divide a table that keeps them: one per core, or per shuffle task."""
+    if is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

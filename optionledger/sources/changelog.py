@@ -1,64 +1,116 @@
-"""A stored table whose rows are replaced key by key, without rewriting the others."""
+"""A stored table whose rows are replaced key by key, without reading or rewriting the others."""
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from optionledger.operators.joins import lookup
+from optionledger.session import lasting_partitions
+from optionledger.sources.filesystem import Location
+from optionledger.sources.scratch import materialize
 from optionledger.sources.store import BATCH, TableStore
 
+BUCKET = "bucket"
+
+_DESCRIPTION = "_batch.json"
+
 
 @dataclass(frozen=True)
 class ChangeLog:
     """Each batch appends all the rows of the keys that it changed. A key's newest batch counts.
 
-    A batch whose number is a multiple of `snapshot_every` holds the whole table. No reader looks
-    behind the last such batch, so older ones cost no time and may be expired.
+    Keys are hashed into buckets, whose number the first batch fixes. Every batch lists each
+    bucket's chain: the batch that holds the whole bucket, and those that changed it since. A batch
+    that touches a bucket with a chain of `longest_chain` writes that bucket whole again.
     """
 
     store: TableStore
     table: str
     schema: StructType
     keys: Sequence[str]
-    snapshot_every: int = 20
+    longest_chain: int = 20
 
-    def record(self, changed: DataFrame, batch: int | None = None) -> None:
+    def record(self, changed: DataFrame, batch: int | None = None, note: object = None) -> None:
         """Store the new rows as the next batch, or as the given one unless that is there.
 
-        The rows are put into the table's schema, with null for the columns that they lack.
+        The rows are put into the table's schema, with null for the columns that they lack. The
+        `note` is any JSON value that has to be stored together with them or not at all.
         """
-        changed = changed.to(self.schema)
-        if batch is None:
-            batch = self.store.next_batch(self.table)
-        if batch > 0 and batch % self.snapshot_every == 0:
-            changed = self._overlay(self.before(batch), changed)
-        self.store.append(self.table, changed, batch)
-
-    def current(self) -> DataFrame:
-        """The table as it is now."""
-        return self.before(self.store.next_batch(self.table))
-
-    def before(self, batch: int) -> DataFrame:
-        """The table as it was when the batch began."""
-        snapshot = (batch - 1) // self.snapshot_every * self.snapshot_every
-        whole = self._read([snapshot] if batch > 0 else []).drop(BATCH)
-        if batch == 0 or batch == snapshot + 1:
+        batch = self.store.next_batch(self.table) if batch is None else batch
+        chains = self._chains(batch)
+        changed = self._bucketed(changed.to(self.schema), chains)
+        full = {bucket for bucket, chain in enumerate(chains) if len(chain) >= self.longest_chain}
+        if full:
+            changed = materialize(changed)
+            full &= _buckets(changed)
+            changed = self._overlay(self._read(chains, full), changed)
+
+        def describe(folder: Location) -> None:
+            for name in folder.children(f"{BUCKET}=*"):
+                bucket = int(name.removeprefix(f"{BUCKET}="))
+                chains[bucket] = [batch] if bucket in full else [*chains[bucket], batch]
+            (folder / _DESCRIPTION).write_text(json.dumps({"chains": chains, "note": note}))
+
+        rows = changed.hint("rebalance", BUCKET)
+        self.store.append(self.table, rows, batch, [BUCKET], describe)
+
+    def current(self, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or only the rows of the keys that occur in `keys`."""
+        return self.before(self.store.next_batch(self.table), keys)
+
+    def before(self, batch: int, keys: DataFrame | None = None) -> DataFrame:
+        """Like `current`, as of the start of a batch. Only the buckets of `keys` are read."""
+        chains = self._chains(batch)
+        if keys is None or not any(chains):
+            return self._read(chains, range(len(chains))).drop(BUCKET)
+        keys = keys.select(*self.keys)
+        rows = self._read(chains, _buckets(self._bucketed(keys, chains)))
+        return lookup(rows.drop(BUCKET), keys.distinct(), self.keys, "semi", match_nulls=True)
+
+    def written_since(self, batch: int) -> DataFrame:
+        """The rows of that batch and all later ones, which cover every key changed since."""
+        folders = (f"{BATCH}={n}" for n in range(batch, self.store.next_batch(self.table)))
+        return self._read_folders(folders).select(self.schema.names)
+
+    def note(self) -> object:
+        """The note of the last batch; None if there is no batch."""
+        batches = self.store.next_batch(self.table)
+        return self._description(batches - 1)["note"] if batches else None
+
+    def _chains(self, batch: int) -> list[list[int]]:
+        if batch == 0:
+            return [[] for _ in range(lasting_partitions(self.store.spark))]
+        return self._description(batch - 1)["chains"]
+
+    def _description(self, batch: int) -> dict:
+        file = self.store.root / f"{self.table}/{BATCH}={batch}/{_DESCRIPTION}"
+        return json.loads(file.read_text())
+
+    def _bucketed(self, rows: DataFrame, chains: list[list[int]]) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), len(chains)).cast("int"))
+
+    def _read(self, chains: list[list[int]], buckets: Iterable[int]) -> DataFrame:
+        links = [[f"{BATCH}={n}/{BUCKET}={bucket}" for n in chains[bucket]] for bucket in buckets]
+        whole = self._read_folders(chain[0] for chain in links if chain).drop(BATCH)
+        if not (folders := [folder for chain in links for folder in chain[1:]]):
             return whole
-        later = self._read(range(snapshot + 1, batch))
+        later = self._read_folders(folders)
         newest = later.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
         changed = lookup(later, newest, [*self.keys, BATCH], "semi", match_nulls=True)
         return self._overlay(whole, changed.drop(BATCH))
 
-    def written_since(self, batch: int) -> DataFrame:
-        """The rows of that batch and all later ones, which cover every key changed since."""
-        return self.store.read_batches(self.table, self.schema).where(F.col(BATCH) >= batch)
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType([*self.schema.fields, StructField(BUCKET, IntegerType())])
+        return self.store.read_batches(self.table, schema, folders)
 
     def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         keys = changed.select(*self.keys).distinct()
         return lookup(rows, keys, self.keys, "anti", match_nulls=True).unionByName(changed)
 
-    def _read(self, batches: Iterable[int]) -> DataFrame:
-        return self.store.read_batches(self.table, self.schema, batches)
+
+def _buckets(rows: DataFrame) -> set[int]:
+    return {bucket for (bucket,) in rows.select(BUCKET).distinct().collect()}

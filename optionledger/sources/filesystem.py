@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,12 +35,29 @@ class Location:
         """Write an empty file here."""
         self._fs.create(self._path).close()
 
+    def write_text(self, text: str) -> None:
+        """Write a small file here."""
+        with closing(self._fs.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_to(self, target: Location) -> None:
         """Rename to a path that is still free."""
         self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"Cannot move {self} to {target}")
 
+    def child_until_exit(self, prefix: str) -> Location:
+        """Make a new folder in this one, which is removed when the application ends."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
+        self._fs.mkdirs(child._path)
+        self._fs.deleteOnExit(child._path)
+        return child
+
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator[Location]:
         """A new name in this folder. What the block leaves under that name is removed after it."""

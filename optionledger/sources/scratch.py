@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from optionledger.session import is_local
 from optionledger.sources.filesystem import Location
 
-# The folder of each session that is inside a `temporary_scratch` block.
-_temporary: dict[SparkSession, Location] = {}
+# The folder that each session materializes its rows in.
+_scratch: dict[SparkSession, Location] = {}
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -23,10 +23,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 
     The result has no lineage, survives the loss of any executor, and has a known size, from
-    which Spark decides whether it may be broadcast.
+    which Spark decides whether it may be broadcast. It lasts until the application ends.
     """
     spark = rows.sparkSession
-    path = f"{_temporary.get(spark) or _shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    if spark not in _scratch:
+        _scratch[spark] = Location(spark, _shared_folder(spark)).child_until_exit("session-")
+    path = f"{_scratch[spark]}/scratch-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -35,11 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove what the block materializes when it ends. Use or store all results inside it."""
     with Location(spark, _shared_folder(spark)).temporary_child("run-") as folder:
-        _temporary[spark] = folder
+        outer, _scratch[spark] = _scratch.get(spark), folder
         try:
             yield
         finally:
-            _temporary.pop(spark, None)
+            del _scratch[spark]
+            if outer is not None:
+                _scratch[spark] = outer
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
 """The output folder: plain Parquet tables that readers never see half written."""
 
 import time
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ BATCH = "batch"
 
 _STAGING = "_staging-"
 _REPLACED = "_replaced"
+_PARTS = ".parts"
 _STAMP = "_stamp-"
 
 
@@ -21,17 +22,17 @@ class TableStore:
     """A folder with one Parquet table per subfolder.
 
     Rows are written to a staging folder and renamed into place. A replaced table is moved to
-    `_replaced/<table>/` and stays there, to go back to, until its owner expires it. Without a
-    `folder` the tables go to a new one under `spark.checkpoint.dir`.
+    `_replaced/<table>/`. No run deletes what another one wrote; `leftovers` lists what the owner of
+    the folder can expire. Without a `folder` the tables go to a new one in `spark.checkpoint.dir`.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.root = Location(spark, folder or new_folder(spark, "tables"))
 
-    def read(self, table: str) -> DataFrame:
-        """The table's current contents."""
-        return self.spark.read.parquet(str(self._current(table)))
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """The table's current contents. A partitioned table without rows needs its `schema`."""
+        return self.spark.read.load(str(self._current(table)), "parquet", schema)
 
     def exists(self, table: str) -> bool:
         return self._current(table).exists()
@@ -55,40 +56,95 @@ class TableStore:
             if stamp is not None:
                 (staged / f"{_STAMP}{stamp}").touch()
             if target.exists():
-                target.move_to(self.root / f"{_REPLACED}/{table}/{time.time_ns()}")
+                target.move_to(self._retired(table))
             staged.move_to(target)
         return self.spark.read.schema(rows.schema).parquet(str(target)).select(rows.columns)
 
-    def append(self, table: str, rows: DataFrame, batch: int) -> None:
+    def replace_parts(self, table: str, rows: DataFrame, parts: Iterable[int]) -> None:
+        """Replace the table's files of these partition numbers by those of `rows`, one by one.
+
+        The other files are neither read nor written. Until all are done the table is a mix of old
+        and new, which the caller should show with `restamp`.
+        """
+        target, retired = self.root / table, self._retired(table + _PARTS)
+        with self.root.temporary_child(_STAGING) as staged:
+            rows.write.parquet(str(staged))
+            wanted = {f"{part:05}" for part in parts}
+            for source, destination in ((target, retired), (staged, target)):
+                for name in source.children("part-*"):
+                    if name.split("-")[1] in wanted:
+                        (source / name).move_to(destination / name)
+
+    def restamp(self, table: str, stamp: str) -> None:
+        """Change the table's stamp, if it has one."""
+        folder, old = self._current(table), self.stamp(table)
+        if old not in (None, stamp):
+            (folder / f"{_STAMP}{old}").move_to(folder / f"{_STAMP}{stamp}")
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        batch: int,
+        partition_by: Sequence[str] = (),
+        finish: Callable[[Location], None] = lambda staged: None,
+    ) -> None:
         """Add the rows as partition `batch=<n>`, unless an earlier attempt already did.
 
         The rows are computed either way: a replayed stream has to bring its state up to date.
+        `finish` may add to the written folder before it comes into view.
         """
         target = self.root / f"{table}/{BATCH}={batch}"
         with self.root.temporary_child(_STAGING) as staged:
-            rows.write.parquet(str(staged))
+            rows.write.partitionBy(list(partition_by)).parquet(str(staged))
             if not target.exists():
+                finish(staged)
                 staged.move_to(target)
 
+    def append_within(self, table: str, column: str, rows: DataFrame, batch: int) -> None:
+        """Like `append`, into `<column>=<value>/batch=<n>`. A retry adds what is missing."""
+        with self.root.temporary_child(_STAGING) as staged:
+            rows.hint("rebalance", column).write.partitionBy(column).parquet(str(staged))
+            for name in staged.children(f"{column}=*"):
+                target = self.root / f"{table}/{name}/{BATCH}={batch}"
+                if not target.exists():
+                    (staged / name).move_to(target)
+
     def next_batch(self, table: str) -> int:
         """The number after that of the table's last batch; 0 if it has none."""
         names = (self.root / table).children(f"{BATCH}=*")
         return max((int(name.removeprefix(f"{BATCH}=")) + 1 for name in names), default=0)
 
     def read_batches(
-        self, table: str, schema: StructType, batches: Iterable[int] | None = None
+        self, table: str, schema: StructType, folders: Iterable[str] | None = None
     ) -> DataFrame:
-        """The rows of all or of the given batches with their `batch` number, which may be none."""
+        """The rows of all or of the given subfolders, if any, with their `batch` number."""
         schema = StructType([*schema.fields, StructField(BATCH, LongType())])
         location = self.root / table
-        if batches is None:
-            paths = [str(location)] if location.exists() else []
+        base = str(location)
+        if folders is None:
+            paths = [base] if location.exists() else []
         else:
-            paths = [f"{location}/{BATCH}={batch}" for batch in batches]
+            paths = [f"{base}/{folder}" for folder in folders]
         if paths:
-            return self.spark.read.schema(schema).option("basePath", str(location)).parquet(*paths)
+            return self.spark.read.schema(schema).option("basePath", base).parquet(*paths)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return self.spark.range(0).select(nulls)
+        return self.spark.range(0).select(nulls).limit(0)
+
+    def leftovers(self) -> list[str]:
+        """The paths that no job reads: replaced contents, and staging folders of killed runs.
+
+        Claim the folder first, or the staging folders of a running job are listed too.
+        """
+        paths = [str(self.root / name) for name in self.root.children(f"{_STAGING}*")]
+        for table in (self.root / _REPLACED).children():
+            versions = self.root / f"{_REPLACED}/{table}"
+            in_use = None if table.endswith(_PARTS) else str(self._current(table))
+            paths += {str(versions / name) for name in versions.children()} - {in_use}
+        return sorted(paths)
+
+    def _retired(self, table: str) -> Location:
+        return self.root / f"{_REPLACED}/{table}/{time.time_ns()}"
 
     def _current(self, table: str) -> Location:
         location = self.root / table

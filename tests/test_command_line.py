@@ -30,3 +30,9 @@ def test_a_sql_file_runs_on_the_stored_tables(spark, tmp_path):
     query.write_text("SELECT id FROM Numbers WHERE id > :limit;")
     main(["sql", str(query), str(store.root), "limit=2"])
     assert rows_of(store.read("large_ids")) == [(3,)]
+
+
+def test_leftovers_are_printed(spark, tmp_path, capsys):
+    (tmp_path / "_staging-killed").mkdir()
+    main(["leftovers", str(tmp_path)])
+    assert capsys.readouterr().out == f"{tmp_path}/_staging-killed\n"

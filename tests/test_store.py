@@ -16,6 +16,8 @@ from optionledger.sources.filesystem import Location
 from optionledger.sources.store import TableStore
 from tests.support import assert_same_rows, rows_of
 
+KEYED = StructType().add("key", "string").add("value", "integer")
+
 
 @pytest.fixture
 def store(spark, tmp_path):
@@ -49,7 +51,7 @@ def test_a_stop_between_the_two_renames_loses_nothing(spark, store, monkeypatch)
     monkeypatch.setattr(Location, "move_to", move_only_the_old_table)
     with pytest.raises(OSError):
         store.replace("t", spark.range(9), stamp="second")
-    assert store.read("t").count() == 3 and store.stamp("t") == "first"
+    assert store.read("t").count() == 3 and store.stamp("t") == "first" and not store.leftovers()
 
 
 def test_a_batch_is_appended_once(spark, store):
@@ -60,16 +62,43 @@ def test_a_batch_is_appended_once(spark, store):
     assert_same_rows(rows_of(store.read_batches("t", rows.schema)), [(0, 0), (0, 1)])
 
 
-def test_a_change_log_replaces_whole_keys_and_is_read_from_its_last_snapshot(spark, store):
-    schema = StructType.fromDDL("key string, value int")
-    log, expected = ChangeLog(store, "t", schema, ["key"], snapshot_every=3), {}
-    assert log.current().count() == 0
-    batches = [{"a": [0, 0], None: [0], "c": [0]}, {"a": [1]}, {"a": [2, 2]}, {None: [3]}, {}]
-    for changed in batches:
-        log.record(spark.createDataFrame([(k, v) for k in changed for v in changed[k]], schema))
+def folders_of(rows) -> set[str]:
+    return {"/".join(Path(file).parts[-3:-1]) for file in rows.inputFiles()}
+
+
+def test_a_change_log_replaces_whole_keys(spark, store):
+    log, expected = ChangeLog(store, "t", KEYED, ["key"], longest_chain=2), {}
+    assert log.current().count() == 0 and log.note() is None
+    batches = [{}, {"a": [0, 0], None: [0], "c": [0]}, {"a": [1]}, {"a": [2, 2]}, {None: [3]}, {}]
+    for number, changed in enumerate(batches):
+        rows = spark.createDataFrame([(k, v) for k in changed for v in changed[k]], KEYED)
+        log.record(rows, note=number)
         expected |= changed
         assert_same_rows(rows_of(log.current()), [(k, v) for k in expected for v in expected[k]])
-    assert {Path(file).parent.name for file in log.current().inputFiles()} == {"batch=3", "batch=4"}
+        assert log.note() == number
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, store, tmp_path):
+    log = ChangeLog(store, "t", KEYED, ["key"], longest_chain=3)
+    log.record(spark.createDataFrame([(str(key), 0) for key in range(500)], KEYED))
+    untouched = folders_of(log.current())
+    for value in (1, 2, 3):
+        one_key = spark.createDataFrame([("7", value)], KEYED)
+        log.record(one_key)
+        [written] = (tmp_path / f"t/batch={value}").glob("bucket=*")
+        chain = range(value + 1) if value < 3 else [3]
+        assert folders_of(log.current(one_key)) == {f"batch={n}/{written.name}" for n in chain}
+        assert rows_of(log.current(one_key)) == [("7", value)]
+    rewritten = {f"batch={number}/{written.name}" for number in (0, 3)}
+    assert folders_of(log.current()) ^ untouched == rewritten and log.current().count() == 500
+
+
+def test_leftovers_are_listed_and_left_alone(spark, store, tmp_path):
+    store.replace("t", spark.range(3))
+    (tmp_path / "_staging-killed").mkdir()
+    store.replace("t", spark.range(4))
+    expected = [*tmp_path.glob("_replaced/t/*"), tmp_path / "_staging-killed"]
+    assert store.leftovers() == list(map(str, expected)) and all(map(Path.exists, expected))
 
 
 def test_a_claim_holds_beyond_its_lease_while_the_run_lives(store, tmp_path):
