@@ -49,6 +49,7 @@ class CostRule:
     codes: DataFrame  # every listed code with its mean, `code_cost`
     unlisted_is_certain: Column  # whether a sale's code is surely unlisted if it is not in `codes`
     is_small: bool  # whether the list was measured to be small enough to broadcast
+    has_few_codes: bool  # whether `codes` was
 
     @classmethod
     def of(cls, costs: DataFrame) -> CostRule:
@@ -56,12 +57,8 @@ class CostRule:
 
         This reads the list once to measure it, so any unreadable cost in it fails the job here.
         """
-        key_bytes = F.octet_length(F.concat_ws("", *COST_PAIR))
         rows, named_rows, _, size = costs.agg(
-            F.count("*"),
-            F.count("option_code"),
-            F.count("material_cost"),
-            F.zeroifnull(F.sum(key_bytes + _BYTES_PER_ROW)),
+            F.count("*"), F.count("option_code"), F.count("material_cost"), _size(*COST_PAIR)
         ).first()
         listed = keyed_like_sales(costs)
         codes = (
@@ -69,11 +66,18 @@ class CostRule:
             .groupBy("options_code")
             .agg(numbers.mean("material_cost").alias("code_cost"), F.lit(True).alias("code_listed"))
         )
+        is_small = has_few_codes = may_broadcast(costs.sparkSession, size)
+        if not is_small:
+            # A code is listed for many models, so the codes stay small long after the list.
+            codes = materialize(codes)
+            [size] = codes.agg(_size("options_code")).first()
+            has_few_codes = may_broadcast(costs.sparkSession, size)
         return cls(
             listed=listed,
             codes=codes,
-            unlisted_is_certain=F.isnotnull("options_code") & (named_rows == rows) | (rows == 0),
-            is_small=may_broadcast(costs.sparkSession, size),
+            unlisted_is_certain=surely_unlisted(F.lit(rows), F.lit(named_rows)),
+            is_small=is_small,
+            has_few_codes=has_few_codes,
         )
 
     def materialized(self) -> CostRule:
@@ -112,18 +116,20 @@ class CostRule:
             .withColumn("profit", numbers.minus("sales_price", "production_costs"))
         )
 
-    def totals_per_pair(self, sales: DataFrame, *also_by: str) -> DataFrame:
+    def totals_per_pair(self, sales: DataFrame, *also_by: str, **measures: Column) -> DataFrame:
         """Sum the profit rows per model, code, `rule` and further columns, without forming them.
 
         Both sides are aggregated before they meet, so neither a best-selling pair nor a pair that
         is listed many times multiplies rows. The sums are `row_count`, `uncosted_rows`, `revenue`,
-        and over the rows with a cost `costed_revenue`, `production_costs` and `profit`.
+        and over the rows with a cost `costed_revenue`, `production_costs` and `profit`. Further
+        `measures` are aggregates over the group's sales.
         """
         groups = sales.groupBy(*PAIR, *also_by, is_paid().alias("paid")).agg(
             F.count("*").alias("sale_count"),
             F.min("sales_price").alias("lowest_price"),
             F.sum("sales_price").alias("prices"),
             F.sum(_price_share()).alias("shares"),
+            *[measure.alias(name) for name, measure in measures.items()],
         )
         ruled = self._join(groups, self._per_pair()).withColumn("rule", self._rule(F.col("paid")))
         return _with_totals(
@@ -137,11 +143,6 @@ class CostRule:
         )
         return _with_totals(ruled, "sales_price", _price_share(), lambda cost: cost)
 
-    def at_price_share(self, sales: DataFrame) -> DataFrame:
-        """The sales that are costed at a share of their price."""
-        candidates = sales.where(self.unlisted_is_certain & is_paid())
-        return lookup(candidates, self.codes, ["options_code"], "anti")
-
     def with_mean_costs(self, rows: DataFrame) -> DataFrame:
         """Add the mean known cost of each row's pair, `pair_cost`, and of its code, `code_cost`."""
         mean = numbers.mean("material_cost").alias("pair_cost")
@@ -158,13 +159,13 @@ class CostRule:
 
     def _join(self, rows: DataFrame, by_pair: DataFrame) -> DataFrame:
         """Add the columns of `by_pair` and of `codes` to rows with a model and a code."""
-        for table, keys in ((by_pair, PAIR), (self.codes, ["options_code"])):
-            rows = lookup(rows, F.broadcast(table) if self.is_small else table, keys)
-        return rows
+        rows = lookup(rows, F.broadcast(by_pair) if self.is_small else by_pair, PAIR)
+        codes = F.broadcast(self.codes) if self.has_few_codes else self.codes
+        return lookup(rows, codes, ["options_code"])
 
     def _join_to_sales(self, sales: DataFrame, by_pair: DataFrame) -> DataFrame:
-        """Like `_join`, but a large list meets the sold pairs first, so the sales move once."""
-        if self.is_small:
+        """Like `_join`, but very many codes meet the sold pairs first, so the sales move once."""
+        if self.has_few_codes:
             return self._join(sales, by_pair)
         sold = self._join(sales.select(*PAIR).distinct(), by_pair)
         return lookup(sales, sold, PAIR, match_nulls=True)
@@ -184,6 +185,22 @@ def keyed_like_sales(costs: DataFrame) -> DataFrame:
     return costs.withColumnsRenamed(dict(zip(COST_PAIR, PAIR)))
 
 
+def surely_unlisted(rows: Column, named_rows: Column) -> Column:
+    """Whether a sale's code that is not found is certainly missing from a list of so many rows."""
+    return F.isnotnull("options_code") & (named_rows == rows) | (rows == 0)
+
+
+def reached_by(changed_costs: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sales whose cost may depend on the changed cost rows.
+
+    A row reaches other models through its code's average, so these are all sales of its code. The
+    sales without a code are among them too, as their cost depends on whether the list is empty.
+    """
+    codes = F.explode(F.array("option_code", F.lit(None))).alias("options_code")
+    reached = changed_costs.select(codes).distinct()
+    return lookup(sales, reached, ["options_code"], "semi", match_nulls=True)
+
+
 def is_paid() -> Column:
     """Whether a sale has a positive price."""
     return F.col("sales_price") > 0
@@ -231,6 +248,11 @@ def _with_totals(
     )
 
 
+def _size(*keys: str) -> Column:
+    """Aggregate: the bytes that the rows would take up in a join's hash table."""
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ROW))
+
+
 def _price_share() -> Column:
     return numbers.percent_of("sales_price", FALLBACK_PERCENT)
 

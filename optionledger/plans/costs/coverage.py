@@ -53,7 +53,7 @@ def cost_gap_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("code_listed"), "other_models")
         .otherwise("unknown_code")
     )
-    uncosted = lookup(sold, pairs, PAIR).where(F.zeroifnull("costs") == 0)
+    uncosted = sold.join(pairs, list(PAIR), "left").where(F.zeroifnull("costs") == 0)
     return lookup(uncosted, codes, ["options_code"]).select(
         *PAIR, gap.alias("gap"), "sale_count", "vehicles", "revenue"
     )

@@ -28,21 +28,22 @@ def fallback_share_sensitivity(
     spark: SparkSession, data_dir: str, percents: tuple[int, ...] = TRIAL_PERCENTS
 ) -> DataFrame:
     """Show each model's profit if unlisted options cost another percentage of their price."""
-    sales, rule = read_sales(spark, data_dir), read_cost_rule(spark, data_dir)
-    booked = rule.totals_per_pair(sales).groupBy("model_text").agg(F.sum("profit").alias("booked"))
+    trials = {f"at_{p}": F.sum(numbers.percent_of("sales_price", p)) for p in percents}
 
-    def costs_at(percent: int) -> Column:
-        return F.sum(numbers.percent_of("sales_price", percent))
+    def over_affected(value: Column) -> Column:
+        return F.sum(F.when(F.col("rule") == costing.PRICE_SHARE, value))
 
-    savings = [numbers.minus(costs_at(costing.FALLBACK_PERCENT), costs_at(p)) for p in percents]
-    affected = (
-        rule.at_price_share(sales)
-        .groupBy("model_text")
-        .agg(F.count("*").alias("affected_rows"), F.array(savings).alias("savings"))
-    )
+    savings = [over_affected(numbers.minus("production_costs", f"at_{p}")) for p in percents]
     saving = numbers.or_zero(F.get("savings", "trial"))
     return (
-        lookup(booked, affected, ["model_text"], match_nulls=True)
+        read_cost_rule(spark, data_dir)
+        .totals_per_pair(read_sales(spark, data_dir), **trials)
+        .groupBy("model_text")
+        .agg(
+            F.sum("profit").alias("booked"),
+            over_affected(F.col("row_count")).alias("affected_rows"),
+            F.array(savings).alias("savings"),
+        )
         .select("*", F.posexplode(F.lit(list(percents))).alias("trial", "share_percent"))
         .withColumn("profit_change", F.when(F.isnotnull("booked"), saving))
         .select(

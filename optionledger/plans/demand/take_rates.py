@@ -1,10 +1,5 @@
 """How many vehicles take each option."""
 
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +11,6 @@ from optionledger.sources.scratch import materialize
 
 # A HyperLogLog sketch with 2^14 registers has a standard error of 0.8%.
 _SKETCH_BITS = 14
-# By default an Arrow batch has 10,000 rows.
-_BATCHES_PER_CHUNK = 100
 
 
 def option_take_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,32 +60,11 @@ def approx_vehicles_per_option(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_options(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
     """Find the pairs of model and option that make up at least one in `one_in` sales.
 
-    This is lossy counting, in one pass. Each chunk of sales reports only the pairs that reach half
-    that share in it, so the long tail of rare pairs is never shuffled. `sale_count` falls short by
-    less than half the share, and no pair below half the share is listed.
+    The counts are exact. Each task adds up its own sales by pair, so only one row per task and
+    pair is shuffled, which a sketch would hardly improve on.
     """
-    floor_one_in = 2 * one_in
-
-    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
-            sales = pa.Table.from_batches(chunk)
-            counts = sales.group_by(list(PAIR)).aggregate([([], "count_all")])
-            common = pc.field("count_all") * floor_one_in >= len(sales)
-            yield from counts.filter(common).to_batches()
-            yield pa.RecordBatch.from_pylist([{"count_all": len(sales)}], counts.schema)
-
-    # The row without a pair counts all sales.
-    counts = materialize(
-        read_sales(spark, data_dir)
-        .select(*PAIR)
-        .dropna()
-        .mapInArrow(count_chunks, "model_text string, options_code string, count_all bigint")
-        .groupBy(*PAIR)
-        .agg(F.sum("count_all").alias("sale_count"))
-    )
-    total = counts.where(F.isnull("options_code")).select("sale_count").scalar()
-    return (
-        counts.dropna()
-        .withColumn("total_sales", total)
-        .where(F.col("sale_count") * floor_one_in >= F.col("total_sales"))
+    sales = read_sales(spark, data_dir).dropna(subset=PAIR)
+    counts = materialize(sales.groupBy(*PAIR).agg(F.count("*").alias("sale_count")))
+    return counts.withColumn("total_sales", counts.agg(F.sum("sale_count")).scalar()).where(
+        F.col("sale_count") * one_in >= F.col("total_sales")
     )

@@ -100,8 +100,12 @@ def repair_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     sales = read_sales(spark, data_dir)
     model, code = text.non_empty("model_text"), text.non_empty("options_code")
+    lacking = materialize(sales.where(model.isNull() | code.isNull()))
+    in_need = lacking.where(model.isNull() & (F.col("vin") != "")).select("vin").distinct()
     vehicle_models = (
-        sales.where(F.col("vin") != "").groupBy("vin").agg(_only(model).alias("vehicle_model"))
+        lookup(sales, in_need, ["vin"], "semi")
+        .groupBy("vin")
+        .agg(_only(model).alias("vehicle_model"))
     )
     described_codes = (
         read_costs(spark, data_dir)
@@ -109,7 +113,7 @@ def repair_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("model").alias("repaired_model"), "option_desc")
         .agg(_only(text.non_empty("option_code")).alias("described_code"))
     )
-    with_model = lookup(sales.where(model.isNull() | code.isNull()), vehicle_models, ["vin"])
+    with_model = lookup(lacking, vehicle_models, ["vin"])
     with_model = with_model.withColumn("repaired_model", F.coalesce(model, "vehicle_model"))
     return lookup(with_model, described_codes, ["repaired_model", "option_desc"]).select(
         *SALES.columns, "repaired_model", F.coalesce(code, "described_code").alias("repaired_code")

@@ -8,7 +8,7 @@ from optionledger.jobs import JOBS
 from optionledger.operators import joins
 from optionledger.plans.extracts import read_cost_rule, read_sales
 from optionledger.plans.profit.table import in_vin_order, profit_table
-from tests.support import AS_IF_LARGE, plan_of, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings
 
 # The JVM never compiles a longer method, which then runs several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -49,6 +49,23 @@ def test_a_large_cost_list_needs_no_broadcast_and_no_nested_loop(spark, data_dir
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
+def test_the_sales_are_scanned_once_while_the_codes_of_a_large_list_are_few(
+    spark, data_dir, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    rule = read_cost_rule(spark, data_dir)
+    plan = plan_of(rule.apply(read_sales(spark, data_dir)), "formatted")
+    assert not rule.is_small and plan.count("base_data.parquet") == 1
+    job = JOBS["production_cost_and_profit"]
+    assert_matches_sql(job(spark, data_dir), job, data_dir)
+
+
+def test_trying_other_shares_scans_the_sales_once(spark, data_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(JOBS["fallback_share_sensitivity"](spark, data_dir), "formatted")
+    assert plan.count("base_data.parquet") == 1
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, data_dir):
     plan = plan_of(JOBS["mapping_coverage"](spark, data_dir), "formatted")
     assert "struct<vin:string,model_text:string,sales_price:string>" in plan
