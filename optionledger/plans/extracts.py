@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from optionledger.functions.text import non_empty
 from optionledger.operators import feeds, layers
-from optionledger.operators.costing import CostRule
-from optionledger.sources.catalog import COSTS, NAMEPLATES, SALES
-from optionledger.sources.inputs import read_table
+from optionledger.operators.costing import CostRule, keyed_like_sales
+from optionledger.sources.catalog import COSTS, LIST_PRICES, NAMEPLATES, SALES
+from optionledger.sources.inputs import PRICE_LIST, read_table
 
 
 def read_sales(spark: SparkSession, data_dir: str, *, having: tuple[str, ...] = ()) -> DataFrame:
@@ -31,6 +31,11 @@ def read_cost_rule(spark: SparkSession, data_dir: str) -> CostRule:
     return CostRule.of(read_costs(spark, data_dir))
 
 
+def read_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the price list that have a model, a code and a price, keyed like the sales."""
+    return keyed_like_sales(layers.structured(read_table(spark, data_dir, PRICE_LIST), LIST_PRICES))
+
+
 def read_nameplates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of the nameplate master data."""
     return layers.structured(read_table(spark, data_dir, NAMEPLATES.name), NAMEPLATES)

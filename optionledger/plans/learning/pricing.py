@@ -7,18 +7,12 @@ from optionledger.operators import costing
 from optionledger.operators.costing import PAIR
 from optionledger.operators.joins import lookup
 from optionledger.plans.demand.take_rates import option_take_rate
-from optionledger.plans.extracts import read_cost_rule, read_sales
+from optionledger.plans.extracts import read_cost_rule, read_list_prices, read_sales
+from optionledger.plans.learning.elasticity import fit_elasticities
 from optionledger.sources.scratch import materialize
 
-# A pair is learned from if its model has this many vehicles and its price was paid this often.
-MIN_MODEL_VEHICLES, MIN_SALES_AT_PRICE = 30, 3
-# A proposal has to pay off even if the elasticity is off by this many standard errors.
-SAFETY_ERRORS = 2
-
-# Before any evidence: how far off the overall elasticity may be, and how much options differ.
-_PRIOR_SPREAD, _SPREAD_BETWEEN_OPTIONS = 1.0, 0.5
-_LOWEST_MARGIN = 0.1
-_CENTRING_SWEEPS = 5
+# A price moves only if that pays off even with the elasticity off by this many standard errors.
+SAFETY_ERRORS = 3
 
 
 def option_price_response(
@@ -26,14 +20,15 @@ def option_price_response(
 ) -> DataFrame:
     """Estimate each option's price elasticity, and propose its most profitable price per model.
 
-    `current_price` is the price paid most often, that is, without a discount. `elasticity` is the
-    percentage by which the paid take rate changes when that price rises by 1%. It is learned from
-    models on which the option is unusually cheap or dear. Where prices hardly differ in that way,
-    it stays near the value that would justify today's margins, and `elasticity_error` is large.
+    There is a row for every option that a sold model offers by the sales, the cost list or the
+    price list, even if nobody took it, and all of them enter the fit. `elasticity` is the
+    percentage by which the paid take rate changes when the list price rises by 1%. `current_price`
+    is the list price, or else the price paid most often.
 
-    `best_price` earns the most if the estimate is right. `proposed_price` goes only as far towards
-    it as still pays off if the estimate is wrong. Both stay within `max_change_percent`. Past
-    prices were not set at random, so a proposal is a reason for a price test, not yet a price list.
+    `responds` says that demand clearly falls with the price. Otherwise the data support no other
+    price, and it stays. `best_price` earns the most if the estimate is right. `proposed_price` goes
+    only as far towards it as still pays off if the estimate is wrong. Both stay within
+    `max_change_percent`. Past prices were not set at random, so a proposal calls for a price test.
     """
     elasticity, doubt = F.col("elasticity"), SAFETY_ERRORS * F.col("elasticity_error")
     current, proposed = F.col("current_price"), F.col("proposed_price")
@@ -44,105 +39,66 @@ def option_price_response(
 
     def best_price(assumed: Column) -> Column:
         optimum = F.col("unit_cost") * assumed / (1 + assumed)
-        return _clamp(F.when(assumed < -1, optimum).otherwise(highest), lowest, highest)
+        allowed = _clamp(F.when(assumed < -1, optimum).otherwise(highest), lowest, highest)
+        return F.when(F.col("responds") & current.isNotNull(), allowed).otherwise(current)
 
     def profit(take_rate: str, price: Column) -> Column:
         return F.col("model_vehicles") * F.col(take_rate) * (price - F.col("unit_cost"))
 
+    offers = materialize(_offers(spark, data_dir))
     safe_price = _clamp(current, best_price(elasticity - doubt), best_price(elasticity + doubt))
-    response = F.pow(proposed / current, F.least(elasticity, F.lit(0.0)))
     return (
-        _with_elasticities(materialize(_offers(spark, data_dir)))
+        lookup(offers, fit_elasticities(offers), ["options_code"])
+        .withColumn("responds", elasticity + doubt < 0)
         .withColumns({"best_price": best_price(elasticity), "proposed_price": safe_price})
-        .withColumn("expected_take_rate", F.col("take_rate") * response)
+        .withColumn("expected_take_rate", F.col("take_rate") * (proposed / current) ** elasticity)
         .withColumn("current_profit", profit("take_rate", current))
         .withColumn("expected_profit", profit("expected_take_rate", proposed))
     )
 
 
 def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paid take rate, usual price and cost of each pair."""
-    prices = (
-        read_sales(spark, data_dir, having=("vin", *PAIR))
+    """The paying takers, prices and cost of each pair on offer.
+
+    The sales are undated, so `list_price` is the median of the pair's positive list prices.
+    """
+    rule, taken = read_cost_rule(spark, data_dir), option_take_rate(spark, data_dir)
+    listed = (
+        read_list_prices(spark, data_dir)
+        .where(F.col("list_price") > 0)
+        .select(*PAIR, F.col("list_price").cast("double"))
+    )
+    paid = (
+        read_sales(spark, data_dir, having=("vin",))
         .where(costing.is_paid())
-        .groupBy(*PAIR, F.col("sales_price").cast("double").alias("current_price"))
-        .agg(F.count("*").alias("sales_at_price"))
+        .groupBy(*PAIR, F.col("sales_price").cast("double").alias("price"))
+        .count()
+    )
+    mentions = rule.listed.select(*PAIR)
+    for more in (listed, paid, taken.select(*PAIR, "paid_vehicles")):
+        mentions = mentions.unionByName(more, allowMissingColumns=True)
+    pairs = (
+        mentions.where(F.col("options_code") != "")
         .groupBy(*PAIR)
-        .agg(F.max(F.struct("sales_at_price", "current_price")).alias("usual"))
-        .select(*PAIR, "usual.*")
+        .agg(
+            F.zeroifnull(F.max("paid_vehicles")).alias("paid_vehicles"),
+            F.percentile_approx("list_price", 0.5).alias("list_price"),
+            F.max(F.struct("count", "price"))["price"].alias("usual_price"),
+        )
     )
-    costed = read_cost_rule(spark, data_dir).with_mean_costs(option_take_rate(spark, data_dir))
-    flat_cost = F.col("current_price") * costing.FALLBACK_PERCENT / 100
-    return lookup(costed, prices, PAIR, "inner").select(
+    fleets = taken.select("model_text", "model_vehicles").distinct()
+    current = F.coalesce("list_price", "usual_price")
+    flat_cost = current * costing.FALLBACK_PERCENT / 100
+    return rule.with_mean_costs(lookup(pairs, fleets, ["model_text"], "inner")).select(
         *PAIR,
         "model_vehicles",
         "paid_vehicles",
         (F.col("paid_vehicles") / F.col("model_vehicles")).alias("take_rate"),
-        "current_price",
-        "sales_at_price",
+        "list_price",
+        current.alias("current_price"),
         F.coalesce("pair_cost", "code_cost", flat_cost).alias("unit_cost"),
     )
 
 
-def _with_elasticities(offers: DataFrame) -> DataFrame:
-    """Regress log take rate on log price per option, drawn towards the slope of all options."""
-    points = offers.where(
-        (F.col("model_vehicles") >= MIN_MODEL_VEHICLES)
-        & (F.col("sales_at_price") >= MIN_SALES_AT_PRICE)
-    ).select(*PAIR, F.log("current_price").alias("x"), F.log("take_rate").alias("y"))
-    options = materialize(
-        _centred(points)
-        .groupBy("options_code")
-        .agg(
-            (F.count("*") - 1).alias("freedom"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_sxy("y", "x").alias("sxy"),
-            F.regr_syy("y", "x").alias("syy"),
-        )
-    )
-
-    totals = [F.zeroifnull(F.sum(name)) for name in ("freedom", "sxx", "sxy", "syy")]
-    freedom, sxx, sxy, syy = options.agg(*totals).first()
-    unexplained = syy - (sxy**2 / sxx if sxx else 0)
-    noise = (unexplained + 1) / (freedom + 1)
-    precision = sxx / noise + _PRIOR_SPREAD**-2
-    pooled = (sxy / noise + _implied_elasticity(offers) * _PRIOR_SPREAD**-2) / precision
-
-    pooled_weight = 1 / (_SPREAD_BETWEEN_OPTIONS**2 + 1 / precision)
-    weight = F.zeroifnull("sxx") / noise + pooled_weight
-    return lookup(offers, options, ["options_code"]).select(
-        *offers.columns,
-        ((F.zeroifnull("sxy") / noise + pooled * pooled_weight) / weight).alias("elasticity"),
-        (1 / F.sqrt(weight)).alias("elasticity_error"),
-    )
-
-
-def _implied_elasticity(offers: DataFrame) -> float:
-    """The elasticity at which today's mean margin would be the best one (the Lerner rule)."""
-    margin = 1 - F.col("unit_cost") / F.col("current_price")
-    mean_margin = offers.agg(F.avg(_clamp(margin, F.lit(_LOWEST_MARGIN), F.lit(1)))).first()[0]
-    return -1 / (mean_margin or 1)
-
-
-def _centred(points: DataFrame) -> DataFrame:
-    """Take the level of each model and of each option out of `x` and `y`, by alternating means.
-
-    Dear models have dear options and buyers who take many, which is no response to price.
-    """
-
-    def levels(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(*[F.avg(axis).alias(f"level_{axis}") for axis in "xy"])
-
-    def less(rows: DataFrame, levels: DataFrame) -> DataFrame:
-        rest = [(F.col(axis) - F.col(f"level_{axis}")).alias(axis) for axis in "xy"]
-        return lookup(rows, levels, levels.columns[:1]).select(*PAIR, *rest)
-
-    net_of_models = less(points, levels(points, "model_text"))
-    for _ in range(_CENTRING_SWEEPS):
-        net_of_options = less(points, levels(net_of_models, "options_code"))
-        net_of_models = less(points, materialize(levels(net_of_options, "model_text")))
-    return less(net_of_models, levels(net_of_models, "options_code"))
-
-
 def _clamp(value: Column, lowest: Column, highest: Column) -> Column:
     return F.least(F.greatest(value, lowest), highest)

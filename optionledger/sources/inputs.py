@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from optionledger.sources.catalog import CORE_SOURCES, COSTS, SALES
+from optionledger.sources.catalog import CORE_SOURCES, COSTS, LIST_PRICES, SALES
 
 LANDING_FILES = "landing_files"
+EXTRACT_FILES = "extract_files"
 STAGED_LINES = "staged_lines"
+PRICE_LIST = "price_list"
 
 _FEED = "row_id bigint, extracted_at timestamp, landed_at timestamp, content string"
+_FILES = "file_id bigint, delivery_id bigint, file_name string, landed_at timestamp, body string"
 
 # Declared schemas spare each read a pass over file footers, and read zoneless timestamps as UTC.
 SCHEMAS = {
@@ -15,16 +18,21 @@ SCHEMAS = {
     **{s.raw_table: "content string" for s in CORE_SOURCES},
     SALES.feed_table: _FEED,
     COSTS.feed_table: _FEED,
-    LANDING_FILES: (
-        "file_id bigint, delivery_id bigint, file_name string, landed_at timestamp, body string"
-    ),
+    LANDING_FILES: _FILES,
+    EXTRACT_FILES: _FILES,
+    PRICE_LIST: ", ".join(f"{column} string" for column in LIST_PRICES.columns),
     STAGED_LINES: "file_id bigint, line_no bigint, line string",
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def stream_table(

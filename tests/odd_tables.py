@@ -54,9 +54,44 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         COSTS.feed_table: draw.feed(COSTS, 300),
         "landing_files": draw.landing_files(8),
         "staged_lines": draw.staged_lines(20),
+        "price_list": draw.rows(LIST_PRICES, 80),
+        "extract_files": [
+            (*file, START + timedelta(seconds=draw.randrange(11_000)), body)
+            for *file, _, body in draw.landing_files(8)
+        ],
     }
 
 
+def hour(number: float | None) -> datetime | None:
+    """The instant so many hours after `START`."""
+    return None if number is None else START + timedelta(hours=number)
+
+
+def sale(vin: str, code: str | None, price: str, model: str | None = "m") -> tuple:
+    """A row of the sales extract."""
+    return vin, "1", code, "Option", model, price
+
+
+def cost(code: str | None, amount: str | None, model: str = "m") -> tuple:
+    """A row of the cost list."""
+    return model, code, "Option", amount
+
+
+def document(source: Source, row: tuple) -> str:
+    """A row as the raw layer and the feeds hold it."""
+    return json.dumps(dict(zip(source.headers, row)))
+
+
+def fed_sale(row_id: int, hours: float | None, price: str = "100", vin: str = "v") -> tuple:
+    """A row of the sales feed for option `o` that lands at once."""
+    return row_id, hour(hours), hour(hours or 0), document(SALES, sale(vin, "o", price))
+
+
+def fed_cost(row_id: int, hours: float, amount: str, code: str = "o", model: str = "m") -> tuple:
+    """A row of the cost feed that lands at once."""
+    return row_id, hour(hours), hour(hours), document(COSTS, cost(code, amount, model))
+
+
 class _Draw(random.Random):
     def chance(self, share: float) -> bool:
         return self.random() < share

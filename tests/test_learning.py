@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -144,42 +145,51 @@ def test_few_distinct_vehicles_get_a_segment_each(spark, tmp_path, alike, distin
     assert result.select("segment").distinct().count() == distinct
 
 
-def price_response(spark, folder, price_of, takers_of):
-    """The result for twelve models of 400 vehicles, each with seven of eight options at cost 70."""
-    sales = []
-    for model in range(12):
-        fleet = [f"{model}-{number}" for number in range(400)]
-        sales += [(vin, "1", "standard", "", f"m{model}", "0") for vin in fleet]
-        for code in set(range(8)) - {model // 2}:
-            price = price_of(model, code)
-            buyers = fleet[: round(takers_of(model, price))]
-            sales += [(vin, "1", f"o{code}", "", f"m{model}", str(price)) for vin in buyers]
-    costs = [("m0", f"o{code}", "", "70") for code in range(8)]
-    folder = write_tables(folder, base_data=sales, options_data=costs)
-    return learning.option_price_response(spark, folder).toPandas()
-
-
-def test_a_planted_price_response_is_found(spark, tmp_path):
-    draw, elasticity = random.Random(1), -3
-    result = price_response(
-        spark,
-        tmp_path,
-        lambda model, code: draw.randrange(80, 125),
-        lambda model, price: 100 * (price / 100) ** elasticity * (1 + model / 20),
-    )
-    assert len(result) == 12 * 7 and np.allclose(result.elasticity, elasticity, atol=0.15)
+def price_response(spark, folder, elasticity: float, price_spread: float):
+    """The result for 40 models of 5 to 83 vehicles and 150 options, with takers drawn at random.
+
+    Dear models have dear options and keen buyers. Some takers get a discount, a tenth of the pairs
+    have no list price, and every option costs 70% of its usual price.
+    """
+    draw, sales, costs, prices = random.Random(1), [], [], []
+    for model, code in product(range(40), range(150)):
+        usual, unusual = (20 + model) * (5 + code), draw.lognormvariate(0, price_spread)
+        price, pair = round(usual * unusual, 2), (f"m{model}", f"o{code}")
+        costs.append((*pair, "", str(0.7 * usual)))
+        prices += [(*pair, "2025-01", str(price))] * (draw.random() < 0.9)
+        chance = (0.005 + code % 5 / 100) * (1 + model / 40) * unusual**elasticity
+        for vin in (f"{model}-{number}" for number in range(5 + 2 * (model * 7 % 40))):
+            sales += [(vin, "1", "standard", "", pair[0], "0")] * (code == 0)
+            if draw.random() < chance:
+                sales.append((vin, "1", pair[1], "", pair[0], str(price * draw.choice([1, 0.8]))))
+    folder = write_tables(folder, base_data=sales, options_data=costs, price_list=prices)
+    result = learning.option_price_response(spark, folder).toPandas()
+    assert len(result) == 40 * 151 and (result.paid_vehicles == 0).mean() > 0.3
+    return result.dropna(subset="current_price")
+
+
+def test_a_planted_price_response_is_found_in_sparse_counts(spark, tmp_path):
+    result = price_response(spark, tmp_path, elasticity=-3, price_spread=0.15)
+    assert result.elasticity.mean() == pytest.approx(-3, abs=0.15) and result.responds.all()
+    assert (abs(result.elasticity + 3) < 3 * result.elasticity_error).all()
     current, best, proposed = result.current_price, result.best_price, result.proposed_price
-    optimum = 70 * elasticity / (1 + elasticity)
-    assert np.allclose(best, np.clip(optimum, 0.8 * current, 1.2 * current), rtol=0.04)
+    optimum = np.clip(1.5 * result.unit_cost, 0.8 * current, 1.2 * current)
+    assert (abs(best / optimum - 1) < 0.04).mean() > 0.9
     assert ((proposed - current) * (best - proposed) >= 0).all() and (proposed != current).any()
-    assert (result.expected_profit >= result.current_profit).all()
+    assert (result.expected_profit >= result.current_profit - 1e-6).all()
 
 
-def test_dear_models_with_keen_buyers_are_no_evidence_of_a_response(spark, tmp_path):
-    result = price_response(
-        spark,
-        tmp_path,
-        lambda model, code: (10 + model) * (10 + code),
-        lambda model, price: 40 + 20 * model,
-    )
-    assert (result.elasticity < -1).all() and (result.elasticity_error > 1).all()
+@pytest.mark.parametrize(
+    ("elasticity", "price_spread"), [(0, 0.15), (-3, 0)], ids=["no response", "no price tried"]
+)
+def test_without_a_signal_prices_stay(spark, tmp_path, elasticity, price_spread):
+    result = price_response(spark, tmp_path, elasticity, price_spread)
+    assert not result.responds.any() and (price_spread > 0 or (result.elasticity_error > 1).all())
+    assert result.best_price.equals(result.current_price)
+    assert result.proposed_price.equals(result.current_price)
+
+
+def test_a_price_fit_that_does_not_converge_is_an_error(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("optionledger.plans.learning.elasticity.MAX_SWEEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        learning.option_price_response(spark, odd_dir)
