@@ -1,17 +1,20 @@
 """Keeping the stored tables current as vehicles are sent again and costs are revised."""
 
+from optionledger.plans.changes.cost_index import material_cost_index
 from optionledger.plans.changes.costs import (
     cost_extract_diff,
     cost_history_intervals,
     cost_revision_upsert,
 )
-from optionledger.plans.changes.profit import profit_at_extract_time, profit_restatement
+from optionledger.plans.changes.profit import profit_at_extract_time
+from optionledger.plans.changes.restatement import profit_restatement
 from optionledger.plans.changes.vehicles import vehicle_redelivery_merge
 
 __all__ = [
     "cost_extract_diff",
     "cost_history_intervals",
     "cost_revision_upsert",
+    "material_cost_index",
     "profit_at_extract_time",
     "profit_restatement",
     "vehicle_redelivery_merge",

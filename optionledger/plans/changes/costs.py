@@ -20,6 +20,9 @@ CURRENT_COSTS = f"{COSTS.name}_current"
 UNUSABLE_REVISIONS = f"{CURRENT_COSTS}_error"
 COST_HISTORY = f"{COSTS.name}_history"
 
+# A cost row with the revision that it came from; null for a row of the extract.
+REVISABLE_COSTS = f"{COSTS.structured_schema}, revised_at timestamp, row_id bigint"
+
 
 def cost_extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs `added`, `removed` or `changed` between the raw layer and the current list.
@@ -60,46 +63,51 @@ def cost_revision_upsert(
     """
     store = TableStore(spark, output_dir)
     with claimed(store.root):
-        revise_costs(store, data_dir)
+        start_costs(store, data_dir)
+        upsert_costs(store, read_table(spark, data_dir, COSTS.feed_table))
     return stored_costs(store).current().select(*COSTS.columns, "revised_at")
 
 
 def stored_costs(store: TableStore) -> ChangeLog:
     """The cost list of an output folder, in which an upsert replaces all the rows of a pair."""
-    schema = StructType.fromDDL(f"{COSTS.structured_schema}, revised_at timestamp, row_id bigint")
-    return ChangeLog(store, CURRENT_COSTS, schema, COST_PAIR)
+    return ChangeLog(store, CURRENT_COSTS, StructType.fromDDL(REVISABLE_COSTS), COST_PAIR)
 
 
-def revise_costs(store: TableStore, data_dir: str) -> None:
-    """Start the stored cost list if there is none yet, and upsert the whole feed into it."""
+def start_costs(store: TableStore, data_dir: str) -> None:
+    """Store the current extract as the cost list, unless there is a stored list already."""
     if store.next_batch(CURRENT_COSTS) == 0:
         stored_costs(store).record(read_costs(store.spark, data_dir))
-    upsert_costs(store, read_table(store.spark, data_dir, COSTS.feed_table))
 
 
 def upsert_costs(store: TableStore, feed: DataFrame) -> None:
     """Let each pair's latest revision replace all its stored rows.
 
-    A stored revision competes with the incoming ones, so a feed can be applied again, or in parts
-    and in any order. Only pairs that change are written. Rows that are not revisions go to
-    `UNUSABLE_REVISIONS`.
+    Only pairs that change are written. Rows that are not revisions go to `UNUSABLE_REVISIONS`.
     """
     routed = feeds.parsed_once(feeds.route_revisions(feed))
     feeds.add_to_quarantine(store, UNUSABLE_REVISIONS, routed)
+    table, revisions = stored_costs(store), feeds.valid(routed)
+    table.record(superseding(table.current(keys=revisions), revisions))
+
+
+def superseding(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The latest revision of each pair, unless the `REVISABLE_COSTS` hold it or a later one.
 
-    table = stored_costs(store)
-    stored = table.current().where(F.isnotnull("revised_at")).withColumn("is_stored", F.lit(True))
-    incoming = feeds.valid(routed).withColumns(
+    Hence a feed can be applied again, or in parts and in any order.
+    """
+    rivals = stored.where(F.isnotnull("revised_at")).withColumn("is_stored", F.lit(True))
+    incoming = revisions.withColumns(
         {"revised_at": F.col("extracted_at"), "is_stored": F.lit(False)}
     )
     precedence = F.struct("revised_at", "row_id", "material_cost", "option_desc", "is_stored")
-    winners = (
-        stored.union(incoming.select(stored.columns))
+    return (
+        rivals.union(incoming.select(rivals.columns))
         .groupBy(*COST_PAIR)
         .agg(F.max(precedence).alias("latest"))
         .select(*COST_PAIR, "latest.*")
+        .where(~F.col("is_stored"))
+        .select(stored.columns)
     )
-    table.record(winners.where(~F.col("is_stored")))
 
 
 def cost_history_intervals(
@@ -109,8 +117,14 @@ def cost_history_intervals(
 
     A revision to the same cost extends the period. `valid_to` is exclusive, and null in the last.
     """
+    periods = cost_periods(read_revisions(spark, data_dir))
+    return TableStore(spark, output_dir).replace(COST_HISTORY, periods)
+
+
+def cost_periods(revisions: DataFrame) -> DataFrame:
+    """The rows of `cost_history_intervals` for the given revisions."""
     timeline = Ordering(COST_PAIR, ["extracted_at"])
-    revisions = timeline.slice(feeds.one_per_instant(read_revisions(spark, data_dir)))
+    revisions = timeline.slice(feeds.one_per_instant(revisions))
     cost, now = F.col("material_cost"), F.col("extracted_at")
     changed = ~cost.eqNullSafe(F.col("previous_cost"))
     revisions = materialize(timeline.with_previous(revisions, "previous_cost", cost))
@@ -129,7 +143,7 @@ def cost_history_intervals(
         entry(F.when(changed, now).otherwise(previous_start), nothing, cost),
         entry(F.when(changed, previous_start), now, nothing),
     )
-    periods = (
+    return (
         revisions.select(*COST_PAIR, F.inline(entries))
         .dropna(subset="valid_from")
         .groupBy(*COST_PAIR, "valid_from")
@@ -139,4 +153,3 @@ def cost_history_intervals(
             F.count(cost).alias("revisions"),
         )
     )
-    return TableStore(spark, output_dir).replace(COST_HISTORY, periods)

@@ -1,25 +1,18 @@
-"""Profit under revised costs."""
+"""Profit at the costs that were in force when each sale was extracted."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
 from optionledger.operators import costing, feeds
-from optionledger.operators.costing import PAIR, CostRule
+from optionledger.operators.costing import PAIR
 from optionledger.operators.joins import lookup
 from optionledger.operators.ordering import Ordering
-from optionledger.plans.changes.costs import revise_costs, stored_costs
-from optionledger.plans.extracts import read_cost_rule, read_revisions, read_sales
-from optionledger.plans.profit.table import PROFIT_TABLE, in_vin_order, profit_table
-from optionledger.sources.catalog import COSTS, SALES
-from optionledger.sources.claim import claimed
+from optionledger.plans.extracts import read_cost_rule, read_revisions
+from optionledger.sources.catalog import SALES
 from optionledger.sources.inputs import read_table
 from optionledger.sources.scratch import materialize
-from optionledger.sources.store import TableStore
 
-RESTATEMENT_REPORT = "profit_restatement"
-
-_RESTATED = "cost-batches-"
 _MOMENT = (*PAIR, "extracted_at")
 
 
@@ -43,50 +36,6 @@ def profit_at_extract_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return unrevised.unionByName(revised, allowMissingColumns=True)
 
 
-def profit_restatement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Bring the stored profit table up to date with the cost feed, and report what changed.
-
-    The first run builds the sales and profit tables from the extracts. A repeat changes nothing.
-    """
-    store = TableStore(spark, output_dir)
-    with claimed(store.root):
-        if not store.exists(SALES.structured_table):
-            store.replace(SALES.structured_table, read_sales(spark, data_dir))
-        sales = store.read(SALES.structured_table)
-        if not store.exists(PROFIT_TABLE):
-            store.replace(PROFIT_TABLE, profit_table(sales, read_cost_rule(spark, data_dir)))
-        revise_costs(store, data_dir)
-        return restate(store, sales)
-
-
-def restate(store: TableStore, sales: DataFrame) -> DataFrame:
-    """Cost the newly revised codes again in the profit table, and return the pairs that changed.
-
-    A revision reaches other models through its code's average, so a code is redone as a whole.
-    Sales without a code are too, as their cost depends on whether the cost list is empty. All
-    other rows are carried over. The table's stamp says how many cost batches it reflects.
-    """
-    costs, reflected = stored_costs(store), store.stamp(PROFIT_TABLE) or ""
-    since = int(reflected.removeprefix(_RESTATED)) if reflected.startswith(_RESTATED) else 1
-    revised = costs.written_since(since)
-    codes = F.explode(F.array("option_code", F.lit(None))).alias("options_code")
-    affected = materialize(revised.select(codes).distinct())
-
-    def having_code(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, affected, ["options_code"], how, match_nulls=True)
-
-    stored = store.read(PROFIT_TABLE)
-    rule = CostRule.of(materialize(costs.current().select(COSTS.columns)))
-    redone = materialize(rule.apply(having_code(sales, "semi")))
-    report = store.replace(RESTATEMENT_REPORT, _differences(having_code(stored, "semi"), redone))
-    if not affected.isEmpty():
-        rows = in_vin_order(having_code(stored, "anti").unionByName(redone))
-        store.replace(PROFIT_TABLE, rows, stamp=f"{_RESTATED}{store.next_batch(costs.table)}")
-    return report
-
-
 def _revisions_in_force(sales: DataFrame, revisions: DataFrame) -> DataFrame:
     """The `material_cost` and `revised_at` in force at each moment when a revised pair was sold.
 
@@ -106,25 +55,3 @@ def _revisions_in_force(sales: DataFrame, revisions: DataFrame) -> DataFrame:
         .where(F.col("is_sale") & F.isnotnull("in_force"))
         .select(*_MOMENT, "in_force.*")
     )
-
-
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    sides = ("before", "after")
-
-    def on(side: str) -> Column:
-        return F.col("side") == side
-
-    same_rows = F.col("rows_before") == F.col("rows_after")
-    same_profit = F.col("profit_before").eqNullSafe(F.col("profit_after"))
-    change = numbers.minus(numbers.or_zero("profit_after"), numbers.or_zero("profit_before"))
-    return (
-        before.withColumn("side", F.lit("before"))
-        .unionByName(after.withColumn("side", F.lit("after")))
-        .groupBy(*PAIR)
-        .agg(
-            *[F.count_if(on(side)).alias(f"rows_{side}") for side in sides],
-            *[F.sum(F.when(on(side), F.col("profit"))).alias(f"profit_{side}") for side in sides],
-        )
-        .where(~(same_rows & same_profit))
-        .withColumn("profit_change", change)
-    )

@@ -33,8 +33,7 @@ def vehicle_redelivery_merge(
     """
     store = TableStore(spark, output_dir)
     with claimed(store.root):
-        if store.next_batch(CURRENT_SALES) == 0:
-            stored_sales(store).record(read_sales(spark, data_dir))
+        start_sales(store, data_dir)
         merge_sales(store, read_table(spark, data_dir, SALES.feed_table))
     return stored_sales(store).current().select(*SALES.columns, "extracted_at")
 
@@ -45,6 +44,12 @@ def stored_sales(store: TableStore) -> ChangeLog:
     return ChangeLog(store, CURRENT_SALES, schema, ["vin"])
 
 
+def start_sales(store: TableStore, data_dir: str) -> None:
+    """Store the current extract as the sales, unless there are stored sales already."""
+    if store.next_batch(CURRENT_SALES) == 0:
+        stored_sales(store).record(read_sales(store.spark, data_dir))
+
+
 def merge_sales(store: TableStore, feed: DataFrame) -> None:
     """Let each vehicle's newest extract in the feed replace all its older stored rows.
 
@@ -59,8 +64,7 @@ def merge_sales(store: TableStore, feed: DataFrame) -> None:
 
     table = stored_sales(store)
     incoming = feeds.valid(routed).select(*table.schema.names, F.lit(True).alias("is_new"))
-    fed_earlier = table.current().where(F.isnotnull("extracted_at"))
-    sent_again = lookup(fed_earlier, incoming.select("vin").distinct(), ["vin"], "semi")
+    sent_again = table.current(keys=incoming).where(F.isnotnull("extracted_at"))
     rivals = incoming.union(sent_again.withColumn("is_new", F.lit(False)))
     newest = rivals.groupBy("vin").agg(F.max("extracted_at").alias("extracted_at"))
     winners = materialize(

@@ -2,7 +2,7 @@
 
 Senders deliver weeks late and out of order, yet no result depends on where the batches are cut.
 Totals keep one small state row per day or window. Rows that have to be recognized again are kept
-for a limited time by `memory`, and the latest costs live in their output table.
+in tables by `history`, and the latest costs and profits live in their output tables.
 """
 
 from optionledger.streaming.costs import (
@@ -16,12 +16,14 @@ from optionledger.streaming.ingest import (
     stream_route_rows,
 )
 from optionledger.streaming.monitoring import stream_daily_revenue, stream_error_rate
+from optionledger.streaming.profit import stream_feeds_to_profit
 
 __all__ = [
     "stream_costs_after_sale",
     "stream_daily_revenue",
     "stream_drop_redelivered",
     "stream_error_rate",
+    "stream_feeds_to_profit",
     "stream_files_to_raw",
     "stream_latest_costs",
     "stream_profit_rows",

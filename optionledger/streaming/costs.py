@@ -12,12 +12,15 @@ from optionledger.operators.joins import lookup
 from optionledger.plans.extracts import read_cost_rule
 from optionledger.sources.catalog import COSTS, SALES
 from optionledger.sources.changelog import ChangeLog
-from optionledger.streaming import memory
+from optionledger.sources.store import BATCH
+from optionledger.streaming.history import History
 from optionledger.streaming.runner import Pace, StreamRun
 
 PROFIT_ROWS = "streamed_profit"
 LATEST_COSTS = "streamed_latest_costs"
 REVISED_AFTER_SALE = "streamed_revised_after_sale"
+WATCHED_SALES = "streamed_watched_sales"
+WATCHED_REVISIONS = "streamed_watched_revisions"
 
 # How long after a sale a revision still concerns it, and how late either of them may land.
 WATCH_HOURS = 7 * 24
@@ -49,8 +52,7 @@ def stream_latest_costs(
     revisions = feeds.valid(feeds.route_revisions(run.read(COSTS.feed_table)))
 
     def write(batch: DataFrame, number: int) -> None:
-        touched = batch.select(*COST_PAIR).distinct()
-        known = lookup(latest.before(number), touched, COST_PAIR, "semi").select(
+        known = latest.before(number, keys=batch).select(
             *COST_PAIR, F.inline(F.array_compact(F.array("current", "previous")))
         )
         latest.record(_latest_two(known.unionByName(batch)), number)
@@ -68,43 +70,38 @@ def stream_latest_costs(
 
 
 def stream_costs_after_sale(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    pace: Pace = Pace(),
-    salts: int = 8,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Match paid sales with the cost revisions of the following week, whichever arrives first.
 
-    Rows of either feed that are undated or land over a week after their extract are ignored. The
-    sales of one pair and week are spread over `salts` tasks; an output folder must keep its number.
+    Rows of either feed that are undated or land over a week after their extract are ignored. Both
+    sides are stored by week of extract, and the new rows of a batch meet the other side's stored
+    rows of their own and the neighbouring week. So each match is made once, after any pause.
     """
     run = StreamRun(spark, data_dir, output_dir, pace, REVISED_AFTER_SALE)
-    run.warn_if_paused(memory.PAUSE_DAYS)
     in_time = feeds.landed_within(WATCH_HOURS)
-    sales = _watched_sales(run.read(SALES.feed_table).where(in_time), salts)
-    revisions = _watched_revisions(run.read(COSTS.feed_table).where(in_time), salts)
+    sold = _watched_sales(run.read(SALES.feed_table).where(in_time))
+    revised = _watched_revisions(run.read(COSTS.feed_table).where(in_time))
+    sales = History(run.store, WATCHED_SALES, sold.schema, "week")
+    revisions = History(run.store, WATCHED_REVISIONS, revised.schema, "week")
 
-    sold_at, revised_at = F.col("sold_at"), F.col("revised_at")
-    concerns_sale = [
-        F.col("sale_slot") == F.col("revision_slot"),
-        revised_at > sold_at,
-        revised_at <= hours_after(sold_at, WATCH_HOURS),
-        memory.within_memory("sale_seen_at", "revision_seen_at"),
-    ]
-    return run.write_files(
-        sales.join(revisions, concerns_sale).select(
-            "sale_row_id",
-            "revision_row_id",
-            sold_at,
-            revised_at,
-            "vin",
-            *COST_PAIR,
-            "sales_price",
-            "material_cost",
-            numbers.minus("sales_price", "material_cost").alias("revised_profit"),
+    def write(batch: DataFrame, number: int) -> None:
+        is_sale, is_new = F.isnotnull("sold_at"), F.col(BATCH) == number
+        sale_weeks = sales.add(batch.where(is_sale).select(sold.columns), number)
+        revision_weeks = revisions.add(batch.where(~is_sale).select(revised.columns), number)
+        of_new_sales = _matches(
+            sales.read(sale_weeks).where(is_new),
+            revisions.read(sale_weeks | {week + 1 for week in sale_weeks}),
         )
-    )
+        of_earlier_sales = _matches(
+            sales.read(revision_weeks | {week - 1 for week in revision_weeks}).where(~is_new),
+            revisions.read(revision_weeks).where(is_new),
+        )
+        run.store.append(REVISED_AFTER_SALE, of_new_sales.union(of_earlier_sales), number)
+
+    run.for_each_batch(sold.unionByName(revised, allowMissingColumns=True), write)
+    layout = _matches(sales.read([]), revisions.read([])).schema
+    return run.store.read_batches(REVISED_AFTER_SALE, layout).drop(BATCH)
 
 
 def _latest_two(revisions: DataFrame) -> DataFrame:
@@ -124,37 +121,44 @@ def _latest_two(revisions: DataFrame) -> DataFrame:
     )
 
 
-def _watched_sales(feed: DataFrame, salts: int) -> DataFrame:
-    """Each paid sale once, in the slot of its pair, its week and a salt."""
-    sales = (
+def _watched_sales(feed: DataFrame) -> DataFrame:
+    """The paid sales that have a model and a code, keyed like the revisions."""
+    names = {"row_id": "sale_row_id", "extracted_at": "sold_at", **dict(zip(PAIR, COST_PAIR))}
+    return (
         feeds.valid(feeds.route_sales(feed))
         .where(costing.is_paid())
-        .withColumnsRenamed({"row_id": "sale_row_id", "extracted_at": "sold_at"})
-        .select("sale_row_id", "sold_at", "vin", *PAIR, "sales_price")
+        .withColumnsRenamed(names)
+        .select("sale_row_id", "sold_at", "vin", *COST_PAIR, "sales_price")
         .dropna()
+        .withColumn("week", period_number("sold_at", WATCH_HOURS))
     )
-    salt = F.pmod(F.hash(*sales.columns), salts)
-    slot = _slot(*PAIR, week=period_number("sold_at", WATCH_HOURS), salt=salt)
-    return memory.first_copies(sales, "sale_seen_at").withColumn("sale_slot", slot)
 
 
-def _watched_revisions(feed: DataFrame, salts: int) -> DataFrame:
-    """Each revision once in every slot that may hold a sale of the week before it."""
-    revisions = (
+def _watched_revisions(feed: DataFrame) -> DataFrame:
+    return (
         feeds.valid(feeds.route_revisions(feed))
         .withColumnsRenamed({"row_id": "revision_row_id", "extracted_at": "revised_at"})
         .select("revision_row_id", "revised_at", *COST_PAIR, "material_cost")
+        .withColumn("week", period_number("revised_at", WATCH_HOURS))
+    )
+
+
+def _matches(sales: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each sale with the revisions of its pair that follow it closely enough."""
+    sold_at, revised_at = F.col("sold_at"), F.col("revised_at")
+    looking_back = revisions.withColumn("week", F.explode(F.array("week", F.col("week") - 1)))
+    return (
+        lookup(sales, looking_back.drop(BATCH), [*COST_PAIR, "week"], "inner")
+        .where((revised_at > sold_at) & (revised_at <= hours_after(sold_at, WATCH_HOURS)))
+        .select(
+            "sale_row_id",
+            "revision_row_id",
+            sold_at,
+            revised_at,
+            "vin",
+            *COST_PAIR,
+            "sales_price",
+            "material_cost",
+            numbers.minus("sales_price", "material_cost").alias("revised_profit"),
+        )
     )
-    week = period_number("revised_at", WATCH_HOURS)
-    slots = [
-        _slot(*COST_PAIR, week=week - back, salt=F.lit(salt))
-        for back in (0, 1)
-        for salt in range(salts)
-    ]
-    once = memory.first_copies(revisions, "revision_seen_at")
-    return once.withColumn("revision_slot", F.explode(F.array(slots)))
-
-
-def _slot(model: str, code: str, week: Column, salt: Column) -> Column:
-    parts = {"model": F.col(model), "code": F.col(code), "week": week, "salt": salt}
-    return F.struct([value.alias(name) for name, value in parts.items()])

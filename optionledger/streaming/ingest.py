@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionledger.functions.times import utc_date
+from optionledger.functions.text import digest
+from optionledger.functions.times import period_number, utc_date
 from optionledger.operators import feeds, records
 from optionledger.sources.catalog import SALES
 from optionledger.sources.inputs import LANDING_FILES
-from optionledger.streaming import memory
+from optionledger.streaming.history import History
 from optionledger.streaming.runner import Pace, StreamRun
 
 RAW_RECORDS = "streamed_raw_records"
@@ -56,17 +57,22 @@ def stream_drop_redelivered(
 ) -> DataFrame:
     """Pass each record of the sales feed on once, however often it is delivered.
 
-    Rows that are undated, or land over 14 days after their extract, go to a side table instead.
+    Rows that are undated, or land over 14 days after their extract, go to a side table instead. A
+    batch is compared with the records of its own days of extract only, however long ago they came.
     """
     run = StreamRun(spark, data_dir, output_dir, pace, UNIQUE_RECORDS)
-    run.warn_if_paused(memory.PAUSE_DAYS)
     feed, in_time = run.read(SALES.feed_table), feeds.landed_within(REDELIVERY_HOURS)
-    passed = memory.first_copies(feed.where(in_time).select(*feeds.RECORD), "seen_at", ["content"])
-    unique, _ = run.append_to_tables(
-        passed.unionByName(feed.where(~in_time), allowMissingColumns=True),
-        {
-            UNIQUE_RECORDS: lambda rows: rows.where(F.isnotnull("seen_at")).select(*feeds.RECORD),
-            SET_ASIDE_RECORDS: lambda rows: rows.where(F.isnull("seen_at")).select(feed.columns),
-        },
-    )
-    return unique
+
+    def records_of(rows: DataFrame) -> DataFrame:
+        day = period_number("extracted_at", 24).alias("day")
+        return rows.where(in_time).select(*feeds.RECORD, digest("content").alias("digest"), day)
+
+    identity = ["row_id", "extracted_at", "digest"]
+    unique = History(run.store, UNIQUE_RECORDS, records_of(feed).schema, "day", identity)
+
+    def write(batch: DataFrame, number: int) -> None:
+        run.store.append(SET_ASIDE_RECORDS, batch.where(~in_time), number)
+        unique.add(records_of(batch), number)
+
+    run.for_each_batch(feed, write)
+    return unique.read().select(*feeds.RECORD)

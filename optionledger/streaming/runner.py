@@ -1,10 +1,7 @@
 """Running a stream into the tables of an output folder, exactly once."""
 
-import logging
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,8 +11,6 @@ from optionledger.sources.changelog import ChangeLog
 from optionledger.sources.inputs import stream_table
 from optionledger.sources.store import BATCH, TableStore
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,17 +38,6 @@ class StreamRun:
         """An input table as a stream."""
         return stream_table(self.store.spark, self._data_dir, table, self._pace.files_per_batch)
 
-    def warn_if_paused(self, days: int) -> None:
-        """Log a warning if the last batch is older than the stream's memory allows for."""
-        last_batch = max((self._checkpoint / "commits").children().values(), default=time.time())
-        if timedelta(seconds=time.time() - last_batch) > timedelta(days=days):
-            log.warning(
-                "%s last ran over %d days ago and may no longer relate new rows to those before"
-                " the pause. A run into a new output folder rebuilds it exactly.",
-                self._name,
-                days,
-            )
-
     def write_files(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Run the stream into Spark's file sink, and return the table that has the run's name."""
         path = str(self.store.root / self._name)

@@ -1,6 +1,7 @@
 """Stored tables end the same however the feeds are split, ordered or repeated."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -11,16 +12,21 @@ from optionledger.plans.changes import (
 )
 from optionledger.plans.changes.costs import CURRENT_COSTS
 from optionledger.plans.changes.vehicles import CURRENT_SALES
-from optionledger.plans.profit.table import PROFIT_TABLE
+from optionledger.plans.ingest import base_data_structured
+from optionledger.plans.profit.table import PROFIT_TABLE, production_cost_and_profit
 from optionledger.sources.catalog import COSTS, SALES
 from optionledger.sources.store import TableStore
-from tests.odd_tables import odd_rows
+from optionledger.streaming.profit import stored_profit, stream_feeds_to_profit
+from tests.odd_tables import cost, fed_cost, fed_sale, odd_rows, sale
 from tests.support import (
+    AS_IF_LARGE,
     assert_matches_sql,
     assert_same_rows,
     rows_of,
     run_sql,
+    settings,
     stored_column,
+    write_file,
     write_tables,
 )
 
@@ -56,20 +62,71 @@ def test_a_feed_applied_in_parts_and_again(spark, tmp_path, odd_dir, job, source
     assert store.read(f"{table}_error").count() == set_aside
 
 
-@pytest.mark.parametrize("changes", [{}, {COSTS.name: []}], ids=["usual", "empty cost list"])
-def test_a_restated_table_equals_a_full_rebuild(spark, tmp_path, changes):
-    tables, output = odd_rows() | changes, tmp_path / "out"
-    most = [row for row in tables[COSTS.feed_table] if "B1" not in row[-1]]
-    earlier = write_tables(tmp_path / "earlier", **tables | {COSTS.feed_table: most})
-    folder = write_tables(tmp_path / "in", **tables)
-    first, second, third = (
-        {code for _, code, *_ in rows_of(profit_restatement(spark, source, str(output)))}
-        for source in (earlier, folder, folder)
-    )
-    assert len(first) > 1 and second == {"B1"} and third == set()
-    assert len(list(output.glob(f"_replaced/{PROFIT_TABLE}/*"))) == 2
+def files_in(folder: Path) -> dict[str, int]:
+    """Every file below the folder, with the time of its last change."""
+    return {str(file): file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+
 
+def restate(spark, folder: str, output: Path, feed: list[tuple]) -> set[str]:
+    """Restate with the given cost feed, check the stored table, and return the reported codes."""
+    write_file(Path(folder, f"{COSTS.feed_table}.parquet"), COSTS.feed_table, feed)
+    report = rows_of(profit_restatement(spark, folder, str(output)))
     stored = TableStore(spark, str(output)).read(PROFIT_TABLE)
     assert_same_rows(rows_of(stored), run_sql(FULL_REBUILD, folder).fetchall())
     vins = [vin for file in stored_column(output / PROFIT_TABLE, "vin") for vin in file]
     assert vins == sorted(vins)
+    return {code for _, code, *_ in report}
+
+
+@pytest.mark.parametrize("changes", [{}, {COSTS.name: []}], ids=["usual", "empty cost list"])
+def test_a_restated_table_equals_a_rebuild_and_a_repeat_writes_nothing(spark, tmp_path, changes):
+    tables, output = odd_rows() | changes, tmp_path / "out"
+    folder, feed = write_tables(tmp_path / "in", **tables), tables[COSTS.feed_table]
+    with settings(spark, AS_IF_LARGE):
+        assert len(restate(spark, folder, output, [row for row in feed if "B1" not in row[-1]])) > 1
+        assert restate(spark, folder, output, feed) == {"B1"}
+        before = files_in(output)
+        assert restate(spark, folder, output, feed) == {"B1"} and files_in(output) == before
+
+
+def test_tables_from_other_jobs_or_other_extracts_are_not_trusted(spark, tmp_path):
+    tables, output = odd_rows(), tmp_path / "out"
+    folder, feed = write_tables(tmp_path / "in", **tables), tables[COSTS.feed_table]
+    base_data_structured(spark, folder, str(output))
+    for _ in range(2):
+        production_cost_and_profit(spark, folder, str(output))
+        restate(spark, folder, output, feed)
+    write_file(Path(folder, "base_data.parquet"), SALES.name, tables[SALES.name][:50])
+    restate(spark, folder, output, feed)
+
+
+def test_an_update_rewrites_only_its_vin_ranges_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    sales = [sale(f"v{number:03}", "rare" if number == 299 else "o", "9") for number in range(300)]
+    folder, output = write_tables(tmp_path / "in", base_data=sales), tmp_path / "out"
+    feed = [fed_cost(1, 0, "1"), fed_cost(2, 0, "2", "rare"), fed_cost(3, 1, "3")]
+    with settings(spark, AS_IF_LARGE):
+        restate(spark, folder, output, feed[:1])
+        before = set((output / PROFIT_TABLE).glob("part-*"))
+        restate(spark, folder, output, feed[:2])
+        assert len(before) == 3 and len(before & set((output / PROFIT_TABLE).glob("part-*"))) == 2
+
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(TableStore, "replace_parts", None)
+        restate(spark, folder, output, feed)
+    restate(spark, folder, output, feed)
+
+
+def test_streamed_profit_writes_only_the_vehicles_that_a_batch_reaches(spark, tmp_path):
+    sales = [sale("sent", "x", "9"), sale("recosted", "y", "9", "n"), sale("left", "x", "9")]
+    folder = write_tables(
+        tmp_path / "in",
+        base_data=sales,
+        options_data=[cost("o", "30")],
+        base_data_feed=[fed_sale(1, 0, vin="sent"), fed_sale(2, 0, "n/a", vin="left")],
+        options_data_feed=[fed_cost(1, 0, "4", "y")],
+    )
+    stream_feeds_to_profit(spark, folder, str(tmp_path / "out"))
+    store = TableStore(spark, str(tmp_path / "out"))
+    written = stored_profit(store).written_since(1).select("vin", "options_code", "profit")
+    assert_same_rows(rows_of(written), [("sent", "o", 70), ("recosted", "y", 5)])
+    assert store.read(f"{CURRENT_SALES}_error").count() == 1

@@ -1,21 +1,22 @@
 """The streams give the same tables whatever the batches, their order, and the stops in between."""
 
+import json
 import os
 import random
 import time
 from pathlib import Path
 
 import pytest
-from pyspark.sql.streaming import StreamingQuery
 
 from optionledger import streaming
 from optionledger.jobs import JOBS
 from optionledger.plans.ingest import csv_files_to_raw
 from optionledger.session import stream_defaults
 from optionledger.sources.store import TableStore
+from optionledger.streaming.history import History
 from optionledger.streaming.ingest import SET_ASIDE_RECORDS
 from optionledger.streaming.runner import Pace
-from tests.odd_tables import odd_rows
+from tests.odd_tables import fed_cost, fed_sale, odd_rows
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
@@ -54,7 +55,8 @@ def interrupted(request, spark, tmp_path_factory):
 
     def run(name: str):
         folder, output = root / name / "in", root / name / "out"
-        write_file(folder / "options_data.parquet", "options_data", odd_rows()["options_data"])
+        for table in ("base_data", "options_data"):
+            write_file(folder / f"{table}.parquet", table, odd_rows()[table])
         land_third(folder, 0)
         JOBS[name](spark, str(folder), str(output))
         forget_commit(output, 0)
@@ -75,24 +77,65 @@ def test_shuffled_batches_and_a_crash_change_nothing(spark, odd_dir, interrupted
         assert_matches_sql(result, JOBS[name], odd_dir)
 
 
-def test_late_rows_are_set_aside_and_a_long_pause_is_reported(spark, tmp_path, odd_dir, caplog):
+def test_late_rows_are_set_aside(spark, tmp_path, odd_dir):
     streaming.stream_drop_redelivered(spark, odd_dir, str(tmp_path))
     set_aside = TableStore(spark, str(tmp_path)).read(SET_ASIDE_RECORDS).drop("batch")
     late = "FROM base_data_feed WHERE (landed_at <= extracted_at + INTERVAL 336 HOUR) IS NOT TRUE"
     assert_same_rows(rows_of(set_aside), run_sql(late, odd_dir).fetchall())
-    assert not caplog.records
-
-    for commit in tmp_path.glob("_checkpoints/*/commits/*"):
-        os.utime(commit, (0, time.time() - 15 * DAY))
-    streaming.stream_drop_redelivered(spark, odd_dir, str(tmp_path))
-    assert "last ran over 14 days ago" in caplog.text
 
 
-def test_the_join_of_the_two_feeds_expires_its_state(spark, odd_dir, monkeypatch, capsys):
-    monkeypatch.setattr(StreamingQuery, "stop", StreamingQuery.explain)
-    streaming.stream_costs_after_sale(spark, odd_dir, salts=1)
-    plan = capsys.readouterr().out
-    assert "left value predicate" in plan and "right value predicate" in plan
+@pytest.fixture
+def after_a_pause(spark, tmp_path, monkeypatch):
+    """Run a job on two deliveries 60 days apart; give its rows and the periods it read last."""
+
+    def run(job, *deliveries: dict[str, list[tuple]]) -> tuple[list[tuple], set[int]]:
+        periods, read = set(), History.read
+
+        def noting(history, wanted=None):
+            periods.update(wanted or ())
+            return read(history, wanted)
+
+        monkeypatch.setattr(History, "read", noting)
+        for number, delivery in enumerate(deliveries):
+            for table, rows in delivery.items():
+                write_file(tmp_path / "in" / f"{table}.parquet" / f"{number}.parquet", table, rows)
+            turn_back_clock(tmp_path / "out", 60 * DAY)
+            periods.clear()
+            result = rows_of(job(spark, str(tmp_path / "in"), str(tmp_path / "out")))
+        return result, periods
+
+    return run
+
+
+def turn_back_clock(output: Path, seconds: int) -> None:
+    """Make a stream's checkpoint say that its batches ran that much earlier."""
+    for file in output.glob("_checkpoints/*/offsets/[0-9]*"):
+        version, settings_line, *offsets = file.read_text().split("\n")
+        batch = json.loads(settings_line)
+        batch["batchTimestampMs"] -= seconds * 1000
+        file.write_text("\n".join([version, json.dumps(batch), *offsets]))
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+
+
+def test_a_redelivery_is_dropped_after_any_pause_by_reading_its_day_alone(after_a_pause):
+    first, other, new = (fed_sale(row_id, hours) for row_id, hours in ((1, 0), (2, 500), (3, 1)))
+    rows, days = after_a_pause(
+        streaming.stream_drop_redelivered,
+        {"base_data_feed": [first, other]},
+        {"base_data_feed": [first, new]},
+    )
+    assert sorted(row[0] for row in rows) == [1, 2, 3] and len(days) == 1
+
+
+def test_a_match_is_made_after_any_pause_by_reading_nearby_weeks_alone(after_a_pause):
+    sales = [fed_sale(1, 0), fed_sale(2, 5000)], [fed_sale(1, 0), fed_sale(3, 1)]
+    revisions = [fed_cost(7, 1, "5")], [fed_cost(8, 168, "6"), fed_cost(9, 170, "7")]
+    rows, weeks = after_a_pause(
+        streaming.stream_costs_after_sale,
+        *[{"base_data_feed": s, "options_data_feed": r} for s, r in zip(sales, revisions)],
+    )
+    assert sorted(row[:2] for row in rows) == [(1, 7), (1, 8), (3, 8)]
+    assert max(weeks) - min(weeks) <= 2
 
 
 def test_stream_defaults_yield_to_the_callers_settings_and_do_not_last(spark):
