@@ -7,6 +7,7 @@ from optionledger.plans.ingest.load import (
 )
 from optionledger.plans.ingest.quarantine import error_rows_replay, feed_structured_with_quarantine
 from optionledger.plans.ingest.raw import csv_files_to_raw, json_lines_to_raw, raw_extra_columns
+from optionledger.plans.ingest.reload import delivery_reload_log
 from optionledger.plans.ingest.tables import (
     base_data_error,
     base_data_structured,
@@ -21,6 +22,7 @@ __all__ = [
     "base_data_structured",
     "configured_source_ingest",
     "csv_files_to_raw",
+    "delivery_reload_log",
     "error_rows_replay",
     "feed_structured_with_quarantine",
     "json_lines_to_raw",
