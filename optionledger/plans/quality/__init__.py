@@ -7,6 +7,7 @@ from optionledger.plans.quality.deliveries import (
     landing_header_drift,
     landing_readiness,
 )
+from optionledger.plans.quality.drift import sales_drift_between_loads
 from optionledger.plans.quality.raw_layer import (
     error_breakdown,
     layer_reconciliation,
@@ -34,6 +35,7 @@ __all__ = [
     "raw_key_inventory",
     "repair_missing_keys",
     "repeated_option_rows",
+    "sales_drift_between_loads",
     "unreadable_number_audit",
     "vehicle_audit_sample",
 ]
