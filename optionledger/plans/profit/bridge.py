@@ -1,6 +1,6 @@
 """Why the profit of the current extracts differs from that of the earlier load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
@@ -11,16 +11,22 @@ from optionledger.sources.catalog import COSTS, SALES
 from optionledger.sources.inputs import read_table
 from optionledger.sources.scratch import materialize
 
-_MEASURES = ("rows", "revenue", "profit")
+_MEASURES = {
+    "rows": "row_count",
+    "uncosted": "uncosted_rows",
+    "revenue": "revenue",
+    "profit": "profit",
+}
 
 
 def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each model's change in profit since the raw layer's load into its causes.
 
-    For an option with costed rows in both loads, `volume_effect` is what the new number of rows
-    would have added at the old profit per row. `price_effect` and `cost_effect` are what the new
-    mean price and mean cost made of that. Options with such rows in one load only count under
-    `added_options` or `dropped_options`. The five add up exactly to the change.
+    Options that were sold in one load only count under `added_options` or `dropped_options`. For
+    one sold in both, `volume_effect` is what the new number of rows would have added at the old
+    profit per row, and `price_effect` and `cost_effect` are what the new mean price and mean cost
+    made of that. If it lacks a cost in either load, its profits cannot be compared in this way, and
+    its whole change is a `coverage_effect`. The six add up exactly to the model's change.
     """
     old_sales, old_costs = (
         layers.raw_to_structured(read_table(spark, data_dir, source.raw_table), source)
@@ -29,55 +35,43 @@ def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     before = _costed(CostRule.of(materialize(old_costs)), old_sales, "before")
     after = _costed(read_cost_rule(spark, data_dir), read_sales(spark, data_dir), "after")
     measures = [f"{name}_{side}" for name in _MEASURES for side in ("before", "after")]
-    at_new_volume = {
-        f"{name}_scaled": numbers.divided(
-            numbers.times(f"{name}_before", "rows_after"), "rows_before"
-        )
-        for name in ("revenue", "profit")
-    }
+    added, dropped = F.isnull("rows_before"), F.isnull("rows_after")
+    uncosted = F.col("uncosted_before") + F.col("uncosted_after")
+    comparable = uncosted == 0
+
+    def at_new_volume(name: str) -> Column:
+        return numbers.divided(numbers.times(f"{name}_before", "rows_after"), "rows_before")
+
     pairs = (
         before.unionByName(after, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(*sums(*measures))
-        .withColumns(at_new_volume)
+        .withColumns({name: numbers.or_zero(name) for name in ("profit_before", "profit_after")})
+        .withColumns({f"{name}_scaled": at_new_volume(name) for name in ("revenue", "profit")})
+        .withColumns(
+            {
+                "change": numbers.minus("profit_after", "profit_before"),
+                "price": numbers.minus("revenue_after", "revenue_scaled"),
+                "margin": numbers.minus("profit_after", "profit_scaled"),
+            }
+        )
     )
-
-    # An option is kept if it has costed rows in both loads.
-    totals = {
-        **{name: F.col(name) for name in ("profit_before", "profit_after", *at_new_volume)},
-        **{
-            f"kept_{name}": F.when(F.isnotnull("profit_scaled"), F.col(name))
-            for name in ("profit_before", "profit_after", "revenue_after")
-        },
+    steps = {
+        "profit_before": F.col("profit_before"),
+        "volume_effect": F.when(comparable, numbers.minus("change", "margin")),
+        "price_effect": F.when(comparable, F.col("price")),
+        "cost_effect": F.when(comparable, numbers.minus("margin", "price")),
+        "coverage_effect": F.when(uncosted > 0, F.col("change")),
+        "added_options": F.when(added, F.col("change")),
+        "dropped_options": F.when(dropped, F.col("change")),
+        "profit_after": F.col("profit_after"),
     }
-    models = pairs.groupBy("model_text").agg(
-        *[numbers.or_zero(F.sum(value)).alias(name) for name, value in totals.items()]
-    )
-    return (
-        models.withColumn("price_effect", numbers.minus("kept_revenue_after", "revenue_scaled"))
-        .withColumn("margin_effect", numbers.minus("kept_profit_after", "profit_scaled"))
-        .select(
-            "model_text",
-            "profit_before",
-            numbers.minus("profit_scaled", "kept_profit_before").alias("volume_effect"),
-            "price_effect",
-            numbers.minus("margin_effect", "price_effect").alias("cost_effect"),
-            numbers.minus("profit_after", "kept_profit_after").alias("added_options"),
-            numbers.minus("kept_profit_before", "profit_before").alias("dropped_options"),
-            "profit_after",
-        )
+    return pairs.groupBy("model_text").agg(
+        *[numbers.or_zero(F.sum(value)).alias(name) for name, value in steps.items()]
     )
 
 
 def _costed(rule: CostRule, sales: DataFrame, side: str) -> DataFrame:
-    """The number, revenue and profit of each pair's rows that have a cost."""
-    return (
-        rule.totals_per_pair(sales)
-        .select(
-            *PAIR,
-            (F.col("row_count") - F.col("uncosted_rows")).alias(f"rows_{side}"),
-            F.col("costed_revenue").alias(f"revenue_{side}"),
-            F.col("profit").alias(f"profit_{side}"),
-        )
-        .where(F.col(f"rows_{side}") > 0)
-    )
+    """The `_MEASURES` of each pair in one load."""
+    totals = rule.totals_per_pair(sales)
+    return totals.select(*PAIR, *[F.col(of).alias(f"{to}_{side}") for to, of in _MEASURES.items()])

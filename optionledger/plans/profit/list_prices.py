@@ -4,25 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
-from optionledger.operators import costing, layers, records
+from optionledger.operators import costing
 from optionledger.operators.costing import PAIR
-from optionledger.operators.joins import lookup
-from optionledger.plans.extracts import read_cost_rule, read_sales
-from optionledger.sources.catalog import LIST_PRICES
-from optionledger.sources.inputs import LANDING_FILES, read_table
-from optionledger.sources.scratch import materialize
+from optionledger.plans.extracts import read_cost_rule, read_list_prices, read_sales
 
 
 def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the paid sales of each option with its latest list price and its cost.
 
-    The list price is the highest positive one of the pair's last `period`. `discount` is the
-    revenue lost against it, and `discount_rate` that as a share. `list_profit` is what one sale at
-    the list price leaves after `unit_cost`, the mean known cost of the pair or else of its code.
+    Every pair with a paid sale has a row, with nulls if the price list lacks it. The list price is
+    the highest positive one of the pair's last `period`. `discount` is the revenue lost against it,
+    and `discount_rate` that as a share. `list_profit` is what one sale at the list price leaves
+    after `unit_cost`, the mean known cost of the pair or else of its code.
     """
-    raw = records.source_to_raw(read_table(spark, data_dir, LANDING_FILES), LIST_PRICES)
-    latest = materialize(
-        costing.keyed_like_sales(layers.raw_to_structured(raw, LIST_PRICES))
+    latest = (
+        read_list_prices(spark, data_dir)
         .where(F.col("list_price") > 0)
         .groupBy(*PAIR)
         .agg(F.max(F.struct("period", "list_price")).alias("latest"))
@@ -35,7 +31,8 @@ def list_price_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("sale_count"), F.sum("sales_price").alias("revenue"))
     )
     return (
-        lookup(read_cost_rule(spark, data_dir).with_mean_costs(latest), sold, PAIR, "inner")
+        read_cost_rule(spark, data_dir)
+        .with_mean_costs(sold.join(latest, list(PAIR), "left"))
         .withColumn("unit_cost", F.coalesce("pair_cost", "code_cost"))
         .withColumn("at_list_price", numbers.times("list_price", "sale_count"))
         .withColumn("discount", numbers.minus("at_list_price", "revenue"))
