@@ -129,7 +129,8 @@ class JaccardJoin:
             .where(self._enough(F.col("shared"), F.col("n_shingles")))
             .select("doc_id")
         )
-        return settle(self._docs.join(wanted, "doc_id", "semi").withColumn("text", whole_text()))
+        texts = self._docs.join(wanted, "doc_id", "semi").dropDuplicates(["doc_id"])
+        return settle(texts.withColumn("text", whole_text()))
 
     @cached_property
     def _prefixes(self) -> DataFrame:
