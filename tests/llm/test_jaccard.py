@@ -10,7 +10,14 @@ from optionledger.llm import jaccard
 from optionledger.llm.jaccard import JaccardJoin
 from optionledger.llm.queries import near_duplicate_groups
 from tests.llm.corpus import documents, table, with_clashes, words
-from tests.support import AS_IF_LARGE, assert_same_rows, read_rows, rows_of, settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    read_rows,
+    rows_of,
+    settings,
+)
 
 ODD_TEXTS = [None, "", " \t\n", " \t\n", "One", "ONE\n", "one two", "É", "é", "a\u00a0b", "a b"]
 
@@ -115,7 +122,9 @@ def test_nothing_to_join(spark, texts):
 def test_on_the_sample_documents(spark, data_dir):
     docs = sorted(read_rows(data_dir, "documents"), key=lambda doc: doc["doc_id"])
     expected = components_by_hand([doc["text"] for doc in docs])
+    result = near_duplicate_groups(spark, data_dir)
+    assert_matches_sql(result, near_duplicate_groups, data_dir)
     assert_same_rows(
-        rows_of(near_duplicate_groups(spark, data_dir).drop("set_id")),
+        rows_of(result.drop("set_id")),
         [(docs[own]["doc_id"], size, docs[first]["doc_id"]) for own, size, first in expected],
     )
