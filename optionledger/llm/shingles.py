@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from optionledger.llm.batches import computed, lists, sliced
 from optionledger.llm.columns import whole_text
 from optionledger.llm.tables import settle, shuffle_partitions
-from optionledger.llm.words import shingle_sets
+from optionledger.llm.words import MIXER, shingle_sets
 
 # A task holds about this many shingles while it looks for the repeated ones.
 _BUCKET_SHINGLES = 1_000_000
@@ -35,11 +35,13 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
 def count_shared(docs: DataFrame, width: int, total: int) -> DataFrame:
     """An upper bound, `shared`, on how many of a document's shingles occur in other documents.
 
-    This is the one step that moves all `total` shingles, so they travel packed by bucket and
-    cut to 32 bits. The buckets grow in number with the corpus; hence about one shingle in
-    4,000 is wrongly counted as shared at any size. Documents that share nothing have no row.
+    This is the one step that moves all `total` shingles, so they travel packed by bucket and cut to
+    32 bits, and the counts travel back packed too. The buckets grow in number with the corpus, and
+    so about one shingle in 4,000 is wrongly counted at any size. A document that shares nothing has
+    no row.
     """
-    buckets = max(total // _BUCKET_SHINGLES, 4 * shuffle_partitions(docs.sparkSession))
+    tasks = shuffle_partitions(docs.sparkSession)
+    buckets = max(total // _BUCKET_SHINGLES, tasks)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in _postings(batches, width):
@@ -47,11 +49,16 @@ def count_shared(docs: DataFrame, width: int, total: int) -> DataFrame:
 
     return (
         _texts(docs)
-        .mapInArrow(pack, "bucket bigint, keys array<int>, owners array<bigint>")
+        .mapInArrow(pack, "bucket int, keys array<int>, owners array<bigint>")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
-        .applyInArrow(_shared_in_bucket, "doc_id bigint, shared bigint")
-        .groupBy("doc_id")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(
+            lambda rows: _shared_in_bucket(rows, buckets),
+            "bucket int, owners array<bigint>, counts array<bigint>",
+        )
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_summed_by_owner, "doc_id bigint, shared bigint")
     )
 
 
@@ -103,22 +110,38 @@ def _packed(postings: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     keys, bucket = shingles.astype(np.int32), (shingles >> 32) % buckets
     order = np.argsort(shingles)
     further = order[2:][shingles[order[2:]] == shingles[order[:-2]]]
-    keys[further], bucket[further] = _KNOWN_SHARED, owners[further] % buckets
+    keys[further], bucket[further] = _KNOWN_SHARED, _owner_bucket(owners[further], buckets)
+    return _by_bucket(bucket, keys=keys, owners=owners)
+
+
+def _shared_in_bucket(rows: pa.Table, buckets: int) -> pa.Table:
+    """How many of a bucket's repeated keys each owner has, now in buckets of owners."""
+    keys, owners = _unpacked(rows, "keys", "owners")
+    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    shared = (counts[which] > 1) | (keys == _KNOWN_SHARED)
+    owners, counts = np.unique(owners[shared], return_counts=True)
+    return pa.table(_by_bucket(_owner_bucket(owners, buckets), owners=owners, counts=counts))
+
 
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+def _summed_by_owner(rows: pa.Table) -> pa.Table:
+    owners, counts = _unpacked(rows, "owners", "counts")
+    owners, which = np.unique(owners, return_inverse=True)
+    return pa.table({"doc_id": owners, "shared": np.bincount(which, counts).astype(np.int64)})
+
+
+def _owner_bucket(owners: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket that does not follow any pattern in the ids."""
+    return (owners.view(np.uint64) * MIXER >> np.uint64(32)).view(np.int64) % buckets
+
+
+def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its share of each column as a list."""
+    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     offsets = np.append(starts, len(order))
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[starts]],
-            "keys": lists(offsets, keys[order]),
-            "owners": lists(offsets, owners[order]),
-        }
-    )
+    packed = {name: lists(offsets, values[order]) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **packed})
 
 
-def _shared_in_bucket(rows: pa.Table) -> pa.Table:
-    keys, owners = (pc.list_flatten(rows[name]).to_numpy() for name in ("keys", "owners"))
-    _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = (counts[which] > 1) | (keys == _KNOWN_SHARED)
-    return pa.table(list(np.unique(owners[shared], return_counts=True)), ["doc_id", "shared"])
+def _unpacked(rows: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [pc.list_flatten(rows[name]).to_numpy() for name in columns]

@@ -10,7 +10,7 @@ import xxhash
 from optionledger.llm.batches import offsets_of, ranges
 
 # 2**64 divided by the golden ratio: an odd multiplier that spreads bits well.
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     shingles = np.zeros(starts[-1], np.uint64)
     for place in range(width):
         shingles ^= shingles >> np.uint64(32)
-        shingles *= _MIXER
+        shingles *= MIXER
         shingles += padded[place : place + len(shingles)]
 
     counts = np.maximum(lengths - width + 1, lengths > 0)
