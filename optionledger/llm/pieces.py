@@ -2,7 +2,7 @@
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -24,6 +24,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1 << 18, 64
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -58,9 +59,8 @@ class PieceModel:
         model = cls(ids, {piece: -file.get_score(ids[piece]) for piece in ids}, byte_ids, surfaces)
 
         trial = "  \N{LATIN SMALL LIGATURE FI}\tA\0" + "".join(list(ids)[::64])
-        cuts_at_spaces = not any(" " in piece.lstrip(" ") for piece in ids)
         encoded = next(model._encoded([pa.array([trial])]))[0].as_py()
-        if not cuts_at_spaces or set("".join(ids)) - ids.keys() or encoded != file.encode(trial):
+        if set("".join(ids)) - ids.keys() or encoded != file.encode(trial):
             raise ValueError(f"{path} is not a plain byte-pair model with byte fallback")
         return model
 
@@ -81,7 +81,7 @@ class PieceModel:
 
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """No piece reaches from a word into the next, so each distinct word is split only once."""
-        table = PrefixTable(self.ranks)
+        table, borders = PrefixTable(self.ranks), _borders(self.ids)
         packed = {piece: np.int32(number).tobytes() for piece, number in self.ids.items()}
         byte_ids = np.array(self.byte_ids, np.int32)
 
@@ -91,7 +91,7 @@ class PieceModel:
 
         remembered = lru_cache(_REMEMBERED_WORDS)(ids_of)
         for texts in sliced(batches):
-            words, first_words = _words(texts)
+            words, first_words = _words(texts, borders)
             encoded = [
                 remembered(word) if len(word) <= _LONGEST_REMEMBERED else ids_of(word)
                 for word in words.dictionary.to_numpy(zero_copy_only=False)
@@ -122,13 +122,22 @@ def _text(data: bytes) -> str:
         return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words, each with the spaces before it, and the offsets of each text's words."""
+def _borders(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether they belong to characters that no piece has side by side."""
+    borders = np.ones((256, 256), bool)
+    borders[:, _CONTINUATION_BYTES] = False
+    for first, second in {pair for piece in pieces for pair in pairwise(piece.encode())}:
+        borders[first, second] = False
+    return borders
+
+
+def _words(texts: pa.Array, borders: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The stretches between borders, mostly words, and the offsets of each text's own."""
     spaced = [(text and f" {text}").replace(_SPACE_MARK, " ").encode() for text in texts.tolist()]
     data, text_starts = b"".join(spaced), offsets_of(np.fromiter(map(len, spaced), np.int64))
-    space = np.frombuffer(data, np.uint8) == ord(" ")
+    values = np.frombuffer(data, np.uint8)
     opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = space[1:] & ~space[:-1]
+    opens[1:-1] = borders[values[:-1], values[1:]]
     opens[text_starts] = True
     starts = np.flatnonzero(opens)
     words = pa.LargeStringArray.from_buffers(len(starts) - 1, *map(pa.py_buffer, (starts, data)))
