@@ -1,3 +1,3 @@
 """Cost and profit of vehicle options, from delivered files to reports, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
