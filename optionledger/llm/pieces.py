@@ -79,6 +79,15 @@ class PieceModel:
         """
         return computed(self._decoded, F.coalesce(ids, F.array().cast("array<int>")), "string")
 
+    def round_trip(self, text: Column | str = "text") -> Column:
+        """A struct of the text's `ids` and their `decoded` text, from a single Python worker."""
+
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encoded(batches):
+                yield pa.StructArray.from_arrays([ids, self._decoded(ids)], ["ids", "decoded"])
+
+        return streamed(both, whole_text(text), "ids array<int>, decoded string")
+
     def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         """No piece reaches from a word into the next, so each distinct word is split only once."""
         table, borders = PrefixTable(self.ranks), _borders(self.ids)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from optionledger.llm.columns import with_fields
 from optionledger.llm.exact_dedup import equal_texts, without_white_space
 from optionledger.llm.jaccard import JaccardJoin
 from optionledger.llm.language import LanguageModel
@@ -54,8 +55,7 @@ def token_digests(spark: SparkSession, data_dir: str, model_file: str | None = N
     model = PieceModel.load(model_file)
     return (
         read_corpus_table(spark, data_dir, "documents")
-        .select("doc_id", model.encode("text").alias("ids"))
-        .withColumn("decoded", model.decode("ids"))
+        .transform(with_fields, model.round_trip("text"))
         .select(
             "doc_id",
             F.size("ids").cast("bigint").alias("n_tokens"),
