@@ -4,7 +4,8 @@
 
 A stage is a function of the session, the documents that the stage before it kept, and the folder
 of input tables. All but the last return the columns of `documents`; other columns are ignored.
-Documents are told apart by `doc_id`, texts of any length count whole, and no rows give no rows.
+Texts of any length count whole, and no rows give no rows. Documents are told apart by `doc_id`, so
+repeated rows stay or go together, and the near-duplicate and mixing stages drop a row without one.
 """
 
 import sys
@@ -12,7 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from optionledger.llm.columns import whole_text
+from optionledger.llm.columns import whole_text, with_fields
 from optionledger.llm.jaccard import JaccardJoin
 from optionledger.llm.line_dedup import remove_repeated_lines
 from optionledger.llm.pieces import PieceModel
@@ -57,10 +58,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `ids`, none for null. `lossless` says that they decode to it."""
-    model = PieceModel.load()
     return (
-        docs.select(*COLUMNS, model.encode("text").alias("ids"))
-        .withColumn("lossless", model.decode("ids") == whole_text())
+        with_fields(docs.select(*COLUMNS), PieceModel.load().round_trip("text"))
+        .withColumn("lossless", F.col("decoded") == whole_text())
         .withColumn("n_tokens", F.size("ids").cast("bigint"))
         .select("doc_id", "lang", "source", "n_tokens", "ids", "lossless")
     )
