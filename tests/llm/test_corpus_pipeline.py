@@ -1,6 +1,7 @@
 """Each stage's decisions take effect, and the stages together turn documents into ids."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -58,11 +59,15 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, corpus_dir, t
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
     long = prose(random.Random(2), 20_000)
     rows = [(1, None, None, None, None), (2, "", "", "", 0), (3, long, "xx", None, len(long))]
-    rows += [(4, "same row", "xx", "site", 8)] * 2
+    rows += [(4, "same row", "xx", "site", 8)] * 2 + [(None, "no id", "xx", "site", 5)]
     docs = table(spark, SCHEMAS["documents"], rows)
     docs = with_clashes(docs, "predicted", "removed_lines", "component_id", "sampled", "ids")
-    kept = sorted(doc_id for doc_id, *_ in rows_of(stage(spark, docs, write_corpus(tmp_path))))
-    assert kept[:2] == [1, 2] if name == "source_mixing" else kept == [1, 2, 3, 4, 4]
+    kept = Counter(doc_id for doc_id, *_ in rows_of(stage(spark, docs, write_corpus(tmp_path))))
+    assert kept.pop(None, 0) == (name not in ("ngram_jaccard_join", "source_mixing"))
+    if name == "source_mixing":
+        assert kept[1] == kept[2] == 1 and kept[4] in (0, 2)
+    else:
+        assert kept == {1: 1, 2: 1, 3: 1, 4: 2}
 
 
 def test_no_documents_give_no_ids(spark, tmp_path):
