@@ -4,14 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from optionledger.session import is_local
 from optionledger.sources.filesystem import Location
 
-# The folder that each session materializes its rows in.
-_scratch: dict[SparkSession, Location] = {}
+# Where rows are materialized: within a `temporary_scratch` block, and else by application.
+_temporary: ContextVar[Location | None] = ContextVar("temporary_scratch", default=None)
+_until_exit: dict[tuple[str, str], Location] = {}
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -26,24 +28,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     which Spark decides whether it may be broadcast. It lasts until the application ends.
     """
     spark = rows.sparkSession
-    if spark not in _scratch:
-        _scratch[spark] = Location(spark, _shared_folder(spark)).child_until_exit("session-")
-    path = f"{_scratch[spark]}/scratch-{uuid.uuid4().hex}"
+    path = f"{_temporary.get() or _application_folder(spark)}/scratch-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove what the block materializes when it ends. Use or store all results inside it."""
+    """Remove what this thread materializes in the block. Use or store all results inside it."""
     with Location(spark, _shared_folder(spark)).temporary_child("run-") as folder:
-        outer, _scratch[spark] = _scratch.get(spark), folder
+        outer = _temporary.set(folder)
         try:
             yield
         finally:
-            del _scratch[spark]
-            if outer is not None:
-                _scratch[spark] = outer
+            _temporary.reset(outer)
+
+
+def _application_folder(spark: SparkSession) -> Location:
+    shared = _shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _until_exit:
+        _until_exit[key] = Location(spark, shared).child_until_exit("application-")
+    return _until_exit[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from optionledger.session import stream_defaults
 from optionledger.sources.changelog import ChangeLog
 from optionledger.sources.inputs import stream_table
+from optionledger.sources.scratch import temporary_scratch
 from optionledger.sources.store import BATCH, TableStore
 
 
@@ -73,7 +74,8 @@ class StreamRun:
 
         def write_cached(batch: DataFrame, number: int) -> None:
             try:
-                write(batch.persist(), number)
+                with temporary_scratch(self.store.spark):
+                    write(batch.persist(), number)
             finally:
                 batch.unpersist()
 

@@ -1,6 +1,8 @@
 """The output folder, the claim on it, and the shared scratch folder."""
 
 import os
+import subprocess
+import sys
 import time
 from pathlib import Path
 from types import SimpleNamespace
@@ -128,6 +130,20 @@ def test_temporary_scratch_is_removed_and_nothing_else(spark):
     assert lasting.exists() and not passing.exists()
 
 
+def test_scratch_goes_when_its_application_ends_and_nothing_else(tmp_path):
+    program = (
+        "import sys; from optionledger.session import build_session;"
+        "from optionledger.sources.scratch import materialize;"
+        "materialize(build_session({'spark.checkpoint.dir': sys.argv[1]}).range(1))"
+    )
+    other = tmp_path / "optionledger" / "application-other"
+    other.mkdir(parents=True)
+    command, root = [sys.executable, "-c", program, tmp_path], Path(scratch.__file__).parents[2]
+    # The output stays open until the application's JVM has ended too.
+    subprocess.run(command, cwd=root, capture_output=True, check=True, timeout=120)
+    assert list(other.parent.iterdir()) == [other]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
