@@ -57,7 +57,9 @@ def profit_per_option(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     vehicles = sales.groupBy("options_code").agg(count_vehicles())
     return (
-        lookup(totals, vehicles, ["options_code"], match_nulls=True)
+        totals.unionByName(vehicles, allowMissingColumns=True)
+        .groupBy("options_code")
+        .agg(F.max("option_desc").alias("option_desc"), *sums(*_MEASURES, "vehicles"))
         .select("options_code", "option_desc", *_COUNTS, "vehicles", *_SUMS)
         .transform(_with_profit_and_margin)
     )
