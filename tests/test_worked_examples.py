@@ -1,5 +1,6 @@
 """Reports on a handful of made-up rows, with results worked out by hand at ties and boundaries."""
 
+import hashlib
 from decimal import Decimal
 
 import pytest
@@ -258,3 +259,203 @@ def test_cost_extract_diff_compares_sets_of_values(check):
         options_data_raw=raw(COSTS, old),
         options_data=new,
     )
+
+
+def test_raw_layer_to_profit_loses_the_price_share_to_one_cost_row_without_a_code(check):
+    check(
+        "raw_layer_to_profit",
+        [("o", 90), ("unlisted", None)],
+        "options_code profit",
+        base_data_raw=raw(SALES, [sale("v", "o", "100"), sale("v", "unlisted", "100")]),
+        options_data_raw=raw(COSTS, [cost("o", "10"), cost(None, "1")]),
+    )
+
+
+def test_configured_source_ingest_requires_all_fields_but_the_period(check):
+    body = "List_Price|Model|Option_Code|Period\n5| m |o\n6|m||2025-01\n7| |o|2025-01"
+    names = ["list_prices.csv", "List_prices.csv"]
+    check(
+        "configured_source_ingest",
+        [("m", "o", None, 5), ("", "o", "2025-01", 7)],
+        landing_files=[(number, 1, name, hour(0), body) for number, name in enumerate(names)],
+    )
+
+
+def test_landing_file_profile_counts_each_kind_of_record(check):
+    bodies = ['\ufeffa b;c\n1\n\n"x\ny";2;3\n4;5', "\ufeff"]
+    check(
+        "landing_file_profile",
+        [(True, ";", ["a b", "c"], 3, 1, 1, 1), (True, None, [], 0, 0, 0, 0)],
+        "has_bom delimiter header records short_records long_records multiline_records",
+        landing_files=[(n, n, "f.csv", hour(0), body) for n, body in enumerate(bodies)],
+    )
+
+
+def test_profit_per_option_takes_its_margin_from_the_costed_rows(check):
+    rows = [("v", "b", "m"), ("v", "a", "n"), (" ", "", "m"), ("w", "", "m")]
+    check(
+        "profit_per_option",
+        [("o", "a", 4, 1, 2, 400, 30, 270, 0.9), (None, "Option", 1, 1, 1, 5, None, None, None)],
+        base_data=[*((v, "1", "o", name, m, "100") for v, name, m in rows), sale("v", None, "5")],
+        options_data=[cost("o", "10"), cost("o", None, "n")],
+    )
+
+
+def test_profit_rollup_by_brand_maps_a_model_once_and_counts_a_vehicle_once(check):
+    check(
+        "profit_rollup_by_brand",
+        [(level, "A", 1, 55) for level in ("model", "platform", "brand")]
+        + [(level, "(unmapped)", 1, 110) for level in ("model", "platform", "brand")]
+        + [("total", None, 1, 165)],
+        "level brand vehicles profit",
+        base_data=[sale("v", "o", "100"), sale("v", "o", "200", "n")],
+        vehicle_line_mapping=[("m", brand, "P", "Name") for brand in "BA"],
+    )
+
+
+def test_cost_from_nearest_model_prefers_the_like_range_and_then_the_name(check):
+    ranges = {"m": "ab", "like": "abx", "alike": "abx", "unlike": "axy"}
+    check(
+        "cost_from_nearest_model",
+        [("m", "x", "alike", 2 / 3, 5), ("m", "y", "unlike", 1 / 4, 6)],
+        base_data=[sale("v", code, "9") for code in "axyz"],
+        options_data=[cost(code, str(len(m)), m) for m in ranges for code in ranges[m]],
+    )
+
+
+def test_cost_gap_worklist_names_each_kind_of_gap(check):
+    check(
+        "cost_gap_worklist",
+        [(None, "no_code"), ("b", "cost_empty"), ("c", "other_models"), ("d", "unknown_code")],
+        "options_code gap",
+        base_data=[*(sale("v", code, "9") for code in (None, *"abcd")), sale("v", "free", "0")],
+        options_data=[cost("a", "1"), cost("a", None), cost("b", None), cost("c", "1", "n")],
+    )
+
+
+def test_cost_key_conflicts_count_the_rows_and_revenue_that_repeats_add(check):
+    check(
+        "cost_key_conflicts",
+        [("m", "o", 3, 1, 5, 5, 2, 4, 16)],
+        base_data=[sale("v", "o", "10"), sale("w", "o", "-2")],
+        options_data=[cost("o", "5"), cost("o", "5.0"), cost("o", None), cost("once", "1")],
+    )
+
+
+def test_fallback_rule_backtest_leaves_the_own_model_out_of_the_average(check):
+    check(
+        "fallback_rule_backtest",
+        [("m", "code_average", 2, 50.0, 15.0, 35.0), ("m", "price_share", 2, 50.0, 67.5, 22.5)],
+        base_data=[sale("v", "o", "100"), sale("v", "o", "200")],
+        options_data=[cost("o", "50"), *(cost("o", amount, "n") for amount in ("10", "10", "20"))],
+    )
+
+
+def test_free_option_costs_fall_back_from_the_pair_to_the_code(check):
+    check(
+        "free_option_costs",
+        [("m", "o", 2, -3, 4, 8), ("k", "o", 1, 0, 7, 7), ("m", "x", 1, 0, None, None)],
+        base_data=[
+            *(sale("v", "o", price) for price in ("0", "-3", "1")),
+            *(sale("v", "o", "0", "k"), sale("v", "x", "0")),
+        ],
+        options_data=[cost("o", "4"), cost("o", "10", "n")],
+    )
+
+
+def test_option_code_families_follow_chains_but_not_empty_descriptions(check):
+    rows = [("c", "X", "1"), ("b", "X", "2"), ("b", "Y", None), ("a", "Y", "6"), ("a", "", "3")]
+    check(
+        "option_code_families",
+        [*((code, "a", 3, 3) for code in "abc"), ("d", "d", 1, None)],
+        options_data=[("m", *row) for row in [*rows, ("d", "", None)]],
+    )
+
+
+def test_raw_key_inventory_finds_the_narrowest_type(check):
+    check(
+        "raw_key_inventory",
+        [("VIN", True, 2, 0, "decimal"), ("vin", False, 2, 1, "bigint")]
+        + [("x", False, 1, 1, "none")],
+        "json_key expected row_count empty_rows value_type",
+        base_data_raw=zip(['{"VIN": "1", "vin": "2", "x": null}', '{"VIN": "1.0", "vin": ""}']),
+    )
+
+
+def test_repeated_option_rows_count_only_exact_repeats_as_repeated_revenue(check):
+    check(
+        "repeated_option_rows",
+        [("v", "o", 3, 2, 5, 7, 5)],
+        base_data=[sale(vin, "o", price) for vin in ("v", " ") for price in ("5", "5.00", "7")],
+    )
+
+
+def test_unreadable_number_audit_leaves_out_rows_that_are_rejected_anyway(check):
+    # The unreadable prices are made up for the test.
+    check(
+        "unreadable_number_audit",
+        [("base_data_feed", "Sales_Price", "n/a", 2, hour(1), hour(3))],
+        base_data_feed=[fed_sale(1, 1, "n/a"), fed_sale(2, 3, "n/a"), fed_sale(3, 9, "n/a", "")],
+    )
+
+
+def test_vehicle_audit_sample_takes_five_by_digest(check):
+    chosen = sorted("abcdefgh", key=lambda vin: hashlib.sha256(vin.encode()).digest())[:5]
+    check(
+        "vehicle_audit_sample",
+        [(vin, "m", 8, 1.6, 2, 6) for vin in chosen],
+        base_data=[sale(vin, "o", "3", model) for vin in "abcdefgh" for model in "mn"],
+    )
+
+
+def test_common_configurations_ignore_order_and_repeats(check):
+    vehicles = {"v": "ba", "w": "abb", "x": "a", "y": "b"}
+    check(
+        "common_configurations",
+        [("m", "a+b", 2, 0.5, 5)],
+        base_data=[sale(vin, code, "1") for vin, codes in vehicles.items() for code in codes],
+    )
+
+
+def test_frequent_option_bundles_start_at_thirty_vehicles(check):
+    fleet = ["abc"] * 29 + ["ab"] + ["d"] * 10
+    check(
+        "frequent_option_bundles",
+        [("a+b", 2, 30, 0.75)],
+        base_data=[sale(f"v{n}", code, "1") for n, codes in enumerate(fleet) for code in codes],
+    )
+
+
+def test_option_pair_lift_starts_at_five_vehicles(check):
+    fleet = ["abc"] * 4 + ["abb", "a"] + ["d"] * 6
+    check(
+        "option_pair_lift",
+        [("a", "b", 5, 6, 5, 2.0)],
+        base_data=[sale(f"v{n}", code, "1") for n, codes in enumerate(fleet) for code in codes],
+    )
+
+
+def test_stream_daily_revenue_is_on_time_up_to_exactly_two_days(check):
+    content = document(SALES, sale("v", "o", "10"))
+    check(
+        "stream_daily_revenue",
+        [(hour(0).date(), "m", 2, 20, 1, 10)],
+        base_data_feed=[(1, hour(23), hour(landed), content) for landed in (0, 71, 71.001)],
+    )
+
+
+def test_stream_latest_costs_go_by_extract_time_and_then_by_row(check):
+    revisions = [(5, 2, "7"), (4, 2, "8"), (9, 0, "1"), (1, 1, "7")]
+    check(
+        "stream_latest_costs",
+        [("m", "o", 7, hour(2), 7, hour(1))],
+        options_data_feed=[fed_cost(*row) for row in revisions],
+    )
+
+
+def test_stream_route_rows_and_stream_profit_rows_keep_redeliveries(check):
+    # The unreadable price is made up for the test.
+    feed = [fed_sale(1, 0), fed_sale(1, 0), fed_sale(2, 0, "n/a"), fed_sale(3, 0, "n/a", "")]
+    routes = [("valid", 2, 200), ("unreadable_number", 1, None), ("missing_field", 1, None)]
+    check("stream_route_rows", routes, "route row_count revenue", base_data_feed=feed)
+    check("stream_profit_rows", [(1, 55), (1, 55)], "row_id profit", base_data_feed=feed)
