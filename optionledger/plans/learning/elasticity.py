@@ -45,8 +45,10 @@ def fit_elasticities(offers: DataFrame) -> DataFrame:
     for _ in range(MAX_SWEEPS):
         fitted = _fitted(points, models, slope)
         swept = materialize(_swept_models(fitted))
-        models = swept.select("model_text", "effect", "level")
-        totals = _totals(swept, "score", "information", "scatter", "moved", "shifted")
+        totals = _totals(swept)
+        # Only products of effects are fitted, and their common scale would settle very slowly.
+        effect = F.col("effect") / totals.mean_effect
+        models = swept.select("model_text", effect.alias("effect"), "level")
         precision = totals.information + _PRIOR_SPREAD**-2
         step = (totals.score - slope * _PRIOR_SPREAD**-2) / precision
         slope += max(min(step, _LONGEST_STEP), -_LONGEST_STEP)
@@ -105,5 +107,7 @@ def _per_option(fitted: DataFrame, slope: float, totals: Row) -> DataFrame:
     )
 
 
-def _totals(rows: DataFrame, *columns: str) -> Row:
-    return rows.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in columns]).first()
+def _totals(swept: DataFrame) -> Row:
+    summed = ("score", "information", "scatter", "moved", "shifted")
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in summed]
+    return swept.agg(*sums, F.avg("effect").alias("mean_effect")).first()

@@ -189,6 +189,11 @@ def test_without_a_signal_prices_stay(spark, tmp_path, elasticity, price_spread)
     assert result.proposed_price.equals(result.current_price)
 
 
+def test_the_price_fit_needs_few_sweeps(spark, folder, monkeypatch):
+    monkeypatch.setattr("optionledger.plans.learning.elasticity.MAX_SWEEPS", 15)
+    assert learning.option_price_response(spark, folder).where("responds").isEmpty()
+
+
 def test_a_price_fit_that_does_not_converge_is_an_error(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("optionledger.plans.learning.elasticity.MAX_SWEEPS", 1)
     with pytest.raises(RuntimeError, match="did not converge"):
