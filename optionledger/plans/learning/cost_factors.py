@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from optionledger.operators.components import connected_components
 from optionledger.operators.costing import COST_PAIR, PAIR
 from optionledger.operators.joins import lookup
 from optionledger.plans.extracts import read_costs, read_sales
+from optionledger.session import lasting_partitions
 from optionledger.sources.scratch import materialize
 
 # The fit has converged when no model's fitted total is off by more than this share.
@@ -39,7 +40,12 @@ def cost_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     nodes = {key: F.concat(F.lit(f"{key}:"), key) for key in COST_PAIR}
     components = materialize(connected_components(listed.select(*nodes.values())))
-    models = fit_model_factors(listed)
+    # Every sweep needs a code's rows together, of which there is at most one per model.
+    by_code = listed.repartition(lasting_partitions(spark), "option_code").persist()
+    try:
+        models = fit_model_factors(by_code)
+    finally:
+        by_code.unpersist()
     factors = {"model": models, "option_code": _code_factors(listed, models)}
 
     sold = read_sales(spark, data_dir).select(*PAIR, F.lit(None)).toDF(*listed.columns)
@@ -95,9 +101,11 @@ class _Sweep:
 def _sweep(listed: DataFrame, models: DataFrame, start: Column, remember: int) -> _Sweep:
     """From the log factors `start`, fit the codes to the models and the models to the codes."""
     models = models.withColumn("start", start).select("model", "start", *_HISTORY)
-    codes = _code_factors(listed, models.select("model", F.exp("start").alias("model_factor")))
+    code = Window.partitionBy("option_code")
+    code_factor = F.sum("listed_cost").over(code) / F.sum(F.exp("start")).over(code)
     totals = (
-        lookup(listed, codes, ["option_code"])
+        lookup(listed, models.select("model", "start"), ["model"])
+        .withColumn("code_factor", code_factor)
         .groupBy("model")
         .agg(
             F.sum("listed_cost").alias("total"),
