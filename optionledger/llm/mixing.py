@@ -1,8 +1,6 @@
 """Sampling a corpus so that its tokens follow target shares of several properties at once."""
 
-import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -12,47 +10,12 @@ from pyspark.sql import functions as F
 
 from optionledger.llm.batches import computed
 from optionledger.llm.columns import whole_text, with_fields
+from optionledger.llm.raking import Raking, Target
 from optionledger.llm.words import split_words
-from optionledger.operators.joins import lookup, may_broadcast
-
-# The fit holds one number per combination of values, however many documents there are.
-MAX_CELLS = 1_000_000
+from optionledger.operators.joins import lookup
 
 _SHORTEST_KEYWORD = 6
 
-_log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class Target:
-    """The wanted shares of tokens for the values of one column. Null is a value like any other.
-
-    Values in `shares` get those. The others divide the rest in proportion to their tokens raised
-    to `exponent`: 1 keeps their natural mix and 0 makes them equal.
-    """
-
-    shares: Mapping[object, float] = field(default_factory=dict)
-    exponent: float = 1.0
-
-    def __post_init__(self):
-        if min(self.shares.values(), default=0) < 0 or sum(self.shares.values()) > 1 + 1e-9:
-            raise ValueError("Shares must not be negative or add up to more than 1")
-
-    def tokens(self, values: list, available: np.ndarray, budget: float) -> np.ndarray:
-        """Divide the budget. A value that has too few tokens gives all, and the others make up."""
-        given = np.array([self.shares.get(value, np.nan) for value in values], float)
-        free = np.where(np.isnan(given) & (available > 0), available**self.exponent, 0)
-        rest = max(1 - sum(self.shares.values()), 0)
-        shares = np.nan_to_num(given) + rest * free / (free.sum() or 1)
-
-        exhausted = np.zeros(len(values), bool)
-        while True:
-            scale = (budget - available[exhausted].sum()) / (shares[~exhausted].sum() or 1)
-            wanted = np.where(exhausted, available, shares * scale)
-            if not (wanted > available).any():
-                return wanted
-            exhausted |= wanted > available
-
 
 def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
     """Add what mixing needs and a bare corpus lacks, replacing any columns of the same names.
@@ -75,44 +38,28 @@ def with_tokens_and_topic(docs: DataFrame, topics: int = 8) -> DataFrame:
 
 
 def calibrate(
-    docs: DataFrame,
-    targets: Mapping[str, Target],
-    keep_share: float,
-    tolerance: float = 1e-6,
-    max_sweeps: int = 2000,
+    docs: DataFrame, targets: Mapping[str, Target], keep_share: float, raking: Raking = Raking()
 ) -> DataFrame:
     """Each combination of the targets' columns with its `tokens` and sampling `probability`.
 
     Iterative proportional fitting scales the probabilities to one column's targets after the other,
-    never above 1, until each is met within `tolerance` of the budget: `keep_share` of all tokens.
-    Targets can contradict each other, as when a source has only one language. A warning then gives
-    the gap, and the first column takes precedence. Null or negative `n_tokens` count as none.
+    never above 1, until each has its part of the budget: `keep_share` of all tokens. There may be
+    any number of combinations. Targets can contradict each other, as when a source has only one
+    language. A warning then gives the gap, and the first column takes precedence. Null or negative
+    `n_tokens` count as none.
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("Mixing needs a target, and a share to keep in (0, 1]")
-    spark = docs.sparkSession
-    totals = docs.groupBy(*targets).agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens"))
-    cells = totals.orderBy(*targets).limit(MAX_CELLS + 1).toArrow()
-    if len(cells) > MAX_CELLS:
-        raise ValueError(f"Over {MAX_CELLS} combinations of {list(targets)}: group their values")
-
-    tokens = cells["tokens"].to_numpy().astype(float)
-    budget = keep_share * tokens.sum()
-    margins = []
-    for column, target in reversed(list(targets.items())):
-        coded = cells[column].combine_chunks().dictionary_encode(null_encoding="encode")
-        codes, values = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-        margins.append((codes, target.tokens(values, np.bincount(codes, tokens), budget)))
-
-    probabilities, gap = _raked(tokens, margins, tolerance * budget, max_sweeps)
-    if gap > tolerance * budget:
-        _log.warning("The targets cannot all be met: one is off by %.3g of the mix", gap / budget)
-    rates = spark.createDataFrame(cells.append_column("probability", pa.array(probabilities)))
-    return F.broadcast(rates) if may_broadcast(spark, cells.nbytes) else rates
+    cells = docs.groupBy(*targets).agg(F.sum(F.greatest("n_tokens", F.lit(0))).alias("tokens"))
+    return raking.fit(cells, targets, keep_share)
 
 
 def mix(
-    docs: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int = 0
+    docs: DataFrame,
+    targets: Mapping[str, Target],
+    keep_share: float,
+    seed: int = 0,
+    raking: Raking = Raking(),
 ) -> DataFrame:
     """Add each row's `probability` from `calibrate`, and whether it is `sampled`.
 
@@ -120,28 +67,7 @@ def mix(
     so it is the same in every run, and for repeated rows. The two new columns replace any of the
     same name; all others pass through. An empty table gives an empty result.
     """
-    rates = calibrate(docs, targets, keep_share).drop("tokens")
+    rates = calibrate(docs, targets, keep_share, raking).drop("tokens")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2**53
     rated = lookup(docs.drop("probability"), rates, list(targets), match_nulls=True)
     return rated.withColumn("sampled", draw < F.col("probability"))
-
-
-def _raked(
-    tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], slack: float, max_sweeps: int
-) -> tuple[np.ndarray, float]:
-    """The cells' probabilities, and by how many tokens the worst margin is missed."""
-
-    def drawn(codes: np.ndarray) -> np.ndarray:
-        return np.bincount(codes, tokens * np.minimum(weights, 1))
-
-    # A weight may pass 1, so that it stays a product of one factor per column.
-    weights, gap = np.ones(len(tokens)), np.inf
-    for _ in range(max_sweeps):
-        for codes, wanted in margins:
-            got = drawn(codes)
-            factors = np.divide(wanted, got, out=np.ones(len(got)), where=got > 0)
-            weights = np.minimum(weights * factors[codes], 1e100)
-        gap = max(np.abs(drawn(codes) - wanted).max(initial=0) for codes, wanted in margins)
-        if gap <= slack:
-            break
-    return np.minimum(weights, 1), gap

@@ -8,10 +8,11 @@ from optionledger.llm.exact_dedup import equal_texts, without_white_space
 from optionledger.llm.jaccard import JaccardJoin
 from optionledger.llm.language import LanguageModel
 from optionledger.llm.line_dedup import remove_repeated_lines
-from optionledger.llm.mixing import Target, mix, with_tokens_and_topic
+from optionledger.llm.mixing import mix, with_tokens_and_topic
 from optionledger.llm.neighbours import nearest_neighbours
 from optionledger.llm.pieces import PieceModel
 from optionledger.llm.quality import QualityModel
+from optionledger.llm.raking import Target
 from optionledger.llm.tables import read_corpus_table, settle
 from optionledger.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from optionledger.operators.joins import lookup

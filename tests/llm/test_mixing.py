@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from optionledger.llm import mixing
-from optionledger.llm.mixing import Target, calibrate, mix, with_tokens_and_topic
+from optionledger.llm.mixing import calibrate, mix, with_tokens_and_topic
 from optionledger.llm.queries import MIX_SHARE, MIX_TARGETS, source_mix
+from optionledger.llm.raking import Raking, Target
 from tests.llm.corpus import documents, table, with_clashes
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, settings
 
@@ -18,6 +18,7 @@ TARGETS = {
     "lang": Target({"en": 0.6}, exponent=0),
     "topic": Target(exponent=0),
 }
+IN_SPARK = Raking(cells_in_memory=0)
 
 
 @pytest.fixture(scope="module")
@@ -66,9 +67,10 @@ def test_a_scarce_value_gives_all_it_has_and_an_unwanted_one_nothing():
     assert wanted == pytest.approx([10, 0, 60, 30])
 
 
-def test_of_contradicting_targets_the_first_wins_with_a_warning(spark, caplog):
+@pytest.mark.parametrize("raking", [Raking(), IN_SPARK], ids=["in memory", "in Spark"])
+def test_of_contradicting_targets_the_first_wins_with_a_warning(spark, caplog, raking):
     docs = table(spark, DOCS, [(0, "a", "x", 0, 100), (1, "b", "y", 0, 100)])
-    rates = calibrate(docs, {"source": Target({"a": 0.8}), "lang": Target({"x": 0.3})}, 0.5)
+    rates = calibrate(docs, {"source": Target({"a": 0.8}), "lang": Target({"x": 0.3})}, 0.5, raking)
     assert_same_rows(rows_of(rates.select("source", "probability")), [("a", 0.8), ("b", 0.2)])
     assert "cannot all be met" in caplog.text
 
@@ -91,11 +93,24 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
     )
 
 
-def test_no_rows_and_too_many_cells(spark, docs, monkeypatch):
-    assert rows_of(mix(table(spark, DOCS, []), TARGETS, 0.5)) == []
-    monkeypatch.setattr(mixing, "MAX_CELLS", 20)
-    with pytest.raises(ValueError, match="combinations"):
-        mix(docs, TARGETS, 0.5)
+@pytest.mark.parametrize("raking", [Raking(), IN_SPARK], ids=["in memory", "in Spark"])
+def test_no_rows_and_no_tokens(spark, raking):
+    assert rows_of(mix(table(spark, DOCS, []), TARGETS, 0.5, raking=raking)) == []
+    blank = table(spark, DOCS, [(0, None, None, None, None)])
+    assert rows_of(calibrate(blank, {"source": Target()}, 0.5, raking)) == [(None, 0, 1.0)]
+
+
+def test_cells_that_do_not_fit_in_memory_get_the_same_probabilities(spark, docs):
+    # Books are too scarce for their share, and French is not wanted at all.
+    targets = TARGETS | {
+        "source": Target({"books": 0.7, None: 0.1}),
+        "lang": Target({"fr": 0}, exponent=0.7),
+    }
+    expected = rows_of(calibrate(docs, targets, 0.4, Raking(max_sweeps=3)))
+    with settings(spark, AS_IF_LARGE):
+        rates = calibrate(docs, targets, 0.4, Raking(max_sweeps=3, cells_in_memory=20))
+        assert_same_rows(rows_of(rates), expected, rel=1e-12)
+    assert len(expected) == 27 and {0, 1} < {probability for *_, probability in expected}
 
 
 def test_tokens_are_words_and_the_topic_follows_the_commonest_long_word(spark):
