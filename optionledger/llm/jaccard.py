@@ -83,6 +83,22 @@ class JaccardJoin:
         """
         return self._verified(_open_pairs(self._entries.withColumn("group", F.col("doc_id"))))
 
+    def link_counts(self) -> DataFrame:
+        """`members` with `n_links`, the number of other documents that each is linked with.
+
+        Copies count as links but are never paired, so this costs hardly more than `pairs`.
+        """
+        copies = settle(self.members.groupBy("set_id").agg(F.count("*").alias("copies")))
+        both_ways = F.stack(F.lit(2), "doc_id", "partner_id", "partner_id", "doc_id")
+        ends = self.pairs().select(both_ways.alias("set_id", "partner_id"))
+        partners = lookup(ends, copies.toDF("partner_id", "copies"), ["partner_id"])
+        counts = (
+            copies.unionByName(partners.drop("partner_id"))
+            .groupBy("set_id")
+            .agg((F.sum("copies") - 1).alias("n_links"))
+        )
+        return lookup(self.members, counts, ["set_id"])
+
     def components(self) -> DataFrame:
         """`members` with `component_id`, the smallest id that links lead to, or the own one."""
         followers = settle(self._verified(_leader_pairs(self._entries)))

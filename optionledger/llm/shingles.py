@@ -5,17 +5,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from optionledger.llm.batches import computed, lists, sliced
+from optionledger.llm.batches import computed, sliced
+from optionledger.llm.buckets import Buckets, bucket_of, unpacked
 from optionledger.llm.columns import whole_text
 from optionledger.llm.tables import settle, shuffle_partitions
 from optionledger.llm.words import MIXER, shingle_sets
 
 # A task holds about this many shingles while it looks for the repeated ones.
 _BUCKET_SHINGLES = 1_000_000
+# A slice of texts is packed into at most this many rows, of some hundred shingles each.
+_FAN_OUT = 8192
 _KNOWN_SHARED = 0
 
 
@@ -40,26 +42,20 @@ def count_shared(docs: DataFrame, width: int, total: int) -> DataFrame:
     so about one shingle in 4,000 is wrongly counted at any size. A document that shares nothing has
     no row.
     """
-    tasks = shuffle_partitions(docs.sparkSession)
-    buckets = max(total // _BUCKET_SHINGLES, tasks)
+    count = max(total // _BUCKET_SHINGLES, shuffle_partitions(docs.sparkSession))
+    buckets = Buckets(count, _FAN_OUT)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in _postings(batches, width):
-            yield _packed(postings, buckets)
-
-    return (
-        _texts(docs)
-        .mapInArrow(pack, "bucket int, keys array<int>, owners array<bigint>")
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(
-            lambda rows: _shared_in_bucket(rows, buckets),
-            "bucket int, owners array<bigint>, counts array<bigint>",
-        )
-        .repartitionById(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_summed_by_owner, "doc_id bigint, shared bigint")
+            if len(postings):
+                yield _packed(postings, buckets)
+
+    shingles = _texts(docs).mapInArrow(pack, buckets.schema(keys="int", owners="bigint"))
+    counts = buckets.gathered(shingles).applyInArrow(
+        lambda rows: _shared_in_bucket(rows, buckets),
+        buckets.schema(owners="bigint", counts="bigint"),
     )
+    return buckets.gathered(counts).applyInArrow(_summed_by_owner, "doc_id bigint, shared bigint")
 
 
 def rank_shared(docs: DataFrame, width: int) -> DataFrame:
@@ -100,48 +96,37 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text"))
 
 
-def _packed(postings: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+def _packed(postings: pa.RecordBatch, buckets: Buckets) -> pa.RecordBatch:
     """One row per bucket, with the keys of its shingles and the documents that own them.
 
     Two postings are enough to show that a shingle is shared. Further ones go under a special key
     to a bucket chosen by their owner, so that a very common shingle overloads no bucket.
     """
     shingles, owners = postings["shingle"].to_numpy(), postings["doc_id"].to_numpy()
-    keys, bucket = shingles.astype(np.int32), (shingles >> 32) % buckets
+    keys, bucket = shingles.astype(np.int32), (shingles >> 32) % buckets.count
     order = np.argsort(shingles)
     further = order[2:][shingles[order[2:]] == shingles[order[:-2]]]
     keys[further], bucket[further] = _KNOWN_SHARED, _owner_bucket(owners[further], buckets)
-    return _by_bucket(bucket, keys=keys, owners=owners)
+    [sender] = _owner_bucket(owners[:1], buckets)
+    return buckets.packed(sender, bucket, keys=keys, owners=owners)
 
 
-def _shared_in_bucket(rows: pa.Table, buckets: int) -> pa.Table:
+def _shared_in_bucket(rows: pa.Table, buckets: Buckets) -> pa.Table:
     """How many of a bucket's repeated keys each owner has, now in buckets of owners."""
-    keys, owners = _unpacked(rows, "keys", "owners")
+    keys, owners = unpacked(rows, "keys", "owners")
     _, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
     shared = (counts[which] > 1) | (keys == _KNOWN_SHARED)
     owners, counts = np.unique(owners[shared], return_counts=True)
-    return pa.table(_by_bucket(_owner_bucket(owners, buckets), owners=owners, counts=counts))
+    homes = _owner_bucket(owners, buckets)
+    return pa.table(buckets.packed(bucket_of(rows), homes, owners=owners, counts=counts))
 
 
 def _summed_by_owner(rows: pa.Table) -> pa.Table:
-    owners, counts = _unpacked(rows, "owners", "counts")
+    owners, counts = unpacked(rows, "owners", "counts")
     owners, which = np.unique(owners, return_inverse=True)
     return pa.table({"doc_id": owners, "shared": np.bincount(which, counts).astype(np.int64)})
 
 
-def _owner_bucket(owners: np.ndarray, buckets: int) -> np.ndarray:
+def _owner_bucket(owners: np.ndarray, buckets: Buckets) -> np.ndarray:
     """A bucket that does not follow any pattern in the ids."""
-    return (owners.view(np.uint64) * MIXER >> np.uint64(32)).view(np.int64) % buckets
-
-
-def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with its share of each column as a list."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
-    offsets = np.append(starts, len(order))
-    packed = {name: lists(offsets, values[order]) for name, values in columns.items()}
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **packed})
-
-
-def _unpacked(rows: pa.Table, *columns: str) -> list[np.ndarray]:
-    return [pc.list_flatten(rows[name]).to_numpy() for name in columns]
+    return (owners.view(np.uint64) * MIXER >> np.uint64(32)).view(np.int64) % buckets.count

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -88,6 +89,22 @@ def test_long_lists_in_many_blocks_lose_no_link(spark, monkeypatch):
     assert_same_rows(rows_of(result), components_by_hand(texts))
 
 
+def test_more_buckets_than_a_task_writes_to_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("optionledger.llm.shingles._BUCKET_SHINGLES", 200)
+    monkeypatch.setattr("optionledger.llm.shingles._FAN_OUT", 7)
+    texts = variants(seed=6)
+    result = JaccardJoin(documents(spark, texts)).components().drop("set_id")
+    assert_same_rows(rows_of(result), components_by_hand(texts))
+
+
+def test_link_counts_include_copies_but_not_other_empty_texts(spark):
+    texts = variants(seed=7)
+    links = all_links([shingles(text, 5) for text in texts], "0.8")
+    expected = Counter(end for link in links for end in link[:2])
+    result = JaccardJoin(documents(spark, texts)).link_counts().select("doc_id", "n_links")
+    assert_same_rows(rows_of(result), [(own, expected[own]) for own in range(len(texts))])
+
+
 def test_a_large_group_of_near_copies_takes_one_comparison_a_member(spark, monkeypatch):
     original, compared, verified = words(random.Random(3), 300), [], JaccardJoin._verified
     texts = [[*original[: n % 300], f"typo{n}", *original[n % 300 + 1 :]] for n in range(1500)]
