@@ -35,7 +35,7 @@ class Buckets:
         return ", ".join(["bucket int", *(f"{name} array<{own}>" for name, own in types.items())])
 
     def packed(self, sender: int, bucket: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
-        """The rows that carry each entry to its `bucket`. Senders' numbers should be well spread."""
+        """The rows that carry each entry to its `bucket`. `sender` numbers should vary widely."""
         if self._district == 1:
             return _by_bucket(bucket, **fields)
         places = (bucket % self._district).astype(np.int32)

@@ -5,6 +5,10 @@ sorted, so that those with a common prefix form a range (Bawa, Condie and Ganesa
 descends to its longest match, and then ascends all trees in step. It stops once a nearer vector
 would have turned up with the wanted probability (Aumüller and others, 2019): early where
 neighbours stand out, and late where they do not.
+
+Of many shards, most hold none of a query's neighbours, and on their own would ascend almost to the
+root. So a first pass takes only each shard's longest matches. The best of these limit the distance
+that any shard has to be sure of in the second pass.
 """
 
 import math
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from optionledger.llm.batches import ranges
 from optionledger.llm.columns import dealt
+from optionledger.llm.tables import settle
 from optionledger.operators.joins import spread
 
 _BITS = 64
@@ -57,6 +62,18 @@ def nearest_neighbours(
     """
     vectors, queries = _usable(vectors), _usable(queries)
     parts = {"shard": _parts(vectors, forest), "block": _parts(queries, forest)}
+    if parts["shard"] == 1 or forest.recall == 1:
+        return _nearest(vectors, queries.withColumn("limit", F.lit(math.inf)), k, forest, parts)
+
+    first = _nearest(vectors, queries.withColumn("limit", F.lit(0.0)), k, forest, parts)
+    limits = settle(first.groupBy("query_id").agg(F.max("score")).toDF("vec_id", "limit"))
+    return _nearest(vectors, queries.join(limits, "vec_id"), k, forest, parts)
+
+
+def _nearest(
+    vectors: DataFrame, queries: DataFrame, k: int, forest: Forest, parts: dict[str, int]
+) -> DataFrame:
+    """One pass. Each shard gives `k` vectors, but is sure only up to the query's `limit`."""
 
     def by_cell(rows: DataFrame, own: str, every: str) -> GroupedData:
         rows = rows.select(
@@ -86,11 +103,12 @@ def _search(shard: pa.Table, block: pa.Table, k: int, forest: Forest) -> pa.Tabl
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(shard) and len(block) and k > 0:
         trees = _Trees(forest, *_matrix(shard))
-        ids, queries = _matrix(block)
+        ids, queries, limits = _matrix(block, "limit")
         for start in range(0, len(ids), _VECTORS_AT_ONCE):
             some = queries[start : start + _VECTORS_AT_ONCE]
-            for own, query, *bounds in zip(ids[start:], some, *trees.descend(some)):
-                nearest, distances = trees.ascend(own, query, *bounds, k)
+            descents = zip(ids[start:], limits[start:], some, *trees.descend(some))
+            for own, limit, query, *bounds in descents:
+                nearest, distances = trees.ascend(own, query, *bounds, k, limit)
                 found.append((np.full(len(nearest), own), nearest, distances))
     return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
@@ -118,7 +136,13 @@ class _Trees:
         return np.stack(starts, axis=-1) + tree_starts, np.stack(ends, axis=-1) + tree_starts
 
     def ascend(
-        self, own_id: int, query: np.ndarray, starts: np.ndarray, ends: np.ndarray, k: int
+        self,
+        own_id: int,
+        query: np.ndarray,
+        starts: np.ndarray,
+        ends: np.ndarray,
+        k: int,
+        limit: float = math.inf,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and distances of the nearest vectors that ever shorter prefixes bring up."""
         seen = self._ids == own_id
@@ -133,7 +157,7 @@ class _Trees:
                 seen[self._rows.ravel()[fringe]] = True
                 fresh = np.flatnonzero(seen & ~before)
                 best, distances = self._closest(query, best, distances, fresh, k)
-            if len(best) == k and self._sure(query, distances[-1], _BITS - level):
+            if len(best) == k and self._sure(query, min(distances[-1], limit), _BITS - level):
                 break
         return self._ids[best], distances
 
@@ -170,8 +194,9 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), vector.alias("embedding"))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and their vectors in double precision."""
+def _matrix(rows: pa.Table, *columns: str) -> tuple[np.ndarray, ...]:
+    """The distinct ids in ascending order, their vectors in double precision, and `columns`."""
     ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
     vectors = pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
-    return ids, vectors[first].astype(np.float64)
+    further = [rows[name].to_numpy()[first] for name in columns]
+    return ids, vectors[first].astype(np.float64), *further

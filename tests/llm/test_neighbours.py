@@ -51,20 +51,46 @@ def test_recall_and_exact_scores(spark, shape):
     )
 
 
-def test_where_neighbours_stand_out_few_vectors_are_measured(monkeypatch):
-    vectors, measured, closest = cloud("clusters"), [], neighbours._Trees._closest
+@pytest.mark.parametrize("shape", ["sphere", "clusters", "uneven lengths"])
+def test_recall_when_the_neighbours_are_spread_over_many_shards(spark, shape):
+    vectors = dict(enumerate(cloud(shape).tolist()))
+    rows, forest = table(spark, VECTORS, vectors.items()), Forest(shard_numbers=20_000)
+    found = rows_of(nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), forest=forest))
+    assert len(found) == 600 and recall(found, by_hand(vectors, range(0, 3000, 50))) >= 0.95
+
+
+@pytest.fixture
+def measured(monkeypatch) -> list[int]:
+    """The rows whose distance to a query has been computed."""
+    rows, closest = [], neighbours._Trees._closest
 
     def counting(trees, query, best, distances, fresh, k):
-        measured.extend(fresh)
+        rows.extend(fresh)
         return closest(trees, query, best, distances, fresh, k)
 
     monkeypatch.setattr(neighbours._Trees, "_closest", counting)
+    return rows
+
+
+def test_where_neighbours_stand_out_few_vectors_are_measured(measured):
+    vectors = cloud("clusters")
     trees = neighbours._Trees(Forest(), np.arange(len(vectors)), vectors)
     starts, ends = trees.descend(vectors[:1])
     found, _ = trees.ascend(0, vectors[0], starts[0], ends[0], 10)
     assert max(found) < 30 and len(measured) < 60
 
 
+def test_a_limit_spares_a_shard_that_has_none_of_the_neighbours(measured):
+    cluster, others = np.split(cloud("clusters"), [30])
+    trees = neighbours._Trees(Forest(), np.arange(len(others)) + 30, others)
+    starts, ends = trees.descend(cluster[:1])
+    limit = sorted(math.dist(cluster[0], near) for near in cluster)[10]
+    found, _ = trees.ascend(0, cluster[0], starts[0], ends[0], 10, limit)
+    with_limit = len(measured)
+    trees.ascend(0, cluster[0], starts[0], ends[0], 10)
+    assert len(found) == 10 and 10 * with_limit < len(measured)
+
+
 def test_a_recall_of_one_is_exact_over_many_shards_and_blocks_with_ties(spark):
     vectors = dict(enumerate(np.random.default_rng(2).integers(1, 4, (300, 3)).tolist()))
     rows = table(spark, VECTORS, vectors.items())
@@ -73,12 +99,14 @@ def test_a_recall_of_one_is_exact_over_many_shards_and_blocks_with_ties(spark):
     assert_same_rows(found, by_hand(vectors, vectors, 15))
 
 
-def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
+@pytest.mark.parametrize("forest", [Forest(), Forest(shard_numbers=128)], ids=["whole", "sharded"])
+def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark, forest):
     usable = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [-4.0, 2.0]}
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [*usable.items(), (3, usable[3]), (None, [1.0, 1.0]), *enumerate(odd, start=10)]
-    vectors = with_clashes(table(spark, VECTORS, rows), "shard", "score", "rank")
-    assert_same_rows(rows_of(nearest_neighbours(vectors, vectors)), by_hand(usable, usable))
+    vectors = with_clashes(table(spark, VECTORS, rows), "shard", "score", "rank", "limit")
+    found = nearest_neighbours(vectors, vectors, forest=forest)
+    assert_same_rows(rows_of(found), by_hand(usable, usable))
 
 
 def test_empty_tables(spark):
