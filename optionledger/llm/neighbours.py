@@ -148,14 +148,15 @@ class _Trees:
         seen = self._ids == own_id
         best, distances = np.empty(0, np.int64), np.empty(0)
         low = high = starts[0]
-        for level in range(np.argmax((starts < ends).any(axis=1)), _BITS + 1):
+        # Most levels bring nothing new, so each step ascends to just below the next one that does.
+        growing = np.flatnonzero(np.diff((ends - starts).sum(axis=1), prepend=0))
+        for level in [*(growing[1:] - 1).tolist(), _BITS]:
             start, end = starts[level], ends[level]
             fringe = ranges(np.append(start, high), np.append(low - start, end - high))
             low, high = start, end
-            if len(fringe):
-                before = seen.copy()
-                seen[self._rows.ravel()[fringe]] = True
-                fresh = np.flatnonzero(seen & ~before)
+            before = seen.copy()
+            seen[self._rows.take(fringe)] = True
+            if len(fresh := np.flatnonzero(seen > before)):
                 best, distances = self._closest(query, best, distances, fresh, k)
             if len(best) == k and self._sure(query, min(distances[-1], limit), _BITS - level):
                 break
@@ -164,7 +165,8 @@ class _Trees:
     def _closest(
         self, query: np.ndarray, best: np.ndarray, distances: np.ndarray, fresh: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        gaps = self._vectors[fresh] - query
+        gaps = self._vectors.take(fresh, axis=0)
+        gaps -= query
         measured = np.sqrt(np.einsum("ij,ij->i", gaps, gaps))
         near = measured <= (distances[-1] if len(best) == k else np.inf)
         best, distances = np.append(best, fresh[near]), np.append(distances, measured[near])
