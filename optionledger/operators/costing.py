@@ -39,6 +39,8 @@ COST_PAIR = ("model", "option_code")
 
 # What a cost row takes up in a join's hash table, besides the text of its keys.
 _BYTES_PER_ROW = 128
+# The most that one task's cost rows may measure to be joined in memory rather than by sorting.
+_HASHED_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -100,21 +102,31 @@ class CostRule:
 
         With a small cost list no sale is shuffled, so the sales keep their partitions.
         """
-        cost = _by_rule(
-            {
-                NOT_POSITIVE: numbers.zero(),
-                MATCHED: F.col("material_cost"),
-                CODE_AVERAGE: F.col("code_cost"),
-                PRICE_SHARE: _price_share(),
-            }
-        )
-        each_row = self.listed.select(*PAIR, "material_cost", F.lit(1).alias("matches"))
-        return (
-            self._join_to_sales(sales, each_row)
-            .withColumn("rule", self._rule(is_paid()))
-            .select(*sales.columns, cost.alias("production_costs"))
-            .withColumn("profit", numbers.minus("sales_price", "production_costs"))
+        return self._profit_rows(self._join_to_sales(sales, self._each_row()), sales.columns)
+
+    def apply_in_partitions(
+        self, sales: DataFrame, number: str, partitions: int, sold: DataFrame | None = None
+    ) -> DataFrame:
+        """Like `apply`, with each row in the partition that its column `number` names.
+
+        The sales are shuffled once, however large the list: each partition is sent the costs of
+        the pairs sold in it. `sold` may name those pairs by `number`, or more, instead of `sales`.
+        """
+        # Spark would shuffle a join of two single partitions again.
+        partitions = max(partitions, 2)
+        placed = sales.repartitionById(partitions, number)
+        if self.is_small:
+            return self.apply(placed)
+        wanted = (sales if sold is None else sold).select(number, *PAIR).distinct()
+        costs = materialize(self._join(wanted, self._each_row()))
+        [largest] = costs.groupBy(number).agg(_size(*PAIR).alias("size")).agg(F.max("size")).first()
+        join = "shuffle_hash" if (largest or 0) <= _HASHED_BYTES else "merge"
+        placed, costs = (
+            rows.withColumn("_pair", F.struct(*PAIR))
+            for rows in (placed, costs.repartitionById(partitions, number))
         )
+        joined = placed.join(costs.drop(*PAIR).hint(join), [number, "_pair"], "left")
+        return self._profit_rows(joined, sales.columns)
 
     def totals_per_pair(self, sales: DataFrame, *also_by: str, **measures: Column) -> DataFrame:
         """Sum the profit rows per model, code, `rule` and further columns, without forming them.
@@ -149,6 +161,24 @@ class CostRule:
         by_pair = self.listed.distinct().groupBy(*PAIR).agg(mean)
         return self._join_to_sales(rows, by_pair).drop("code_listed")
 
+    def _each_row(self) -> DataFrame:
+        return self.listed.select(*PAIR, "material_cost", F.lit(1).alias("matches"))
+
+    def _profit_rows(self, joined: DataFrame, sale_columns: list[str]) -> DataFrame:
+        cost = _by_rule(
+            {
+                NOT_POSITIVE: numbers.zero(),
+                MATCHED: F.col("material_cost"),
+                CODE_AVERAGE: F.col("code_cost"),
+                PRICE_SHARE: _price_share(),
+            }
+        )
+        return (
+            joined.withColumn("rule", self._rule(is_paid()))
+            .select(*sale_columns, cost.alias("production_costs"))
+            .withColumn("profit", numbers.minus("sales_price", "production_costs"))
+        )
+
     def _per_pair(self) -> DataFrame:
         return self.listed.groupBy(*PAIR).agg(
             F.count("*").alias("matches"),

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 128 * 1024 * 1024
 
 _KEY = "_join_key"
+# The most that 64 bits of a bitmap take up as a row of a join's hash table.
+_BYTES_PER_WORD = 128
 
 
 def lookup(
@@ -33,10 +35,26 @@ def lookup(
     return rows.withColumn(_KEY, key).join(packed, _KEY, how).drop(_KEY)
 
 
+def among(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `table`, null equal to null. Few of the others are shuffled."""
+    table = table.select(*keys).distinct()
+    if _allows_broadcasts(rows.sparkSession):
+        rows, _ = _sifted(rows, table, keys)
+    return lookup(rows, table, keys, "semi", match_nulls=True)
+
+
+def without(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in `table`, null equal to null. Few of them are shuffled."""
+    table = table.select(*keys).distinct()
+    if not _allows_broadcasts(rows.sparkSession):
+        return lookup(rows, table, keys, "anti", match_nulls=True)
+    possible, others = _sifted(rows, table, keys)
+    return others.union(lookup(possible, table, keys, "anti", match_nulls=True))
+
+
 def may_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
     """Whether a table of this size is small enough, in a session that allows broadcasts."""
-    disabled = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return measured_bytes <= BROADCAST_BYTES and not disabled
+    return measured_bytes <= BROADCAST_BYTES and _allows_broadcasts(spark)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -45,3 +63,21 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Use it ahead of a step that multiplies rows, which adaptive execution cannot foresee.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _allows_broadcasts(spark: SparkSession) -> bool:
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in `table`, and those whose keys certainly do not.
+
+    A bitmap of the hashed keys tells them apart. It can be broadcast however large `table` is.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), BROADCAST_BYTES // _BYTES_PER_WORD + 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    possible = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(possible).select(rows.columns), marked.where(~possible).select(rows.columns)

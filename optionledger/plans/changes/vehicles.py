@@ -47,7 +47,7 @@ def stored_sales(store: TableStore) -> ChangeLog:
 def start_sales(store: TableStore, data_dir: str) -> None:
     """Store the current extract as the sales, unless there are stored sales already."""
     if store.next_batch(CURRENT_SALES) == 0:
-        stored_sales(store).record(read_sales(store.spark, data_dir))
+        stored_sales(store).snapshot(read_sales(store.spark, data_dir))
 
 
 def merge_sales(store: TableStore, feed: DataFrame) -> None:
@@ -72,5 +72,5 @@ def merge_sales(store: TableStore, feed: DataFrame) -> None:
         .groupBy(table.schema.names)
         .agg(F.bool_and("is_new").alias("is_new"))
     )
-    changed = winners.where("is_new").select("vin").distinct()
-    table.record(lookup(winners, changed, ["vin"], "semi"))
+    new, known = winners.where("is_new"), winners.where("NOT is_new")
+    table.record(new.union(lookup(known, new.select("vin").distinct(), ["vin"], "semi")))

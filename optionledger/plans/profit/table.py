@@ -1,14 +1,17 @@
 """The main result: the production cost and profit of every option sold."""
 
+import json
+from base64 import b64encode
+from bisect import bisect_right
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from optionledger.functions import numbers, text
 from optionledger.operators import costing, layers
-from optionledger.operators.costing import CostRule
+from optionledger.operators.costing import PAIR, CostRule
 from optionledger.plans.extracts import read_cost_rule, read_sales
 from optionledger.sources.catalog import SALES
 from optionledger.sources.claim import claimed
@@ -17,6 +20,10 @@ from optionledger.sources.store import TableStore
 
 PROFIT_TABLE = "production_cost_and_profit_calc"
 
+# So many sales can be joined and sorted in the memory of a task.
+_SALES_PER_RANGE = 500_000
+_SAMPLES_PER_RANGE, _MOST_SAMPLES = 100, 1_000_000
+
 
 def production_cost_and_profit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -41,11 +48,17 @@ def profit_table(
     """The profit rows in VIN order. Sales that are not structured yet are passed through `clean`.
 
     Spark computes the input of a sort twice, first to sample it. So where costing needs no shuffle,
-    the sales are cut into ranges as they are, and cleaned and costed only afterwards.
+    the sales are cut into ranges as they are, and cleaned and costed only afterwards. The rows of
+    a large cost list travel to the ranges that need them, so the sales move once in either case.
     """
     if rule.is_small:
         return rule.apply(clean(in_vin_ranges(sales))).sortWithinPartitions("vin")
-    return in_vin_order(rule.apply(clean(sales)))
+    sales, ranges = _with_ranges(clean(sales))
+    first, last = F.col("_first"), F.col("_last")
+    sold = sales.withColumn("_range", F.explode(F.sequence(first, last)))
+    sales = sales.withColumn("_range", first + F.spark_partition_id() % (last - first + 1))
+    rows = rule.apply_in_partitions(sales.drop("_first", "_last"), "_range", ranges, sold)
+    return rows.drop("_range").sortWithinPartitions("vin")
 
 
 def in_vin_order(rows: DataFrame) -> DataFrame:
@@ -84,3 +97,36 @@ def in_vin_ranges(rows: DataFrame) -> DataFrame:
     # The incoming partition breaks ties, which also parts rows that are exact copies.
     numbered = rows.withColumn("_tie", F.spark_partition_id())
     return numbered.repartitionByRange(text.clean(F.col("vin")), "_tie").drop("_tie")
+
+
+def _with_ranges(sales: DataFrame) -> tuple[DataFrame, int]:
+    """The sales with the `_first` and `_last` VIN range that each may go to, and how many exist.
+
+    The cuts come from a sample. Within a VIN they fall between pairs, and only a pair that one
+    vehicle has very many times spans several ranges.
+    """
+    count = sales.count()
+    partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(partitions, count // _SALES_PER_RANGE)
+    share = min(ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES, count) / max(count, 1)
+    vin = F.coalesce("vin", F.lit("")).cast("binary")
+    place = F.struct(vin.alias("vin"), F.xxhash64(*PAIR).alias("pair"))
+    sample = sorted(drawn for (drawn,) in sales.sample(share, seed=0).select(place).collect())
+    ranges = max(min(ranges, len(sample)), 1)
+    chosen = [sample[number * len(sample) // ranges] for number in range(1, ranges)]
+    encoded = [{"vin": b64encode(cut.vin).decode(), "pair": cut.pair} for cut in chosen]
+    cuts = _constant(encoded, "array<struct<vin: binary, pair: bigint>>")
+    past_copies = _constant([bisect_right(chosen, cut) for cut in chosen], "array<int>")
+
+    # A binary search for the number of cuts that lie before each sale.
+    own, first = F.col("_place"), F.col("_first")
+    sales = sales.withColumns({"_place": place, "_first": F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(len(chosen).bit_length()))):
+        passed = F.get(cuts, first + (step - 1)) < own
+        sales = sales.withColumn("_first", first + F.when(passed, step).otherwise(0))
+    last = F.when(F.get(cuts, first) == own, F.get(past_copies, first)).otherwise(first)
+    return sales.withColumn("_last", last).drop("_place"), ranges
+
+
+def _constant(values: list, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), kind)

@@ -3,12 +3,13 @@
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from optionledger.operators.joins import lookup
+from optionledger.operators.joins import among, lookup, without
 from optionledger.session import lasting_partitions
 from optionledger.sources.filesystem import Location
 from optionledger.sources.scratch import materialize
@@ -17,6 +18,8 @@ from optionledger.sources.store import BATCH, TableStore
 BUCKET = "bucket"
 
 _DESCRIPTION = "_batch.json"
+# The folder in which a snapshot holds the rows of all buckets together.
+_ALL_BUCKETS = f"{BUCKET}=-1"
 
 
 @dataclass(frozen=True)
@@ -26,6 +29,7 @@ class ChangeLog:
     Keys are hashed into buckets, whose number the first batch fixes. Every batch lists each
     bucket's chain: the batch that holds the whole bucket, and those that changed it since. A batch
     that touches a bucket with a chain of `longest_chain` writes that bucket whole again.
+    A `snapshot` starts all chains afresh.
     """
 
     store: TableStore
@@ -41,35 +45,45 @@ class ChangeLog:
         `note` is any JSON value that has to be stored together with them or not at all.
         """
         batch = self.store.next_batch(self.table) if batch is None else batch
-        chains = self._chains(batch)
+        chains, snapshot = self._layout(batch)
         changed = self._bucketed(changed.to(self.schema), chains)
         full = {bucket for bucket, chain in enumerate(chains) if len(chain) >= self.longest_chain}
         if full:
             changed = materialize(changed)
             full &= _buckets(changed)
-            changed = self._overlay(self._read(chains, full), changed)
+            changed = self._overlay(self._read(chains, snapshot, full), changed)
 
         def describe(folder: Location) -> None:
             for name in folder.children(f"{BUCKET}=*"):
                 bucket = int(name.removeprefix(f"{BUCKET}="))
                 chains[bucket] = [batch] if bucket in full else [*chains[bucket], batch]
-            (folder / _DESCRIPTION).write_text(json.dumps({"chains": chains, "note": note}))
+            _describe(folder, chains, snapshot, note)
 
         rows = changed.hint("rebalance", BUCKET)
         self.store.append(self.table, rows, batch, [BUCKET], describe)
 
+    def snapshot(self, rows: DataFrame, note: object = None) -> None:
+        """Like `record`, but the rows replace the whole table and are written without a shuffle.
+
+        They are not parted by bucket, so reading a bucket scans them all until it is written again.
+        """
+        batch = self.store.next_batch(self.table)
+        chains = [[batch] for _ in self._layout(batch)[0]]
+        describe = partial(_describe, chains=chains, snapshot=batch, note=note)
+        self.store.append(self.table, rows.to(self.schema), batch, (), describe, _ALL_BUCKETS)
+
     def current(self, keys: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or only the rows of the keys that occur in `keys`."""
         return self.before(self.store.next_batch(self.table), keys)
 
     def before(self, batch: int, keys: DataFrame | None = None) -> DataFrame:
         """Like `current`, as of the start of a batch. Only the buckets of `keys` are read."""
-        chains = self._chains(batch)
+        chains, snapshot = self._layout(batch)
         if keys is None or not any(chains):
-            return self._read(chains, range(len(chains))).drop(BUCKET)
+            return self._read(chains, snapshot, range(len(chains))).drop(BUCKET)
         keys = keys.select(*self.keys)
-        rows = self._read(chains, _buckets(self._bucketed(keys, chains)))
-        return lookup(rows.drop(BUCKET), keys.distinct(), self.keys, "semi", match_nulls=True)
+        rows = self._read(chains, snapshot, _buckets(self._bucketed(keys, chains)))
+        return among(rows.drop(BUCKET), keys, self.keys)
 
     def written_since(self, batch: int) -> DataFrame:
         """The rows of that batch and all later ones, which cover every key changed since."""
@@ -81,10 +95,12 @@ class ChangeLog:
         batches = self.store.next_batch(self.table)
         return self._description(batches - 1)["note"] if batches else None
 
-    def _chains(self, batch: int) -> list[list[int]]:
+    def _layout(self, batch: int) -> tuple[list[list[int]], int | None]:
+        """The chains at the start of a batch, and the number of the last snapshot before it."""
         if batch == 0:
-            return [[] for _ in range(lasting_partitions(self.store.spark))]
-        return self._description(batch - 1)["chains"]
+            return [[] for _ in range(lasting_partitions(self.store.spark))], None
+        description = self._description(batch - 1)
+        return description["chains"], description.get("snapshot")
 
     def _description(self, batch: int) -> dict:
         file = self.store.root / f"{self.table}/{BATCH}={batch}/{_DESCRIPTION}"
@@ -93,14 +109,24 @@ class ChangeLog:
     def _bucketed(self, rows: DataFrame, chains: list[list[int]]) -> DataFrame:
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), len(chains)).cast("int"))
 
-    def _read(self, chains: list[list[int]], buckets: Iterable[int]) -> DataFrame:
-        links = [[f"{BATCH}={n}/{BUCKET}={bucket}" for n in chains[bucket]] for bucket in buckets]
-        whole = self._read_folders(chain[0] for chain in links if chain).drop(BATCH)
-        if not (folders := [folder for chain in links for folder in chain[1:]]):
+    def _read(
+        self, chains: list[list[int]], snapshot: int | None, buckets: Iterable[int]
+    ) -> DataFrame:
+        links = {b: [f"{BATCH}={n}/{BUCKET}={b}" for n in chains[b]] for b in buckets if chains[b]}
+        in_snapshot = {bucket for bucket in links if chains[bucket][0] == snapshot}
+        whole = self._read_folders(links[b][0] for b in links.keys() - in_snapshot).drop(BATCH)
+        if in_snapshot:
+            rows = self._read_folders([f"{BATCH}={snapshot}/{_ALL_BUCKETS}"]).drop(BATCH)
+            rows = self._bucketed(rows, chains)
+            if len(in_snapshot) < len(chains):
+                rows = rows.where(F.col(BUCKET).isin(in_snapshot))
+            whole = whole.union(rows)
+        if not (folders := [folder for chain in links.values() for folder in chain[1:]]):
             return whole
-        later = self._read_folders(folders)
-        newest = later.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
-        changed = lookup(later, newest, [*self.keys, BATCH], "semi", match_nulls=True)
+        changed = self._read_folders(folders)
+        if any(len(chain) > 2 for chain in links.values()):
+            newest = changed.groupBy(*self.keys).agg(F.max(BATCH).alias(BATCH))
+            changed = lookup(changed, newest, [*self.keys, BATCH], "semi", match_nulls=True)
         return self._overlay(whole, changed.drop(BATCH))
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
@@ -108,8 +134,14 @@ class ChangeLog:
         return self.store.read_batches(self.table, schema, folders)
 
     def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        keys = changed.select(*self.keys).distinct()
-        return lookup(rows, keys, self.keys, "anti", match_nulls=True).unionByName(changed)
+        return without(rows, changed, self.keys).unionByName(changed)
+
+
+def _describe(
+    folder: Location, chains: list[list[int]], snapshot: int | None, note: object
+) -> None:
+    description = {"chains": chains, "snapshot": snapshot, "note": note}
+    (folder / _DESCRIPTION).write_text(json.dumps(description))
 
 
 def _buckets(rows: DataFrame) -> set[int]:

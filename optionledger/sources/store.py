@@ -3,7 +3,7 @@
 import time
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -52,7 +52,7 @@ class TableStore:
         """Create the table or replace it whole, and return it. `rows` may read the same table."""
         target = self.root / table
         with self.root.temporary_child(_STAGING) as staged:
-            rows.write.partitionBy(list(partition_by)).parquet(str(staged))
+            _writer(rows).partitionBy(list(partition_by)).parquet(str(staged))
             if stamp is not None:
                 (staged / f"{_STAMP}{stamp}").touch()
             if target.exists():
@@ -68,7 +68,7 @@ class TableStore:
         """
         target, retired = self.root / table, self._retired(table + _PARTS)
         with self.root.temporary_child(_STAGING) as staged:
-            rows.write.parquet(str(staged))
+            _writer(rows).parquet(str(staged))
             wanted = {f"{part:05}" for part in parts}
             for source, destination in ((target, retired), (staged, target)):
                 for name in source.children("part-*"):
@@ -88,6 +88,7 @@ class TableStore:
         batch: int,
         partition_by: Sequence[str] = (),
         finish: Callable[[Location], None] = lambda staged: None,
+        subfolder: str = "",
     ) -> None:
         """Add the rows as partition `batch=<n>`, unless an earlier attempt already did.
 
@@ -96,7 +97,7 @@ class TableStore:
         """
         target = self.root / f"{table}/{BATCH}={batch}"
         with self.root.temporary_child(_STAGING) as staged:
-            rows.write.partitionBy(list(partition_by)).parquet(str(staged))
+            _writer(rows).partitionBy(list(partition_by)).parquet(str(staged / subfolder))
             if not target.exists():
                 finish(staged)
                 staged.move_to(target)
@@ -104,7 +105,7 @@ class TableStore:
     def append_within(self, table: str, column: str, rows: DataFrame, batch: int) -> None:
         """Like `append`, into `<column>=<value>/batch=<n>`. A retry adds what is missing."""
         with self.root.temporary_child(_STAGING) as staged:
-            rows.hint("rebalance", column).write.partitionBy(column).parquet(str(staged))
+            _writer(rows.hint("rebalance", column)).partitionBy(column).parquet(str(staged))
             for name in staged.children(f"{column}=*"):
                 target = self.root / f"{table}/{name}/{BATCH}={batch}"
                 if not target.exists():
@@ -154,3 +155,9 @@ class TableStore:
         replaced = self.root / f"{_REPLACED}/{table}"
         versions = replaced.children()
         return replaced / max(versions, key=int) if versions else location
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Stored tables are kept for long, so they use Zstandard unless the session names a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    return rows.write.option("compression", codec)

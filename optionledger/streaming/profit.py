@@ -18,6 +18,7 @@ from optionledger.plans.changes.vehicles import (
     start_sales,
     stored_sales,
 )
+from optionledger.plans.profit.table import profit_table
 from optionledger.sources.catalog import COSTS, SALES
 from optionledger.sources.changelog import ChangeLog
 from optionledger.sources.claim import claimed
@@ -28,6 +29,8 @@ from optionledger.streaming.runner import Pace, StreamRun
 CURRENT_PROFIT = "streamed_current_profit"
 
 _SCHEMA = f"{SALES.structured_schema}, production_costs {MONEY}, profit {MONEY}"
+# Up to so many changed vehicles cost readers little, whatever their share of the table.
+_FEW_VEHICLES = 1000
 
 
 def stream_feeds_to_profit(
@@ -37,7 +40,8 @@ def stream_feeds_to_profit(
 
     It starts from the extracts. Each batch merges its vehicles into the stored sales and upserts
     its revisions into the stored cost list, with unusable rows going to their error tables. Then
-    only the vehicles that changed or carry a revised code are costed and written again.
+    only the vehicles that changed or carry a revised code are costed and written again. If they are
+    most of the fleet the table is written whole, which spares readers the merging of two versions.
     `extracted_at` is null for the sales that still come from the extract.
     """
     run = StreamRun(spark, data_dir, output_dir, pace, CURRENT_PROFIT)
@@ -77,10 +81,23 @@ def _catch_up(store: TableStore) -> None:
     reached = {table: store.next_batch(table) for table in (CURRENT_SALES, CURRENT_COSTS)}
     if reflected == reached:
         return
-    vehicles = None
+    rule = CostRule.of(materialize(costs.current().select(COSTS.columns)))
+    all_sales = sales.current()
     if reflected is not None:
         sent_again = sales.written_since(reflected[CURRENT_SALES])
-        recosted = reached_by(costs.written_since(reflected[CURRENT_COSTS]), sales.current())
+        recosted = reached_by(costs.written_since(reflected[CURRENT_COSTS]), all_sales)
         vehicles = materialize(sent_again.union(recosted).select("vin").distinct())
-    rule = CostRule.of(materialize(costs.current().select(COSTS.columns)))
-    profit.record(rule.apply(sales.current(vehicles)), note=reached)
+        if not _are_most(vehicles, all_sales):
+            profit.record(rule.apply(sales.current(vehicles)), note=reached)
+            return
+    rows = profit_table(all_sales.select(*SALES.columns, "extracted_at"), rule)
+    profit.snapshot(rows, note=reached)
+
+
+def _are_most(vehicles: DataFrame, sales: DataFrame) -> bool:
+    """Whether the vehicles are many, and over about half of those that have sales."""
+    count = vehicles.count()
+    if count <= _FEW_VEHICLES:
+        return False
+    [fleet] = sales.agg(F.approx_count_distinct("vin")).first()
+    return 2 * count > fleet

@@ -1,6 +1,7 @@
 """Building input tables and comparing results."""
 
 import io
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -15,6 +16,7 @@ import pytest
 
 from optionledger.plans.plain_sql import expand, plain_sql
 from optionledger.sources.inputs import SCHEMAS
+from optionledger.sources.store import TableStore
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us")}
 
@@ -81,6 +83,28 @@ def plan_of(frame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def count_shuffles(frame, column: str) -> int:
+    """How many shuffles of the plan carry the column."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan_of(frame, "formatted")))
+
+
+def watch_writes(monkeypatch, table: str) -> list:
+    """A list that receives every DataFrame that is written to the table from now on."""
+    frames = []
+
+    def watching(write):
+        def watched(store, name, rows, *args, **options):
+            if name == table:
+                frames.append(rows)
+            return write(store, name, rows, *args, **options)
+
+        return watched
+
+    for method in ("replace", "replace_parts", "append"):
+        monkeypatch.setattr(TableStore, method, watching(getattr(TableStore, method)))
+    return frames
+
+
 def assert_same_rows(actual, expected, rel: float = 1e-9) -> None:
     """Compare as multisets. Only floats may differ, by the share `rel`."""
     actual, expected = ([tuple(map(_plain, row)) for row in rows] for rows in (actual, expected))

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small results would never show."""
 
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,16 @@ from optionledger.jobs import JOBS
 from optionledger.operators import joins
 from optionledger.plans.extracts import read_cost_rule, read_sales
 from optionledger.plans.profit.table import in_vin_order, profit_table
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, settings
+from tests.odd_tables import cost, sale
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+    settings,
+    write_tables,
+)
 
 # The JVM never compiles a longer method, which then runs several times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -37,6 +47,25 @@ def test_copies_of_one_row_are_sorted_by_many_tasks(spark):
         assert sizes.agg(F.max("count")).first()[0] < 3000
 
 
+def test_copies_of_one_sale_meet_a_large_cost_list_in_many_tasks(spark, tmp_path):
+    rows = [sale(str(number) if number % 3 else "5hot", "o", "9") for number in range(30_000)]
+    folder = write_tables(tmp_path, base_data=rows, options_data=[cost("o", "4")])
+    sales = read_sales(spark, folder).repartition(32)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "20"}):
+        table = profit_table(sales, read_cost_rule(spark, folder))
+        vins, profits, tasks = zip(*rows_of(table.select("vin", "profit", F.spark_partition_id())))
+    assert list(vins) == sorted(vins) and profits == (5,) * 30_000
+    assert max(Counter(tasks).values()) < 4000
+
+
+def test_keys_that_share_a_bit_of_the_bitmap_are_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    keys = [(None,), *((str(number),) for number in range(500))]
+    rows, table = (spark.createDataFrame(part, "key string") for part in (keys * 2, keys[:40]))
+    assert_same_rows(rows_of(joins.among(rows, table, ["key"])), keys[:40] * 2)
+    assert_same_rows(rows_of(joins.without(rows, table, ["key"])), keys[40:] * 2)
+
+
 def test_the_cost_list_is_broadcast_only_while_it_measures_small(spark, data_dir, monkeypatch):
     assert read_cost_rule(spark, data_dir).is_small
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)

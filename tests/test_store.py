@@ -95,6 +95,27 @@ def test_a_batch_of_one_key_reads_and_rewrites_only_its_own_bucket(spark, store,
     assert folders_of(log.current()) ^ untouched == rewritten and log.current().count() == 500
 
 
+def test_changes_build_on_a_snapshot_and_the_next_one_replaces_them(spark, store):
+    log = ChangeLog(store, "t", KEYED, ["key"], longest_chain=2)
+    expected = {key: 0 for key in [None, *map(str, range(50))]}
+    log.snapshot(spark.createDataFrame(list(expected.items()), KEYED))
+    for changed in ({"7": 1, None: 1}, {"7": 2, "new": 2}):
+        log.record(spark.createDataFrame(list(changed.items()), KEYED))
+        expected |= changed
+        assert_same_rows(rows_of(log.current()), expected.items())
+    some = spark.createDataFrame([("7", 5), ("8", 5)], KEYED)
+    assert_same_rows(rows_of(log.current(some)), [("7", 2), ("8", 0)])
+    log.snapshot(some, note="whole")
+    assert sorted(rows_of(log.current())) == [("7", 5), ("8", 5)] and log.note() == "whole"
+
+
+def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, store):
+    assert store.replace("t", spark.range(1)).inputFiles()[0].endswith(".zstd.parquet")
+    other = spark.newSession()
+    other.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    assert store.replace("t", other.range(1)).inputFiles()[0].endswith(".snappy.parquet")
+
+
 def test_leftovers_are_listed_and_left_alone(spark, store, tmp_path):
     store.replace("t", spark.range(3))
     (tmp_path / "_staging-killed").mkdir()

@@ -15,17 +15,21 @@ from optionledger.session import stream_defaults
 from optionledger.sources.store import TableStore
 from optionledger.streaming.history import History
 from optionledger.streaming.ingest import SET_ASIDE_RECORDS
+from optionledger.streaming.profit import CURRENT_PROFIT
 from optionledger.streaming.runner import Pace
-from tests.odd_tables import fed_cost, fed_sale, odd_rows
+from tests.odd_tables import cost, fed_cost, fed_sale, odd_rows, sale
 from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
     assert_same_rows,
+    count_shuffles,
     rows_of,
     run_ahead,
     run_sql,
     settings,
+    watch_writes,
     write_file,
+    write_tables,
 )
 
 STREAMED = ("base_data_feed", "options_data_feed", "landing_files")
@@ -143,3 +147,19 @@ def test_stream_defaults_yield_to_the_callers_settings_and_do_not_last(spark):
     with stream_defaults(spark):
         assert spark.conf.getAll.items() > before.items()
     assert spark.conf.getAll == before
+
+
+def test_recosting_most_vehicles_shuffles_no_profit_row(spark, tmp_path, monkeypatch):
+    folder = write_tables(
+        tmp_path,
+        base_data=[sale(f"v{number}", "o" if number % 9 else "x", "9") for number in range(1500)],
+        options_data=[cost("o", "3"), cost("x", "2")],
+        base_data_feed=[fed_sale(1, 0, vin="v9"), fed_sale(2, 0, vin="new")],
+        options_data_feed=[fed_cost(1, 0, "4")],
+    )
+    written = watch_writes(monkeypatch, CURRENT_PROFIT)
+    with settings(spark, AS_IF_LARGE):
+        result = streaming.stream_feeds_to_profit(spark, folder)
+        assert count_shuffles(written[0], "sales_price") == 1
+        assert [count_shuffles(rows, "profit") for rows in (*written, result)] == [0, 0, 0]
+    assert_matches_sql(result, streaming.stream_feeds_to_profit, folder)
