@@ -26,8 +26,11 @@ def count_pairs(
     * What remains of such baskets is cut into blocks of about `block_items`.
     """
     members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
-    items = materialize(members.groupBy("item").count().where(F.col("count") >= at_least))
-    members = lookup(members, items, ["item"], "semi")
+    frequent = members.groupBy("item").count().where(F.col("count") >= at_least)
+    # Pairs of numbers are cheaper to form and to count than pairs of texts.
+    items = materialize(frequent.withColumn("number", F.monotonically_increasing_id()))
+    numbered = lookup(members, items, ["item"], "inner")
+    members = numbered.select("basket", F.col("number").alias("item"))
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > block_items))
 
@@ -37,8 +40,12 @@ def count_pairs(
         pairs = _count_with_large_baskets(members, large, at_least, block_items)
 
     pairs = pairs.where(F.col("count") >= at_least).toDF("a", "b", "baskets")
-    pairs = lookup(pairs, items.toDF("a", "baskets_a"), ["a"])
-    return lookup(pairs, items.toDF("b", "baskets_b"), ["b"])
+    for side in "ab":
+        named = items.select("number", F.struct("item", "count")).toDF(side, f"named_{side}")
+        pairs = lookup(pairs, named, [side])
+    a, b = F.least("named_a", "named_b"), F.greatest("named_a", "named_b")
+    pairs = pairs.select(a["item"], b["item"], "baskets", a["count"], b["count"])
+    return pairs.toDF("a", "b", "baskets", "baskets_a", "baskets_b")
 
 
 def _count_with_large_baskets(
@@ -62,7 +69,7 @@ def _count_with_large_baskets(
         .count()
     )
 
-    skipped = held_back.groupBy("item").agg(F.collect_list("basket"))
+    skipped = materialize(held_back.groupBy("item").agg(F.collect_list("basket").alias("baskets")))
     for side in "ab":
         found = lookup(found, skipped.toDF(side, f"skipped_{side}"), [side])
     to_ask = F.array_union(F.coalesce("skipped_a", F.array()), F.coalesce("skipped_b", F.array()))

@@ -29,6 +29,8 @@ _CAUTION = 5
 # The name of the chart over all vehicles. No model has it.
 _WHOLE_FLEET = ""
 _RANKS_PER_ROW = 10_000
+# A vehicle with up to so many sales is handled as one row. A larger one is spread over tasks.
+_SALES_PER_ROW = 256
 _FITTED = ["vin", "options_code"]
 
 
@@ -43,28 +45,57 @@ def option_recommendations(
     beside the rate of offering best sellers alone.
     """
     store = TableStore(spark, output_dir)
-    visible = materialize(_hide_one_option(read_sales(spark, data_dir, having=tuple(_FITTED))))
-    vehicles = materialize(
-        visible.groupBy("vin", "hidden_code").agg(
-            F.min("model").alias("chart"), F.count("*").alias("fitted")
+    sales = read_sales(spark, data_dir, having=tuple(_FITTED)).select(*_FITTED, "model_text")
+    sales = materialize(sales)
+    large = materialize(sales.groupBy("vin").count().where(F.col("count") > _SALES_PER_ROW))
+    gathered = materialize(_gather_and_hide(lookup(sales, large, ["vin"], "anti")))
+    vehicles = gathered.drop("codes")
+    visible = gathered.select("vehicle", F.explode("codes").alias("options_code"), "chart")
+    if has_large := not large.isEmpty():
+        scattered = materialize(_hide_one_option(lookup(sales, large, ["vin"], "semi")))
+        large = materialize(
+            scattered.groupBy("vin", "hidden_code")
+            .agg(F.min("model").alias("chart"), F.count("*").alias("fitted"))
+            .withColumn("vehicle", -1 - F.monotonically_increasing_id())
         )
-    )
-    tested = vehicles.dropna(subset="hidden_code")
-    charts = materialize(_charts(visible, vehicles))
+        vehicles = vehicles.unionByName(large)
+        visible = visible.union(lookup(scattered.select(_FITTED), large, ["vin"])[visible.columns])
 
-    lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
-    too_short = F.zeroifnull("length") < F.col("fitted") + OFFERS
-    needy = lookup(tested, lengths, ["chart"]).where(too_short).drop("length")
-    readers = tested.unionByName(needy.withColumn("chart", F.lit(_WHOLE_FLEET)))
-    scores = _chart_scores(readers, charts).unionByName(_rule_scores(visible, vehicles))
-    offers = store.replace(RECOMMENDATIONS, _best_not_fitted(scores, visible))
+    charts, rules = materialize(_charts(visible, vehicles)), _rules(visible, vehicles)
+    offers, baseline_hits = _offers_to_gathered(gathered, charts, rules)
+    if has_large:
+        offers = offers.union(_offers_to_scattered(large, scattered, charts, rules))
+        baseline_hits = baseline_hits.union(_best_seller_hits(scattered, charts).select("vin"))
+    offers = store.replace(RECOMMENDATIONS, offers)
 
-    baseline_hits = _best_seller_hits(visible, charts)
+    tested = vehicles.dropna(subset="hidden_code")
     report = store.replace(HIT_RATES, _hit_rates(tested, offers, baseline_hits))
     log.info("Recommendations tested on hidden options: %s", report.first())
     return offers
 
 
+def _gather_and_hide(sales: DataFrame) -> DataFrame:
+    """Like `_hide_one_option`, with a row per numbered `vehicle` that holds its visible `codes`."""
+    entry = F.struct("options_code", non_empty("model_text").alias("model"))
+    codes, hidden_code = F.array_distinct("entries.options_code"), F.col("hidden_code")
+    shown = F.filter("entries", lambda sale: ~sale["options_code"].eqNullSafe(hidden_code))
+    return (
+        spread(sales, "vin")
+        .withColumn("entry", entry)
+        # Gathering sorts by the key. VINs start alike, so a leading hash makes that much cheaper.
+        .groupBy(F.xxhash64("vin"), "vin")
+        .agg(
+            F.min_by("options_code", F.sha2(F.concat_ws("|", *_FITTED), 256)).alias("drawn"),
+            F.collect_list("entry").alias("entries"),
+        )
+        .withColumn("hidden_code", F.when(F.size(codes) >= MIN_CODES_TO_TEST, F.col("drawn")))
+        .withColumn("entries", shown)
+        .withColumns({"chart": F.array_min("entries.model"), "codes": codes})
+        .select("vin", "hidden_code", "chart", F.size("codes").alias("fitted"), "codes")
+        .withColumn("vehicle", F.monotonically_increasing_id())
+    )
+
+
 def _hide_one_option(sales: DataFrame) -> DataFrame:
     """One row per vehicle and code, less each tested vehicle's `hidden_code`, chosen by digest."""
     fitted = materialize(sales.groupBy(_FITTED).agg(F.min(non_empty("model_text")).alias("model")))
@@ -78,8 +109,14 @@ def _hide_one_option(sales: DataFrame) -> DataFrame:
 def _charts(visible: DataFrame, vehicles: DataFrame) -> DataFrame:
     """All codes in `rank` order with their take rate as `score`, per model and for the fleet."""
     own_charts = F.explode(F.array_compact(F.array("chart", F.lit(_WHOLE_FLEET))))
-    members = vehicles.select("vin", own_charts.alias("chart"))
-    takers = lookup(visible, members, ["vin"]).groupBy("chart", "options_code").count()
+    takers = (
+        visible.groupBy("chart", "options_code")
+        .count()
+        .withColumn("chart", own_charts)
+        .groupBy("chart", "options_code")
+        .agg(F.sum("count").alias("count"))
+    )
+    members = vehicles.select(own_charts.alias("chart"))
     sizes = members.groupBy("chart").agg(F.count("*").alias("size"))
     scored = lookup(takers, sizes, ["chart"]).select(
         "chart",
@@ -92,6 +129,61 @@ def _charts(visible: DataFrame, vehicles: DataFrame) -> DataFrame:
     return ranked.select("chart", "rank", "options_code", "score")
 
 
+def _offers_to_gathered(
+    vehicles: DataFrame, charts: DataFrame, rules: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The offers to vehicles that hold their `codes`, and the VINs that best sellers would hit."""
+    tested, depth = vehicles.dropna(subset="hidden_code"), F.col("fitted") + OFFERS
+    strongest_first = Window.partitionBy("options_code").orderBy(F.desc("score"), "implied")
+    ranked_rules = rules.withColumn("rank", F.row_number().over(strongest_first))
+    by_code = _heads(ranked_rules, "options_code", "implied")
+    by_chart = _heads(charts, "chart", "options_code")
+    best_sellers = by_chart.where(F.col("chart") == _WHOLE_FLEET).select("head").scalar()
+    best_sellers = F.slice(best_sellers, 1, depth)
+
+    def first_lacking(entries: Column) -> Column:
+        return F.slice(F.array_except(entries["code"], "codes"), 1, OFFERS)
+
+    fitted = tested.select("vehicle", F.explode("codes").alias("options_code"))
+    implied = (
+        lookup(fitted, by_code, ["options_code"], "inner")
+        .groupBy("vehicle")
+        .agg(F.flatten(F.collect_list("head")).alias("implied"))
+    )
+    too_short = F.zeroifnull(F.array_size("head")) < depth
+    sources = F.col("head"), F.when(too_short, best_sellers), F.col("implied")
+    candidates = F.sort_array(F.concat(*[F.coalesce(source, F.array()) for source in sources]))
+    offers = (
+        lookup(tested.join(implied, "vehicle", "left"), by_chart, ["chart"])
+        .withColumn("head", F.slice("head", 1, depth))
+        .select("vin", "hidden_code", F.posexplode(first_lacking(candidates)))
+        .select("vin", F.col("pos") + 1, "col", "hidden_code")
+        .toDF("vin", "position", "options_code", "hidden_code")
+    )
+    hits = tested.where(F.array_contains(first_lacking(best_sellers), F.col("hidden_code")))
+    return offers, hits.select("vin")
+
+
+def _heads(ranked: DataFrame, key: str, code: str) -> DataFrame:
+    """Each key's best codes as `head`, enough to hold `OFFERS` that a gathered vehicle lacks."""
+    entry = F.struct((-F.col("score")).alias("best_first"), F.col(code).alias("code"))
+    leading = ranked.where(F.col("rank") <= _SALES_PER_ROW + OFFERS)
+    return materialize(leading.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("head")))
+
+
+def _offers_to_scattered(
+    vehicles: DataFrame, visible: DataFrame, charts: DataFrame, rules: DataFrame
+) -> DataFrame:
+    """The offers to vehicles of any size, whose `visible` codes have a row each."""
+    tested = vehicles.dropna(subset="hidden_code")
+    lengths = charts.groupBy("chart").agg(F.count("*").alias("length"))
+    too_short = F.zeroifnull("length") < F.col("fitted") + OFFERS
+    needy = lookup(tested, lengths, ["chart"]).where(too_short).drop("length")
+    readers = tested.unionByName(needy.withColumn("chart", F.lit(_WHOLE_FLEET)))
+    scores = _chart_scores(readers, charts).unionByName(_rule_scores(visible, rules))
+    return _best_not_fitted(scores, visible)
+
+
 def _chart_scores(readers: DataFrame, charts: DataFrame) -> DataFrame:
     """Read each vehicle's chart just deep enough to be sure of `OFFERS` codes that it lacks."""
     depth, first = F.col("fitted") + OFFERS, F.col("first")
@@ -102,9 +194,9 @@ def _chart_scores(readers: DataFrame, charts: DataFrame) -> DataFrame:
     return entries.select(*_FITTED, "hidden_code", "score")
 
 
-def _rule_scores(visible: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Learn the rules, and apply them to the options of the tested vehicles."""
-    pairs = count_pairs(visible, basket="vin", item="options_code", at_least=MIN_RULE_VEHICLES)
+def _rules(visible: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Learn which code is `implied` by which, with the confidence as `score`."""
+    pairs = count_pairs(visible, basket="vehicle", item="options_code", at_least=MIN_RULE_VEHICLES)
     fleet = vehicles.agg(F.count("*")).scalar()
     lift = F.col("baskets") / F.col("baskets_a") / F.col("baskets_b") * fleet
     directions = [
@@ -116,7 +208,11 @@ def _rule_scores(visible: DataFrame, vehicles: DataFrame) -> DataFrame:
         for given, implied in ("ab", "ba")
     ]
     rules = pairs.where(lift >= MIN_LIFT).select(F.inline(F.array(directions)))
-    rules = materialize(rules.where(F.col("score") >= MIN_CONFIDENCE))
+    return materialize(rules.where(F.col("score") >= MIN_CONFIDENCE))
+
+
+def _rule_scores(visible: DataFrame, rules: DataFrame) -> DataFrame:
+    """Apply the rules to the options of the tested vehicles."""
     return lookup(visible.dropna(subset="hidden_code"), rules, ["options_code"], "inner").select(
         "vin", F.col("implied").alias("options_code"), "hidden_code", "score"
     )

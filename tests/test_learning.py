@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 
 from optionledger.plans import learning
+from optionledger.plans.learning import recommendations
 from optionledger.plans.learning.recommendations import HIT_RATES
 from optionledger.sources.store import TableStore
-from tests.odd_tables import odd_rows
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tests.odd_tables import odd_rows, sale
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql, watch_writes, write_tables
 
 LISTED_COSTS = """
     SELECT model, option_code, avg(DISTINCT material_cost) AS cost FROM {{costs}}
@@ -122,6 +123,28 @@ def test_recommendations_against_best_sellers(spark, tmp_path, folder):
     assert_same_rows(report, [(len(hidden), hits / len(hidden), baseline_hits / len(hidden))])
 
 
+def test_offers_are_ranked_within_a_vehicles_row_unless_it_is_large(spark, tmp_path, monkeypatch):
+    draw = random.Random(1)
+    sales = [
+        sale(f"v{number}", f"{pack}{part}", "9", draw.choice([model, model, None]))
+        for number in range(300)
+        for model in [f"m{number % 3}" if number % 10 else f"rare{number}"]
+        for pack in draw.choices("abcdefghijkl", k=draw.randint(1, 3))
+        for part in range(draw.randint(1, 4))
+    ]
+    folder = write_tables(tmp_path / "in", base_data=sales)
+    written = watch_writes(monkeypatch, recommendations.RECOMMENDATIONS)
+
+    def offers_and_rates(output: str) -> list[tuple]:
+        offers = rows_of(learning.option_recommendations(spark, folder, output))
+        return sorted(offers) + rows_of(TableStore(spark, output).read(HIT_RATES))
+
+    as_one_row = offers_and_rates(str(tmp_path / "small"))
+    assert len(as_one_row) > 500 and "Window" not in plan_of(written[0])
+    monkeypatch.setattr(recommendations, "_SALES_PER_ROW", 4)
+    assert offers_and_rates(str(tmp_path / "large")) == as_one_row
+
+
 def test_segments_are_compact_and_well_assigned(spark, folder):
     rows = rows_of(learning.vehicle_segments(spark, folder))
     assert_same_rows([row[:4] for row in rows], run_sql(VEHICLES, folder).fetchall())
