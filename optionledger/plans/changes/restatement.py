@@ -61,7 +61,8 @@ def _build(store: TableStore, data_dir: str, stamp: str) -> None:
     costs = read_costs(store.spark, data_dir).to(StructType.fromDDL(REVISABLE_COSTS))
     costs = store.replace(RESTATED_COSTS, costs, stamp=stamp)
     sales = layers.structured(in_vin_ranges(read_table(store.spark, data_dir, SALES.name)), SALES)
-    sales = sales.withColumn(_RANGE, F.spark_partition_id())
+    # Sales of one pair differ in little but the VIN. Side by side they compress well in a shuffle.
+    sales = sales.withColumn(_RANGE, F.spark_partition_id()).sortWithinPartitions(_RANGE, *PAIR)
     sales = store.replace(RESTATED_SALES, sales, [_RANGE], stamp)
     store.replace(PROFIT_TABLE, _costed(sales, _ranges(sales), _rule(costs)), stamp=_UNFINISHED)
 
@@ -92,8 +93,8 @@ def _ranges(sales: DataFrame) -> list[int]:
 
 def _costed(sales: DataFrame, ranges: list[int], rule: CostRule) -> DataFrame:
     """The profit rows of the ranges, each in VIN order in the partition of its own number."""
-    rows = rule.apply(sales.where(F.col(_RANGE).isin(ranges)))
-    placed = rows.repartitionById(max(ranges, default=0) + 1, _RANGE)
+    wanted = sales.where(F.col(_RANGE).isin(ranges))
+    placed = rule.apply_in_partitions(wanted, _RANGE, max(ranges, default=0) + 1)
     return placed.sortWithinPartitions("vin").drop(_RANGE)
 
 

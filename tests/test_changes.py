@@ -22,10 +22,12 @@ from tests.support import (
     AS_IF_LARGE,
     assert_matches_sql,
     assert_same_rows,
+    count_shuffles,
     rows_of,
     run_sql,
     settings,
     stored_column,
+    watch_writes,
     write_file,
     write_tables,
 )
@@ -116,6 +118,15 @@ def test_an_update_rewrites_only_its_vin_ranges_and_survives_a_stop(spark, tmp_p
     restate(spark, folder, output, feed)
 
 
+def test_restating_shuffles_the_sales_once_per_costing(spark, tmp_path, monkeypatch):
+    sales = [sale(f"v{number:03}", "oxy"[number % 3], "9") for number in range(300)]
+    folder = write_tables(tmp_path / "in", base_data=sales, options_data=[cost("x", "2")])
+    written = watch_writes(monkeypatch, PROFIT_TABLE)
+    with settings(spark, AS_IF_LARGE):
+        assert restate(spark, folder, tmp_path / "out", [fed_cost(1, 0, "1")]) == {"o"}
+        assert [count_shuffles(rows, "sales_price") for rows in written] == [1, 1]
+
+
 def test_streamed_profit_writes_only_the_vehicles_that_a_batch_reaches(spark, tmp_path):
     sales = [sale("sent", "x", "9"), sale("recosted", "y", "9", "n"), sale("left", "x", "9")]
     folder = write_tables(
