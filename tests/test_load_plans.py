@@ -30,3 +30,15 @@ def test_a_load_shuffles_the_sales_once(spark, folders, monkeypatch):
     written = watch_writes(monkeypatch, PROFIT_TABLE)
     assert_same_rows(rows_of(load_folder(spark, *folders)), PROFIT_ROWS)
     assert [count_shuffles(rows, "sales_price") for rows in written] == [1]
+
+
+def test_a_load_that_stops_and_restarts_shuffles_the_sales_once(spark, folders, monkeypatch):
+    def stop_past_raw_layer(table: str) -> None:
+        if not table.endswith("_raw"):
+            raise InterruptedError(table)
+
+    written = watch_writes(monkeypatch, PROFIT_TABLE)
+    with pytest.raises(InterruptedError):
+        load_folder(spark, *folders, on_written=stop_past_raw_layer)
+    assert_same_rows(rows_of(load_folder(spark, *folders)), PROFIT_ROWS)
+    assert [count_shuffles(rows, "sales_price") for rows in written] == [1]
