@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from optionledger.functions import numbers
+from optionledger.operators.codebook import Codebook
 from optionledger.operators.joins import lookup, may_broadcast
 from optionledger.sources.scratch import materialize
 
@@ -105,16 +106,23 @@ class CostRule:
         return self._profit_rows(self._join_to_sales(sales, self._each_row()), sales.columns)
 
     def apply_in_partitions(
-        self, sales: DataFrame, number: str, partitions: int, sold: DataFrame | None = None
+        self,
+        sales: DataFrame,
+        number: str,
+        partitions: int,
+        sold: DataFrame | None = None,
+        codebook: Codebook = Codebook(),
     ) -> DataFrame:
         """Like `apply`, with each row in the partition that its column `number` names.
 
         The sales are shuffled once, however large the list: each partition is sent the costs of
         the pairs sold in it. `sold` may name those pairs by `number`, or more, instead of `sales`.
+        The texts in `codebook` travel as numbers.
         """
         # Spark would shuffle a join of two single partitions again.
         partitions = max(partitions, 2)
-        placed = sales.repartitionById(partitions, number)
+        moved = codebook.encode(sales).repartitionById(partitions, number)
+        placed = codebook.decode(moved).select(sales.columns)
         if self.is_small:
             return self.apply(placed)
         wanted = (sales if sold is None else sold).select(number, *PAIR).distinct()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from optionledger.functions import numbers, text
 from optionledger.operators import costing, layers
+from optionledger.operators.codebook import Codebook
 from optionledger.operators.costing import PAIR, CostRule
 from optionledger.plans.extracts import read_cost_rule, read_sales
 from optionledger.sources.catalog import SALES
@@ -50,14 +51,18 @@ def profit_table(
     Spark computes the input of a sort twice, first to sample it. So where costing needs no shuffle,
     the sales are cut into ranges as they are, and cleaned and costed only afterwards. The rows of
     a large cost list travel to the ranges that need them, so the sales move once in either case.
+    To make up for that traffic, the sales then travel with numbers for their frequent options.
     """
     if rule.is_small:
         return rule.apply(clean(in_vin_ranges(sales))).sortWithinPartitions("vin")
-    sales, ranges = _with_ranges(clean(sales))
+    sales = clean(sales)
+    count = sales.count()
+    options = Codebook.of(sales, ("options_code", "option_desc"), count)
+    sales, ranges = _with_ranges(sales, count)
     first, last = F.col("_first"), F.col("_last")
     sold = sales.withColumn("_range", F.explode(F.sequence(first, last)))
     sales = sales.withColumn("_range", first + F.spark_partition_id() % (last - first + 1))
-    rows = rule.apply_in_partitions(sales.drop("_first", "_last"), "_range", ranges, sold)
+    rows = rule.apply_in_partitions(sales.drop("_first", "_last"), "_range", ranges, sold, options)
     return rows.drop("_range").sortWithinPartitions("vin")
 
 
@@ -99,13 +104,12 @@ def in_vin_ranges(rows: DataFrame) -> DataFrame:
     return numbered.repartitionByRange(text.clean(F.col("vin")), "_tie").drop("_tie")
 
 
-def _with_ranges(sales: DataFrame) -> tuple[DataFrame, int]:
+def _with_ranges(sales: DataFrame, count: int) -> tuple[DataFrame, int]:
     """The sales with the `_first` and `_last` VIN range that each may go to, and how many exist.
 
     The cuts come from a sample. Within a VIN they fall between pairs, and only a pair that one
     vehicle has very many times spans several ranges.
     """
-    count = sales.count()
     partitions = int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = max(partitions, count // _SALES_PER_RANGE)
     share = min(ranges * _SAMPLES_PER_RANGE, _MOST_SAMPLES, count) / max(count, 1)

@@ -1,7 +1,10 @@
 """How often a load moves the sales when the cost list is too large to broadcast."""
 
+from pathlib import Path
+
 import pytest
 
+from optionledger.operators import joins
 from optionledger.plans.ingest.load import load_folder
 from optionledger.plans.profit.table import PROFIT_TABLE
 from tests.support import (
@@ -10,6 +13,7 @@ from tests.support import (
     count_shuffles,
     rows_of,
     settings,
+    stored_column,
     watch_writes,
 )
 from tests.test_load import FILES, PROFIT_ROWS
@@ -32,6 +36,42 @@ def test_a_load_shuffles_the_sales_once(spark, folders, monkeypatch):
     assert [count_shuffles(rows, "sales_price") for rows in written] == [1]
 
 
+def test_frequent_options_are_shuffled_without_their_texts(spark, folders, monkeypatch):
+    landing, output = folders
+    sales = [(f"v{n:03}", 1, "o1", f"Mat {n}" if n < 20 else "Tow", "m1", 100) for n in range(200)]
+    files = {
+        "base_data.csv": [
+            "VIN,Option_Quantities,Options_Code,Option_Desc,Model_Text,Sales_Price",
+            *(",".join(map(str, sale)) for sale in reversed(sales)),
+        ],
+        "options_data.csv": [
+            "Model,Option_Code,Option_Desc,Material_Cost",
+            *(f"m{n},o1,Tow,30" for n in range(20)),
+        ],
+    }
+    for name, lines in files.items():
+        Path(landing, name).write_text("\n".join(lines))
+
+    frame, shuffled = type(spark.range(0)), []
+    repartition = frame.repartitionById
+
+    def watched(rows, *args):
+        if "sales_price" in rows.columns:
+            shuffled.extend(rows_of(rows.select("options_code", "option_desc")))
+        return repartition(rows, *args)
+
+    monkeypatch.setattr(frame, "repartitionById", watched)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    written = watch_writes(monkeypatch, PROFIT_TABLE)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assert_same_rows(
+            rows_of(load_folder(spark, landing, output)), [(*sale, 30, 70) for sale in sales]
+        )
+        assert [count_shuffles(rows, "sales_price") for rows in written] == [1]
+    assert sum(stored_column(Path(output, PROFIT_TABLE), "vin"), []) == [sale[0] for sale in sales]
+    assert_same_rows(shuffled, [sale[2:4] for sale in sales[:20]] + [(None, None)] * 180)
+
+
 def test_a_load_that_stops_and_restarts_shuffles_the_sales_once(spark, folders, monkeypatch):
     def stop_past_raw_layer(table: str) -> None:
         if not table.endswith("_raw"):
