@@ -17,6 +17,15 @@ _REPLACED = "_replaced"
 _PARTS = ".parts"
 _STAMP = "_stamp-"
 
+# Parquet compresses page by page and gives up on a dictionary of over 1 MB. With its defaults a
+# row takes up more space the more different codes and descriptions the table has.
+_WHOLE_TABLE_LAYOUT = {
+    "parquet.page.size": 8 * 1024 * 1024,
+    "parquet.page.row.count.limit": 200_000,
+    "parquet.dictionary.page.size": 16 * 1024 * 1024,
+    "parquet.compression.codec.zstd.level": 9,
+}
+
 
 class TableStore:
     """A folder with one Parquet table per subfolder.
@@ -52,7 +61,7 @@ class TableStore:
         """Create the table or replace it whole, and return it. `rows` may read the same table."""
         target = self.root / table
         with self.root.temporary_child(_STAGING) as staged:
-            _writer(rows).partitionBy(list(partition_by)).parquet(str(staged))
+            _whole_table_writer(rows).partitionBy(list(partition_by)).parquet(str(staged))
             if stamp is not None:
                 (staged / f"{_STAMP}{stamp}").touch()
             if target.exists():
@@ -161,3 +170,12 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     """Stored tables are kept for long, so they use Zstandard unless the session names a codec."""
     codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
     return rows.write.option("compression", codec)
+
+
+def _whole_table_writer(rows: DataFrame) -> DataFrameWriter:
+    """Like `_writer`, with large pages and dictionaries unless the session sets their sizes."""
+    writer, conf = _writer(rows), rows.sparkSession.conf
+    for key, value in _WHOLE_TABLE_LAYOUT.items():
+        if conf.get(key, None) is None and conf.get(f"spark.hadoop.{key}", None) is None:
+            writer = writer.option(key, value)
+    return writer

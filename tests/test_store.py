@@ -109,6 +109,20 @@ def test_changes_build_on_a_snapshot_and_the_next_one_replaces_them(spark, store
     assert sorted(rows_of(log.current())) == [("7", 5), ("8", 5)] and log.note() == "whole"
 
 
+def test_a_table_with_many_different_texts_stores_each_once(spark, store):
+    def size(session, repeats: int) -> int:
+        texts = session.range(40_000, numPartitions=1).select(F.sha2(F.hex("id"), 256).alias("x"))
+        rows = texts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        store.replace("t", rows.sortWithinPartitions(F.xxhash64("x", "copy")).select("x"))
+        return sum(file.stat().st_size for file in Path(str(store.root), "t").glob("*.parquet"))
+
+    once = size(spark, 1)
+    assert size(spark, 10) < 2 * once
+    other = spark.newSession()
+    other.conf.set("parquet.page.row.count.limit", "1000")
+    assert size(other, 10) > 5 * once
+
+
 def test_tables_use_zstandard_unless_the_session_names_a_codec(spark, store):
     assert store.replace("t", spark.range(1)).inputFiles()[0].endswith(".zstd.parquet")
     other = spark.newSession()
